@@ -44,7 +44,15 @@ class RentalTable:
 
     def read(self) -> DataFrame:
         """The current rentals, with the ``delivery_id`` that brought each; null for the log's."""
-        return self._current(self.versions()).select(*RENTALS.names, "delivery_id")
+        versions = self.versions()
+        delivered = self._merged(versions, ADDED)
+        replaced = self._merged(versions, REPLACED)
+        replaced_in_log = replaced.where(F.col("delivery_id").isNull()).select("rental_id").distinct()
+        return (
+            lookup(self._log(versions), replaced_in_log, "rental_id", how="left_anti")
+            .unionByName(delivered.join(replaced, "delivery_id", "left_anti"))
+            .select(*RENTALS.names, "delivery_id")
+        )
 
     def changes(self, versions: list[int]) -> DataFrame:
         """The rentals that ``versions`` added (``change`` is 1) or replaced (``change`` is -1)."""
@@ -59,42 +67,34 @@ class RentalTable:
 
         Newest means the latest ``delivered_at``, then the highest ``delivery_id``, among this batch
         and all earlier ones. So batches may come in any order or twice, and a stopped merge can be
-        run again. Returns whether the batch held anything new.
+        run again. Each record must have its own ``delivery_id``. Returns whether anything was new.
         """
         versions = self.versions()
-        winners = _winners(deliveries, self._merged(versions, ADDED))
         without_id = deliveries.where(F.col("rental_id").isNull()).join(
             self._merged(versions, SET_ASIDE), "delivery_id", "left_anti"
         )
         news = checkpoint(
-            _as_change(winners, ADDED).unionByName(_as_change(without_id, SET_ASIDE).distinct())
+            _supersede(self._merged(versions, ADDED), having(deliveries, "rental_id")).unionByName(
+                _as_change(without_id, SET_ASIDE).distinct(), allowMissingColumns=True
+            )
         )
         if news.isEmpty():
             return False
-        replaced = lookup(
-            self._current(versions), news.select("rental_id"), "rental_id", how="left_semi"
-        )
-        self._versions.write(
-            max(versions, default=_LOG_VERSION) + 1,
-            news.unionByName(_as_change(replaced, REPLACED)).hint("rebalance"),
-        )
+        first_deliveries = news.where("is_first").select("rental_id")
+        in_log = lookup(self._log(versions), first_deliveries, "rental_id", how="left_semi")
+        changes = news.drop("is_first").unionByName(_as_change(in_log, REPLACED))
+        # Without this, every task that scanned the log would write a file of a few rows.
+        self._versions.write(max(versions, default=_LOG_VERSION) + 1, changes.hint("rebalance"))
         return True
 
+    def _log(self, versions: list[int]) -> DataFrame:
+        return self._versions.read(n for n in versions if n == _LOG_VERSION).drop("change")
+
     def _merged(self, versions: list[int], change: int) -> DataFrame:
-        """The rows of one kind that merges have stored. The log is not scanned for them."""
-        merges = self._versions.read(number for number in versions if number != _LOG_VERSION)
+        """The rows of one kind that merges have stored."""
+        merges = self._versions.read(n for n in versions if n != _LOG_VERSION)
         return merges.where(F.col("change") == change).drop("change")
 
-    def _current(self, versions: list[int]) -> DataFrame:
-        added = self._versions.read(versions).where(F.col("change") == ADDED)
-        replaced = (
-            self._merged(versions, REPLACED)
-            .groupBy("rental_id")
-            .agg(F.max(_recency()).alias("replaced_up_to"))
-        )
-        survives = F.col("replaced_up_to").isNull() | (_recency() > F.col("replaced_up_to"))
-        return lookup(added, replaced, "rental_id").where(survives).select(DELIVERIES.names)
-
 
 def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog of deliveries into ``batches`` equally long periods of arrival, oldest first."""
@@ -108,24 +108,28 @@ def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     ]
 
 
-def _recency(*payload: Column | str) -> Column:
-    """Orders the rows of one rental id from oldest to newest; rows of the log come first."""
-    return F.struct("delivered_at", "delivery_id", *payload)
-
-
 def _as_change(rows: DataFrame, change: int) -> DataFrame:
     return rows.select(*DELIVERIES.names, F.lit(change).alias("change"))
 
 
-def _winners(deliveries: DataFrame, merged: DataFrame) -> DataFrame:
-    """The newest of ``deliveries`` per rental id, unless one at least as new is already merged."""
-    rivals = merged.select("rental_id", "delivered_at", "delivery_id", F.lit(True).alias("merged"))
+def _supersede(merged: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per rental id, the newest delivery if it beats all ``merged`` ones, and the one it replaces.
+
+    ``is_first`` marks a winner whose id was never delivered before, and so may stand in the log.
+    """
+    # Structs compare field by field, so the greatest is the newest.
+    record = F.struct("delivered_at", "delivery_id", *RENTALS.names)
+    old, new = F.col("old"), F.col("new")
+
+    def change(row: Column, kind: int) -> Column:
+        return row.withField("change", F.lit(kind)).withField("is_first", old.isNull())
+
     return (
-        having(deliveries, "rental_id")
-        .withColumn("merged", F.lit(False))
-        .unionByName(rivals, allowMissingColumns=True)
+        deliveries.select("rental_id", record.alias("new"))
+        .unionByName(merged.select("rental_id", record.alias("old")), allowMissingColumns=True)
         .groupBy("rental_id")
-        .agg(F.max(_recency("merged", *RENTALS.names)).alias("newest"))
-        .select("newest.*")
-        .where(~F.col("merged"))
+        .agg(F.max(new).alias("new"), F.max(old).alias("old"))
+        .where(old.isNull() | (new > old))
+        .select(F.inline(F.array(change(new, ADDED), change(old, REPLACED))))
+        .where(F.col("change").isNotNull())
     )
