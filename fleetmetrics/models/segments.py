@@ -60,14 +60,13 @@ def _centres(points: DataFrame, k: int) -> list[list[float]]:
         F.rint(clamp(F.col("point")[axis], -_GRID_REACH, _GRID_REACH) * _GRID_STEPS) / _GRID_STEPS
         for axis in range(len(_TRAITS))
     ]
-    grid = (
-        points.groupBy(F.array(*snapped).alias("cell"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-    )
-    model = KMeans(k=k, weightCol="count", seed=0, maxIter=40, tol=0.01).fit(grid)
+    cells = points.groupBy(F.array(*snapped).alias("cell")).count()
+    grid = checkpoint(cells.repartition(1).sortWithinPartitions("cell"))
+    few = grid.take(k + 1)
+    if len(few) <= k:
+        return [row.cell for row in few]
+    kmeans = KMeans(k=k, weightCol="count", initMode="random", seed=0, maxIter=40, tol=0.01)
+    model = kmeans.fit(grid.select(array_to_vector(F.col("cell")).alias("features"), "count"))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
