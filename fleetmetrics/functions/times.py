@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
-_DATE_LENGTH = len("yyyy-MM-dd")
-_MINUTES_LENGTH = len("yyyy-MM-dd HH:mm")
-_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+# Completes each readable form to seconds and a zone, then parses it. A spelled-out zone triples
+# the cost of parsing, so the commonest form goes without one where the session is in UTC anyway.
+_PARSE_TIME = """
+    try_to_timestamp(CASE
+        WHEN octet_length({text}) = 19 AND current_timezone() IN ('UTC', 'Etc/UTC') THEN {text}
+        WHEN length(trim({text})) = length('yyyy-MM-dd') THEN trim({text}) || ' 00:00:00Z'
+        WHEN length(trim({text})) = length('yyyy-MM-dd HH:mm') THEN trim({text}) || ':00Z'
+        WHEN length(trim({text})) = length('yyyy-MM-dd HH:mm:ss') THEN trim({text}) || 'Z'
+        WHEN trim({text}) RLIKE '-.*[.][0-9]+$' THEN trim({text}) || 'Z'
+        WHEN length(trim({text})) > length('yyyy-MM-dd HH:mm:ss') THEN {text}
+    END)
+"""
 
 
 def parse_time(name: str) -> Column:
@@ -17,20 +26,7 @@ def parse_time(name: str) -> Column:
     Readable is ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm`` or
     ``HH:mm:ss``. Seconds may carry a fraction and an offset; without an offset the time is UTC.
     """
-    text = F.col(name)
-    trimmed = F.trim(text)
-    length = F.octet_length(trimmed)
-    missing_tail = (
-        F.when(length == _DATE_LENGTH, " 00:00:00Z")
-        .when(length == _MINUTES_LENGTH, ":00Z")
-        .when((length == _SECONDS_LENGTH) | trimmed.rlike(r"^.{19}\.\d+$"), "Z")
-        .when(length > _SECONDS_LENGTH, "")
-    )
-    # A spelled-out zone triples the cost of parsing, and a UTC session can do without it.
-    is_complete = F.current_timezone().isin("UTC", "Etc/UTC") & (
-        F.octet_length(text) == _SECONDS_LENGTH
-    )
-    return F.try_to_timestamp(F.when(is_complete, text).otherwise(F.concat(trimmed, missing_tail)))
+    return F.expr(_PARSE_TIME.format(text=f"`{name}`"))
 
 
 def epoch_day(seconds: Column) -> Column:

@@ -25,7 +25,7 @@ def cluster_customers(rentals: DataFrame, k: int = 5) -> DataFrame:
     by ascending mean spend.
     """
     customers = checkpoint(
-        rental_totals(having(rentals, "user_id"), "user_id").select(
+        rental_totals(having(rentals, "user_id"), "user_id", timed=True).select(
             "user_id",
             "rentals",
             or_zero("revenue").alias("total_spent"),

@@ -38,7 +38,7 @@ def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
 
 def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rented hours and revenue per vehicle type. Unlisted vehicles have the null type."""
-    return vehicle_mart(rental_totals(rentals, "vehicle_id"), vehicles)
+    return vehicle_mart(rental_totals(rentals, "vehicle_id", timed=True), vehicles)
 
 
 def daily_metrics(rentals: DataFrame) -> DataFrame:
@@ -48,12 +48,12 @@ def daily_metrics(rentals: DataFrame) -> DataFrame:
 
 def user_totals(rentals: DataFrame) -> DataFrame:
     """Rentals, spend, hours, and extreme and mean amounts per user id."""
-    return _name_user_totals(rental_totals(rentals, "user_id"))
+    return _name_user_totals(rental_totals(rentals, "user_id", timed=True))
 
 
 def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """The ``user_totals`` with each user's account details. Users without rentals are absent."""
-    return user_mart(rental_totals(rentals, "user_id"), users)
+    return user_mart(rental_totals(rentals, "user_id", timed=True), users)
 
 
 def all_marts(

@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.operators.prepare import duration_seconds, having, parse_rental_times
 
+_AMOUNT_MEASURES = (
+    "count(*) AS rentals",
+    "count(total_amount) AS priced_rentals",
+    "sum(total_amount) AS revenue",
+    "max(total_amount) AS largest",
+    "min(total_amount) AS smallest",
+)
 _ADDITIVE = ("rentals", "priced_rentals", "revenue", "seconds")
 
 
-def measures() -> list[Column]:
-    """The aggregates that all marts derive from. Spark drops those that a query does not use."""
-    return [
-        F.count("*").alias("rentals"),
-        F.count("total_amount").alias("priced_rentals"),
-        F.sum("total_amount").alias("revenue"),
-        F.max("total_amount").alias("largest"),
-        F.min("total_amount").alias("smallest"),
-        F.sum(duration_seconds()).alias("seconds"),
-    ]
+def measures(timed: bool) -> list[Column]:
+    """The aggregates that all marts derive from; with ``timed``, also the rented ``seconds``."""
+    amounts = [F.expr(measure) for measure in _AMOUNT_MEASURES]
+    return [*amounts, F.sum(duration_seconds()).alias("seconds")] if timed else amounts
 
 
-def rental_totals(rentals: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ``measures`` per ``keys``, for raw or prepared rentals. Null keys form groups."""
-    return parse_rental_times(rentals).groupBy(*keys).agg(*measures())
+def rental_totals(rentals: DataFrame, *keys: Column | str, timed: bool = False) -> DataFrame:
+    """The ``measures`` per ``keys``, null keys included. Spark drops the ones left unused."""
+    return (parse_rental_times(rentals) if timed else rentals).groupBy(*keys).agg(*measures(timed))
 
 
 def credit_to_vehicles(totals: DataFrame, vehicles: DataFrame, *attributes: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     totals = checkpoint(
         prepare_rentals(rentals)
         .groupingSets(grains, *keys)
-        .agg(grain_number.alias("grain"), *measures())
+        .agg(grain_number.alias("grain"), *measures(timed=True))
     )
     return {name: totals.where(F.col("grain") == grains.index(_GRAINS[name])) for name in names}
 

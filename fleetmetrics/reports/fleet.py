@@ -46,7 +46,7 @@ def vehicle_type_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFra
     return (
         vehicles.groupBy("vehicle_id", "vehicle_type")
         .agg(F.count("*").alias("entries"))
-        .join(rental_totals(rentals, "vehicle_id"), "vehicle_id", "left")
+        .join(rental_totals(rentals, "vehicle_id", timed=True), "vehicle_id", "left")
         .groupBy("vehicle_type")
         .agg(
             F.sum(entries).alias("fleet_size"),

@@ -104,7 +104,7 @@ def revenue_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     )
     is_vehicle = F.col("kind") == 0
 
-    stations_of_member = Window.partitionBy("kind", "member").orderBy(*place)
+    stations_of_member = Window.partitionBy("member", "kind").orderBy(*place)
     is_first = F.row_number().over(stations_of_member) == 1
     marks = {"company": is_first}
     for level, column in zip(("state", "city", "location"), place):
