@@ -14,9 +14,11 @@ from fleetmetrics.plans import mart_jobs, warehouse
 from fleetmetrics.plans.incremental import update_location_mart
 from fleetmetrics.plans.rental_table import RentalTable
 from fleetmetrics.quality.audits import reconcile_marts
+from fleetmetrics.session import SESSION_SETTINGS
 from fleetmetrics.sources import catalog, raw_inputs
 from fleetmetrics.sources.csv_files import read_transactions
 from fleetmetrics.sources.sinks import REPORT_FORMATS, export_report
+from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.uploads import quarantine_malformed_lines
 from fleetmetrics.streaming import jobs as streams
 from fleetmetrics.streaming.files import stream_deliveries, stream_rentals
@@ -27,7 +29,7 @@ _OPTIONS = {
     "--multiline": {"action": "store_true", "help": "quoted CSV values may hold line breaks"},
     "--database": {"default": catalog.DATABASE, "help": "catalog database (default: %(default)s)"},
     "--format": {"choices": REPORT_FORMATS, "default": "csv", "help": "default: %(default)s"},
-    "--changes": {"metavar": "FOLDER", "help": "store each day's figures before and after here"},
+    "--restated": {"action": "store_true", "help": "also report each day before and after"},
     "--log": {"metavar": "PATH", "help": "Parquet rental log to start a new table from"},
     "--interval": {"help": "keep running and look for files this often, e.g. '5 minutes'"},
 }
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"fleetmetrics {args.command}")
-    spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         args.run(spark, args)
     except (CheckFailed, OSError, PySparkException) as failure:
@@ -69,7 +71,7 @@ def _parser() -> ArgumentParser:
     add("audit", _audit, "root --multiline")
     add("fleet-marts", _fleet_marts, "transactions vehicles locations output --multiline")
     add("customer-marts", _customer_marts, "transactions users output --multiline")
-    add("refresh", _refresh, "root output --changes --database --multiline")
+    add("refresh", _refresh, "root output --restated --database --multiline")
     add("sql", _sql, "warehouse statement results --database --format")
     add("reconcile", _reconcile, "root warehouse --multiline")
     add("quarantine", _quarantine, "lines output")
@@ -111,9 +113,9 @@ def _customer_marts(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Check the raw files, rebuild and catalog all four marts, and export the top station."""
     options = {"database": args.database, "multiline": args.multiline}
-    if args.changes:
+    if args.restated:
         days = warehouse.refresh_with_late_rentals(spark, args.root, args.output, **options)
-        export_report(days, args.changes)
+        export_report(days, join_path(args.output, warehouse.REPORTS_FOLDER), "restated_days")
     else:
         run = warehouse.refresh_warehouse(spark, args.root, args.output, **options)
         run.summary().show(truncate=False)
@@ -196,5 +198,7 @@ def _list() -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run a query by name on a folder of Parquet tables and store the result."""
-    export_report(named_queries()[args.query](spark, args.tables), args.results, args.format)
+    """Run a query on a folder of Parquet tables and store the result under its name."""
+    result = named_queries()[args.query](spark, args.tables)
+    export_report(result, args.results, args.query, args.format)
+    log.info("Wrote %s", join_path(args.results, args.query))

@@ -12,8 +12,8 @@ from fleetmetrics.functions.numbers import clamp, or_zero
 from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.models.pricing import PriceModel, is_chargeable, vehicle_types
 from fleetmetrics.operators.joins import lookup
-from fleetmetrics.operators.prepare import having, prepare_rentals
-from fleetmetrics.session import checkpoint
+from fleetmetrics.operators.prepare import END, START, having, prepare_rentals
+from fleetmetrics.session import overriding, stored
 
 _PEERS = {"customer": "user_id", "vehicle": "vehicle_id", "station": "pickup_location"}
 _SIDES = ("amount", "duration")
@@ -25,6 +25,8 @@ _LEAST_SPREAD = 0.1
 _UNUSUAL_DEVIATIONS = 3.0
 _MAX_SCORE = 100.0
 _SCORE_DECIMALS = 3
+# Fused into one method, the scoring step is longer than the JVM is willing to compile.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,23 +36,27 @@ def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFr
     ``customer_score``, ``vehicle_score`` and ``station_score`` show the distance from each peer
     group; the overall score is their mean plus the points for plain faults.
     """
-    prepared = prepare_rentals(rentals)
-    types = vehicle_types(vehicles)
-    typed = lookup(prepared, types, "vehicle_id")
-    prices = PriceModel.fit(typed, vehicles)
-    moments = checkpoint(_peer_moments(_with_sides(typed, prices)))
+    log = stored(
+        lookup(prepare_rentals(rentals).drop(START, END), _fleet(vehicles), "vehicle_id"), "rentals"
+    )
+    measured = _with_sides(log, PriceModel.fit(log, vehicles))
+    moments = stored(_peer_moments(measured), "peer-moments")
     company = moments.where("is_company").first()
 
-    def peers(name: str) -> DataFrame:
-        return having(moments, _PEERS[name]).select(_PEERS[name], F.struct(*_SIDES).alias(name))
+    known = measured
+    for peer, key in _PEERS.items():
+        peers = having(moments, key).select(key, F.struct(*_SIDES).alias(peer))
+        if key == "user_id":
+            # What is known about a customer is joined up first, to shuffle the log only once.
+            peers = peers.join(_accounts(users), key, "left")
+        known = lookup(known, peers, key)
+    with overriding(rentals.sparkSession, _SMALL_METHODS):
+        return _with_rank(stored(_score(known, company), "scores"))
+
 
-    # What is known about a key is joined up first, so that the log is shuffled once per key.
-    fleet = vehicles.select("vehicle_id", F.lit(True).alias("is_listed")).distinct()
-    of_vehicle = peers("vehicle").join(types, "vehicle_id", "left").join(fleet, "vehicle_id", "left")
-    of_customer = peers("customer").join(_accounts(users), "user_id", "left")
-    known = lookup(prepared, of_vehicle, "vehicle_id")
-    known = lookup(lookup(known, of_customer, "user_id"), peers("station"), "pickup_location")
-    return _with_rank(checkpoint(_score(_with_sides(known, prices), company)))
+def _fleet(vehicles: DataFrame) -> DataFrame:
+    listed = having(vehicles, "vehicle_id").select("vehicle_id", F.lit(True).alias("is_listed"))
+    return listed.distinct().join(vehicle_types(vehicles), "vehicle_id", "left")
 
 
 def _with_sides(rentals: DataFrame, prices: PriceModel) -> DataFrame:
@@ -144,7 +150,8 @@ def _score(rentals: DataFrame, company: Row | None) -> DataFrame:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the log: being rounded and capped, scores take at most 100,001 values."""
+    """Rank without sorting the log: rounded and capped, scores take at most 100,001 values."""
     above = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", (above + 1).alias("rank"))
+    counts = scored.groupBy("anomaly_score").count()
+    ranks = counts.select("anomaly_score", (above + 1).alias("rank"))
     return scored.join(F.broadcast(ranks), "anomaly_score").select("rank", *scored.columns)

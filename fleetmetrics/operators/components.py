@@ -4,14 +4,26 @@ This is the alternating large-star and small-star method of Kiveris et al., "Con
 in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the longest
 chain and the number of edges never grows. Neighbourhoods are only ever reduced to their minimum,
 so a node with a huge number of neighbours is not gathered in one task.
+
+Between passes each task also joins up the edges that it happens to hold, which saves most passes
+when the graph has few partitions.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.joins import lookup
 from fleetmetrics.session import checkpoint
 
+# A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge table to ``root``, the least node it is connected to.
@@ -19,19 +31,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     a, b = (F.col(name) for name in edges.columns)
-    links = checkpoint(
-        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    )
-    while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
-    return links
+    links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    while True:
+        links = checkpoint(_local_stars(links.distinct()))
+        if _is_forest_of_stars(links):
+            return links
+        links = _small_star(checkpoint(_large_star(links)))
+
+
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Link each node to the least one that it is connected to by the edges of the same task."""
+
+    # Nested, so that it travels with the job and executors need not have this package.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_IN_MEMORY)):
+            nodes, roots = pa.Table.from_batches(held).columns
+            names = pc.unique(pa.chunked_array(nodes.chunks + roots.chunks)).sort()
+            a, b = (pc.index_in(ends, names).to_numpy() for ends in (nodes, roots))
+            least = np.arange(len(names))
+            while (apart := least[a] != least[b]).any():
+                a, b = least[a[apart]], least[b[apart]]
+                np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+                while (least != least[least]).any():
+                    least = least[least]
+            linked = np.flatnonzero(least != np.arange(len(names)))
+            yield pa.record_batch({"node": names.take(linked), "root": names.take(least[linked])})
+
+    kind = links.schema["node"].dataType.simpleString()
+    return links.mapInArrow(contract, f"node {kind}, root {kind}")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each link from either end, as ``end`` and its ``neighbour``."""
-    return links.select(
-        F.stack(F.lit(2), "node", "root", "root", "node").alias("end", "neighbour")
-    )
+    return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("end", "neighbour"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
@@ -58,8 +90,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other roots, to the least of its roots."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return (
-        lookup(links, _least_roots(links), "node")
-        .select(moved.alias("node"), F.col("least").alias("root"))
-        .distinct()
+    return lookup(links, _least_roots(links), "node").select(
+        moved.alias("node"), F.col("least").alias("root")
     )

@@ -57,24 +57,66 @@ def running(
     Rows at the same position are included unless ``inclusive`` is false. Keys and positions must
     not be null. The ``hot`` keys are processed in blocks of ``block_width`` positions.
     """
+    ordinary, crowded = split_hot(rows, key, hot)
+    folded = running_by_key(ordinary, key, position, folds, inclusive)
+    if not hot:
+        return folded
+    return folded.unionByName(
+        running_by_block(crowded, key, position, folds, block_width, inclusive)
+    )
+
+
+def running_steps(
+    rows: DataFrame,
+    key: str,
+    position: str,
+    folds: Folds,
+    *,
+    hot: Sequence,
+    block_width: int,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Like ``running``, with one row per key and position, which spares the hot keys a join.
+
+    Each input column of the ``folds`` keeps its name and holds the fold of the position's own rows.
+    """
+    ordinary, crowded = split_hot(rows, key, hot)
+    steps = ordinary.repartition(key).groupBy(key, position).agg(*_totals(folds))
+    folded = running_by_key(steps, key, position, folds, inclusive)
+    if not hot:
+        return folded
+    block = F.floor(F.col(position) / block_width)
+    in_blocks = running_in_blocks(crowded, [key], position, block, folds, inclusive=inclusive)
+    return folded.unionByName(in_blocks)
+
+
+def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, and those of the ``hot`` ones. Keys must not be null."""
+    is_hot = F.col(key).isin(list(hot))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def running_by_key(
+    rows: DataFrame, key: str, position: str, folds: Folds, inclusive: bool = True
+) -> DataFrame:
+    """``running`` for ordinary keys: one window each."""
     so_far = (
         Window.partitionBy(key)
         .orderBy(position)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    windowed = {name: fold(source).over(so_far) for name, (fold, source) in folds.items()}
-    if not hot:
-        return rows.withColumns(windowed)
+    return rows.withColumns(
+        {name: fold(source).over(so_far) for name, (fold, source) in folds.items()}
+    )
 
-    is_hot = F.col(key).isin(list(hot))
-    crowded = rows.where(is_hot)
+
+def running_by_block(
+    rows: DataFrame, key: str, position: str, folds: Folds, block_width: int, inclusive: bool = True
+) -> DataFrame:
+    """``running`` for hot keys: each position is folded once, and its rows look the result up."""
     block = F.floor(F.col(position) / block_width)
-    steps = running_in_blocks(crowded, [key], position, block, folds, inclusive=inclusive)
-    return (
-        rows.where(~is_hot)
-        .withColumns(windowed)
-        .unionByName(lookup(crowded, steps.select(key, position, *folds), key, position))
-    )
+    steps = running_in_blocks(rows, [key], position, block, folds, inclusive=inclusive)
+    return lookup(rows, steps.select(key, position, *folds), key, position)
 
 
 def running_in_blocks(
@@ -92,7 +134,7 @@ def running_in_blocks(
     be a function of the position that never falls as the position grows. A task sees either the
     distinct positions of one block or one row per block.
     """
-    totals = [fold(source).alias(source) for fold, source in folds.values()]
+    totals = _totals(folds)
     steps = rows.groupBy(*keys, position).agg(*totals).withColumn("block", block)
 
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,4 +153,9 @@ def running_in_blocks(
         steps.unionByName(carried_in, allowMissingColumns=True)
         .withColumns({name: fold(source).over(so_far) for name, (fold, source) in folds.items()})
         .where(F.col(position).isNotNull())
+        .drop("block")
     )
+
+
+def _totals(folds: Folds) -> list[Column]:
+    return [fold(source).alias(source) for fold, source in folds.values()]

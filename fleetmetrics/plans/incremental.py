@@ -5,7 +5,9 @@ number is all the bookkeeping there is: a refresh applies exactly the later vers
 is repeated, or was stopped, neither skips a change nor counts it twice.
 """
 
+import operator
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from fleetmetrics.functions.times import to_hours
 from fleetmetrics.operators.marts import location_mart
 from fleetmetrics.operators.prepare import duration_seconds, parse_rental_times
 from fleetmetrics.plans.rental_table import RentalTable
+from fleetmetrics.session import checkpoint
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
-from fleetmetrics.sources.versions import Versions
+from fleetmetrics.sources.versions import Snapshots
 
 
 class IncrementalTotals(ABC):
@@ -31,7 +34,7 @@ class IncrementalTotals(ABC):
         columns = {**self.keys, "rentals": "bigint", **self.sums}
         schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
         self._table = table
-        self._snapshots = Versions(table.spark, str(path), schema)
+        self._snapshots = Snapshots(table.spark, path, schema)
 
     @abstractmethod
     def contributions(self, changes: DataFrame) -> DataFrame:
@@ -49,22 +52,29 @@ class IncrementalTotals(ABC):
             change.alias("rentals"),
             *[F.when(change > 0, F.col(n)).otherwise(-F.col(n)).alias(n) for n in self.sums],
         )
-        totals = (
-            self._snapshots.read(latest)
-            .unionByName(signed)
-            .groupBy(*self.keys)
-            .agg(*[F.sum(name).alias(name) for name in ("rentals", *self.sums)])
-            .where(F.col("rentals") > 0)
-        )
-        self._snapshots.write(pending[-1], totals)
+        totals = self._add_up(signed)
+        if latest:
+            totals = self._apply(checkpoint(totals), self._snapshots.read(latest))
+        self._snapshots.write(pending[-1], totals.where(F.col("rentals") > 0))
 
     def snapshot(self) -> DataFrame:
         """The sums as of the last refresh."""
-        return self._snapshots.read(self._snapshots.committed()[-1:])
+        return self._snapshots.latest()
 
     def superseded(self) -> list[str]:
         """The folders of earlier snapshots, which may be expired once their readers are done."""
-        return [self._snapshots.folder(number) for number in self._snapshots.committed()[:-1]]
+        return self._snapshots.superseded()
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("rentals", *self.sums)]
+        return rows.groupBy(*self.keys).agg(*sums)
+
+    def _apply(self, differences: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add ``differences`` to their keys; all other totals are copied without regrouping."""
+        same_key = reduce(operator.and_, [totals[k].eqNullSafe(differences[k]) for k in self.keys])
+        touched = totals.join(differences, same_key, "left_semi")
+        untouched = totals.join(differences, same_key, "left_anti")
+        return untouched.unionByName(self._add_up(touched.unionByName(differences)))
 
 
 class UserTotals(IncrementalTotals):

@@ -30,7 +30,7 @@ def write_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue report, exported as CSV and read back."""
     report = daily_revenue_trend(marts.daily_metrics(Tables(spark, data_dir).rentals))
-    return sinks.export_report(report, work_folder(spark, "report"))
+    return sinks.export_report(report, work_folder(spark, "reports"), "daily_revenue_trend")
 
 
 def register_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
 """The stored rental table, into which deliveries of new, late and corrected rentals are merged.
 
 A night's deliveries touch rows all over the log, so rewriting the files they hit would rewrite
-everything. A merge therefore stores only its changes, as one new version: the rows it adds and the
-rows they replace. Reading the table applies them, and ``fleetmetrics.plans.incremental`` uses the
-same changes to update totals.
+everything. A merge therefore never opens the log. It stores one new version with the deliveries
+that win and the earlier deliveries they replace. Reading the table applies those versions to the
+log, and ``fleetmetrics.plans.incremental`` uses them to update totals.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from fleetmetrics.operators.joins import lookup
 from fleetmetrics.operators.prepare import having
 from fleetmetrics.schemas import DELIVERIES, RENTALS
 from fleetmetrics.session import checkpoint
@@ -19,7 +18,8 @@ from fleetmetrics.sources.versions import Versions
 # What a stored row does to the table, which is also its weight in any total.
 ADDED, REPLACED, SET_ASIDE = 1, -1, 0
 
-_CHANGES = StructType([*DELIVERIES, StructField("change", IntegerType())])
+# ``is_first`` marks the first delivery of a rental id, which also replaces its rows in the log.
+_CHANGES = StructType([*DELIVERIES]).add("change", IntegerType()).add("is_first", BooleanType())
 _LOG_VERSION = 0
 
 
@@ -28,10 +28,10 @@ class RentalTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._versions = Versions(spark, str(path), _CHANGES)
+        self._versions = Versions(spark, path, _CHANGES)
 
     def versions(self) -> list[int]:
-        """The versions so far: 0 for the log, if loaded, and one per merge that changed anything."""
+        """The versions so far: 0 for the log, if loaded, and one per merge that held news."""
         return self._versions.committed()
 
     def load(self, rentals: DataFrame) -> None:
@@ -46,21 +46,24 @@ class RentalTable:
         """The current rentals, with the ``delivery_id`` that brought each; null for the log's."""
         versions = self.versions()
         delivered = self._merged(versions, ADDED)
-        replaced = self._merged(versions, REPLACED)
-        replaced_in_log = replaced.where(F.col("delivery_id").isNull()).select("rental_id").distinct()
+        newest = delivered.join(self._merged(versions, REPLACED), "delivery_id", "left_anti")
         return (
-            lookup(self._log(versions), replaced_in_log, "rental_id", how="left_anti")
-            .unionByName(delivered.join(replaced, "delivery_id", "left_anti"))
+            self._log(versions)
+            .join(_first_delivered(delivered), "rental_id", "left_anti")
+            .unionByName(newest)
             .select(*RENTALS.names, "delivery_id")
         )
 
     def changes(self, versions: list[int]) -> DataFrame:
         """The rentals that ``versions`` added (``change`` is 1) or replaced (``change`` is -1)."""
-        return self._versions.read(versions).where(F.col("change") != SET_ASIDE)
+        recorded = self._versions.read(versions).where(F.col("change") != SET_ASIDE)
+        newly_delivered = _first_delivered(self._merged(versions, ADDED))
+        in_log = self._log(self.versions()).join(newly_delivered, "rental_id", "left_semi")
+        return recorded.unionByName(_as_change(in_log, REPLACED)).drop("is_first")
 
     def set_aside(self) -> DataFrame:
         """The deliveries that could not be merged because they have no rental id."""
-        return self._merged(self.versions(), SET_ASIDE)
+        return self._merged(self.versions(), SET_ASIDE).select(DELIVERIES.names)
 
     def merge(self, deliveries: DataFrame) -> bool:
         """Let the newest delivery of each rental id replace all stored rows with that id.
@@ -70,21 +73,21 @@ class RentalTable:
         run again. Each record must have its own ``delivery_id``. Returns whether anything was new.
         """
         versions = self.versions()
-        without_id = deliveries.where(F.col("rental_id").isNull()).join(
-            self._merged(versions, SET_ASIDE), "delivery_id", "left_anti"
+        without_id = (
+            deliveries.where(F.col("rental_id").isNull())
+            .dropDuplicates()
+            .join(self._merged(versions, SET_ASIDE), "delivery_id", "left_anti")
         )
+        with_id = having(deliveries, "rental_id")
+        # Of all earlier deliveries, only those of this batch's rentals are compared.
+        batch_ids = with_id.select("rental_id").distinct()
+        earlier = self._merged(versions, ADDED).join(batch_ids, "rental_id", "left_semi")
         news = checkpoint(
-            _supersede(self._merged(versions, ADDED), having(deliveries, "rental_id")).unionByName(
-                _as_change(without_id, SET_ASIDE).distinct(), allowMissingColumns=True
-            )
+            _supersede(earlier, with_id).unionByName(_as_change(without_id, SET_ASIDE))
         )
         if news.isEmpty():
             return False
-        first_deliveries = news.where("is_first").select("rental_id")
-        in_log = lookup(self._log(versions), first_deliveries, "rental_id", how="left_semi")
-        changes = news.drop("is_first").unionByName(_as_change(in_log, REPLACED))
-        # Without this, every task that scanned the log would write a file of a few rows.
-        self._versions.write(max(versions, default=_LOG_VERSION) + 1, changes.hint("rebalance"))
+        self._versions.write(max(versions, default=_LOG_VERSION) + 1, news)
         return True
 
     def _log(self, versions: list[int]) -> DataFrame:
@@ -97,7 +100,7 @@ class RentalTable:
 
 
 def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a backlog of deliveries into ``batches`` equally long periods of arrival, oldest first."""
+    """Cut a backlog of deliveries into ``batches`` equal periods of arrival, oldest first."""
     arrival = F.unix_micros("delivered_at")
     first, last = (bound or 0 for bound in deliveries.agg(F.min(arrival), F.max(arrival)).first())
     cuts = [first + (last + 1 - first) * step // batches for step in range(batches + 1)]
@@ -109,14 +112,16 @@ def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def _as_change(rows: DataFrame, change: int) -> DataFrame:
-    return rows.select(*DELIVERIES.names, F.lit(change).alias("change"))
+    return rows.selectExpr(*DELIVERIES.names, f"{change} AS change", "false AS is_first")
 
 
-def _supersede(merged: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per rental id, the newest delivery if it beats all ``merged`` ones, and the one it replaces.
+def _first_delivered(delivered: DataFrame) -> DataFrame:
+    """The rental ids that ``delivered`` rows brought for the first time, each of them once."""
+    return delivered.where("is_first").select("rental_id")
+
 
-    ``is_first`` marks a winner whose id was never delivered before, and so may stand in the log.
-    """
+def _supersede(merged: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per rental id, the newest delivery if it beats all ``merged`` ones, and the one it beats."""
     # Structs compare field by field, so the greatest is the newest.
     record = F.struct("delivered_at", "delivery_id", *RENTALS.names)
     old, new = F.col("old"), F.col("new")

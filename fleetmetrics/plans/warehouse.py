@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 # Folders under a warehouse's root, which its readers rely on.
 FLEET_FOLDER = "job1_output"
 CUSTOMER_FOLDER = "job2_output"
-TOP_LOCATION_FOLDER = "reports/top_location"
+REPORTS_FOLDER = "reports"
 
 # The standard question to the marts: each station's share of the business.
 STATION_SHARE_SQL = """
@@ -95,7 +95,7 @@ def refresh_warehouse(
     tables = dict(zip(run.paths, register_marts(spark, run.paths, database)))
     log.info("Registered %s", ", ".join(tables.values()))
     report = top_revenue_locations(spark.table(tables["location_metrics"]))
-    exported = export_report(report, join_path(output, TOP_LOCATION_FOLDER))
+    exported = export_report(report, join_path(output, REPORTS_FOLDER), "top_location")
     return Refresh(run.row_counts, tables, exported)
 
 

@@ -49,7 +49,7 @@ def _links(accounts: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    return lookup(holders, shared, "value", "kind", how="inner").select("user_id", "least").distinct()
+    return lookup(holders, shared, "value", "kind", how="inner").select("user_id", "least")
 
 
 def _normalized(name: str) -> Column:

@@ -16,7 +16,15 @@ from fleetmetrics.operators.prepare import (
     parse_rental_times,
     rental_intervals,
 )
-from fleetmetrics.operators.running import HOT_KEY_ROWS, hot_keys, running
+from fleetmetrics.operators.running import (
+    HOT_KEY_ROWS,
+    hot_keys,
+    running,
+    running_by_block,
+    running_by_key,
+    running_steps,
+    split_hot,
+)
 from fleetmetrics.operators.totals import rental_totals
 
 _MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
@@ -69,7 +77,7 @@ def vehicle_idle_time(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataF
 
     Rentals that overlap or touch form one spell, so no hour is counted twice.
     """
-    starts = running(
+    starts = running_steps(
         rental_intervals(rentals, "vehicle_id"),
         "vehicle_id",
         "start",
@@ -78,19 +86,14 @@ def vehicle_idle_time(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataF
         block_width=SECONDS_PER_DAY,
         inclusive=False,
     )
-    pause = F.greatest(F.col("start") - F.max("out_until"), F.lit(0))
-    idle, span = F.sum("pause"), F.max("end") - F.min("start")
-    return (
-        starts.groupBy("vehicle_id", "start")
-        .agg(F.max("end").alias("end"), pause.alias("pause"))
-        .groupBy("vehicle_id")
-        .agg(
-            (F.count_if(F.col("pause") > 0) + 1).alias("spells"),
-            to_hours(span - idle).alias("busy_hours"),
-            to_hours(idle).alias("idle_hours"),
-            to_hours(F.max("pause")).alias("longest_idle_hours"),
-            ((span - idle) / span).alias("utilization"),
-        )
+    pause = F.greatest(F.col("start") - F.col("out_until"), F.lit(0))
+    idle, span = F.sum(pause), F.max("end") - F.min("start")
+    return starts.groupBy("vehicle_id").agg(
+        (F.count_if(pause > 0) + 1).alias("spells"),
+        to_hours(span - idle).alias("busy_hours"),
+        to_hours(idle).alias("idle_hours"),
+        to_hours(F.max(pause)).alias("longest_idle_hours"),
+        ((span - idle) / span).alias("utilization"),
     )
 
 
@@ -102,36 +105,17 @@ def double_booked_rentals(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> D
     """
     hot = hot_keys(rentals, "vehicle_id", hot_rows)
     intervals = rental_intervals(rentals, "vehicle_id", "rental_id")
+    ordinary, crowded = split_hot(intervals, "vehicle_id", hot)
+    counts = {"started": (F.sum, "starts"), "ended": (F.sum, "ends")}
+
+    # For the ordinary vehicles, one shuffle serves every step.
+    moments = _booking_moments(ordinary.repartition("vehicle_id"))
+    clashing = _clashing(running_by_key(moments, "vehicle_id", "position", counts))
     if not hot:
-        # One shuffle by vehicle then serves every step.
-        intervals = intervals.repartition("vehicle_id")
-    # Two positions per second put an end before a start that happens in the same second.
-    moments = (
-        intervals.groupBy("vehicle_id", "rental_id")
-        .agg(F.array(F.max("end"), F.min("start")).alias("moments"))
-        .select("vehicle_id", "rental_id", F.posexplode("moments").alias("starts", "second"))
-        .withColumns(
-            {"ends": 1 - F.col("starts"), "position": F.col("second") * 2 + F.col("starts")}
-        )
-    )
-    counted = running(
-        moments,
-        "vehicle_id",
-        "position",
-        {"started": (F.sum, "starts"), "ended": (F.sum, "ends")},
-        hot=hot,
-        block_width=2 * SECONDS_PER_DAY,
-    )
-    overlapping = F.sum(F.col("ends") * F.col("started") - F.col("starts") * F.col("ended"))
-    return (
-        counted.groupBy("vehicle_id", "rental_id")
-        .agg(
-            F.timestamp_seconds(F.min("second")).alias("booking_start"),
-            F.timestamp_seconds(F.max("second")).alias("booking_end"),
-            (overlapping - 1).alias("clashes"),
-        )
-        .where(F.col("clashes") > 0)
-    )
+        return clashing
+    moments = _booking_moments(crowded)
+    counted = running_by_block(moments, "vehicle_id", "position", counts, 2 * SECONDS_PER_DAY)
+    return clashing.unionByName(_clashing(counted))
 
 
 def vehicle_metrics_as_of(
@@ -172,3 +156,29 @@ def vehicle_metrics_as_of(
             F.sum("total_amount").alias("total_revenue"),
         )
     )
+
+
+def _booking_moments(intervals: DataFrame) -> DataFrame:
+    """One row where each booking ``starts`` and one where it ``ends``."""
+    # Two positions per second put an end before a start that happens in the same second.
+    position = F.col("second") * 2 + F.col("starts")
+    return (
+        intervals.groupBy("vehicle_id", "rental_id")
+        .agg(F.array(F.max("end"), F.min("start")).alias("moments"))
+        .select("vehicle_id", "rental_id", F.posexplode("moments").alias("starts", "second"))
+        .withColumns({"ends": 1 - F.col("starts"), "position": position})
+    )
+
+
+def _clashing(moments: DataFrame) -> DataFrame:
+    """The bookings with a clash, from how many have ``started`` and ``ended`` at each moment."""
+    overlapping = F.sum(F.col("ends") * F.col("started") - F.col("starts") * F.col("ended"))
+    return (
+        moments.groupBy("vehicle_id", "rental_id")
+        .agg(
+            F.timestamp_seconds(F.min("second")).alias("booking_start"),
+            F.timestamp_seconds(F.max("second")).alias("booking_end"),
+            (overlapping - 1).alias("clashes"),
+        )
+        .where(F.col("clashes") > 0)
+    )

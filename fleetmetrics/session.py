@@ -1,4 +1,4 @@
-"""What the jobs need from the caller's Spark session: shared storage and side-by-side actions."""
+"""What the jobs need from a Spark session: settings, shared storage and side-by-side actions."""
 
 import tempfile
 import uuid
@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# What the command line starts its session with. They save time and space, and change no result.
+SESSION_SETTINGS = {
+    # Times without an offset are UTC, and are parsed fastest in a session that agrees.
+    "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression is most of the cost of building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -41,6 +51,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table: for large results that are read several times.
+
+    Readers then scan only the columns they need, and Spark plans their joins by the true size.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 

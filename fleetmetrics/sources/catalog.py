@@ -1,13 +1,18 @@
 """The stored marts as SQL tables."""
 
+import logging
+import uuid
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.sources.sinks import export_report
-from fleetmetrics.sources.storage import qualify
+from fleetmetrics.sources.storage import join_path, qualify
+
+log = logging.getLogger(__name__)
 
 DATABASE = "rental"
 
@@ -67,13 +72,18 @@ def query_marts(
 ) -> DataFrame:
     """Answer an analyst's SQL, in which mart names may be bare or qualified.
 
-    With a ``results`` folder the answer is stored there, and the stored copy is returned. The
-    session's current database is left as it was.
+    With a ``results`` folder, the answer is stored in a new folder there, named for the time of
+    asking, and the stored copy is returned. The session's current database is left as it was.
     """
     current = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         answer = spark.sql(sql)
-        return answer if results is None else export_report(answer, results, file_format)
     finally:
         spark.catalog.setCurrentDatabase(current)
+    if results is None:
+        return answer
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    exported = export_report(answer, results, name, file_format)
+    log.info("Stored the answer in %s", join_path(results, name))
+    return exported

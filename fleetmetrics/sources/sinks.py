@@ -1,26 +1,25 @@
-"""Writing tables and reports. Each write replaces its folder, so a job can simply be run again."""
+"""Writing tables and reports.
 
-from pyspark.sql import DataFrame
+Each write replaces one named folder under the caller's root, so a job can simply be run again.
+The root itself is never touched, and neither is a folder that holds anything but earlier output.
+"""
 
-from fleetmetrics.sources.storage import join_path
-
-REPORT_FORMATS = ("csv", "parquet")
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from fleetmetrics.sources.storage import holds_foreign_files, join_path
 
-def replace_table(rows: DataFrame, path: str) -> None:
-    """Replace the Parquet folder at ``path`` with ``rows``."""
-    rows.write.parquet(str(path), mode="overwrite")
+REPORT_FORMATS = ("csv", "parquet")
 
 
 def write_mart(mart: DataFrame, root: str, name: str) -> str:
     """Replace the Parquet folder ``<root>/<name>`` and return its path."""
     path = join_path(root, name)
-    replace_table(mart, path)
+    _replacing(mart, path).parquet(path)
     return path
 
 
-def export_report(report: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Replace the folder at ``path`` with a report, and return the stored copy.
+def export_report(report: DataFrame, root: str, name: str, file_format: str = "csv") -> DataFrame:
+    """Replace the folder ``<root>/<name>`` with a report, and return the stored copy.
 
     CSV has a header and keeps padding, but reads empty text back as null. Parquet is exact.
     """
@@ -28,13 +27,15 @@ def export_report(report: DataFrame, path: str, file_format: str = "csv") -> Dat
         raise ValueError(f"file_format must be one of {REPORT_FORMATS}, not {file_format!r}")
     reader = report.sparkSession.read.schema(report.schema)
     if file_format == "parquet":
-        replace_table(report, path)
-        return reader.parquet(str(path))
-    report.write.csv(
-        str(path),
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        return reader.parquet(write_mart(report, root, name))
+    path = join_path(root, name)
+    _replacing(report, path).csv(
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return reader.csv(str(path), header=True, multiLine=True)
+    return reader.csv(path, header=True, multiLine=True)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    if holds_foreign_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not job output; it is left as it is")
+    return rows.write.mode("overwrite")

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # The file that Spark's output committer leaves in a folder when a write is complete.
 SUCCESS_MARKER = "_SUCCESS"
+# The names of data files, markers and unfinished attempts in a folder that Spark has written.
+_SPARK_OUTPUT = "{part-*,_*,.*}"
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -41,6 +43,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def holds_foreign_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it that Spark did not write."""
+    location, file_system = _locate(spark, path)
+
+    def entries(pattern: str) -> int:
+        matches = file_system.globStatus(_hadoop_path(spark, join_path(escape_glob(path), pattern)))
+        return len(matches or ())
+
+    if not file_system.exists(location):
+        return False
+    return file_system.getFileStatus(location).isFile() or entries("*") > entries(_SPARK_OUTPUT)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    location, file_system = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _hadoop_path(spark, path)
     return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

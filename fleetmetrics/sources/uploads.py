@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from fleetmetrics.schemas import DATASETS
 from fleetmetrics.session import run_together
 from fleetmetrics.sources.csv_files import as_text, typed
-from fleetmetrics.sources.sinks import replace_table
+from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
 
 QUARANTINE_FOLDER = "quarantine"
@@ -75,8 +75,5 @@ def quarantine_malformed_lines(lines: DataFrame, output: str) -> DataFrame:
     tables[QUARANTINE_FOLDER] = damaged = reduce(
         DataFrame.unionByName, [rows.where(~is_sound).drop("record") for rows in checked.values()]
     )
-    run_together(
-        spark,
-        [partial(replace_table, rows, join_path(output, name)) for name, rows in tables.items()],
-    )
+    run_together(spark, [partial(write_mart, rows, output, name) for name, rows in tables.items()])
     return spark.read.schema(damaged.schema).parquet(join_path(output, QUARANTINE_FOLDER))

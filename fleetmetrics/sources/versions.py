@@ -1,19 +1,17 @@
-"""Numbered Parquet folders, for tables that are updated without touching what is stored."""
+"""Numbered Parquet folders, for tables that are updated without touching what readers see."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmetrics.sources.sinks import replace_table
-from fleetmetrics.sources.storage import SUCCESS_MARKER, escape_glob, glob, is_committed, join_path
+from fleetmetrics.sources import storage
+from fleetmetrics.sources.sinks import write_mart
+from fleetmetrics.sources.storage import SUCCESS_MARKER, join_path
 
 _PREFIX = "version-"
 
 
-@dataclass(frozen=True)
 class Versions:
     """The folders ``<path>/version-<number>``, for one writer at a time.
 
@@ -21,28 +19,58 @@ class Versions:
     leaves behind is invisible to readers, and is replaced when that number is written again.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = str(path)
+        self.schema = schema
 
     def folder(self, number: int) -> str:
         return join_path(self.path, f"{_PREFIX}{number}")
 
     def committed(self) -> list[int]:
         """The numbers of the complete versions, in ascending order."""
-        pattern = join_path(escape_glob(self.path), f"{_PREFIX}*", SUCCESS_MARKER)
-        markers = glob(self.spark, pattern)
+        pattern = join_path(storage.escape_glob(self.path), f"{_PREFIX}*", SUCCESS_MARKER)
+        markers = storage.glob(self.spark, pattern)
         return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given versions together; no rows for no versions."""
         folders = [self.folder(number) for number in numbers]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, number: int, rows: DataFrame) -> None:
-        replace_table(rows.select(self.schema.names), self.folder(number))
-        if not is_committed(self.spark, self.folder(number)):
-            raise RuntimeError(f"{self.path} needs an output committer that writes {SUCCESS_MARKER}")
+        folder = write_mart(rows.select(self.schema.names), self.path, f"{_PREFIX}{number}")
+        if not storage.is_committed(self.spark, folder):
+            raise RuntimeError(f"{self.path} needs a committer that writes {SUCCESS_MARKER}")
+
+
+class Snapshots(Versions):
+    """Versions that each hold a whole table, so that it changes in one step for its readers.
+
+    A long-running writer removes its own earlier snapshots, except the last ``KEPT`` ones, which
+    readers may still be using. Those of earlier runs are listed by ``superseded``.
+    """
+
+    KEPT = 3
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._written: list[int] = []
+
+    def latest(self) -> DataFrame:
+        """The table as of the last complete snapshot; no rows before the first."""
+        return self.read(self.committed()[-1:])
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier snapshots, which may be expired once their readers are done."""
+        return [self.folder(number) for number in self.committed()[:-1]]
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        super().write(number, rows)
+        if number not in self._written:
+            self._written.append(number)
+        while len(self._written) > self.KEPT:
+            storage.remove(self.spark, self.folder(self._written.pop(0)))

@@ -1,7 +1,8 @@
 """Streaming jobs, each of which keeps one stored table.
 
 Rentals arrive months late and must still count, so no job has a watermark. After a stop Spark
-replays the unfinished batch, and every job stores a batch in a way that can be repeated.
+replays the unfinished batch, and every job stores a batch in a way that can be repeated. A batch
+becomes visible to ``read`` whole or not at all.
 """
 
 from abc import ABC, abstractmethod
@@ -9,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.operators.marts import daily_mart
@@ -19,9 +20,8 @@ from fleetmetrics.plans.incremental import UserTotals
 from fleetmetrics.plans.rental_table import RentalTable
 from fleetmetrics.schemas import RENTALS
 from fleetmetrics.session import overriding
-from fleetmetrics.sources.sinks import replace_table
 from fleetmetrics.sources.storage import join_path
-from fleetmetrics.sources.versions import Versions
+from fleetmetrics.sources.versions import Snapshots, Versions
 
 # For state that grows with the data: keep it on disk, and upload only each batch's changes.
 _STATE_ON_DISK = {
@@ -73,15 +73,30 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the transformed stream."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The stored table."""
-        return self.spark.read.parquet(self.table_path)
 
 
-class DailyMetricsStream(StreamJob):
-    """The daily mart from a stream of rentals. It has one row per day, so it is rewritten whole."""
+class CalendarTotalsStream(StreamJob):
+    """A job whose totals grow with the calendar, not with the rentals, and are stored whole."""
 
     output_mode = "complete"
+    #: Column definitions of the stored table.
+    columns: str
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.snapshots = Snapshots(spark, self.table_path, StructType.fromDDL(self.columns))
+
+    def read(self) -> DataFrame:
+        return self.snapshots.latest()
+
+
+class DailyMetricsStream(CalendarTotalsStream):
+    """The daily mart, from a stream of rentals."""
+
+    columns = "rental_date DATE, total_transactions BIGINT, total_revenue DOUBLE"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -91,17 +106,20 @@ class DailyMetricsStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        replace_table(daily_mart(batch), self.table_path)
+        self.snapshots.write(batch_id, daily_mart(batch))
 
 
-class CityWeeklyRevenueStream(StreamJob):
+class CityWeeklyRevenueStream(CalendarTotalsStream):
     """Rentals, revenue and the largest amount per week and city, from a stream of rentals.
 
     The state is per week and station, and cities are added on the way out. So no rental is
     shuffled by its station, and a corrected station list applies to past weeks as well.
     """
 
-    output_mode = "complete"
+    columns = (
+        "week_start DATE, state STRING, city STRING, "
+        "total_transactions BIGINT, total_revenue DOUBLE, max_transaction DOUBLE"
+    )
 
     def __init__(self, spark: SparkSession, output: str, locations: DataFrame):
         super().__init__(spark, output)
@@ -128,7 +146,7 @@ class CityWeeklyRevenueStream(StreamJob):
                 F.max("largest").alias("max_transaction"),
             )
         )
-        replace_table(weeks, self.table_path)
+        self.snapshots.write(batch_id, weeks)
 
 
 class RentalIngestStream(StreamJob):
@@ -144,7 +162,7 @@ class RentalIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = StructType([*RENTALS, StructField("rental_date", DateType())])
+        schema = StructType([*RENTALS]).add("rental_date", DateType())
         self._batches = Versions(spark, self.table_path, schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -54,8 +54,10 @@ def test_bare_and_qualified_names_resolve_and_the_answer_is_stored(spark, tmp_pa
     register_marts(spark, paths, database)
     sql = f"SELECT id FROM mart WHERE id < (SELECT max(id) FROM {database}.mart)"
     assert rows(query_marts(spark, sql, database=database)) == [(0,), (1,)]
-    query_marts(spark, sql, tmp_path / "results", database=database)
-    assert rows(spark.read.parquet(str(tmp_path / "results"))) == [(0,), (1,)]
+    for _ in range(2):
+        query_marts(spark, sql, tmp_path / "results", database=database)
+    answers = [rows(spark.read.parquet(str(path))) for path in (tmp_path / "results").iterdir()]
+    assert answers == [[(0,), (1,)]] * 2
     assert spark.catalog.currentDatabase() == "default"
 
 

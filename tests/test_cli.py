@@ -15,7 +15,7 @@ def run(spark):
 
 
 def csv_text(folder) -> str:
-    return "".join(path.read_text() for path in sorted(folder.glob("*.csv")))
+    return "".join(path.read_text() for path in sorted(folder.rglob("*.csv")))
 
 
 @pytest.mark.parametrize(
@@ -54,8 +54,8 @@ def test_refresh_then_sql_then_reconcile(run, raw_root, tmp_path):
 
     write_raw_files(raw_root, {"rental_transactions": TINY_COMPANY["rental_transactions"][:1]})
     assert run("reconcile", raw_root, output) == 1
-    assert run("refresh", raw_root, output, "--changes", tmp_path / "changes") == 0
-    assert "2024-01-01,2,150.0,1,100.0" in csv_text(tmp_path / "changes")
+    assert run("refresh", raw_root, output, "--restated") == 0
+    assert "2024-01-01,2,150.0,1,100.0" in csv_text(output / "reports/restated_days")
 
 
 def test_merge_then_update_the_station_mart(spark, run, messy_tables, tmp_path):
@@ -87,4 +87,5 @@ def test_queries_are_listed_and_run_by_name(run, null_tables, tmp_path, capsys):
     assert run("list") == 0
     assert "compare_vehicle_types" in capsys.readouterr().out
     assert run("run", "compare_vehicle_types", null_tables, tmp_path / "out") == 0
-    assert csv_text(tmp_path / "out") == "rentals_a,rentals_b,a_exceeds_b\n0,0,false\n"
+    stored = tmp_path / "out/compare_vehicle_types"
+    assert csv_text(stored) == "rentals_a,rentals_b,a_exceeds_b\n0,0,false\n"

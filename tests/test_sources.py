@@ -7,6 +7,7 @@ from fleetmetrics.sources.raw_inputs import RAW_PATHS, audit_inputs
 from fleetmetrics.sources.sinks import export_report, write_mart
 from fleetmetrics.sources.tables import Tables
 from fleetmetrics.sources.uploads import quarantine_malformed_lines
+from fleetmetrics.sources.versions import Snapshots
 from tests.comparison import assert_same, rows, sql_rows
 from tests.made_up import TINY_COMPANY, frame, write_raw_files
 
@@ -116,4 +117,32 @@ def test_writing_a_mart_replaces_it_with_or_without_a_trailing_slash(spark, tmp_
 def test_an_exported_report_reads_back_unchanged(spark, tmp_path, file_format):
     values = [(' a, "b" ', 0.1 + 0.2), ("two\nlines\\", None), (None, -1e300)]
     report = spark.createDataFrame(values, "name STRING, revenue DOUBLE")
-    assert_same(export_report(report, tmp_path / "report", file_format), report)
+    assert_same(export_report(report, tmp_path, "report", file_format), report)
+
+
+@pytest.mark.parametrize("foreign", ["mart", "mart/users.csv", "mart/photos/one.png"])
+def test_a_write_never_replaces_files_that_are_not_job_output(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / foreign).write_text("kept")
+    for write in (write_mart, export_report):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), tmp_path, "mart")
+    assert (tmp_path / foreign).read_text() == "kept"
+
+
+def test_a_write_replaces_what_a_stopped_one_left_and_spares_its_neighbours(spark, tmp_path):
+    (tmp_path / "mart/_temporary/0").mkdir(parents=True)
+    (tmp_path / "mart/part-00000.parquet").write_text("cut short")
+    (tmp_path / "notes.txt").write_text("kept")
+    assert rows(spark.read.parquet(write_mart(spark.range(1), tmp_path, "mart"))) == [(0,)]
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+def test_snapshots_expire_only_what_the_same_writer_stored(spark, tmp_path):
+    schema = spark.range(1).schema
+    Snapshots(spark, tmp_path, schema).write(0, spark.range(1))
+    snapshots = Snapshots(spark, tmp_path, schema)
+    for number in range(1, Snapshots.KEPT + 3):
+        snapshots.write(number, spark.range(number, number + 1))
+    assert snapshots.committed() == [0, 3, 4, 5]
+    assert rows(snapshots.latest()) == [(5,)]
