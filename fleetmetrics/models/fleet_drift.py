@@ -4,13 +4,16 @@ In each step a vehicle follows one of its station's rentals, or stays if the sta
 with some probability, staff move it to a station drawn by its share of the pickups. The fleet
 settles in the one distribution that such a step leaves unchanged.
 
-Spark reduces the log to a count per route. A network with few routes is then solved in memory,
-where a step takes microseconds; a larger one is solved with one join per step.
+This is block Jacobi iteration. Stations are dealt into districts, and each task settles the routes
+inside one district, given what arrives from the others. Joins carry the traffic between districts,
+until nothing moves any more. A network that fits one district needs one pass instead of dozens.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
@@ -18,14 +21,14 @@ from fleetmetrics.operators.joins import lookup
 from fleetmetrics.operators.prepare import having
 from fleetmetrics.session import checkpoint
 
-# Three 8-byte numbers per route, so at most 24 MB.
-MAX_ROUTES_IN_MEMORY = 1_000_000
-# The iteration ends when a step moves less than this share of the fleet.
+# Three 8-byte numbers per route, so about 24 MB.
+ROUTES_PER_TASK = 1_000_000
+# An iteration ends when a step moves less than this share of the fleet.
 _TOLERANCE = 1e-12
 
 
 def fleet_drift_shares(
-    rentals: DataFrame, relocation: float = 0.15, max_routes_in_memory: int = MAX_ROUTES_IN_MEMORY
+    rentals: DataFrame, relocation: float = 0.15, routes_per_task: int = ROUTES_PER_TASK
 ) -> DataFrame:
     """Each station's ``pickup_share`` and long-run ``fleet_share``; both add up to 1.
 
@@ -39,66 +42,72 @@ def fleet_drift_shares(
         .count()
         .toDF("origin", "goal", "rentals")
     )
-    solve = _solve_in_memory if routes.count() <= max_routes_in_memory else _solve_with_joins
-    return solve(routes, relocation)
-
-
-def _solve_in_memory(routes: DataFrame, relocation: float) -> DataFrame:
-    origins, goals, rentals = (column.to_numpy() for column in routes.toArrow().columns)
-    stations = np.union1d(origins, goals)
-    origin, goal = np.searchsorted(stations, origins), np.searchsorted(stations, goals)
-    pickups = np.bincount(origin, rentals, len(stations))
-    chance = rentals / pickups[origin]
-    fleet = demand = pickups / max(rentals.sum(), 1)
-    moved = np.inf
-    while moved > _TOLERANCE:
-        driven = np.bincount(goal, fleet[origin] * chance, len(stations)) + fleet * (pickups == 0)
-        fleet, before = relocation * demand + (1 - relocation) * driven, fleet
-        moved = np.abs(fleet - before).sum()
-    shares = pa.table({"location_id": stations, "pickup_share": demand, "fleet_share": fleet})
-    return routes.sparkSession.createDataFrame(shares)
-
-
-def _solve_with_joins(routes: DataFrame, relocation: float) -> DataFrame:
-    """Jacobi iteration. Vehicles that stay put are solved for directly, which saves most steps."""
-    stations = checkpoint(_stations(routes))
-    one_way = routes.where(F.col("origin") != F.col("goal"))
-    arriving = relocation * F.col("pickup_share") + (1 - relocation) * or_zero("inflow")
-    settled = arriving / (1 - (1 - relocation) * F.col("staying"))
-    shares = stations.withColumn("fleet_share", F.col("pickup_share"))
-    moved = np.inf
+    size, trips = routes.agg(F.count("*"), or_zero(F.sum("rentals"))).first()
+    districts = max(math.ceil(size / routes_per_task), 1)
+
+    def district(station: str) -> Column:
+        return F.pmod(F.xxhash64(station), districts)
+
+    # Even a station on every route keeps only a district's share of them as inner routes.
+    is_inner = district("origin") == district("goal")
+    inner = routes.where(is_inner).withColumn("district", district("origin"))
+    shares = _stations(routes, trips).withColumn("district", district("location_id"))
+    shares = _settle(shares, inner, relocation)
+    moved = math.inf if districts > 1 else 0.0
     while moved > _TOLERANCE:
-        per_rental = shares.select(
-            F.col("location_id").alias("origin"),
-            F.try_divide("fleet_share", "pickups").alias("per_rental"),
-        )
-        inflows = (
-            lookup(one_way, per_rental, "origin")
-            .groupBy(F.col("goal").alias("location_id"))
-            .agg(F.sum(F.col("rentals") * F.col("per_rental")).alias("inflow"))
-        )
-        shares = checkpoint(
-            shares.join(inflows, "location_id", "left")
-            .withColumns({"fleet_share": settled, "moved": F.abs(settled - F.col("fleet_share"))})
-            .drop("inflow")
-        )
+        supplied = _with_inflow(shares, routes.where(~is_inner))
+        shares = checkpoint(_settle(supplied, inner, relocation))
         moved = shares.agg(F.sum("moved")).first()[0]
     return shares.select("location_id", "pickup_share", "fleet_share")
 
 
-def _stations(routes: DataFrame) -> DataFrame:
-    """Each station's pickups, their share, and the chance that a vehicle there is ``staying``."""
-    round_trips = F.when(F.col("origin") == F.col("goal"), F.col("rentals")).otherwise(0)
-    as_origin = routes.select("origin", "rentals", round_trips)
-    as_goal = routes.select("goal", F.lit(0), F.lit(0))
+def _stations(routes: DataFrame, trips: int) -> DataFrame:
+    """Each station with its pickups. The fleet starts out where the pickups are."""
+    ends = F.stack(F.lit(2), "origin", "rentals", "goal", F.lit(0).cast("long"))
+    share = F.col("pickups") / trips
     return (
-        as_origin.union(as_goal)
-        .toDF("location_id", "pickups", "round_trips")
+        routes.select(ends.alias("location_id", "pickups"))
         .groupBy("location_id")
-        .agg(
-            F.sum("pickups").alias("pickups"),
-            F.try_divide(F.sum("round_trips"), F.sum("pickups")).alias("staying"),
-        )
-        .fillna({"staying": 1.0})
-        .withColumn("pickup_share", F.col("pickups") / routes.agg(F.sum("rentals")).scalar())
+        .agg(F.sum("pickups").alias("pickups"))
+        .withColumns({"pickup_share": share, "fleet_share": share})
+        .withColumns({"inflow": F.lit(0.0), "moved": F.lit(0.0)})
     )
+
+
+def _with_inflow(shares: DataFrame, routes: DataFrame) -> DataFrame:
+    """Set each station's ``inflow`` to the share of the fleet that reaches it along ``routes``."""
+    per_rental = shares.select(
+        F.col("location_id").alias("origin"),
+        F.try_divide("fleet_share", "pickups").alias("per_rental"),
+    )
+    inflows = (
+        lookup(routes, per_rental, "origin")
+        .groupBy(F.col("goal").alias("location_id"))
+        .agg(F.sum(F.col("rentals") * F.col("per_rental")).alias("inflow"))
+    )
+    return shares.drop("inflow").join(inflows, "location_id", "left").fillna({"inflow": 0.0})
+
+
+def _settle(shares: DataFrame, inner: DataFrame, relocation: float) -> DataFrame:
+    """Bring each district to rest under a constant ``inflow``, and tell how far shares ``moved``."""
+
+    # Nested, so that it travels with the job and executors need not have this package.
+    def settle(stations: pa.Table, routes: pa.Table) -> pa.Table:
+        stations = stations.sort_by("location_id")
+        known = {name: stations[name].to_numpy() for name in stations.column_names}
+        pickups, fleet = known["pickups"], known["fleet_share"]
+        origin, goal = (
+            np.searchsorted(known["location_id"], routes[end].to_numpy())
+            for end in ("origin", "goal")
+        )
+        chance = routes["rentals"].to_numpy() / pickups[origin]
+        step = math.inf
+        while step > _TOLERANCE * fleet.sum():
+            driven = np.bincount(goal, fleet[origin] * chance, len(fleet)) + known["inflow"]
+            present = driven + fleet * (pickups == 0)
+            fleet, before = relocation * known["pickup_share"] + (1 - relocation) * present, fleet
+            step = np.abs(fleet - before).sum()
+        return pa.table(known | {"fleet_share": fleet, "moved": abs(fleet - known["fleet_share"])})
+
+    districts = shares.groupBy("district").cogroup(inner.groupBy("district"))
+    return districts.applyInArrow(settle, shares.schema.toNullable())

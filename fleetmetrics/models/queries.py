@@ -1,4 +1,4 @@
-"""The models, backtested on the end of 2024 in a folder of Parquet tables."""
+"""The models, run on a folder of Parquet tables. By default they backtest the end of 2024."""
 
 from datetime import date
 
@@ -18,33 +18,38 @@ HALF_YEAR_CUTOFF = date(2024, 7, 1)
 QUARTER_CUTOFF = date(2024, 10, 1)
 
 
-def forecast_location_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_location_demand(
+    spark: SparkSession, data_dir: str, *, cutoff: date = QUARTER_CUTOFF, days: int = 92
+) -> DataFrame:
     """Each station's predicted and actual daily rentals for a quarter."""
-    rentals = Tables(spark, data_dir).rentals
-    return demand_forecast.forecast_location_demand(rentals, QUARTER_CUTOFF)
+    return demand_forecast.forecast_location_demand(Tables(spark, data_dir).rentals, cutoff, days)
 
 
-def predict_rental_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_rental_amount(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HALF_YEAR_CUTOFF
+) -> DataFrame:
     """What each recent rental should have cost, next to what it did."""
     tables = Tables(spark, data_dir)
-    return pricing.predict_rental_amount(tables.rentals, tables.vehicles, HALF_YEAR_CUTOFF)
+    return pricing.predict_rental_amount(tables.rentals, tables.vehicles, cutoff)
 
 
-def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_customers(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Five customer segments by number of rentals, spend and hours."""
-    return segments.cluster_customers(Tables(spark, data_dir).rentals)
+    return segments.cluster_customers(Tables(spark, data_dir).rentals, k)
 
 
-def predict_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_churn(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HALF_YEAR_CUTOFF, days: int = 184
+) -> DataFrame:
     """Each customer's chance of not renting for half a year, next to whether they did."""
-    rentals = Tables(spark, data_dir).rentals
-    return customer_outlook.predict_customer_churn(rentals, HALF_YEAR_CUTOFF)
+    return customer_outlook.predict_customer_churn(Tables(spark, data_dir).rentals, cutoff, days)
 
 
-def predict_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_spend(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HALF_YEAR_CUTOFF, days: int = 184
+) -> DataFrame:
     """Each customer's predicted and actual spend over half a year."""
-    rentals = Tables(spark, data_dir).rentals
-    return customer_outlook.predict_customer_spend(rentals, HALF_YEAR_CUTOFF)
+    return customer_outlook.predict_customer_spend(Tables(spark, data_dir).rentals, cutoff, days)
 
 
 def score_unusual_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,8 @@ def score_unusual_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_unusual_rentals(tables.rentals, tables.vehicles, tables.users)
 
 
-def fleet_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_drift_shares(
+    spark: SparkSession, data_dir: str, *, relocation: float = 0.15
+) -> DataFrame:
     """Where the fleet piles up in the long run, next to where it is picked up."""
-    return fleet_drift.fleet_drift_shares(Tables(spark, data_dir).rentals)
+    return fleet_drift.fleet_drift_shares(Tables(spark, data_dir).rentals, relocation)

@@ -38,8 +38,10 @@ def join_users(per_user: DataFrame, users: DataFrame) -> DataFrame:
     an outer join. So the matched and the unmatched users are found apart, from one shuffle.
     """
     matched = lookup(users, per_user, "user_id", how="inner")
-    unmatched = per_user.join(users.select("user_id").distinct(), "user_id", "left_anti")
-    return unmatched.unionByName(matched, allowMissingColumns=True)
+    # Spark would move an anti join below the grouping of ``per_user``, and so total the log twice.
+    ids = users.select("user_id").distinct().withColumn("is_listed", F.lit(True))
+    unmatched = per_user.join(ids, "user_id", "left").where(F.col("is_listed").isNull())
+    return unmatched.drop("is_listed").unionByName(matched, allowMissingColumns=True)
 
 
 def enriched_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.times import to_hours
 from fleetmetrics.operators.joins import join_users
 from fleetmetrics.operators.prepare import prepare_rentals
-from fleetmetrics.operators.totals import credit_to_stations, credit_to_vehicles, rental_totals
+from fleetmetrics.operators.totals import (
+    credit_to_stations,
+    credit_to_vehicles,
+    measures,
+    rental_totals,
+)
 
 # The column that holds each mart's revenue, and the one that holds its rental count, if any.
 REVENUE_COLUMNS = {
@@ -32,8 +37,10 @@ COUNT_COLUMNS = {
 
 def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue, rentals, mean and extreme amounts and distinct vehicles per pickup station."""
-    totals = rental_totals(rentals, "pickup_location", "vehicle_id")
-    return location_mart(station_totals(totals), locations)
+    # As an aggregate of its own, the costly distinct count is dropped for readers that skip it.
+    vehicles = F.count_distinct("vehicle_id").alias("unique_vehicles")
+    per_station = rentals.groupBy("pickup_location").agg(*measures(timed=False), vehicles)
+    return location_mart(per_station, locations)
 
 
 def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def valid_rentals(rentals: DataFrame) -> DataFrame:
     return _prepare_for_filter(rentals, START, END).where(duration_seconds() >= 0)
 
 
+def billed_rentals(rentals: DataFrame) -> DataFrame:
+    """The prepared rentals with an amount and a positive duration, which give a price per hour."""
+    return valid_rentals(having(rentals, "total_amount")).where(duration_seconds() > 0)
+
+
 def rental_intervals(rentals: DataFrame, *keys: str) -> DataFrame:
     """``keys``, and ``start`` and ``end`` in epoch seconds, of rentals with a positive duration.
 

@@ -8,7 +8,7 @@ WITH readable_times AS (
         SELECT unnest([rental_start_time, rental_end_time]) AS text FROM rental_transactions
         UNION SELECT unnest([rental_start_time, rental_end_time]) FROM rental_deliveries
         UNION SELECT unnest([expiration_date, last_update_timestamp]) FROM vehicles
-        UNION SELECT driver_license_expiry FROM users
+        UNION SELECT unnest([driver_license_expiry, creation_date]) FROM users
     )
     WHERE regexp_full_match(
         text,

@@ -1,8 +1,8 @@
-"""Stored totals that follow a ``RentalTable`` by applying its changes, without rereading it.
+"""Stored totals that follow a ``RentalTable`` by applying its changes, without regrouping it.
 
-Each refresh stores a new snapshot under the number of the last table version it includes. That
-number is all the bookkeeping there is: a refresh applies exactly the later versions, so one that
-is repeated, or was stopped, neither skips a change nor counts it twice.
+Each refresh stores one folder, under the number of the last table version it includes. That number
+is all the bookkeeping there is: a refresh applies exactly the later versions, so one that is
+repeated, or was stopped, neither skips a change nor counts it twice.
 """
 
 import operator
@@ -20,7 +20,7 @@ from fleetmetrics.plans.rental_table import RentalTable
 from fleetmetrics.session import checkpoint
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
-from fleetmetrics.sources.versions import Snapshots
+from fleetmetrics.sources.versions import Snapshots, Versions
 
 
 class IncrementalTotals(ABC):
@@ -29,12 +29,15 @@ class IncrementalTotals(ABC):
     #: Column definitions of the keys, and of the sums beside the ``rentals`` count.
     keys: dict[str, str]
     sums: dict[str, str] = {}
+    #: This many refreshes in a row store only their differences; the next stores the totals whole.
+    max_differences = 0
 
     def __init__(self, table: RentalTable, path: str):
         columns = {**self.keys, "rentals": "bigint", **self.sums}
         schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
         self._table = table
         self._snapshots = Snapshots(table.spark, path, schema)
+        self._differences = Versions(table.spark, join_path(path, "differences"), schema)
 
     @abstractmethod
     def contributions(self, changes: DataFrame) -> DataFrame:
@@ -42,39 +45,60 @@ class IncrementalTotals(ABC):
 
     def refresh(self) -> None:
         """Bring the stored totals up to the table's latest version."""
-        latest = self._snapshots.committed()[-1:]
-        pending = [number for number in self._table.versions() if not latest or number > latest[0]]
+        snapshot, since = self._stored_versions()
+        included = max(snapshot + since, default=-1)
+        pending = [number for number in self._table.versions() if number > included]
         if not pending:
             return
+        news = self._differences_of(pending)
+        if not snapshot:
+            self._snapshots.write(pending[-1], news)
+        elif len(since) < self.max_differences:
+            self._differences.write(pending[-1], news)
+        else:
+            differences = checkpoint(news).unionByName(self._differences.read(since))
+            self._snapshots.write(pending[-1], self._apply(differences, snapshot))
+
+    def sums_per_key(self) -> DataFrame:
+        """The sums as of the last refresh, for each key that has rentals."""
+        snapshot, since = self._stored_versions()
+        if not since:
+            return self._snapshots.read(snapshot)
+        return self._apply(self._differences.read(since), snapshot)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier snapshots, which may be expired once their readers are done."""
+        return self._snapshots.superseded()
+
+    def _stored_versions(self) -> tuple[list[int], list[int]]:
+        """The number of the last snapshot, if any, and those of the differences stored since."""
+        snapshot = self._snapshots.committed()[-1:]
+        last = max(snapshot, default=-1)
+        return snapshot, [number for number in self._differences.committed() if number > last]
+
+    def _differences_of(self, versions: list[int]) -> DataFrame:
+        """What the table's ``versions`` add to each key's sums, unless that comes to nothing."""
         change = F.col("change")
-        signed = self.contributions(self._table.changes(pending)).select(
+        signed = self.contributions(self._table.changes(versions)).select(
             *self.keys,
             change.alias("rentals"),
             *[F.when(change > 0, F.col(n)).otherwise(-F.col(n)).alias(n) for n in self.sums],
         )
-        totals = self._add_up(signed)
-        if latest:
-            totals = self._apply(checkpoint(totals), self._snapshots.read(latest))
-        self._snapshots.write(pending[-1], totals.where(F.col("rentals") > 0))
-
-    def snapshot(self) -> DataFrame:
-        """The sums as of the last refresh."""
-        return self._snapshots.latest()
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier snapshots, which may be expired once their readers are done."""
-        return self._snapshots.superseded()
+        is_change = reduce(operator.or_, [F.col(name) != 0 for name in ("rentals", *self.sums)])
+        return self._add_up(signed).where(is_change)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("rentals", *self.sums)]
         return rows.groupBy(*self.keys).agg(*sums)
 
-    def _apply(self, differences: DataFrame, totals: DataFrame) -> DataFrame:
-        """Add ``differences`` to their keys; all other totals are copied without regrouping."""
+    def _apply(self, differences: DataFrame, snapshot: list[int]) -> DataFrame:
+        """Add ``differences`` to their keys; all other totals are passed on without regrouping."""
+        totals = self._snapshots.read(snapshot)
         same_key = reduce(operator.and_, [totals[k].eqNullSafe(differences[k]) for k in self.keys])
         touched = totals.join(differences, same_key, "left_semi")
         untouched = totals.join(differences, same_key, "left_anti")
-        return untouched.unionByName(self._add_up(touched.unionByName(differences)))
+        updated = self._add_up(touched.unionByName(differences))
+        return untouched.unionByName(updated.where(F.col("rentals") > 0))
 
 
 class UserTotals(IncrementalTotals):
@@ -99,7 +123,7 @@ class UserTotals(IncrementalTotals):
 
     def read(self) -> DataFrame:
         """The totals; spend and hours are null for a user with no amount or no duration."""
-        return self.snapshot().select(
+        return self.sums_per_key().select(
             "user_id",
             F.col("rentals").alias("user_total_transactions"),
             F.when(F.col("priced") > 0, F.col("spent").cast("double")).alias("user_total_spent"),
@@ -111,10 +135,12 @@ class StationTotals(IncrementalTotals):
     """What the station mart needs, in a form from which a rental can be taken back.
 
     Extremes and distinct counts cannot be subtracted from, but counts can. So a station's rentals
-    are counted per amount, in rows without a vehicle, and once more per vehicle.
+    are counted per amount, in rows without a vehicle, and once more per vehicle. These counts grow
+    with the fleet, so a month of nightly refreshes writes only those that change.
     """
 
     keys = {"pickup_location": "bigint", "vehicle_id": "string", "amount": "double"}
+    max_differences = 30
 
     def contributions(self, changes: DataFrame) -> DataFrame:
         per_vehicle = F.col("per_vehicle")
@@ -136,7 +162,7 @@ class StationTotals(IncrementalTotals):
             return F.sum(F.when(condition, F.col("rentals")))
 
         return (
-            self.snapshot()
+            self.sums_per_key()
             .groupBy("pickup_location")
             .agg(
                 rentals(F.col("vehicle_id").isNull()).alias("rentals"),

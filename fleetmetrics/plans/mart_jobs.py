@@ -17,7 +17,7 @@ from fleetmetrics.operators import marts
 from fleetmetrics.operators.prepare import prepare_rentals
 from fleetmetrics.operators.totals import measures
 from fleetmetrics.schemas import DATASETS
-from fleetmetrics.session import checkpoint, run_together
+from fleetmetrics.session import discarding_work, run_together, stored
 from fleetmetrics.sources.csv_files import read_csv
 from fleetmetrics.sources.raw_inputs import row_counts
 from fleetmetrics.sources.sinks import write_mart
@@ -34,6 +34,7 @@ _GRAINS = {
     "daily_metrics": ("rental_date",),
     "user_metrics": ("user_id",),
 }
+_TIMED_MARTS = {"vehicle_metrics", "user_metrics"}
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,15 @@ def store_marts(inputs: Mapping[str, DataFrame], roots: Mapping[str, str]) -> Ma
     The log is read to its end before the first folder is touched, so a failure in the long part
     of the job leaves the previous marts in place.
     """
-    totals = _totals_for(inputs[_RENTALS], list(roots))
-    writes = [
-        partial(write_mart, _mart(name, totals[name], inputs), root, name)
-        for name, root in roots.items()
-    ]
-    counting = partial(_count_inputs, inputs, next(iter(totals.values())))
-    counts, *paths = run_together(inputs[_RENTALS].sparkSession, [counting, *writes])
+    spark = inputs[_RENTALS].sparkSession
+    with discarding_work(spark):
+        totals = _totals_for(inputs[_RENTALS], list(roots))
+        writes = [
+            partial(write_mart, _mart(name, totals[name], inputs), root, name)
+            for name, root in roots.items()
+        ]
+        counting = partial(_count_inputs, inputs, next(iter(totals.values())))
+        counts, *paths = run_together(spark, [counting, *writes])
     for name, count in counts.items():
         log.info("Read %d rows of %s", count, name)
     for path in paths:
@@ -102,11 +105,9 @@ def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     keys = [key for grain in grains for key in grain]
     # Tells the grains apart, since a key can also be null in the data.
     grain_number = sum(number * (1 - F.grouping(grain[0])) for number, grain in enumerate(grains))
-    totals = checkpoint(
-        prepare_rentals(rentals)
-        .groupingSets(grains, *keys)
-        .agg(grain_number.alias("grain"), *measures(timed=True))
-    )
+    grouped = prepare_rentals(rentals).groupingSets(grains, *keys)
+    timed = not _TIMED_MARTS.isdisjoint(names)
+    totals = stored(grouped.agg(grain_number.alias("grain"), *measures(timed)), "totals", "grain")
     return {name: totals.where(F.col("grain") == grains.index(_GRAINS[name])) for name in names}
 
 

@@ -3,7 +3,8 @@
 A night's deliveries touch rows all over the log, so rewriting the files they hit would rewrite
 everything. A merge therefore never opens the log. It stores one new version with the deliveries
 that win and the earlier deliveries they replace. Reading the table applies those versions to the
-log, and ``fleetmetrics.plans.incremental`` uses them to update totals.
+log, and ``fleetmetrics.plans.incremental`` uses them to update totals. The log is bucketed by rental
+id, so neither has to shuffle it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 from fleetmetrics.operators.prepare import having
 from fleetmetrics.schemas import DELIVERIES, RENTALS
 from fleetmetrics.session import checkpoint
+from fleetmetrics.sources.buckets import ROWS_PER_BUCKET, BucketedTable
+from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.versions import Versions
 
 # What a stored row does to the table, which is also its weight in any total.
@@ -28,38 +31,41 @@ class RentalTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._versions = Versions(spark, path, _CHANGES)
+        self.path = str(path)
+        self._log = BucketedTable(spark, join_path(path, "log"), RENTALS, "rental_id")
+        self._merges = Versions(spark, path, _CHANGES)
 
     def versions(self) -> list[int]:
         """The versions so far: 0 for the log, if loaded, and one per merge that held news."""
-        return self._versions.committed()
+        merges = self._merges.committed()
+        return [_LOG_VERSION, *merges] if self._log.exists() else merges
 
-    def load(self, rentals: DataFrame) -> None:
+    def load(self, rentals: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         """Start the table from the rental log as it is, repeated rows and null ids included."""
         if self.versions():
-            raise FileExistsError(f"{self._versions.path} already holds rentals")
-        undelivered = {"delivery_id": "long", "delivered_at": "timestamp"}
-        rows = rentals.withColumns({name: F.lit(None).cast(t) for name, t in undelivered.items()})
-        self._versions.write(_LOG_VERSION, _as_change(rows, ADDED))
+            raise FileExistsError(f"{self.path} already holds rentals")
+        self._log.write(rentals, rows_per_bucket)
 
     def read(self) -> DataFrame:
         """The current rentals, with the ``delivery_id`` that brought each; null for the log's."""
         versions = self.versions()
-        delivered = self._merged(versions, ADDED)
-        newest = delivered.join(self._merged(versions, REPLACED), "delivery_id", "left_anti")
-        return (
-            self._log(versions)
-            .join(_first_delivered(delivered), "rental_id", "left_anti")
-            .unionByName(newest)
-            .select(*RENTALS.names, "delivery_id")
-        )
+        newest = self._newest(versions).select(*RENTALS.names, "delivery_id")
+        if _LOG_VERSION not in versions:
+            return newest
+        undelivered = self._log.join(self._first_delivered(versions), "left_anti")
+        return newest.unionByName(undelivered, allowMissingColumns=True)
 
     def changes(self, versions: list[int]) -> DataFrame:
         """The rentals that ``versions`` added (``change`` is 1) or replaced (``change`` is -1)."""
-        recorded = self._versions.read(versions).where(F.col("change") != SET_ASIDE)
-        newly_delivered = _first_delivered(self._merged(versions, ADDED))
-        in_log = self._log(self.versions()).join(newly_delivered, "rental_id", "left_semi")
-        return recorded.unionByName(_as_change(in_log, REPLACED)).drop("is_first")
+        merges = [number for number in versions if number != _LOG_VERSION]
+        recorded = self._merges.read(merges).where(F.col("change") != SET_ASIDE)
+        changes = recorded.select(*RENTALS.names, "change")
+        if _LOG_VERSION in versions:
+            changes = changes.unionByName(self._log.read().withColumn("change", F.lit(ADDED)))
+        if merges and self._log.exists():
+            replaced = self._log.join(self._first_delivered(merges), "left_semi")
+            changes = changes.unionByName(replaced.withColumn("change", F.lit(REPLACED)))
+        return changes
 
     def set_aside(self) -> DataFrame:
         """The deliveries that could not be merged because they have no rental id."""
@@ -82,22 +88,29 @@ class RentalTable:
         # Of all earlier deliveries, only those of this batch's rentals are compared.
         batch_ids = with_id.select("rental_id").distinct()
         earlier = self._merged(versions, ADDED).join(batch_ids, "rental_id", "left_semi")
+        set_aside = without_id.withColumn("change", F.lit(SET_ASIDE))
         news = checkpoint(
-            _supersede(earlier, with_id).unionByName(_as_change(without_id, SET_ASIDE))
+            _supersede(earlier, with_id).unionByName(set_aside, allowMissingColumns=True)
         )
         if news.isEmpty():
             return False
-        self._versions.write(max(versions, default=_LOG_VERSION) + 1, news)
+        self._merges.write(max(versions, default=_LOG_VERSION) + 1, news)
         return True
 
-    def _log(self, versions: list[int]) -> DataFrame:
-        return self._versions.read(n for n in versions if n == _LOG_VERSION).drop("change")
-
     def _merged(self, versions: list[int], change: int) -> DataFrame:
         """The rows of one kind that merges have stored."""
-        merges = self._versions.read(n for n in versions if n != _LOG_VERSION)
+        merges = self._merges.read(n for n in versions if n != _LOG_VERSION)
         return merges.where(F.col("change") == change).drop("change")
 
+    def _newest(self, versions: list[int]) -> DataFrame:
+        """The deliveries that ``versions`` added and did not replace."""
+        replaced = self._merged(versions, REPLACED)
+        return self._merged(versions, ADDED).join(replaced, "delivery_id", "left_anti")
+
+    def _first_delivered(self, versions: list[int]) -> DataFrame:
+        """The rental ids that ``versions`` brought for the first time, each of them once."""
+        return self._merged(versions, ADDED).where("is_first").select("rental_id")
+
 
 def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog of deliveries into ``batches`` equal periods of arrival, oldest first."""
@@ -111,15 +124,6 @@ def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     ]
 
 
-def _as_change(rows: DataFrame, change: int) -> DataFrame:
-    return rows.selectExpr(*DELIVERIES.names, f"{change} AS change", "false AS is_first")
-
-
-def _first_delivered(delivered: DataFrame) -> DataFrame:
-    """The rental ids that ``delivered`` rows brought for the first time, each of them once."""
-    return delivered.where("is_first").select("rental_id")
-
-
 def _supersede(merged: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per rental id, the newest delivery if it beats all ``merged`` ones, and the one it beats."""
     # Structs compare field by field, so the greatest is the newest.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmetrics.operators.marts import all_marts
-from fleetmetrics.quality import audits
+from fleetmetrics.operators.marts import all_marts, daily_metrics
+from fleetmetrics.operators.prepare import dated_rentals
+from fleetmetrics.quality import audits, repairs
 from fleetmetrics.sources.tables import Tables
 
 
@@ -15,7 +16,9 @@ def rental_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown, repeated and unused keys between rentals and users, vehicles and stations."""
     tables = Tables(spark, data_dir)
-    return audits.dimension_key_audit(tables.rentals, tables.vehicles, tables.locations, tables.users)
+    return audits.dimension_key_audit(
+        tables.rentals, tables.vehicles, tables.locations, tables.users
+    )
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,20 @@ def expired_document_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals that began after the customer's or the vehicle's licence had expired."""
     tables = Tables(spark, data_dir)
     return audits.expired_document_rentals(tables.rentals, tables.users, tables.vehicles)
+
+
+def rental_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days that are missing from the log, with the business they would have held."""
+    return repairs.rental_log_gaps(daily_metrics(dated_rentals(Tables(spark, data_dir).rentals)))
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown user and vehicle ids that are a known id in other case or padding."""
+    tables = Tables(spark, data_dir)
+    return repairs.orphan_key_repairs(tables.rentals, tables.vehicles, tables.users)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected rentals change each month's rentals and revenue."""
+    tables = Tables(spark, data_dir)
+    return repairs.revenue_restatements(tables.rentals, tables.deliveries)

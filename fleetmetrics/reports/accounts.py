@@ -1,16 +1,18 @@
-"""Finding the accounts that belong to one person."""
+"""Customer accounts: which belong to one person, and how many go on to rent."""
 
-import string
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
+from fleetmetrics.functions.text import loosely
+from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.operators.components import connected_components
 from fleetmetrics.operators.joins import lookup
-from fleetmetrics.operators.prepare import having
+from fleetmetrics.operators.prepare import having, prepare_rentals
 from fleetmetrics.session import checkpoint
 
+_CONVERSION_DAYS = (30, 90)
+
 
 def linked_customer_accounts(users: DataFrame, rentals: DataFrame) -> DataFrame:
     """Each account with the customer it belongs to, and that customer's accounts and spend.
@@ -38,9 +40,35 @@ def linked_customer_accounts(users: DataFrame, rentals: DataFrame) -> DataFrame:
     )
 
 
+def signup_conversion(users: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per month of sign-up, how many accounts have rented: ever, and within 30 and 90 days.
+
+    An account dates from its earliest readable ``creation_date``, and those without one form a null
+    month. A rental from before the sign-up counts as made on that day.
+    """
+    signed_up = utc_date(parse_time("creation_date")).alias("signed_up")
+    accounts = users.select("user_id", signed_up, F.lit(True).alias("is_account"))
+    uses = prepare_rentals(rentals).select("user_id", "rental_date", F.lit(True).alias("rented"))
+    wait = F.datediff("rental_date", "signed_up")
+    return (
+        having(accounts.unionByName(uses, allowMissingColumns=True), "user_id")
+        .groupBy("user_id")
+        .agg(*[F.min(n).alias(n) for n in ("signed_up", "is_account", "rental_date", "rented")])
+        .where("is_account")
+        .groupBy(F.trunc("signed_up", "month").alias("signup_month"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("rented").alias("converted"),
+            *[F.count_if(wait <= days).alias(f"converted_{days}d") for days in _CONVERSION_DAYS],
+            (F.count("rented") / F.count("*")).alias("conversion_rate"),
+            F.avg(F.when(wait < 0, 0).otherwise(wait)).alias("avg_days_to_first_rental"),
+        )
+    )
+
+
 def _links(accounts: DataFrame) -> DataFrame:
     """An edge from each holder of a shared value to its least holder, rather than every pair."""
-    values = F.array(_normalized("email"), _normalized("driver_license_number"))
+    values = F.array(loosely("email"), loosely("driver_license_number"))
     holders = accounts.select("user_id", F.posexplode(values).alias("kind", "value")).where(
         F.col("value") != ""
     )
@@ -50,7 +78,3 @@ def _links(accounts: DataFrame) -> DataFrame:
         .where(F.col("least") != F.col("greatest"))
     )
     return lookup(holders, shared, "value", "kind", how="inner").select("user_id", "least")
-
-
-def _normalized(name: str) -> Column:
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

@@ -11,6 +11,7 @@ from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_time, to_hours
 from fleetmetrics.operators.prepare import (
     START,
+    billed_rentals,
     duration_seconds,
     having,
     parse_rental_times,
@@ -72,6 +73,29 @@ def vehicle_type_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFra
     )
 
 
+def brand_year_performance(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """What the vehicles of each brand and model year earn, per vehicle and per rented hour.
+
+    A vehicle counts once, rented or not, under its latest listing; ties go to the greater brand and
+    year. Only rentals with an amount and a positive duration are used.
+    """
+    listings = vehicles.select("brand", "vehicle_year", "vehicle_id", "last_update_timestamp")
+    earned = rental_totals(billed_rentals(rentals), "vehicle_id", timed=True)
+    revenue = or_zero(F.sum("revenue"))
+    return (
+        current_vehicles(listings)
+        .join(earned, "vehicle_id", "left")
+        .groupBy("brand", "vehicle_year")
+        .agg(
+            F.count("*").alias("vehicles"),
+            or_zero(F.sum("rentals")).alias("rentals"),
+            revenue.alias("total_revenue"),
+            (revenue / F.count("*")).alias("revenue_per_vehicle"),
+            (revenue / to_hours(F.sum("seconds"))).alias("revenue_per_hour"),
+        )
+    )
+
+
 def vehicle_idle_time(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """How long each vehicle is out and how long it stands, from its first start to its last end.
 

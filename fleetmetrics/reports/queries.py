@@ -1,4 +1,4 @@
-"""The reports with their standard parameters, run on a folder of Parquet tables."""
+"""The reports, run on a folder of Parquet tables. Keyword defaults are the standard questions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,28 +11,30 @@ from fleetmetrics.reports import (
     estimates,
     fleet,
     leaders,
+    logistics,
     revenue,
     stations,
 )
 from fleetmetrics.sources.tables import Tables
 
 
-def top_revenue_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_revenue_locations(spark: SparkSession, data_dir: str, *, k: int = 1) -> DataFrame:
     """The station that earns the most."""
     tables = Tables(spark, data_dir)
-    return leaders.top_revenue_locations(marts.location_metrics(tables.rentals, tables.locations))
+    mart = marts.location_metrics(tables.rentals, tables.locations)
+    return leaders.top_revenue_locations(mart, k)
 
 
-def top_spending_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spending_users(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The five customers who spend the most, with their names."""
     tables = Tables(spark, data_dir)
-    return leaders.top_spending_users(marts.user_metrics(tables.rentals, tables.users))
+    return leaders.top_spending_users(marts.user_metrics(tables.rentals, tables.users), k)
 
 
-def most_rented_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rented_vehicle_types(spark: SparkSession, data_dir: str, *, k: int = 1) -> DataFrame:
     """The vehicle type with the most rentals."""
     tables = Tables(spark, data_dir)
-    return leaders.most_rented_vehicle_types(tables.rentals, tables.vehicles)
+    return leaders.most_rented_vehicle_types(tables.rentals, tables.vehicles, k)
 
 
 def top_region_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,9 @@ def top_region_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.top_region_by_quarter(tables.rentals, tables.locations)
 
 
-def top_spenders_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spenders_by_location(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Each station's five highest-spending customers."""
-    return leaders.top_spenders_by_location(Tables(spark, data_dir).rentals)
+    return leaders.top_spenders_by_location(Tables(spark, data_dir).rentals, k)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +59,12 @@ def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.city_revenue(tables.rentals, tables.locations)
 
 
-def revenue_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_since_launch(
+    spark: SparkSession, data_dir: str, *, city: str | None = None
+) -> DataFrame:
     """Daily and cumulative revenue of each city since its first rental."""
     tables = Tables(spark, data_dir)
-    return revenue.revenue_since_launch(tables.rentals, tables.locations)
+    return revenue.revenue_since_launch(tables.rentals, tables.locations, city)
 
 
 def location_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,12 @@ def location_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.location_rolling_revenue(Tables(spark, data_dir).rentals)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's quarterly revenue against the year before, split into volume, length and price."""
+    tables = Tables(spark, data_dir)
+    return revenue.revenue_bridge(tables.rentals, tables.locations)
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, rentals, vehicles and customers per station, city, state and company."""
     tables = Tables(spark, data_dir)
@@ -85,10 +95,12 @@ def vehicle_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.vehicle_type_demand(tables.rentals, tables.vehicles)
 
 
-def compare_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_vehicle_types(
+    spark: SparkSession, data_dir: str, *, a: str = "hybrid", b: str = "sedan"
+) -> DataFrame:
     """Whether hybrids are rented more than sedans."""
     tables = Tables(spark, data_dir)
-    return demand.compare_vehicle_types(tables.rentals, tables.vehicles, "hybrid", "sedan")
+    return demand.compare_vehicle_types(tables.rentals, tables.vehicles, a, b)
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +118,11 @@ def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_by_weekday_hour(Tables(spark, data_dir).rentals)
 
 
-def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_segments(
+    spark: SparkSession, data_dir: str, *, low: float = 0.75, high: float = 1.25
+) -> DataFrame:
     """Size and revenue share of the high, mid and low spenders."""
-    return customers.customer_value_segments(Tables(spark, data_dir).rentals)
+    return customers.customer_value_segments(Tables(spark, data_dir).rentals, low, high)
 
 
 def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +151,12 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_customer_accounts(tables.users, tables.rentals)
 
 
+def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new accounts go on to rent, and how soon."""
+    tables = Tables(spark, data_dir)
+    return accounts.signup_conversion(tables.users, tables.rentals)
+
+
 def current_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest listing of each vehicle."""
     return fleet.current_vehicles(Tables(spark, data_dir).vehicles)
@@ -148,6 +168,12 @@ def vehicle_type_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_type_utilization(tables.rentals, tables.vehicles)
 
 
+def brand_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per vehicle and per hour for each brand and model year."""
+    tables = Tables(spark, data_dir)
+    return fleet.brand_year_performance(tables.rentals, tables.vehicles)
+
+
 def vehicle_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vehicle is out and how long it stands between rentals."""
     return fleet.vehicle_idle_time(Tables(spark, data_dir).rentals)
@@ -180,6 +206,17 @@ def location_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.location_peak_concurrency(Tables(spark, data_dir).rentals)
 
 
+def empty_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid moves per route: vehicles returned at one station and next picked up at another."""
+    return logistics.empty_vehicle_moves(Tables(spark, data_dir).rentals)
+
+
+def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers between nearby stations that undo each month's one-way traffic."""
+    locations = Tables(spark, data_dir).locations
+    return logistics.fleet_rebalancing_plan(location_net_flow(spark, data_dir), locations)
+
+
 def approx_location_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles and customers per station."""
     return estimates.approx_location_reach(Tables(spark, data_dir).rentals)

@@ -1,15 +1,22 @@
 """Where and when the money is made.
 
-The windows here run over daily totals, so the calendar bounds their partitions and the number of
-rentals does not.
+The windows here run over totals per period or station, so the calendar or the station list bounds
+their partitions and the number of rentals does not.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
-from fleetmetrics.functions.times import SECONDS_PER_DAY, epoch_day, to_hours
-from fleetmetrics.operators.prepare import END, START, dated_rentals, having, valid_rentals
+from fleetmetrics.functions.times import SECONDS_PER_DAY, epoch_day, month_number, to_hours
+from fleetmetrics.operators.prepare import (
+    END,
+    START,
+    billed_rentals,
+    dated_rentals,
+    having,
+    valid_rentals,
+)
 from fleetmetrics.operators.totals import credit_to_stations, rental_totals
 
 _BLOCK_DAYS = 128
@@ -82,6 +89,39 @@ def location_rolling_revenue(rentals: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(rentals: DataFrame, locations: DataFrame) -> DataFrame:
+    """Why each state's revenue in a quarter differs from that of the same quarter a year before.
+
+    The difference is split into the effects of more rentals, of longer ones and of a higher price
+    per hour, applied in that order, so the three add up to it. Only rentals with an amount and a
+    positive duration are used, and a quarter needs some in both years to get a row.
+    """
+    quarter = F.trunc("rental_date", "quarter").alias("quarter_start")
+    totals = rental_totals(billed_rentals(rentals), "pickup_location", quarter, timed=True)
+    figures = ("rentals", "seconds", "revenue")
+    by_month = Window.partitionBy("state").orderBy(month_number("quarter_start"))
+    year_before = by_month.rangeBetween(-12, -12)
+    before = F.col("revenue_year_before")
+    with_new_volume = before * F.col("rentals") / F.col("rentals_year_before")
+    with_new_length = before * F.col("seconds") / F.col("seconds_year_before")
+    return (
+        having(credit_to_stations(totals, locations, "state"), "state")
+        .groupBy("state", "quarter_start")
+        .agg(*[F.sum(name).alias(name) for name in figures])
+        .withColumns({f"{name}_year_before": F.sum(name).over(year_before) for name in figures})
+        .where(before.isNotNull())
+        .select(
+            "state",
+            "quarter_start",
+            before,
+            F.col("revenue").alias("total_revenue"),
+            (with_new_volume - before).alias("volume_effect"),
+            (with_new_length - with_new_volume).alias("length_effect"),
+            (F.col("revenue") - with_new_length).alias("price_effect"),
+        )
+    )
+
+
 def revenue_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     """Rentals, revenue and exact distinct vehicles and users per station, city, state and company.
 

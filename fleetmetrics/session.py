@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmetrics.sources import storage
+
 T = TypeVar("T")
 
 # What the command line starts its session with. They save time and space, and change no result.
@@ -20,8 +23,12 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression is most of the cost of building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unattended jobs open no web page; their event log tells the same story afterwards.
+    "spark.ui.enabled": "false",
 }
 
+_folders_to_discard: ContextVar[list[str] | None] = ContextVar("folders_to_discard", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,7 +49,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the tables of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = storage.join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    if (made := _folders_to_discard.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_work(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the work folders that were made inside it, and no others.
+
+    It is for jobs that store their results elsewhere, so that nightly runs leave nothing behind.
+    """
+    made: list[str] = []
+    outer = _folders_to_discard.set(made)
+    try:
+        yield
+    finally:
+        _folders_to_discard.reset(outer)
+        for folder in made:
+            storage.remove(spark, folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -51,14 +77,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table: for large results that are read several times.
 
-    Readers then scan only the columns they need, and Spark plans their joins by the true size.
+    Readers scan only the columns and partitions they need, and joins are planned by the true size.
     """
     spark = frame.sparkSession
     path = work_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

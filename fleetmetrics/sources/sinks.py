@@ -14,7 +14,7 @@ REPORT_FORMATS = ("csv", "parquet")
 def write_mart(mart: DataFrame, root: str, name: str) -> str:
     """Replace the Parquet folder ``<root>/<name>`` and return its path."""
     path = join_path(root, name)
-    _replacing(mart, path).parquet(path)
+    replacing(mart, path).parquet(path)
     return path
 
 
@@ -29,13 +29,14 @@ def export_report(report: DataFrame, root: str, name: str, file_format: str = "c
     if file_format == "parquet":
         return reader.parquet(write_mart(report, root, name))
     path = join_path(root, name)
-    _replacing(report, path).csv(
+    replacing(report, path).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return reader.csv(path, header=True, multiLine=True)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. Anything else there is refused."""
     if holds_foreign_files(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not job output; it is left as it is")
     return rows.write.mode("overwrite")

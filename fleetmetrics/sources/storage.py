@@ -1,6 +1,7 @@
 """Paths on the cluster's file systems, through the Hadoop client that Spark itself uses."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, SUCCESS_MARKER))
 
 
+def require_committed(spark: SparkSession, folder: str) -> None:
+    """Raise if a folder that was just written has no marker, so that readers would ignore it."""
+    if not is_committed(spark, folder):
+        raise RuntimeError(f"{folder} needs a committer that writes {SUCCESS_MARKER}")
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same everywhere."""
     location, file_system = _locate(spark, path)
@@ -43,6 +50,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    location, file_system = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read a short text file."""
+    location, file_system = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def holds_foreign_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with anything in it that Spark did not write."""
     location, file_system = _locate(spark, path)

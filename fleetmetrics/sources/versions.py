@@ -43,8 +43,7 @@ class Versions:
 
     def write(self, number: int, rows: DataFrame) -> None:
         folder = write_mart(rows.select(self.schema.names), self.path, f"{_PREFIX}{number}")
-        if not storage.is_committed(self.spark, folder):
-            raise RuntimeError(f"{self.path} needs a committer that writes {SUCCESS_MARKER}")
+        storage.require_committed(self.spark, folder)
 
 
 class Snapshots(Versions):

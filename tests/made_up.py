@@ -128,7 +128,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             time_text(start),
             time_text(end),
             rng.choice([None, 0.0, -25.0, 25.0, 50.0, 0.125, 12345.5]),
-            rental_id=key(ids("r", 0, 150)),
+            rental_id=key([*ids("r", 0, 150), *[None] * 10]),
             user_id=key(ids("u", 0, 40)),
             vehicle_id=key(ids("v", 0, 40)),
             pickup_location=key([1, 2, 3, 4, 5, -6, 2**40]),

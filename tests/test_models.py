@@ -190,9 +190,9 @@ def test_fleet_shares_solve_the_balance_equations(spark, sample_tables):
     np.testing.assert_allclose(found.fleet_share, expected, rtol=0, atol=1e-11)
 
 
-def test_a_large_route_network_is_solved_with_joins_to_the_same_result(spark):
+def test_a_route_network_that_is_spread_over_tasks_gives_the_same_result(spark):
     routes = [(1, 1)] * 9 + [(2, 2)] * 9 + [(1, 2), (2, 1), (2, 3), (4, 1)]
     log = [rental(pickup_location=a, dropoff_location=b) for a, b in routes]
     rentals = frame(spark, "rental_transactions", log)
-    with_joins = fleet_drift_shares(rentals, relocation=0.5, max_routes_in_memory=0)
-    assert_same(with_joins, fleet_drift_shares(rentals, relocation=0.5))
+    spread = fleet_drift_shares(rentals, relocation=0.5, routes_per_task=1)
+    assert_same(spread, fleet_drift_shares(rentals, relocation=0.5))

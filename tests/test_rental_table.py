@@ -1,14 +1,15 @@
 import random
+import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from fleetmetrics.operators.marts import location_metrics, user_totals
+from fleetmetrics.operators.marts import location_mart, location_metrics, user_totals
 from fleetmetrics.plain_sql import plain_sql
 from fleetmetrics.plans import queries
-from fleetmetrics.plans.incremental import UserTotals, update_location_mart
+from fleetmetrics.plans.incremental import StationTotals, UserTotals, update_location_mart
 from fleetmetrics.plans.rental_table import RentalTable, split_by_arrival
 from fleetmetrics.session import overriding
+from fleetmetrics.sources.buckets import ROWS_PER_BUCKET
 from fleetmetrics.sources.tables import Tables
 from tests.comparison import assert_same, rows, run_sql
 from tests.made_up import delivery, frame, rental
@@ -72,10 +73,18 @@ def test_a_table_in_use_is_not_loaded_again(spark, table):
         table.load(frame(spark, "rental_transactions", []))
 
 
-def test_any_split_and_order_of_batches_gives_the_same_table(spark, messy_tables, tmp_path):
+def small_buckets(rentals) -> int:
+    """A bucket size at which ``rentals`` count as large."""
+    return rentals.count() // rentals.sparkSession.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_any_split_and_order_of_batches_gives_the_same_table(
+    spark, messy_tables, tmp_path, bucketed
+):
     tables = Tables(spark, messy_tables)
-    table = RentalTable(spark, tmp_path / "rentals")
-    table.load(tables.rentals)
+    table = RentalTable(spark, tmp_path / "Jo's rentals")
+    table.load(tables.rentals, small_buckets(tables.rentals) if bucketed else ROWS_PER_BUCKET)
     batches = tables.deliveries.randomSplit([1.0, 1.0], seed=3)
     batches += random.Random(3).sample(split_by_arrival(tables.deliveries, 3), 1)
     for batch in reversed(batches):
@@ -93,7 +102,8 @@ def test_replaced_rentals_leave_no_trace_in_the_station_mart(spark, table, tmp_p
     with overriding(spark, STOP_BEFORE_COMMIT), pytest.raises(RuntimeError):
         update_location_mart(table, locations, tmp_path / "marts")
     for _ in range(2):
-        assert rows(spark.read.parquet(update_location_mart(table, locations, tmp_path / "marts"))) == [
+        mart = update_location_mart(table, locations, tmp_path / "marts")
+        assert rows(spark.read.parquet(mart)) == [
             (2, "Harbour", 0.1, 1, 0.1, 0.1, 0.1, 1),
             (3, None, 4.0, 1, 4.0, 4.0, 4.0, 0),
         ]
@@ -109,3 +119,53 @@ def test_totals_catch_up_on_several_merges_at_once(table, tmp_path):
     assert rows(totals.read()) == [("u2", 1, 0.1, None), ("u3", 1, None, None)]
     assert_same(totals.read(), user_totals(table.read()).select(totals.read().columns))
     assert totals.superseded() == [str(tmp_path / "totals/version-0")]
+
+
+def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path, capsys):
+    tables = Tables(spark, messy_tables)
+    known_tables = spark.catalog.listTables()
+    table = RentalTable(spark, tmp_path)
+    table.load(tables.rentals, small_buckets(tables.rentals))
+    table.merge(tables.deliveries)
+
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for result in (table.read(), table.changes([1])):
+            result.explain()
+            plan = capsys.readouterr().out
+            assert re.search(r"SortMergeJoin.*\n.*Sort.*\n(.*Filter.*\n)?.*Bucketed: true", plan)
+    # Null ids and the id that holds a third of the log stay out of the buckets.
+    beside = spark.read.parquet(str(tmp_path / "log/plain"))
+    assert set(rows(beside, "rental_id")) >= {(None,), ("r0",)}
+    assert spark.catalog.listTables() == known_tables
+
+
+def test_a_stopped_load_can_be_run_again_with_another_log(spark, messy_tables, tmp_path):
+    large = Tables(spark, messy_tables).rentals
+    table = RentalTable(spark, tmp_path)
+    with overriding(spark, STOP_BEFORE_COMMIT), pytest.raises(RuntimeError):
+        table.load(large, small_buckets(large))
+    assert current(table) == []
+
+    table.load(frame(spark, "rental_transactions", [rental(amount=1.0, rental_id="r1")]))
+    assert current(table) == [("r1", 1.0, None)]
+
+
+def test_station_counts_are_stored_as_differences_and_now_and_then_whole(spark, table, tmp_path):
+    locations = frame(spark, "locations", [])
+    totals = StationTotals(table, tmp_path / "totals")
+    totals.max_differences = 2
+    totals.refresh()
+    for night in range(4):
+        merge(table, delivery(night, night, "r1", 5.0, pickup_location=night % 3, vehicle_id="v2"))
+        totals.refresh()
+        expected = location_metrics(table.read(), locations)
+        assert_same(location_mart(totals.read(), locations), expected)
+
+    folders = (tmp_path / "totals").rglob("version-*")
+    assert sorted(str(path.relative_to(tmp_path / "totals")) for path in folders) == [
+        "differences/version-1",
+        "differences/version-2",
+        "differences/version-4",
+        "version-0",
+        "version-3",
+    ]

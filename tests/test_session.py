@@ -3,7 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from fleetmetrics.session import overriding, run_together, shared_folder, work_folder
+from fleetmetrics.session import (
+    discarding_work,
+    overriding,
+    run_together,
+    shared_folder,
+    stored,
+    work_folder,
+)
+from fleetmetrics.sources import storage
 
 
 def session_without_setting(master: str) -> SimpleNamespace:
@@ -22,6 +30,17 @@ def test_work_folders_are_new_and_lie_in_the_configured_folder(spark):
     assert second.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
 
 
+def test_only_the_work_of_the_block_is_discarded_even_after_a_failure(spark):
+    earlier = stored(spark.range(2), "earlier")
+    everything = storage.join_path(shared_folder(spark), "*")
+    before = storage.glob(spark, everything)
+    with pytest.raises(ZeroDivisionError), discarding_work(spark):
+        assert stored(spark.range(3), "passing").count() == 3
+        raise ZeroDivisionError
+    assert storage.glob(spark, everything) == before
+    assert earlier.count() == 2
+
+
 def test_a_local_session_gets_one_temporary_folder():
     session = session_without_setting("local[2]")
     assert Path(shared_folder(session)).is_dir()

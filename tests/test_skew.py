@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.operators.components import connected_components
 from fleetmetrics.operators.running import hot_keys, running
 from fleetmetrics.plain_sql import plain_sql
-from fleetmetrics.reports import customers, fleet, queries, revenue
+from fleetmetrics.reports import customers, fleet, logistics, queries, revenue
 from fleetmetrics.sources.tables import Tables
 from tests.comparison import assert_same, rows, run_sql
 from tests.made_up import frame, rental
@@ -46,6 +46,7 @@ def test_running_folds_match_brute_force(spark, hot, inclusive):
         fleet.double_booked_rentals,
         fleet.vehicle_metrics_as_of,
         customers.customer_behavior_profiles,
+        logistics.empty_vehicle_moves,
     ],
 )
 def test_splitting_hot_keys_leaves_a_report_unchanged(spark, messy_tables, report, hot_rows):
