@@ -1,57 +1,104 @@
 """Run the vehicle-hire jobs and reports. Paths may be on any storage that Spark can reach."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from fleetmetrics import schemas
-from fleetmetrics.named_queries import named_queries
-from fleetmetrics.plans import mart_jobs, warehouse
-from fleetmetrics.plans.incremental import update_location_mart
-from fleetmetrics.plans.rental_table import RentalTable
-from fleetmetrics.quality.audits import reconcile_marts
-from fleetmetrics.session import SESSION_SETTINGS
-from fleetmetrics.sources import catalog, raw_inputs
-from fleetmetrics.sources.csv_files import read_transactions
-from fleetmetrics.sources.sinks import REPORT_FORMATS, export_report
-from fleetmetrics.sources.storage import join_path
-from fleetmetrics.sources.uploads import quarantine_malformed_lines
-from fleetmetrics.streaming import jobs as streams
-from fleetmetrics.streaming.files import stream_deliveries, stream_rentals
+from fleetmetrics import commands
+from fleetmetrics.named_queries import named_queries, parameters_of, with_parameters
+from fleetmetrics.session import SESSION_SETTINGS, discarding_work, overriding, shuffle_settings
+from fleetmetrics.sources.catalog import DATABASE
+from fleetmetrics.sources.sinks import REPORT_FORMATS
 
 log = logging.getLogger("fleetmetrics")
 
-_OPTIONS = {
+_COMMANDS = {
+    "audit": (commands.audit, "root --multiline"),
+    "validate": (commands.validate, "root output"),
+    "quarantine": (commands.quarantine, "lines output"),
+    "fleet-marts": (commands.fleet_marts, "transactions vehicles locations output --multiline"),
+    "customer-marts": (commands.customer_marts, "transactions users output --multiline"),
+    "refresh": (commands.refresh, "root output --restated --database --multiline"),
+    "sql": (commands.sql, "warehouse statement results --database --format"),
+    "reconcile": (commands.reconcile, "root warehouse --multiline"),
+    "import": (commands.import_tables, "root output --multiline"),
+    "run": (commands.run_query, "query tables results --set --format"),
+    "merge": (commands.merge, "table deliveries --log"),
+    "update-location-mart": (commands.update_location_mart, "table stations output"),
+    "stream-ingest": (commands.stream_ingest, "deliveries output --interval"),
+    "stream-daily": (commands.stream_daily, "rentals output --interval"),
+    "stream-cities": (commands.stream_cities, "rentals stations output --interval"),
+    "stream-users": (commands.stream_users, "deliveries output --interval"),
+}
+
+# The arguments that name data to read. Shuffles are sized by them.
+_INPUTS = {
+    "root": "upload root, which holds raw-data/<dataset>/<dataset>.csv",
+    "transactions": "CSV rental log",
+    "vehicles": "CSV fleet listings",
+    "locations": "CSV station list",
+    "users": "CSV customer accounts",
+    "lines": "Parquet table of uploaded CSV lines",
+    "warehouse": "output folder of an earlier 'refresh'",
+    "tables": "folder of <dataset>.parquet tables, as 'import' writes it",
+    "table": "folder of the stored rental table",
+    "rentals": "Parquet rental log",
+    "deliveries": "Parquet deliveries",
+    "stations": "Parquet station list",
+    "--log": "Parquet rental log to start a new table from",
+}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_ARGUMENTS = {
+    **{name: {"help": text} for name, text in _INPUTS.items()},
+    "output": {"help": "folder to write under"},
+    "results": {"help": "folder to store the answer under"},
+    "statement": {"help": "Spark SQL on the marts"},
+    "query": {"help": "a name that 'list' shows"},
+    "--set": {**_ASSIGNMENTS, "help": "change one of the query's parameters"},
+    "--conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
     "--multiline": {"action": "store_true", "help": "quoted CSV values may hold line breaks"},
-    "--database": {"default": catalog.DATABASE, "help": "catalog database (default: %(default)s)"},
+    "--database": {"default": DATABASE, "help": "catalog database (default: %(default)s)"},
     "--format": {"choices": REPORT_FORMATS, "default": "csv", "help": "default: %(default)s"},
     "--restated": {"action": "store_true", "help": "also report each day before and after"},
-    "--log": {"metavar": "PATH", "help": "Parquet rental log to start a new table from"},
     "--interval": {"help": "keep running and look for files this often, e.g. '5 minutes'"},
 }
 
 
-class CheckFailed(Exception):
-    """A control ran to its end and found the data at fault."""
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 0 on success, 1 on failure and 2 for wrong arguments."""
-    args = _parser().parse_args(argv)
-    if args.run is _list:
-        _list()
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        _list_queries()
         return 0
+    if args.command == "run":
+        try:
+            args.answer = with_parameters(args.query, dict(args.set))
+        except ValueError as mistake:
+            parser.error(f"{mistake}; see 'fleetmetrics list'")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"fleetmetrics {args.command}")
-    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
+    spark = builder.config(map=SESSION_SETTINGS | dict(args.conf)).getOrCreate()
+    inputs = [path for name in _INPUTS if (path := getattr(args, name.lstrip("-"), None))]
     try:
-        args.run(spark, args)
-    except (CheckFailed, OSError, PySparkException) as failure:
+        with overriding(spark, shuffle_settings(spark, inputs)), discarding_work(spark):
+            args.run(spark, args)
+    except (commands.CheckFailed, OSError, PySparkException, Py4JJavaError) as failure:
         log.error("%s failed: %s", args.command, failure)
         return 1
     return 0
@@ -59,146 +106,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetmetrics", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(name: str, run: Callable, arguments: str = "") -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    choices.add_parser("list", help="List the queries that 'run' knows, with their parameters.")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
-            kind = {"type": _query_name} if argument == "query" else {}
-            command.add_argument(argument, **_OPTIONS.get(argument, kind))
-
-    add("audit", _audit, "root --multiline")
-    add("fleet-marts", _fleet_marts, "transactions vehicles locations output --multiline")
-    add("customer-marts", _customer_marts, "transactions users output --multiline")
-    add("refresh", _refresh, "root output --restated --database --multiline")
-    add("sql", _sql, "warehouse statement results --database --format")
-    add("reconcile", _reconcile, "root warehouse --multiline")
-    add("quarantine", _quarantine, "lines output")
-    add("merge", _merge, "table deliveries --log")
-    add("update-location-mart", _update_location_mart, "table locations output")
-    add("stream-ingest", _stream_ingest, "deliveries output --interval")
-    add("stream-daily", _stream_daily, "rentals output --interval")
-    add("stream-cities", _stream_cities, "rentals locations output --interval")
-    add("stream-users", _stream_users, "deliveries output --interval")
-    add("list", _list)
-    add("run", _run, "query tables results --format")
+        for argument in [*arguments.split(), "--conf"]:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
-def _query_name(name: str) -> str:
-    if name not in named_queries():
-        raise argparse.ArgumentTypeError(f"no query is named {name!r}; see 'fleetmetrics list'")
-    return name
-
-
-def _audit(spark: SparkSession, args: Namespace) -> None:
-    """Show which of the four raw CSV files exist and their row counts; fail if any is missing."""
-    raw_inputs.audit_inputs(spark, args.root, multiline=args.multiline).show(truncate=False)
-    raw_inputs.require_inputs(spark, args.root)
-
-
-def _fleet_marts(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the station and vehicle-type marts from CSV files."""
-    paths = args.transactions, args.vehicles, args.locations, args.output
-    mart_jobs.build_fleet_marts(spark, *paths, multiline=args.multiline)
-
-
-def _customer_marts(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the daily and per-user marts from CSV files."""
-    paths = args.transactions, args.users, args.output
-    mart_jobs.build_customer_marts(spark, *paths, multiline=args.multiline)
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Check the raw files, rebuild and catalog all four marts, and export the top station."""
-    options = {"database": args.database, "multiline": args.multiline}
-    if args.restated:
-        days = warehouse.refresh_with_late_rentals(spark, args.root, args.output, **options)
-        export_report(days, join_path(args.output, warehouse.REPORTS_FOLDER), "restated_days")
-    else:
-        run = warehouse.refresh_warehouse(spark, args.root, args.output, **options)
-        run.summary().show(truncate=False)
-
-
-def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer a SQL statement on a warehouse's marts and store the result."""
-    catalog.register_marts(spark, warehouse.mart_paths(args.warehouse), args.database)
-    catalog.query_marts(
-        spark, args.statement, args.results, database=args.database, file_format=args.format
-    )
-
-
-def _reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Compare a warehouse's stored marts with the raw log; fail if any is out of balance."""
-    log_path = raw_inputs.raw_paths(args.root)["rental_transactions"]
-    rentals = read_transactions(spark, log_path, multiline=args.multiline)
-    paths = warehouse.mart_paths(args.warehouse)
-    marts = {name: spark.read.parquet(path) for name, path in paths.items()}
-    findings = reconcile_marts(rentals, marts).collect()
-    for finding in findings:
-        log.info("%s", finding.asDict())
-    if unbalanced := [finding.mart for finding in findings if not finding.balanced]:
-        raise CheckFailed(f"out of balance: {', '.join(unbalanced)}")
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Split a Parquet table of uploaded CSV lines into typed tables and a quarantine."""
-    lines = spark.read.schema(schemas.UPLOAD_LINES).parquet(args.lines)
-    quarantine_malformed_lines(lines, args.output).groupBy("dataset", "reason").count().show()
-
-
-def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet batch of deliveries into the stored rental table."""
-    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(args.deliveries)
-    table = RentalTable(spark, args.table)
-    if args.log and not table.versions():
-        table.load(spark.read.schema(schemas.RENTALS).parquet(args.log))
-    log.info("The batch was merged" if table.merge(deliveries) else "The batch held nothing new")
-
-
-def _update_location_mart(spark: SparkSession, args: Namespace) -> None:
-    """Apply the stored rental table's latest changes to the station mart."""
-    table = RentalTable(spark, args.table)
-    if not table.versions():
-        raise FileNotFoundError(f"No rental table at {args.table}")
-    locations = spark.read.schema(schemas.LOCATIONS).parquet(args.locations)
-    log.info("Wrote %s", update_location_mart(table, locations, args.output))
-
-
-def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Land arriving deliveries in a table, dropping unchanged resends."""
-    job = streams.RentalIngestStream(spark, args.output)
-    job.start(stream_deliveries(spark, args.deliveries), args.interval).awaitTermination()
-
-
-def _stream_daily(spark: SparkSession, args: Namespace) -> None:
-    """Keep the daily mart current as rentals arrive."""
-    job = streams.DailyMetricsStream(spark, args.output)
-    job.start(stream_rentals(spark, args.rentals), args.interval).awaitTermination()
-
-
-def _stream_cities(spark: SparkSession, args: Namespace) -> None:
-    """Keep the weekly revenue per city current as rentals arrive."""
-    locations = spark.read.schema(schemas.LOCATIONS).parquet(args.locations)
-    job = streams.CityWeeklyRevenueStream(spark, args.output, locations)
-    job.start(stream_rentals(spark, args.rentals), args.interval).awaitTermination()
-
-
-def _stream_users(spark: SparkSession, args: Namespace) -> None:
-    """Keep each user's totals current as deliveries add and correct rentals."""
-    job = streams.UserTotalsStream(spark, args.output)
-    job.start(stream_deliveries(spark, args.deliveries), args.interval).awaitTermination()
-
-
-def _list() -> None:
-    """List the queries that 'run' knows."""
+def _list_queries() -> None:
     for name, query in named_queries().items():
-        print(f"{name:30} {query.__doc__}")
-
-
-def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on a folder of Parquet tables and store the result under its name."""
-    result = named_queries()[args.query](spark, args.tables)
-    export_report(result, args.results, args.query, args.format)
-    log.info("Wrote %s", join_path(args.results, args.query))
+        defaults = [f"[{p.name}={p.default}]" for p in parameters_of(query).values()]
+        print(f"{name:30}", query.__doc__, *defaults)

@@ -1,7 +1,9 @@
 """The queries that can be run by name on a folder of Parquet tables."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from fleetmetrics.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_FROM_TEXT = {int: int, float: float, date: date.fromisoformat}
+
 
 def queries_of(module: ModuleType) -> dict[str, Query]:
     """The public functions that a ``queries`` module defines, in its order."""
@@ -30,3 +34,21 @@ def named_queries() -> dict[str, Query]:
     """Every query of the library by name. Each takes a session and the folder of tables."""
     modules = (operators, reports, quality, sources, plans, streaming, models)
     return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def parameters_of(query: Query) -> dict[str, inspect.Parameter]:
+    """The keyword parameters with which a query's standard question can be varied."""
+    parameters = inspect.signature(query).parameters
+    return {name: found for name, found in parameters.items() if found.kind == found.KEYWORD_ONLY}
+
+
+def with_parameters(name: str, texts: Mapping[str, str]) -> Query:
+    """The named query with parameters set from text. Any mistake raises ``ValueError``."""
+    query = named_queries().get(name)
+    if query is None:
+        raise ValueError(f"no query is named {name!r}")
+    known = parameters_of(query)
+    if unknown := sorted(texts.keys() - known.keys()):
+        raise ValueError(f"{name} has no parameter {', '.join(unknown)}")
+    values = {key: _FROM_TEXT.get(known[key].annotation, str)(text) for key, text in texts.items()}
+    return partial(query, **values)

@@ -27,9 +27,28 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Rows take several times their stored size in memory, and a task should sort its share there.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, keeping track of the shuffle blocks costs more than an occasional spill.
+_MAX_PARTITIONS = 100_000
+
 _folders_to_discard: ContextVar[list[str] | None] = ContextVar("folders_to_discard", default=None)
 
 
+def shuffle_settings(spark: SparkSession, inputs: Iterable[str]) -> dict[str, str]:
+    """Shuffle partitions in proportion to the size of ``inputs``, unless the session has chosen.
+
+    Adaptive execution merges partitions that turn out small, but does not split up Spark's default
+    of 200 when all of them are too large.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return {}
+    needed = sum(storage.size(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    return {SHUFFLE_PARTITIONS: str(min(max(needed, cores), _MAX_PARTITIONS))}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -17,4 +17,5 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines with the wrong number of fields or a bad number, and why."""
     lines = Tables(spark, data_dir).upload_lines
-    return uploads.quarantine_malformed_lines(lines, work_folder(spark, "upload"))
+    quarantine = uploads.quarantine_malformed_lines(lines, work_folder(spark, "upload"))
+    return quarantine.drop("file_name", "line_no")

@@ -50,6 +50,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and under the paths that match a glob pattern; 0 if none does."""
+    location, file_system = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     location, file_system = _locate(spark, path)

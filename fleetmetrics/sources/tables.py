@@ -1,10 +1,14 @@
 """The input datasets, kept as Parquet tables in one folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics import schemas
+from fleetmetrics.session import run_together
+from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
 
 SCHEMAS = {
@@ -28,6 +32,14 @@ class Tables:
         """Scan a table under its declared schema, which saves Spark a job to infer one."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the tables that are given by name, and leave the others."""
+        writes = [
+            partial(write_mart, rows, self.folder, f"{name}.parquet")
+            for name, rows in tables.items()
+        ]
+        run_together(self.spark, writes)
+
     @property
     def rentals(self) -> DataFrame:
         return self.read("rental_transactions")

@@ -1,13 +1,14 @@
 """Strict loading of uploaded CSV lines: damage that a lenient read would hide is set aside."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fleetmetrics.schemas import DATASETS
-from fleetmetrics.session import run_together
+from fleetmetrics.schemas import DATASETS, UPLOAD_LINES
+from fleetmetrics.session import run_together, stored
 from fleetmetrics.sources.csv_files import as_text, typed
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
@@ -18,6 +19,30 @@ QUARANTINE_FOLDER = "quarantine"
 _QUOTED_FIELD = r'"(?<![^,]")(?:[^"\\]++|\\.)*+"'
 
 
+def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The numbered lines of each dataset's CSV files, as the checks below take them.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
+    earlier blocks turn those numbers into places in the file.
+    """
+    texts = [
+        spark.read.text(str(path)).select(
+            F.lit(dataset).alias("dataset"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line_text"),
+        )
+        for dataset, path in paths.items()
+    ]
+    lines = reduce(DataFrame.unionByName, texts)
+    lines = stored(lines.withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    block = ["dataset", "file_name", "block"]
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy(block[:2]).orderBy("block"))
+    offsets = lines.groupBy(block).agg((last_line_no - F.max("line_id")).alias("offset"))
+    numbered = lines.join(offsets, block).withColumn("line_no", F.col("line_id") + F.col("offset"))
+    return numbered.select(UPLOAD_LINES.names)
+
+
 def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
     """The data lines of one dataset, each with its typed ``record`` and its first fault.
 
@@ -55,6 +80,8 @@ def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
     return split.select(
         "line_id",
         "dataset",
+        "file_name",
+        "line_no",
         reason.alias("reason"),
         F.when(surplus == 0, bad_number).alias("bad_column"),
         "line_text",
@@ -65,8 +92,8 @@ def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
 def quarantine_malformed_lines(lines: DataFrame, output: str) -> DataFrame:
     """Send each data line of an upload to exactly one table under ``output``.
 
-    Sound lines go, typed, to ``<output>/<dataset>``, and damaged ones with their reason to
-    ``<output>/quarantine``. A rerun replaces all five tables. Returns the stored quarantine.
+    Sound lines go, typed, to ``<output>/<dataset>``, and damaged ones with their place and reason
+    to ``<output>/quarantine``. A rerun replaces all five tables. Returns the stored quarantine.
     """
     spark = lines.sparkSession
     is_sound = F.col("reason").isNull()

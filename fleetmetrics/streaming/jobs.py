@@ -19,7 +19,7 @@ from fleetmetrics.operators.totals import credit_to_stations
 from fleetmetrics.plans.incremental import UserTotals
 from fleetmetrics.plans.rental_table import RentalTable
 from fleetmetrics.schemas import RENTALS
-from fleetmetrics.session import overriding
+from fleetmetrics.session import SHUFFLE_PARTITIONS, overriding
 from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.versions import Snapshots, Versions
 
@@ -84,9 +84,13 @@ class CalendarTotalsStream(StreamJob):
     output_mode = "complete"
     #: Column definitions of the stored table.
     columns: str
+    #: Each partition commits files with every batch, so a small state is not spread any wider.
+    max_partitions: int
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), self.max_partitions)
+        self.settings = {SHUFFLE_PARTITIONS: str(partitions)}
         self.snapshots = Snapshots(spark, self.table_path, StructType.fromDDL(self.columns))
 
     def read(self) -> DataFrame:
@@ -97,6 +101,7 @@ class DailyMetricsStream(CalendarTotalsStream):
     """The daily mart, from a stream of rentals."""
 
     columns = "rental_date DATE, total_transactions BIGINT, total_revenue DOUBLE"
+    max_partitions = 2
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -120,6 +125,7 @@ class CityWeeklyRevenueStream(CalendarTotalsStream):
         "week_start DATE, state STRING, city STRING, "
         "total_transactions BIGINT, total_revenue DOUBLE, max_transaction DOUBLE"
     )
+    max_partitions = 64
 
     def __init__(self, spark: SparkSession, output: str, locations: DataFrame):
         super().__init__(spark, output)

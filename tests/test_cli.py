@@ -5,7 +5,7 @@ from fleetmetrics.plain_sql import plain_sql
 from fleetmetrics.plans.queries import incremental_location_metrics
 from fleetmetrics.sources.raw_inputs import raw_paths
 from fleetmetrics.sources.tables import Tables
-from tests.comparison import assert_same, run_sql
+from tests.comparison import assert_same, rows, run_sql
 from tests.made_up import TINY_COMPANY, write_raw_files
 
 
@@ -19,7 +19,16 @@ def csv_text(folder) -> str:
 
 
 @pytest.mark.parametrize(
-    "words", [[], ["fleet-marts", "a", "b", "c"], ["run", "no_such_query", "a", "b"]]
+    "words",
+    [
+        [],
+        ["fleet-marts", "a", "b", "c"],
+        ["run", "no_such_query", "a", "b"],
+        ["run", "top_spending_users", "a", "b", "--set", "k"],
+        ["run", "top_spending_users", "a", "b", "--set", "k=many"],
+        ["run", "top_spending_users", "a", "b", "--set", "city=Northtown"],
+        ["run", "predict_customer_churn", "a", "b", "--set", "cutoff=2024-02-30"],
+    ],
 )
 def test_wrong_arguments_are_refused(words):
     with pytest.raises(SystemExit) as stop:
@@ -89,3 +98,20 @@ def test_queries_are_listed_and_run_by_name(run, null_tables, tmp_path, capsys):
     assert run("run", "compare_vehicle_types", null_tables, tmp_path / "out") == 0
     stored = tmp_path / "out/compare_vehicle_types"
     assert csv_text(stored) == "rentals_a,rentals_b,a_exceeds_b\n0,0,false\n"
+
+
+def test_raw_files_are_imported_and_asked_a_varied_question(run, raw_root, tmp_path):
+    assert run("import", raw_root, tmp_path / "tables") == 0
+    words = ["most_rented_vehicle_types", tmp_path / "tables", tmp_path / "out", "--set", "k=2"]
+    assert run("run", *words) == 0
+    assert csv_text(tmp_path / "out") == "vehicle_type,total_rentals\nhybrid,3\nsedan,3\n"
+
+
+def test_raw_files_are_validated_line_by_line(spark, run, raw_root, tmp_path):
+    assert run("validate", raw_root, tmp_path / "out") == 0
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert rows(quarantine, "dataset", "line_no", "bad_column") == [
+        ("locations", 5, "zip_code"),
+        ("rental_transactions", 6, "total_amount"),
+    ]
+    assert spark.read.parquet(str(tmp_path / "out/rental_transactions")).count() == 7

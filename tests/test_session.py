@@ -4,10 +4,12 @@ from types import SimpleNamespace
 import pytest
 
 from fleetmetrics.session import (
+    SHUFFLE_PARTITIONS,
     discarding_work,
     overriding,
     run_together,
     shared_folder,
+    shuffle_settings,
     stored,
     work_folder,
 )
@@ -52,6 +54,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_without_setting("yarn"))
 
 
+def test_shuffles_grow_with_the_input_unless_the_session_has_chosen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetmetrics.session._INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "log.csv").write_text("x" * 50_000)
+    assert shuffle_settings(spark, [tmp_path]) == {}
+
+    undecided = spark.newSession()
+    undecided.conf.unset(SHUFFLE_PARTITIONS)
+    assert shuffle_settings(undecided, [tmp_path]) == {SHUFFLE_PARTITIONS: "5000"}
+    cores = str(spark.sparkContext.defaultParallelism)
+    assert shuffle_settings(undecided, [tmp_path / "absent"]) == {SHUFFLE_PARTITIONS: cores}
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}

@@ -2,11 +2,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetmetrics import schemas
+from fleetmetrics.session import overriding
 from fleetmetrics.sources import csv_files
 from fleetmetrics.sources.raw_inputs import RAW_PATHS, audit_inputs
 from fleetmetrics.sources.sinks import export_report, write_mart
 from fleetmetrics.sources.tables import Tables
-from fleetmetrics.sources.uploads import quarantine_malformed_lines
+from fleetmetrics.sources.uploads import quarantine_malformed_lines, read_lines
 from fleetmetrics.sources.versions import Snapshots
 from tests.comparison import assert_same, rows, sql_rows
 from tests.made_up import TINY_COMPANY, frame, write_raw_files
@@ -73,6 +74,18 @@ def test_quarantine_names_the_first_fault_and_types_the_rest(spark, tmp_path):
     ]
 
 
+def test_lines_keep_their_places_when_files_are_read_in_blocks(spark, tmp_path):
+    files = {"a.csv": [f"a{n}" * (n % 7) for n in range(1, 300)], "b.csv": ["b1", "", "b3"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = read_lines(spark, {"users": tmp_path}).collect()
+    assert sorted((row.file_name[-5:], row.line_no, row.line_text) for row in found) == [
+        (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
+    ]
+    assert len({row.line_id for row in found}) == len(found)
+
+
 def test_every_checked_line_lands_in_exactly_one_output(spark, messy_tables, tmp_path):
     for _ in range(2):
         quarantine = quarantine_malformed_lines(Tables(spark, messy_tables).upload_lines, tmp_path)
