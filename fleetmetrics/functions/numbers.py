@@ -1,5 +1,7 @@
 """Reading numbers from text, and totals and comparisons of money."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
@@ -30,6 +32,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def finite(name: str) -> Column:
+    """The column ``name``, with null for NaN and the infinities, which would spoil any total."""
+    return F.when(F.abs(name) < math.inf, F.col(name))
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """``value`` moved into the range from ``lowest`` to ``highest``; null becomes ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

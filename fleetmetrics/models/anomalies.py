@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import clamp, or_zero
 from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.models.pricing import PriceModel, is_chargeable, vehicle_types
-from fleetmetrics.operators.joins import lookup
+from fleetmetrics.operators.joins import join_rentals
 from fleetmetrics.operators.prepare import END, START, having, prepare_rentals
 from fleetmetrics.session import overriding, stored
 
@@ -24,7 +24,7 @@ _PRIOR_RENTALS = 10
 _LEAST_SPREAD = 0.1
 _UNUSUAL_DEVIATIONS = 3.0
 _MAX_SCORE = 100.0
-_SCORE_DECIMALS = 3
+_STEPS_PER_POINT = 1000
 # Fused into one method, the scoring step is longer than the JVM is willing to compile.
 _SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -36,9 +36,8 @@ def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFr
     ``customer_score``, ``vehicle_score`` and ``station_score`` show the distance from each peer
     group; the overall score is their mean plus the points for plain faults.
     """
-    log = stored(
-        lookup(prepare_rentals(rentals).drop(START, END), _fleet(vehicles), "vehicle_id"), "rentals"
-    )
+    prepared = prepare_rentals(rentals).drop(START, END)
+    log = stored(join_rentals(prepared, _fleet(vehicles), "vehicle_id"), "rentals")
     measured = _with_sides(log, PriceModel.fit(log, vehicles))
     moments = stored(_peer_moments(measured), "peer-moments")
     company = moments.where("is_company").first()
@@ -49,7 +48,7 @@ def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFr
         if key == "user_id":
             # What is known about a customer is joined up first, to shuffle the log only once.
             peers = peers.join(_accounts(users), key, "left")
-        known = lookup(known, peers, key)
+        known = join_rentals(known, peers, key, log)
     with overriding(rentals.sparkSession, _SMALL_METHODS):
         return _with_rank(stored(_score(known, company), "scores"))
 
@@ -143,12 +142,17 @@ def _score(rentals: DataFrame, company: Row | None) -> DataFrame:
         "rental_duration_hours",
         "total_amount",
         "expected_amount",
-        *[far.alias(f"{peer}_score") for peer, far in by_peer.items()],
-        F.round(score, _SCORE_DECIMALS).alias("anomaly_score"),
+        *[_in_steps(far).alias(f"{peer}_score") for peer, far in by_peer.items()],
+        _in_steps(score).alias("anomaly_score"),
         F.concat_ws(",", *reasons).alias("reasons"),
     )
 
 
+def _in_steps(score: Column) -> Column:
+    """Rounded in floating point, since ``round`` goes through a decimal for every row."""
+    return F.rint(score * _STEPS_PER_POINT) / _STEPS_PER_POINT
+
+
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank without sorting the log: rounded and capped, scores take at most 100,001 values."""
     above = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.numbers import or_zero
+from fleetmetrics.functions.numbers import finite, or_zero
 from fleetmetrics.models.linear import fit_logistic
 from fleetmetrics.operators.prepare import dated_rentals, having
 from fleetmetrics.session import checkpoint
@@ -44,12 +44,12 @@ def predict_customer_spend(rentals: DataFrame, cutoff: date, days: int = 184) ->
     is what the log shows for the period, so a past cutoff gives a backtest.
     """
     past, present = _snapshots(rentals, cutoff, days)
-    spent = F.greatest("past_spend", F.lit(0.0))
+    spent = F.greatest(finite("past_spend"), F.lit(0.0))
     usual_amount = present.agg(F.sum(spent) / F.sum("rentals")).first()[0] or 0.0
     amount = (spent + _PRIOR_RENTALS * usual_amount) / (F.col("rentals") + _PRIOR_RENTALS)
     rate = (F.col("rentals") + 1) / (F.col("days_since_first") + _PRIOR_DAYS)
     expected = (1 - _fit_churn(past)) * rate * days * amount
-    scale = past.agg(F.try_divide(F.sum("actual_spend"), F.sum(expected))).first()[0]
+    scale = past.agg(F.try_divide(F.sum(finite("actual_spend")), F.sum(expected))).first()[0]
     predicted = expected * (1.0 if scale is None else max(scale, 0.0))
     return present.select(
         "user_id", "past_spend", "actual_spend", predicted.alias("predicted_spend")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import clamp
 from fleetmetrics.models.linear import fit_linear, indicator, yearly_waves
-from fleetmetrics.operators.joins import lookup
+from fleetmetrics.operators.joins import join_rentals
 from fleetmetrics.operators.prepare import having, valid_rentals
 from fleetmetrics.reports.fleet import current_vehicles
 from fleetmetrics.session import checkpoint
@@ -80,13 +80,13 @@ def predict_rental_amount(rentals: DataFrame, vehicles: DataFrame, cutoff: date)
     The model learns only from rentals that start before the cutoff.
     """
     lasting = valid_rentals(rentals).where(F.col("rental_duration_hours") > 0)
-    typed = lookup(lasting, vehicle_types(vehicles), "vehicle_id")
     is_past = F.col("rental_date") < F.lit(cutoff)
-    return (
-        PriceModel.fit(typed.where(is_past), vehicles)
-        .predict(typed.where(~is_past))
-        .select("rental_id", "vehicle_id", "total_amount", "predicted_amount")
+    past, recent = (
+        join_rentals(lasting.where(period), vehicle_types(vehicles), "vehicle_id", log=rentals)
+        for period in (is_past, ~is_past)
     )
+    predicted = PriceModel.fit(past, vehicles).predict(recent)
+    return predicted.select("rental_id", "vehicle_id", "total_amount", "predicted_amount")
 
 
 def vehicle_types(vehicles: DataFrame) -> DataFrame:

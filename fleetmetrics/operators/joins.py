@@ -1,7 +1,7 @@
 """Row-level joins from rentals to their vehicles, stations and customers.
 
 Nothing here forces a broadcast: Spark broadcasts a side whose measured size allows it and
-shuffles otherwise. Each join is shaped so that adaptive execution can split a hot key.
+shuffles otherwise. Each join is shaped so that a hot key is then split over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.evaluation import opaque
 from fleetmetrics.operators.prepare import prepare_rentals
+from fleetmetrics.operators.skew import hot_keys
+from fleetmetrics.session import SHUFFLE_PARTITIONS, fits_broadcast
+
+_MAX_SALTS = 4096
 
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,9 +25,39 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -
     return rows.join(summary.withColumn(keys[0], opaque(keys[0])), list(keys), how)
 
 
+def join_rentals(
+    rentals: DataFrame, table: DataFrame, key: str, log: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``rentals`` to ``table``, with null and hot keys salted if it takes a shuffle.
+
+    Adaptive execution alone is not enough here: it judges skew by compressed bytes, and overlooks a
+    flood of equal rows. Hot keys are sought in ``log``, if ``rentals`` are costly to derive from it.
+    """
+    if fits_broadcast(table):
+        return lookup(rentals, table, key)
+    hot = hot_keys(rentals if log is None else log, key)
+    most = min(int(rentals.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _MAX_SALTS)
+    salts = F.lit(1)
+    if hot:
+        # The nth largest key holds at most one row in n, so the copies in ``table`` stay few.
+        needed = F.ceil(most / F.array_position(F.lit(hot), F.col(key))).cast("int")
+        salts = F.when(F.col(key).isin(hot), needed).otherwise(1)
+    # Unlike a random number, this is the same when a lost task is run again.
+    salt = F.spark_partition_id() % F.when(F.col(key).isNull(), most).otherwise(salts)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rentals.withColumn("salt", salt).join(copies, [key, "salt"], "left").drop("salt")
+
+
 def join_vehicles(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each rental once per listing of its vehicle, or once with nulls if there is none."""
-    return rentals.join(vehicles, "vehicle_id", "left")
+    crowded = [] if fits_broadcast(vehicles) else hot_keys(vehicles, "vehicle_id")
+    if not crowded:
+        return join_rentals(rentals, vehicles, "vehicle_id")
+    # An id with countless listings is sure to match, and only an inner join can split them.
+    is_crowded = F.col("vehicle_id").isin(crowded).eqNullSafe(True)
+    ordinary = join_rentals(rentals.where(~is_crowded), vehicles.where(~is_crowded), "vehicle_id")
+    matched = rentals.where(is_crowded).join(vehicles.where(is_crowded), "vehicle_id")
+    return ordinary.unionByName(matched)
 
 
 def join_pickup_locations(rentals: DataFrame, locations: DataFrame) -> DataFrame:
@@ -47,6 +81,7 @@ def join_users(per_user: DataFrame, users: DataFrame) -> DataFrame:
 def enriched_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
     """One wide table for analysts: every prepared rental with its vehicle and pickup station."""
     prepared = prepare_rentals(rentals)
-    return join_pickup_locations(join_vehicles(prepared, vehicles), locations).select(
+    listings = vehicles.select("vehicle_id", "brand", "vehicle_type")
+    return join_pickup_locations(join_vehicles(prepared, listings), locations).select(
         *prepared.columns, "brand", "vehicle_type", "location_name", "city", "state"
     )

@@ -11,60 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.joins import lookup
-from fleetmetrics.operators.prepare import having
+from fleetmetrics.operators.skew import split_hot
 
 # Output name -> (aggregate, input column). The aggregate must also combine its own partial
 # results, as ``F.sum``, ``F.min`` and ``F.max`` do.
 Folds = Mapping[str, tuple[Callable[[str], Column], str]]
 
-HOT_KEY_ROWS = 25_000
-MAX_HOT_KEYS = 4096
-_SIGHTINGS_OF_A_HOT_KEY = 50
-
-
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The non-null values of ``key`` that have about ``min_rows`` rows or more.
-
-    The answer only chooses between two exact plans, so it is estimated from a sample. It has at
-    most ``MAX_HOT_KEYS`` values, the largest first, so a key that is left out holds no more than
-    about one row in ``MAX_HOT_KEYS``.
-    """
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
-    largest = (
-        having(rows.select(key), key)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= fraction * min_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row[key] for row in largest.collect()]
-
-
-def running(
-    rows: DataFrame,
-    key: str,
-    position: str,
-    folds: Folds,
-    *,
-    hot: Sequence,
-    block_width: int,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Add to each row the ``folds`` over all rows of its key up to its integer ``position``.
-
-    Rows at the same position are included unless ``inclusive`` is false. Keys and positions must
-    not be null. The ``hot`` keys are processed in blocks of ``block_width`` positions.
-    """
-    ordinary, crowded = split_hot(rows, key, hot)
-    folded = running_by_key(ordinary, key, position, folds, inclusive)
-    if not hot:
-        return folded
-    return folded.unionByName(
-        running_by_block(crowded, key, position, folds, block_width, inclusive)
-    )
-
 
 def running_steps(
     rows: DataFrame,
@@ -76,9 +28,11 @@ def running_steps(
     block_width: int,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Like ``running``, with one row per key and position, which spares the hot keys a join.
+    """One row per key and integer ``position``, with the ``folds`` over the key's rows up to it.
 
-    Each input column of the ``folds`` keeps its name and holds the fold of the position's own rows.
+    Rows at the position itself are included unless ``inclusive`` is false. Each input column of the
+    ``folds`` keeps its name and holds the fold of those rows alone. Keys and positions must not be
+    null. The ``hot`` keys are processed in blocks of ``block_width`` positions.
     """
     ordinary, crowded = split_hot(rows, key, hot)
     steps = ordinary.repartition(key).groupBy(key, position).agg(*_totals(folds))
@@ -90,16 +44,10 @@ def running_steps(
     return folded.unionByName(in_blocks)
 
 
-def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """The rows of the ordinary keys, and those of the ``hot`` ones. Keys must not be null."""
-    is_hot = F.col(key).isin(list(hot))
-    return rows.where(~is_hot), rows.where(is_hot)
-
-
 def running_by_key(
     rows: DataFrame, key: str, position: str, folds: Folds, inclusive: bool = True
 ) -> DataFrame:
-    """``running`` for ordinary keys: one window each."""
+    """Add to each row the ``folds`` up to its position, with one window per ordinary key."""
     so_far = (
         Window.partitionBy(key)
         .orderBy(position)
@@ -113,7 +61,7 @@ def running_by_key(
 def running_by_block(
     rows: DataFrame, key: str, position: str, folds: Folds, block_width: int, inclusive: bool = True
 ) -> DataFrame:
-    """``running`` for hot keys: each position is folded once, and its rows look the result up."""
+    """``running_by_key`` for hot keys: each position is folded once, and its rows look it up."""
     block = F.floor(F.col(position) / block_width)
     steps = running_in_blocks(rows, [key], position, block, folds, inclusive=inclusive)
     return lookup(rows, steps.select(key, position, *folds), key, position)
@@ -127,15 +75,16 @@ def running_in_blocks(
     folds: Folds,
     *,
     inclusive: bool = True,
+    besides: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per ``keys`` and non-null ``position``, with the ``folds`` up to that position.
 
-    Each input column keeps its name and holds the fold of the position's own rows. ``block`` must
-    be a function of the position that never falls as the position grows. A task sees either the
-    distinct positions of one block or one row per block.
+    Each input column keeps its name and holds the fold of the position's own rows; ``besides`` are
+    further aggregates of those rows. ``block`` must be a function of the position that never falls
+    as the position grows. A task sees the distinct positions of one block, or one row per block.
     """
     totals = _totals(folds)
-    steps = rows.groupBy(*keys, position).agg(*totals).withColumn("block", block)
+    steps = rows.groupBy(*keys, position).agg(*totals, *besides).withColumn("block", block)
 
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import comparable, or_zero
 from fleetmetrics.functions.times import month_number, to_hours
 from fleetmetrics.operators.prepare import dated_rentals, duration_seconds, having, prepare_rentals
-from fleetmetrics.operators.running import HOT_KEY_ROWS, hot_keys, running_in_blocks
+from fleetmetrics.operators.running import running_in_blocks
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, hot_keys, split_hot
 from fleetmetrics.session import checkpoint
 
 # Cut points of the recency, frequency and spend scores are off by at most 1/1000 in rank.
@@ -154,29 +155,32 @@ def cohort_retention(rentals: DataFrame) -> DataFrame:
 def customer_behavior_profiles(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each customer's active period, longest pause, median length, usual station and one-way share.
 
-    One aggregation does it all. Its state per customer is their distinct days and stations, and
-    the durations of at most about ``hot_rows`` rentals: the median of a customer with more comes
-    from ``_medians_in_blocks``.
+    An ordinary customer's rentals are gathered in one task, which costs less than shipping partial
+    medians. Those of a customer with about ``hot_rows`` or more are not: tasks exchange only their
+    distinct days and stations, and the median comes from ``_medians_in_blocks``.
     """
     hot = hot_keys(rentals, "user_id", hot_rows)
-    is_hot = F.col("user_id").isin(hot)
-    prepared = prepare_rentals(having(rentals, "user_id")).withColumn(
-        "seconds", F.when(duration_seconds() >= 0, duration_seconds())
+    prepared = prepare_rentals(having(rentals, "user_id")).select(
+        "user_id",
+        "rental_date",
+        "pickup_location",
+        (F.col("dropoff_location") != F.col("pickup_location")).cast("int").alias("one_way"),
+        F.when(duration_seconds() >= 0, duration_seconds()).alias("seconds"),
     )
-    is_one_way = F.col("dropoff_location") != F.col("pickup_location")
-    profiles = prepared.groupBy("user_id").agg(
+    ordinary, crowded = split_hot(prepared, "user_id", hot)
+    habits = [
         F.count("*").alias("rentals"),
         F.sort_array(F.collect_set("rental_date")).alias("dates"),
-        F.median(F.when(~is_hot, F.col("seconds"))).alias("median"),
         F.mode("pickup_location", deterministic=True).alias("usual_location"),
-        F.avg(is_one_way.cast("int")).alias("one_way_share"),
-    )
+        F.avg("one_way").alias("one_way_share"),
+    ]
+    median = F.median("seconds").alias("median")
+    profiles = ordinary.repartition("user_id").groupBy("user_id").agg(*habits, median)
     if hot:
-        medians = _medians_in_blocks(having(prepared.where(is_hot), "seconds"))
         # One row per hot key, and ``hot_keys`` bounds their number.
-        profiles = profiles.join(F.broadcast(medians), "user_id", "left").withColumn(
-            "median", F.coalesce("hot_median", "median")
-        )
+        medians = F.broadcast(_medians_in_blocks(having(crowded, "seconds")))
+        of_hot = crowded.groupBy("user_id").agg(*habits).join(medians, "user_id", "left")
+        profiles = profiles.unionByName(of_hot)
     gaps = F.transform("dates", lambda date, index: F.datediff(date, F.get("dates", index - 1)))
     return profiles.select(
         "user_id",
@@ -191,7 +195,7 @@ def customer_behavior_profiles(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS)
 
 
 def _medians_in_blocks(durations: DataFrame) -> DataFrame:
-    """The exact ``hot_median`` of ``seconds`` for a few users, from a running count of rentals."""
+    """The exact ``median`` of ``seconds`` for a few users, from a running count of rentals."""
     counted = running_in_blocks(
         durations.withColumn("rentals", F.lit(1)),
         ["user_id"],
@@ -205,5 +209,5 @@ def _medians_in_blocks(durations: DataFrame) -> DataFrame:
     return (
         counted.join(F.broadcast(halves), "user_id")
         .groupBy("user_id")
-        .agg(((lower + upper) / 2).alias("hot_median"))
+        .agg(((lower + upper) / 2).alias("median"))
     )

@@ -4,7 +4,7 @@ Reports that walk along a vehicle's rentals take ``hot_rows``, the size from whi
 spread over several tasks. It changes the plan and never the result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
@@ -18,14 +18,12 @@ from fleetmetrics.operators.prepare import (
     rental_intervals,
 )
 from fleetmetrics.operators.running import (
-    HOT_KEY_ROWS,
-    hot_keys,
-    running,
     running_by_block,
     running_by_key,
+    running_in_blocks,
     running_steps,
-    split_hot,
 )
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, hot_keys, split_hot
 from fleetmetrics.operators.totals import rental_totals
 
 _MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
@@ -132,12 +130,12 @@ def double_booked_rentals(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> D
     ordinary, crowded = split_hot(intervals, "vehicle_id", hot)
     counts = {"started": (F.sum, "starts"), "ended": (F.sum, "ends")}
 
-    # For the ordinary vehicles, one shuffle serves every step.
-    moments = _booking_moments(ordinary.repartition("vehicle_id"))
+    # For the ordinary vehicles one shuffle serves every step, and few bookings reach the count.
+    moments = _moments(_overlapping(_bookings(ordinary.repartition("vehicle_id"))))
     clashing = _clashing(running_by_key(moments, "vehicle_id", "position", counts))
     if not hot:
         return clashing
-    moments = _booking_moments(crowded)
+    moments = _moments(_bookings(crowded))
     counted = running_by_block(moments, "vehicle_id", "position", counts, 2 * SECONDS_PER_DAY)
     return clashing.unionByName(_clashing(counted))
 
@@ -159,38 +157,53 @@ def vehicle_metrics_as_of(
     starts = parse_rental_times(rentals).select(
         F.coalesce("vehicle_id", F.lit("")).alias("vehicle_id"),
         F.coalesce(started_at, F.lit(_BEFORE_ALL_LISTINGS)).alias("at"),
+        F.lit(1).alias("rentals"),
         duration_seconds().alias("seconds"),
-        "total_amount",
+        F.col("total_amount").alias("revenue"),
     )
     timeline = starts.unionByName(listings, allowMissingColumns=True)
+    hot = hot_keys(timeline, "vehicle_id", hot_rows)
+    ordinary, crowded = split_hot(timeline, "vehicle_id", hot)
+    latest = {"latest": (F.max, "listing")}
+    credited = running_by_key(ordinary, "vehicle_id", "at", latest)
+    if hot:
+        # A hot vehicle's rentals are totalled per instant before they move.
+        totals = [F.sum(name).alias(name) for name in ("rentals", "seconds", "revenue")]
+        hour = F.floor(F.col("at") / _MICROS_PER_HOUR)
+        instants = running_in_blocks(crowded, ["vehicle_id"], "at", hour, latest, besides=totals)
+        credited = credited.unionByName(instants)
     return (
-        running(
-            timeline,
-            "vehicle_id",
-            "at",
-            {"latest": (F.max, "listing")},
-            hot=hot_keys(timeline, "vehicle_id", hot_rows),
-            block_width=_MICROS_PER_HOUR,
-        )
-        .where(F.col("listing").isNull())
+        having(credited, "rentals")
         .groupBy("latest.vehicle_type", "latest.active")
         .agg(
-            F.count("*").alias("total_rentals"),
+            F.sum("rentals").alias("total_rentals"),
             to_hours(F.sum("seconds")).alias("total_rental_hours"),
-            F.sum("total_amount").alias("total_revenue"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
 
 
-def _booking_moments(intervals: DataFrame) -> DataFrame:
+def _bookings(intervals: DataFrame) -> DataFrame:
+    return intervals.groupBy("vehicle_id", "rental_id").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+
+
+def _overlapping(bookings: DataFrame) -> DataFrame:
+    """The bookings that overlap any other. The rest take part in no clash."""
+    in_order = Window.partitionBy("vehicle_id").orderBy("start")
+    out_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (out_until > F.col("start")) | (F.lead("start").over(in_order) < F.col("end"))
+    return bookings.withColumn("overlaps", overlaps).where(F.col("overlaps"))
+
+
+def _moments(bookings: DataFrame) -> DataFrame:
     """One row where each booking ``starts`` and one where it ``ends``."""
+    moments = F.posexplode(F.array("end", "start")).alias("starts", "second")
     # Two positions per second put an end before a start that happens in the same second.
     position = F.col("second") * 2 + F.col("starts")
-    return (
-        intervals.groupBy("vehicle_id", "rental_id")
-        .agg(F.array(F.max("end"), F.min("start")).alias("moments"))
-        .select("vehicle_id", "rental_id", F.posexplode("moments").alias("starts", "second"))
-        .withColumns({"ends": 1 - F.col("starts"), "position": position})
+    return bookings.select("vehicle_id", "rental_id", moments).withColumns(
+        {"ends": 1 - F.col("starts"), "position": position}
     )
 
 

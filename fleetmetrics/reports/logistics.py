@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.times import SECONDS_PER_DAY, to_hours
 from fleetmetrics.operators.prepare import having, rental_intervals
-from fleetmetrics.operators.running import HOT_KEY_ROWS, hot_keys, running_steps
+from fleetmetrics.operators.running import running_steps
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, hot_keys
 from fleetmetrics.reports.stations import ROUTE
 from fleetmetrics.session import checkpoint
 

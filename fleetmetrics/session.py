@@ -49,6 +49,13 @@ def shuffle_settings(spark: SparkSession, inputs: Iterable[str]) -> dict[str, st
     return {SHUFFLE_PARTITIONS: str(min(max(needed, cores), _MAX_PARTITIONS))}
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's own size estimate for ``frame`` is within its broadcast threshold."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= threshold
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -4,13 +4,12 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmetrics.operators.running import hot_keys
+from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.sources import storage
 from fleetmetrics.sources.sinks import replacing
 from fleetmetrics.sources.storage import join_path
@@ -43,32 +42,37 @@ class BucketedTable:
         """Store the table. A write that was stopped can be run again; a complete one cannot."""
         if self.exists():
             raise FileExistsError(f"{self._plain} is already written")
-        plain = rows.select(self.schema.names)
+        plain, hot = rows.select(self.schema.names), []
         buckets = min(plain.count() // rows_per_bucket, _MAX_BUCKETS)
         if buckets < self.spark.sparkContext.defaultParallelism:
             buckets = 0
         else:
-            key = F.col(self.key)
-            is_crowded = key.isNull() | key.isin(hot_keys(plain, self.key, rows_per_bucket))
+            hot = hot_keys(plain, self.key, rows_per_bucket)
+            is_crowded = F.col(self.key).isNull() | F.col(self.key).isin(hot)
             self._write_buckets(plain.where(~is_crowded), buckets)
-            plain = plain.where(is_crowded).hint("rebalance")
-        storage.write_note(self.spark, self._layout, json.dumps({"buckets": buckets}))
+            plain = plain.where(is_crowded)
+        storage.write_note(self.spark, self._layout, json.dumps({"buckets": buckets, "hot": hot}))
         replacing(plain, self._plain).parquet(self._plain)
         storage.require_committed(self.spark, self._plain)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return reduce(DataFrame.unionByName, self._parts())
+        folders = [self._plain, self._bucketed] if self._read_layout()["buckets"] else [self._plain]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def join(self, other: DataFrame, how: str) -> DataFrame:
-        """An inner or left join of any kind on the key, for which only ``other`` is shuffled."""
-        joined = [part.join(other, self.key, how) for part in self._parts()]
-        return reduce(DataFrame.unionByName, joined)
-
-    def _parts(self) -> list[DataFrame]:
+        """An inner or left join of any kind to ``other``, which must have one row per key."""
+        layout = self._read_layout()
         plain = self.spark.read.schema(self.schema).parquet(self._plain)
-        buckets = json.loads(storage.read_note(self.spark, self._layout))["buckets"]
-        return [plain, self._read_buckets(buckets)] if buckets else [plain]
+        if not layout["buckets"]:
+            return plain.join(other, self.key, how)
+        # One row per hot key, and ``hot_keys`` bounds their number.
+        of_hot_keys = F.broadcast(other.where(F.col(self.key).isin(layout["hot"])))
+        in_buckets = self._read_buckets(layout["buckets"]).join(other, self.key, how)
+        return in_buckets.unionByName(plain.join(of_hot_keys, self.key, how))
+
+    def _read_layout(self) -> dict:
+        return json.loads(storage.read_note(self.spark, self._layout))
 
     def _write_buckets(self, rows: DataFrame, buckets: int) -> None:
         # Partitions and buckets use the same hash, so each task writes one file.

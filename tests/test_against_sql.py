@@ -39,3 +39,11 @@ def test_query_matches_its_sql(spark, request, name, tables):
 def test_results_are_in_utc_whatever_the_session_zone(spark, messy_tables, name):
     with overriding(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         check(spark, name, messy_tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["join_vehicles", "enriched_rentals", "user_metrics", "expired_document_rentals"]
+)
+def test_results_are_the_same_when_no_table_can_be_broadcast(spark, messy_tables, name):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        check(spark, name, messy_tables)

@@ -132,6 +132,17 @@ def test_predicted_spend_beats_the_mean_and_adds_up(spark, sample_tables):
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.15)
 
 
+def test_one_boundless_amount_spoils_no_predicted_spend(spark):
+    amounts = {"u1": 20.0, "u2": math.inf, "u3": math.nan}
+    log = [
+        rental(day, amount=amount, user_id=user)
+        for user, amount in amounts.items()
+        for day in ("2023-03-01", "2024-03-01")
+    ]
+    found = predict_customer_spend(frame(spark, "rental_transactions", log), CUTOFF)
+    assert [0 < spend < math.inf for (spend,) in rows(found, "predicted_spend")] == [True] * 3
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample_tables):
     found = queries.cluster_customers(spark, sample_tables).toPandas()
     logs = np.log1p(found[["rentals", "total_spent", "total_hours"]].clip(lower=0))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.named_queries import named_queries, queries_of
 from fleetmetrics.operators import queries as operator_queries
-from fleetmetrics.operators.joins import join_users, lookup
+from fleetmetrics.operators.joins import join_users, join_vehicles, lookup
 from fleetmetrics.quality import queries as quality_queries
 from fleetmetrics.reports import queries as report_queries
 from fleetmetrics.session import overriding
+from tests.comparison import assert_same
 
 QUERIES = named_queries()
 REPORTS = [
@@ -66,10 +67,16 @@ def test_filtering_on_times_does_not_parse_them_again(spark, sample_tables, exec
     assert plan.count("as timestamp)") == 2
 
 
-def test_the_user_mart_totals_the_log_once(spark, sample_tables, executed_plan):
-    with overriding(spark, AT_SCALE):
-        plan = executed_plan(QUERIES["user_metrics"](spark, sample_tables))
-    assert len(re.findall(r"FileScan parquet \[user_id#\d+,rental_start_time", plan)) == 1
+@pytest.mark.parametrize("settings", [{}, AT_SCALE], ids=["small", "large"])
+@pytest.mark.parametrize("name", ["user_metrics", "top_spending_users"])
+def test_the_user_mart_totals_the_log_once(spark, sample_tables, executed_plan, name, settings):
+    with overriding(spark, settings):
+        plan = executed_plan(QUERIES[name](spark, sample_tables))
+    assert len(re.findall(r"FileScan parquet \[\S*total_amount", plan)) == 1
+
+
+def test_the_top_station_is_found_without_counting_vehicles(spark, sample_tables, executed_plan):
+    assert "vehicle_id" not in executed_plan(QUERIES["top_revenue_locations"](spark, sample_tables))
 
 
 @pytest.mark.parametrize(
@@ -82,3 +89,15 @@ def test_a_hot_join_key_is_split(spark, executed_plan, join):
     many = spark.range(100_000, numPartitions=8).select(user, F.rand(0).alias("detail"))
     with overriding(spark, AT_SCALE):
         assert "skew=true" in executed_plan(join(many, many.groupBy("user_id").count()))
+
+
+def test_a_vehicle_with_countless_listings_is_split(spark, executed_plan):
+    number = F.col("id")
+    listed = F.when(number % 2 == 0, 0).otherwise(number).alias("vehicle_id")
+    vehicles = spark.range(80_000, numPartitions=8).select(listed, F.xxhash64(number).alias("plate"))
+    rented = F.when(number < 2000, number).alias("vehicle_id")
+    rentals = spark.range(2010, numPartitions=8).select(rented, number.alias("rental_id"))
+    with overriding(spark, AT_SCALE):
+        joined = join_vehicles(rentals, vehicles)
+        assert "skew=true" in executed_plan(joined)
+    assert_same(joined, rentals.join(vehicles, "vehicle_id", "left"))

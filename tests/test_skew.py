@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.components import connected_components
-from fleetmetrics.operators.running import hot_keys, running
+from fleetmetrics.operators.joins import join_rentals
+from fleetmetrics.operators.running import running_by_block, running_by_key, running_steps
+from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.plain_sql import plain_sql
 from fleetmetrics.reports import customers, fleet, logistics, queries, revenue
+from fleetmetrics.session import overriding
 from fleetmetrics.sources.tables import Tables
 from tests.comparison import assert_same, rows, run_sql
 from tests.made_up import frame, rental
@@ -28,14 +31,32 @@ def test_running_folds_match_brute_force(spark, hot, inclusive):
     records = [(n, rng.choice("aab"), rng.randint(-20, 20), rng.choice(values)) for n in range(150)]
     table = spark.createDataFrame(records, "n INT, key STRING, at BIGINT, value INT")
     folds = {"total": (F.sum, "value"), "top": (F.max, "n")}
-    found = running(table, "key", "at", folds, hot=hot, block_width=7, inclusive=inclusive)
+    arguments = table, "key", "at", folds
+    steps = running_steps(*arguments, hot=hot, block_width=7, inclusive=inclusive)
+    each = running_by_block(*arguments, 7, inclusive) if hot else running_by_key(*arguments, inclusive)
 
-    def folded(n, key, at, _):
+    def folded(key, at):
         seen = [r for r in records if r[1] == key and r[2] < at + inclusive]
         summed = [r[3] for r in seen if r[3] is not None]
-        return n, sum(summed) if summed else None, max((r[0] for r in seen), default=None)
+        return key, at, sum(summed) if summed else None, max((r[0] for r in seen), default=None)
 
-    assert rows(found, "n", "total", "top") == [folded(*record) for record in records]
+    expected = [(n, *folded(key, at)) for n, key, at, _ in records]
+    assert rows(each, "n", "key", "at", *folds) == expected
+    assert rows(steps, "key", "at", *folds) == sorted({row[1:] for row in expected})
+
+
+def test_floods_of_equal_rows_and_of_null_keys_are_spread_over_a_join(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number).alias("key")
+    many = spark.range(120_000, numPartitions=16).select(key)
+    listings = spark.range(20_000).select((number % 10_000).alias("key"), number.alias("listing"))
+    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overriding(spark, {**shuffling, "spark.sql.shuffle.partitions": "32"}):
+        joined = join_rentals(many, listings, "key")
+        per_task = [n for (n,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+        assert max(per_task) < sum(per_task) / 6
+    expected = many.join(listings, "key", "left")
+    assert_same(*(result.groupBy("key", "listing").count() for result in (joined, expected)))
 
 
 @pytest.mark.parametrize("hot_rows", [1, 30], ids=["all hot", "one hot"])
