@@ -1,10 +1,13 @@
 """The stored rental table, into which deliveries of new, late and corrected rentals are merged.
 
 A night's deliveries touch rows all over the log, so rewriting the files they hit would rewrite
-everything. A merge therefore never opens the log. It stores one new version with the deliveries
-that win and the earlier deliveries they replace. Reading the table applies those versions to the
-log, and ``fleetmetrics.plans.incremental`` uses them to update totals. The log is bucketed by rental
-id, so neither has to shuffle it.
+everything. A merge therefore never opens the log. The table's folder holds:
+
+- ``log``: the rentals that it started with, bucketed by rental id.
+- ``version-<n>``: the deliveries that won in one merge, and the earlier ones that they replaced.
+  ``fleetmetrics.plans.incremental`` updates totals from these.
+- ``settled-<n>``: the newest delivery of every rental as of that version, bucketed by rental id.
+  It is written now and then, so that a merge shuffles only recent deliveries and not all history.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +30,23 @@ _LOG_VERSION = 0
 
 
 class RentalTable:
-    """The current rentals at ``path``. A new table is empty until it is loaded or merged into."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    """The current rentals at ``path``. A new table is empty until it is loaded or merged into.
+
+    The two keyword settings decide how rows are stored, and never what the table holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+        settle_every: int = 30,
+    ):
         self.spark = spark
         self.path = str(path)
+        self.rows_per_bucket = rows_per_bucket
+        self.settle_every = settle_every
         self._log = BucketedTable(spark, join_path(path, "log"), RENTALS, "rental_id")
         self._merges = Versions(spark, path, _CHANGES)
 
@@ -40,19 +55,19 @@ class RentalTable:
         merges = self._merges.committed()
         return [_LOG_VERSION, *merges] if self._log.exists() else merges
 
-    def load(self, rentals: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    def load(self, rentals: DataFrame) -> None:
         """Start the table from the rental log as it is, repeated rows and null ids included."""
         if self.versions():
             raise FileExistsError(f"{self.path} already holds rentals")
-        self._log.write(rentals, rows_per_bucket)
+        self._log.write(rentals, self.rows_per_bucket)
 
     def read(self) -> DataFrame:
         """The current rentals, with the ``delivery_id`` that brought each; null for the log's."""
-        versions = self.versions()
-        newest = self._newest(versions).select(*RENTALS.names, "delivery_id")
-        if _LOG_VERSION not in versions:
+        merges = self._merges.committed()
+        newest = self._newest(merges).select(*RENTALS.names, "delivery_id")
+        if not self._log.exists():
             return newest
-        undelivered = self._log.join(self._first_delivered(versions), "left_anti")
+        undelivered = self._log.join(self._first_delivered(merges), "left_anti")
         return newest.unionByName(undelivered, allowMissingColumns=True)
 
     def changes(self, versions: list[int]) -> DataFrame:
@@ -69,7 +84,7 @@ class RentalTable:
 
     def set_aside(self) -> DataFrame:
         """The deliveries that could not be merged because they have no rental id."""
-        return self._merged(self.versions(), SET_ASIDE).select(DELIVERIES.names)
+        return self._merged(self._merges.committed(), SET_ASIDE).select(DELIVERIES.names)
 
     def merge(self, deliveries: DataFrame) -> bool:
         """Let the newest delivery of each rental id replace all stored rows with that id.
@@ -78,38 +93,61 @@ class RentalTable:
         and all earlier ones. So batches may come in any order or twice, and a stopped merge can be
         run again. Each record must have its own ``delivery_id``. Returns whether anything was new.
         """
-        versions = self.versions()
+        merges = self._merges.committed()
+        with_id = having(deliveries, "rental_id")
         without_id = (
             deliveries.where(F.col("rental_id").isNull())
             .dropDuplicates()
-            .join(self._merged(versions, SET_ASIDE), "delivery_id", "left_anti")
-        )
-        with_id = having(deliveries, "rental_id")
-        # Of all earlier deliveries, only those of this batch's rentals are compared.
-        batch_ids = with_id.select("rental_id").distinct()
-        earlier = self._merged(versions, ADDED).join(batch_ids, "rental_id", "left_semi")
-        set_aside = without_id.withColumn("change", F.lit(SET_ASIDE))
-        news = checkpoint(
-            _supersede(earlier, with_id).unionByName(set_aside, allowMissingColumns=True)
+            .join(self._merged(merges, SET_ASIDE), "delivery_id", "left_anti")
+            .withColumn("change", F.lit(SET_ASIDE))
         )
+        winners = _supersede(self._rivals(merges, with_id), with_id)
+        news = checkpoint(winners.unionByName(without_id, allowMissingColumns=True))
         if news.isEmpty():
             return False
-        self._merges.write(max(versions, default=_LOG_VERSION) + 1, news)
+        merges.append(max(merges, default=_LOG_VERSION) + 1)
+        self._merges.write(merges[-1], news)
+        _, recent = self._history(merges)
+        if len(recent) >= self.settle_every:
+            self._settled(merges[-1]).write(self._newest(merges), self.rows_per_bucket)
         return True
 
-    def _merged(self, versions: list[int], change: int) -> DataFrame:
-        """The rows of one kind that merges have stored."""
-        merges = self._merges.read(n for n in versions if n != _LOG_VERSION)
-        return merges.where(F.col("change") == change).drop("change")
-
-    def _newest(self, versions: list[int]) -> DataFrame:
-        """The deliveries that ``versions`` added and did not replace."""
-        replaced = self._merged(versions, REPLACED)
-        return self._merged(versions, ADDED).join(replaced, "delivery_id", "left_anti")
+    def _settled(self, version: int) -> BucketedTable:
+        folder = join_path(self.path, f"settled-{version}")
+        return BucketedTable(self.spark, folder, DELIVERIES, "rental_id")
+
+    def _history(self, merges: list[int]) -> tuple[BucketedTable | None, list[int]]:
+        """The last settled deliveries, if any, and the merges since."""
+        for count in range(len(merges), 0, -1):
+            settled = self._settled(merges[count - 1])
+            if settled.exists():
+                return settled, merges[count:]
+        return None, merges
+
+    def _merged(self, merges: list[int], change: int) -> DataFrame:
+        """The rows of one kind that ``merges`` have stored."""
+        return self._merges.read(merges).where(F.col("change") == change).drop("change")
+
+    def _rivals(self, merges: list[int], deliveries: DataFrame) -> DataFrame:
+        """Stored deliveries of the same rentals as ``deliveries``, the newest ones among them."""
+        ids = deliveries.select("rental_id").distinct()
+        settled, recent = self._history(merges)
+        rivals = self._merged(recent, ADDED).drop("is_first").join(ids, "rental_id", "left_semi")
+        return rivals.unionByName(settled.join(ids, "left_semi")) if settled else rivals
+
+    def _newest(self, merges: list[int]) -> DataFrame:
+        """The newest delivery of each rental id."""
+        settled, recent = self._history(merges)
+        added, replaced = self._merged(recent, ADDED), self._merged(recent, REPLACED)
+        newest = added.drop("is_first").join(replaced, "delivery_id", "left_anti")
+        if not settled:
+            return newest
+        corrected = replaced.select("rental_id").distinct()
+        return newest.unionByName(settled.join(corrected, "left_anti"))
 
-    def _first_delivered(self, versions: list[int]) -> DataFrame:
-        """The rental ids that ``versions`` brought for the first time, each of them once."""
-        return self._merged(versions, ADDED).where("is_first").select("rental_id")
+    def _first_delivered(self, merges: list[int]) -> DataFrame:
+        """The rental ids that ``merges`` brought for the first time, each of them once."""
+        return self._merged(merges, ADDED).where("is_first").select("rental_id")
 
 
 def split_by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:

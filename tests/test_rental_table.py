@@ -9,7 +9,6 @@ from fleetmetrics.plans import queries
 from fleetmetrics.plans.incremental import StationTotals, UserTotals, update_location_mart
 from fleetmetrics.plans.rental_table import RentalTable, split_by_arrival
 from fleetmetrics.session import overriding
-from fleetmetrics.sources.buckets import ROWS_PER_BUCKET
 from fleetmetrics.sources.tables import Tables
 from tests.comparison import assert_same, rows, run_sql
 from tests.made_up import delivery, frame, rental
@@ -83,8 +82,9 @@ def test_any_split_and_order_of_batches_gives_the_same_table(
     spark, messy_tables, tmp_path, bucketed
 ):
     tables = Tables(spark, messy_tables)
-    table = RentalTable(spark, tmp_path / "Jo's rentals")
-    table.load(tables.rentals, small_buckets(tables.rentals) if bucketed else ROWS_PER_BUCKET)
+    as_if_large = {"rows_per_bucket": small_buckets(tables.rentals), "settle_every": 2}
+    table = RentalTable(spark, tmp_path / "Jo's rentals", **(as_if_large if bucketed else {}))
+    table.load(tables.rentals)
     batches = tables.deliveries.randomSplit([1.0, 1.0], seed=3)
     batches += random.Random(3).sample(split_by_arrival(tables.deliveries, 3), 1)
     for batch in reversed(batches):
@@ -124,8 +124,8 @@ def test_totals_catch_up_on_several_merges_at_once(table, tmp_path):
 def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path, capsys):
     tables = Tables(spark, messy_tables)
     known_tables = spark.catalog.listTables()
-    table = RentalTable(spark, tmp_path)
-    table.load(tables.rentals, small_buckets(tables.rentals))
+    table = RentalTable(spark, tmp_path, rows_per_bucket=small_buckets(tables.rentals))
+    table.load(tables.rentals)
     table.merge(tables.deliveries)
 
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -141,15 +141,33 @@ def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path,
 
 def test_a_stopped_load_can_be_run_again_with_another_log(spark, messy_tables, tmp_path):
     large = Tables(spark, messy_tables).rentals
-    table = RentalTable(spark, tmp_path)
+    table = RentalTable(spark, tmp_path, rows_per_bucket=small_buckets(large))
     with overriding(spark, STOP_BEFORE_COMMIT), pytest.raises(RuntimeError):
-        table.load(large, small_buckets(large))
+        table.load(large)
     assert current(table) == []
 
     table.load(frame(spark, "rental_transactions", [rental(amount=1.0, rental_id="r1")]))
     assert current(table) == [("r1", 1.0, None)]
 
 
+def test_settled_deliveries_still_beat_older_ones_and_yield_to_newer_ones(spark, tmp_path):
+    table = RentalTable(spark, tmp_path, rows_per_bucket=2, settle_every=2)
+    numbers = range(10, 10 + 2 * spark.sparkContext.defaultParallelism)
+    merge(table, *[delivery(number, 0, f"s{number}") for number in numbers])
+    merge(table, delivery(1, 5, "r1", 1.0), delivery(2, 5, "r2", 2.0))
+    assert list((tmp_path / "settled-2/bucketed").glob("*.parquet"))
+
+    assert not merge(table, delivery(3, 4, "r1", 3.0), delivery(2, 5, "r2", 2.0))
+    assert merge(table, delivery(4, 6, "r2", 4.0))
+    assert rows(table.changes([3]), "total_amount", "change") == [(2.0, -1), (4.0, 1)]
+    others = sorted((f"s{number}", None, number) for number in numbers)
+    assert current(table) == [("r1", 1.0, 1), ("r2", 4.0, 4), *others]
+
+    merge(table, delivery(5, 7, "r1", 5.0))
+    assert (tmp_path / "settled-4").exists()
+    assert current(table) == [("r1", 5.0, 5), ("r2", 4.0, 4), *others]
+
+
 def test_station_counts_are_stored_as_differences_and_now_and_then_whole(spark, table, tmp_path):
     locations = frame(spark, "locations", [])
     totals = StationTotals(table, tmp_path / "totals")
