@@ -37,25 +37,22 @@ def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFr
     group; the overall score is their mean plus the points for plain faults.
     """
     prepared = prepare_rentals(rentals).drop(START, END)
-    log = stored(join_rentals(prepared, _fleet(vehicles), "vehicle_id"), "rentals")
+    fleet = vehicle_types(vehicles).withColumn("is_listed", F.lit(True))
+    log = stored(join_rentals(prepared, fleet, "vehicle_id"), "rentals")
     measured = _with_sides(log, PriceModel.fit(log, vehicles))
     moments = stored(_peer_moments(measured), "peer-moments")
-    company = moments.where("is_company").first()
+    typical = _typical(moments.where("is_company").first())
 
     known = measured
     for peer, key in _PEERS.items():
-        peers = having(moments, key).select(key, F.struct(*_SIDES).alias(peer))
+        norms = [_norm(side, *typical[side]).alias(f"{peer}_{side}") for side in _SIDES]
+        peers = having(moments, key).select(key, *norms)
         if key == "user_id":
             # What is known about a customer is joined up first, to shuffle the log only once.
             peers = peers.join(_accounts(users), key, "left")
         known = join_rentals(known, peers, key, log)
     with overriding(rentals.sparkSession, _SMALL_METHODS):
-        return _with_rank(stored(_score(known, company), "scores"))
-
-
-def _fleet(vehicles: DataFrame) -> DataFrame:
-    listed = having(vehicles, "vehicle_id").select("vehicle_id", F.lit(True).alias("is_listed"))
-    return listed.distinct().join(vehicle_types(vehicles), "vehicle_id", "left")
+        return _with_rank(stored(_score(known, typical), "scores"))
 
 
 def _with_sides(rentals: DataFrame, prices: PriceModel) -> DataFrame:
@@ -93,16 +90,36 @@ def _accounts(users: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(side: str, peer: str, company: Row | None) -> Column:
-    """How far a rental lies from the other rentals of a peer group. Its own value is left out."""
-    n, total, squares = company[side] if company else (0, 0.0, 0.0)
-    prior = _PRIOR_RENTALS / max(n, 1)
-    value, group = F.col(side), F.col(peer)[side]
-    others = or_zero(group["n"] - 1) + _PRIOR_RENTALS
-    mean = (or_zero(group["total"] - value) + prior * total) / others
-    mean_square = (or_zero(group["squares"] - value * value) + prior * squares) / others
-    variance = F.greatest(mean_square - mean * mean, F.lit(_LEAST_SPREAD**2))
-    return or_zero(F.abs(value - mean) / F.sqrt(variance))
+def _typical(company: Row | None) -> dict[str, tuple[float, float]]:
+    """The mean and the mean square of each side over all rentals."""
+    moments = {side: company[side] if company else (0, 0.0, 0.0) for side in _SIDES}
+    return {
+        side: (total / max(n, 1), squares / max(n, 1))
+        for side, (n, total, squares) in moments.items()
+    }
+
+
+def _norm(side: str, mean: float, mean_square: float) -> Column:
+    """A peer group's padded means, from which one rental can be taken out by its ``weight``."""
+    group = F.col(side)
+    weight = 1 / (group["n"] - 1 + _PRIOR_RENTALS)
+    return F.struct(
+        (weight * (group["total"] + _PRIOR_RENTALS * mean)).alias("mean"),
+        (weight * (group["squares"] + _PRIOR_RENTALS * mean_square)).alias("mean_square"),
+        weight.alias("weight"),
+    )
+
+
+def _deviations(value: Column, norm: Column, mean: float, mean_square: float) -> Column:
+    """How far a rental lies from the others of its peer group, or from all if it has no group."""
+
+    def distance(centre: Column, centre_square: Column) -> Column:
+        variance = F.greatest(centre_square - F.pow(centre, 2), F.lit(_LEAST_SPREAD**2))
+        return F.abs(value - centre) / F.sqrt(variance)
+
+    own = value * norm["weight"]
+    from_peers = distance(norm["mean"] - own, norm["mean_square"] - own * value)
+    return F.coalesce(from_peers, distance(F.lit(mean), F.lit(mean_square)), F.lit(0.0))
 
 
 def _faults() -> dict[str, tuple[Column, float]]:
@@ -122,9 +139,13 @@ def _faults() -> dict[str, tuple[Column, float]]:
     }
 
 
-def _score(rentals: DataFrame, company: Row | None) -> DataFrame:
+def _score(rentals: DataFrame, typical: dict[str, tuple[float, float]]) -> DataFrame:
     measured = rentals.withColumns(
-        {f"{peer}_{side}": _deviations(side, peer, company) for peer in _PEERS for side in _SIDES}
+        {
+            f"{peer}_{side}": _deviations(F.col(side), F.col(f"{peer}_{side}"), *typical[side])
+            for peer in _PEERS
+            for side in _SIDES
+        }
     )
     by_peer = {peer: F.greatest(*[f"{peer}_{side}" for side in _SIDES]) for peer in _PEERS}
     by_side = {side: F.greatest(*[f"{peer}_{side}" for peer in _PEERS]) for side in _SIDES}

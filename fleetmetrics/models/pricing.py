@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import clamp
+from fleetmetrics.functions.times import parse_time
 from fleetmetrics.models.linear import fit_linear, indicator, yearly_waves
 from fleetmetrics.operators.joins import join_rentals
 from fleetmetrics.operators.prepare import having, valid_rentals
-from fleetmetrics.reports.fleet import current_vehicles
 from fleetmetrics.session import checkpoint
 
 # The commonest types get a price level each, and any others share one.
@@ -40,11 +40,9 @@ class PriceModel:
         They are first averaged into cells of type, month, direction and length. There are some
         thousands of those, however long the log is.
         """
-        common = _typed_listings(vehicles).groupBy("vehicle_type").count()
-        priced_types = [
-            row.vehicle_type
-            for row in common.orderBy(F.desc("count"), "vehicle_type").take(_PRICED_TYPES)
-        ]
+        types = having(vehicles, "vehicle_type").groupBy(_tidy_type().alias("name")).count()
+        commonest = types.orderBy(F.desc("count"), "name").take(_PRICED_TYPES)
+        priced_types = [row.name for row in commonest]
         length = F.col("length")
         cells = checkpoint(
             _with_traits(rentals.where(is_chargeable()), priced_types)
@@ -90,8 +88,10 @@ def predict_rental_amount(rentals: DataFrame, vehicles: DataFrame, cutoff: date)
 
 
 def vehicle_types(vehicles: DataFrame) -> DataFrame:
-    """The latest known type of each vehicle, without padding and in lower case."""
-    return current_vehicles(_typed_listings(vehicles)).select("vehicle_id", "vehicle_type")
+    """The latest known type of each listed vehicle, without padding and in lower case."""
+    listing = F.struct(parse_time("last_update_timestamp"), _tidy_type().alias("vehicle_type"))
+    latest = F.max(F.when(F.col("vehicle_type").isNotNull(), listing))
+    return vehicles.groupBy("vehicle_id").agg(latest["vehicle_type"].alias("vehicle_type"))
 
 
 def is_chargeable() -> Column:
@@ -100,10 +100,8 @@ def is_chargeable() -> Column:
     return (F.col("rental_duration_hours") > 0) & (amount > 0) & (amount < math.inf)
 
 
-def _typed_listings(vehicles: DataFrame) -> DataFrame:
-    return having(vehicles, "vehicle_type").select(
-        "vehicle_id", "last_update_timestamp", F.lower(F.trim("vehicle_type")).alias("vehicle_type")
-    )
+def _tidy_type() -> Column:
+    return F.lower(F.trim("vehicle_type"))
 
 
 def _with_traits(rentals: DataFrame, priced_types: list[str]) -> DataFrame:

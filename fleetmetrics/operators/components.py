@@ -5,8 +5,9 @@ in MapReduce and Beyond" (2014). The number of passes grows with the logarithm o
 chain and the number of edges never grows. Neighbourhoods are only ever reduced to their minimum,
 so a node with a huge number of neighbours is not gathered in one task.
 
-Between passes each task also joins up the edges that it happens to hold, which saves most passes
-when the graph has few partitions.
+Two things shrink the work between passes. Leaves are set aside, and later take the root of the node
+they hang on. And each task joins up the edges that it happens to hold, which ends the search as soon
+as what is left fits one partition.
 """
 
 from collections.abc import Iterator
@@ -32,11 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    while True:
-        links = checkpoint(_local_stars(links.distinct()))
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(checkpoint(_large_star(links)))
+    links = checkpoint(_local_stars(links.distinct()))
+    inner = _inner_nodes(links)
+    if inner.isEmpty():
+        return links
+    links = checkpoint(lookup(links, inner.withColumn("is_inner", F.lit(True)), "node"))
+    core = links.where("is_inner").drop("is_inner")
+    leaves = links.where(F.col("is_inner").isNull())
+    roots = connected_components(_small_star(checkpoint(_large_star(core))))
+    return checkpoint(roots.unionByName(_follow(leaves, roots)))
 
 
 def _local_stars(links: DataFrame) -> DataFrame:
@@ -61,19 +66,15 @@ def _local_stars(links: DataFrame) -> DataFrame:
     return links.mapInArrow(contract, f"node {kind}, root {kind}")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each link from either end, as ``end`` and its ``neighbour``."""
-    return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("end", "neighbour"))
-
-
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other link."""
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a lesser neighbour and a further link. A forest of stars has none."""
+    ends = F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour")
     return (
-        _both_ways(links)
-        .groupBy("end")
+        links.select(ends)
+        .groupBy("node")
         .agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-        .where((F.col("least") < F.col("end")) & (F.col("degree") > 1))
-        .isEmpty()
+        .where((F.col("least") < F.col("node")) & (F.col("degree") > 1))
+        .select("node")
     )
 
 
@@ -81,10 +82,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
+def _follow(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each link's root by the node that the two columns of ``onward`` map it to, if any."""
+    found = lookup(links, onward.toDF("root", "next"), "root")
+    return found.select("node", F.coalesce("next", "root").alias("root"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root on to that root's least neighbour, if it has a lesser one."""
-    onward = _least_roots(links).withColumnRenamed("node", "root")
-    return lookup(links, onward, "root").select("node", F.coalesce("least", "root").alias("root"))
+    return _follow(links, _least_roots(links))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -77,11 +77,13 @@ def test_splitting_hot_keys_leaves_a_report_unchanged(spark, messy_tables, repor
     assert_same(report(tables.rentals, *more, hot_rows=hot_rows), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"], ids=["one task", "many tasks"])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, coalesce):
     rng = random.Random(0)
     chain = rng.sample(range(300), 300)
     edges = [
         *zip(chain, chain[1:]),
+        *[(node, node + 1) for node in range(1000, 1200)],
         *[(500, spoke) for spoke in range(400, 600)],
         *[(rng.randrange(700, 800), rng.randrange(700, 800)) for _ in range(70)],
     ]
@@ -91,7 +93,9 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
         group.update(dict.fromkeys(joined, joined))
     expected = sorted((node, min(nodes)) for node, nodes in group.items() if node != min(nodes))
 
-    assert rows(connected_components(spark.createDataFrame(edges * 2, "a INT, b INT"))) == expected
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):
+        found = connected_components(spark.createDataFrame(edges * 2, "a INT, b INT"))
+    assert rows(found) == expected
 
 
 def test_a_rental_of_centuries_is_spread_over_all_its_days(spark):
