@@ -98,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with overriding(spark, shuffle_settings(spark, inputs)), discarding_work(spark):
             args.run(spark, args)
-    except (commands.CheckFailed, OSError, PySparkException, Py4JJavaError) as failure:
+    except (commands.CheckFailed, OSError, ValueError, PySparkException, Py4JJavaError) as failure:
         log.error("%s failed: %s", args.command, failure)
         return 1
     return 0

@@ -85,7 +85,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
-    """Convert the four raw CSV files to the Parquet tables that 'run' reads."""
+    """Convert the four raw CSV files to new Parquet tables, for 'run' to read."""
     paths = raw_inputs.require_inputs(spark, args.root)
     Tables(spark, args.output).write(mart_jobs.read_inputs(spark, paths, args.multiline))
     log.info("Wrote %s to %s", ", ".join(paths), args.output)

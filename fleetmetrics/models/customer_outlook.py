@@ -58,6 +58,8 @@ def predict_customer_spend(rentals: DataFrame, cutoff: date, days: int = 184) ->
 
 def _snapshots(rentals: DataFrame, cutoff: date, days: int) -> tuple[DataFrame, DataFrame]:
     """Customers as they stood at the earlier dates, and at the cutoff, from one aggregation."""
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
 
     def snapshot(days_back: int) -> Column:
         age = F.col("age") - days_back

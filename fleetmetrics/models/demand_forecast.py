@@ -25,6 +25,8 @@ def forecast_location_demand(rentals: DataFrame, cutoff: date, days: int = 92) -
     Only rentals before the cutoff shape the forecast, and only stations with such rentals get one.
     ``actual_rentals`` is what the log shows for the day, so a past cutoff gives a backtest.
     """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
     day = F.col("day")
     counts = checkpoint(
         dated_rentals(having(rentals, "pickup_location"))

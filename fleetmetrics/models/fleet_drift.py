@@ -89,7 +89,7 @@ def _with_inflow(shares: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _settle(shares: DataFrame, inner: DataFrame, relocation: float) -> DataFrame:
-    """Bring each district to rest under a constant ``inflow``, and tell how far shares ``moved``."""
+    """Bring each district to rest under a fixed ``inflow``, and tell how far shares ``moved``."""
 
     # Nested, so that it travels with the job and executors need not have this package.
     def settle(stations: pa.Table, routes: pa.Table) -> pa.Table:

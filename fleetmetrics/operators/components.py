@@ -5,9 +5,9 @@ in MapReduce and Beyond" (2014). The number of passes grows with the logarithm o
 chain and the number of edges never grows. Neighbourhoods are only ever reduced to their minimum,
 so a node with a huge number of neighbours is not gathered in one task.
 
-Two things shrink the work between passes. Leaves are set aside, and later take the root of the node
-they hang on. And each task joins up the edges that it happens to hold, which ends the search as soon
-as what is left fits one partition.
+Two things shrink the work between passes. Leaves are set aside, and later take the root of the
+node they hang on. And each task joins up the edges that it happens to hold, which ends the search
+as soon as what is left fits one partition.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,7 @@ def _local_stars(links: DataFrame) -> DataFrame:
     """Link each node to the least one that it is connected to by the edges of the same task."""
 
     # Nested, so that it travels with the job and executors need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_IN_MEMORY)):
             nodes, roots = pa.Table.from_batches(held).columns
             names = pc.unique(pa.chunked_array(nodes.chunks + roots.chunks)).sort()
@@ -63,7 +63,7 @@ def _local_stars(links: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": names.take(linked), "root": names.take(least[linked])})
 
     kind = links.schema["node"].dataType.simpleString()
-    return links.mapInArrow(contract, f"node {kind}, root {kind}")
+    return links.mapInArrow(join_up, f"node {kind}, root {kind}")
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:

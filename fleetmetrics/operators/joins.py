@@ -31,7 +31,7 @@ def join_rentals(
     """Left-join ``rentals`` to ``table``, with null and hot keys salted if it takes a shuffle.
 
     Adaptive execution alone is not enough here: it judges skew by compressed bytes, and overlooks a
-    flood of equal rows. Hot keys are sought in ``log``, if ``rentals`` are costly to derive from it.
+    flood of equal rows. If ``rentals`` are costly to compute, give the ``log`` to sample instead.
     """
     if fits_broadcast(table):
         return lookup(rentals, table, key)

@@ -1,6 +1,6 @@
 """Stored totals that follow a ``RentalTable`` by applying its changes, without regrouping it.
 
-Each refresh stores one folder, under the number of the last table version it includes. That number
+A refresh stores what changed under the number of the last table version it includes. That number
 is all the bookkeeping there is: a refresh applies exactly the later versions, so one that is
 repeated, or was stopped, neither skips a change nor counts it twice.
 """
@@ -17,7 +17,7 @@ from fleetmetrics.functions.times import to_hours
 from fleetmetrics.operators.marts import location_mart
 from fleetmetrics.operators.prepare import duration_seconds, parse_rental_times
 from fleetmetrics.plans.rental_table import RentalTable
-from fleetmetrics.session import checkpoint
+from fleetmetrics.session import fits_broadcast
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.versions import Snapshots, Versions
@@ -29,7 +29,7 @@ class IncrementalTotals(ABC):
     #: Column definitions of the keys, and of the sums beside the ``rentals`` count.
     keys: dict[str, str]
     sums: dict[str, str] = {}
-    #: This many refreshes in a row store only their differences; the next stores the totals whole.
+    #: Once more refreshes than this have stored differences, the totals are stored whole again.
     max_differences = 0
 
     def __init__(self, table: RentalTable, path: str):
@@ -48,23 +48,20 @@ class IncrementalTotals(ABC):
         snapshot, since = self._stored_versions()
         included = max(snapshot + since, default=-1)
         pending = [number for number in self._table.versions() if number > included]
-        if not pending:
-            return
-        news = self._differences_of(pending)
-        if not snapshot:
-            self._snapshots.write(pending[-1], news)
-        elif len(since) < self.max_differences:
-            self._differences.write(pending[-1], news)
-        else:
-            differences = checkpoint(news).unionByName(self._differences.read(since))
-            self._snapshots.write(pending[-1], self._apply(differences, snapshot))
+        if pending:
+            store = self._differences if snapshot else self._snapshots
+            store.write(pending[-1], self._differences_of(pending))
+        _, since = self._stored_versions()
+        if len(since) > self.max_differences:
+            self._snapshots.write(since[-1], self.sums_per_key())
 
     def sums_per_key(self) -> DataFrame:
         """The sums as of the last refresh, for each key that has rentals."""
         snapshot, since = self._stored_versions()
+        totals = self._snapshots.read(snapshot)
         if not since:
-            return self._snapshots.read(snapshot)
-        return self._apply(self._differences.read(since), snapshot)
+            return totals
+        return self._apply(self._differences.read(since), totals).where(F.col("rentals") > 0)
 
     def superseded(self) -> list[str]:
         """The folders of earlier snapshots, which may be expired once their readers are done."""
@@ -91,14 +88,14 @@ class IncrementalTotals(ABC):
         sums = [F.sum(name).alias(name) for name in ("rentals", *self.sums)]
         return rows.groupBy(*self.keys).agg(*sums)
 
-    def _apply(self, differences: DataFrame, snapshot: list[int]) -> DataFrame:
-        """Add ``differences`` to their keys; all other totals are passed on without regrouping."""
-        totals = self._snapshots.read(snapshot)
+    def _apply(self, differences: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add ``differences`` to their keys. If they are few, the other totals are not shuffled."""
+        if not fits_broadcast(differences):
+            return self._add_up(totals.unionByName(differences))
         same_key = reduce(operator.and_, [totals[k].eqNullSafe(differences[k]) for k in self.keys])
         touched = totals.join(differences, same_key, "left_semi")
         untouched = totals.join(differences, same_key, "left_anti")
-        updated = self._add_up(touched.unionByName(differences))
-        return untouched.unionByName(updated.where(F.col("rentals") > 0))
+        return untouched.unionByName(self._add_up(touched.unionByName(differences)))
 
 
 class UserTotals(IncrementalTotals):

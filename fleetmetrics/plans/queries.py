@@ -1,6 +1,6 @@
 """The jobs that keep stored tables, run from start to end on a folder of Parquet tables.
 
-Each run stores its tables in a new folder under ``spark.checkpoint.dir`` and returns what it stored.
+Each run stores its tables in a new folder under ``spark.checkpoint.dir`` and reads them back.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,7 +4,7 @@ A night's deliveries touch rows all over the log, so rewriting the files they hi
 everything. A merge therefore never opens the log. The table's folder holds:
 
 - ``log``: the rentals that it started with, bucketed by rental id.
-- ``version-<n>``: the deliveries that won in one merge, and the earlier ones that they replaced.
+- ``version-<n>-*``: the deliveries that won in one merge, and the earlier ones that they replaced.
   ``fleetmetrics.plans.incremental`` updates totals from these.
 - ``settled-<n>``: the newest delivery of every rental as of that version, bucketed by rental id.
   It is written now and then, so that a merge shuffles only recent deliveries and not all history.

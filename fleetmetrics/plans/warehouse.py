@@ -115,9 +115,9 @@ def refresh_with_late_rentals(
     before = _stored_daily_figures(spark, output, database)
     run = refresh_warehouse(spark, root, output, database=database, multiline=multiline)
     after = spark.table(run.tables["daily_metrics"])
-    return after.join(before, F.col("rental_date").eqNullSafe(F.col("date_before")), "left").select(
-        "rental_date", "transactions_before", "revenue_before", "total_transactions", "total_revenue"
-    )
+    days = after.join(before, F.col("rental_date").eqNullSafe(F.col("date_before")), "left")
+    figures = ["transactions_before", "revenue_before", "total_transactions", "total_revenue"]
+    return days.select("rental_date", *figures)
 
 
 def _stored_daily_figures(spark: SparkSession, output: str, database: str) -> DataFrame:

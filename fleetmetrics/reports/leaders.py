@@ -23,7 +23,7 @@ def top_spending_users(user_metrics: DataFrame, k: int = 5) -> DataFrame:
 
 
 def most_rented_vehicle_types(rentals: DataFrame, vehicles: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` types with the most rentals. The vehicle mart has no count, so this needs the log."""
+    """The ``k`` types with the most rentals, from the log since the vehicle mart has no count."""
     order = _best_first(F.col("total_rentals"), "vehicle_type")
     return rentals_per_vehicle_type(rentals, vehicles).orderBy(order).limit(k)
 

@@ -73,7 +73,7 @@ def location_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's quarterly revenue against the year before, split into volume, length and price."""
+    """Each state's quarterly revenue against the year before, by volume, length and price."""
     tables = Tables(spark, data_dir)
     return revenue.revenue_bridge(tables.rentals, tables.locations)
 

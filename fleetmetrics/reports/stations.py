@@ -85,7 +85,8 @@ def location_peak_concurrency(rentals: DataFrame) -> DataFrame:
     by_week = Window.partitionBy("pickup_location").orderBy("week")
 
     def earliest_peak(level: Column, second: Column) -> Column:
-        return F.min(F.struct((-level).alias("order"), second.alias("second"), level.alias("level")))
+        moment = F.struct((-level).alias("order"), second.alias("second"), level.alias("level"))
+        return F.min(moment)
 
     weeks = (
         rental_intervals(rentals, "pickup_location")

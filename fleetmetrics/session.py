@@ -1,7 +1,6 @@
 """What the jobs need from a Spark session: settings, shared storage and side-by-side actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -75,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the tables of one run."""
-    folder = storage.join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = storage.unused_path(shared_folder(spark), purpose)
     if (made := _folders_to_discard.get()) is not None:
         made.append(folder)
     return folder

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.sources import storage
-from fleetmetrics.sources.sinks import replacing
 from fleetmetrics.sources.storage import join_path
 
 ROWS_PER_BUCKET = 2_000_000
 # The most that Spark accepts by default.
 _MAX_BUCKETS = 100_000
+_BUCKETED, _LAYOUT, _PLAIN = "bucketed", "layout.json", "plain"
 
 
 class BucketedTable:
@@ -28,66 +28,76 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.spark = spark
+        self.path = str(path)
         self.schema = schema
         self.key = key
-        self._bucketed = join_path(path, "bucketed")
-        self._plain = join_path(path, "plain")
-        self._layout = join_path(path, "layout.json")
 
     def exists(self) -> bool:
-        """Whether a write has been completed. The plain files are written last."""
-        return storage.is_committed(self.spark, self._plain)
+        """Whether a write has been completed."""
+        return self._folder() is not None
 
     def write(self, rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         """Store the table. A write that was stopped can be run again; a complete one cannot."""
         if self.exists():
-            raise FileExistsError(f"{self._plain} is already written")
+            raise FileExistsError(f"{self.path} is already written")
+        folder = storage.unused_path(storage.qualify(self.spark, self.path), "attempt")
         plain, hot = rows.select(self.schema.names), []
-        buckets = min(plain.count() // rows_per_bucket, _MAX_BUCKETS)
-        if buckets < self.spark.sparkContext.defaultParallelism:
-            buckets = 0
-        else:
+        cores = self.spark.sparkContext.defaultParallelism
+        # Whole waves of tasks, so that none runs on a mostly idle cluster.
+        buckets = min(plain.count() // (rows_per_bucket * cores) * cores, _MAX_BUCKETS)
+        if buckets:
             hot = hot_keys(plain, self.key, rows_per_bucket)
             is_crowded = F.col(self.key).isNull() | F.col(self.key).isin(hot)
-            self._write_buckets(plain.where(~is_crowded), buckets)
+            self._write_buckets(plain.where(~is_crowded), join_path(folder, _BUCKETED), buckets)
             plain = plain.where(is_crowded)
-        storage.write_note(self.spark, self._layout, json.dumps({"buckets": buckets, "hot": hot}))
-        replacing(plain, self._plain).parquet(self._plain)
-        storage.require_committed(self.spark, self._plain)
+        layout = json.dumps({"buckets": buckets, "hot": hot})
+        storage.write_note(self.spark, join_path(folder, _LAYOUT), layout)
+        plain.write.parquet(join_path(folder, _PLAIN))
+        storage.require_committed(self.spark, join_path(folder, _PLAIN))
 
     def read(self) -> DataFrame:
         """All rows."""
-        folders = [self._plain, self._bucketed] if self._read_layout()["buckets"] else [self._plain]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        plain, bucketed, _ = self._parts()
+        return plain if bucketed is None else bucketed.unionByName(plain)
 
     def join(self, other: DataFrame, how: str) -> DataFrame:
         """An inner or left join of any kind to ``other``, which must have one row per key."""
-        layout = self._read_layout()
-        plain = self.spark.read.schema(self.schema).parquet(self._plain)
-        if not layout["buckets"]:
+        plain, bucketed, hot = self._parts()
+        if bucketed is None:
             return plain.join(other, self.key, how)
         # One row per hot key, and ``hot_keys`` bounds their number.
-        of_hot_keys = F.broadcast(other.where(F.col(self.key).isin(layout["hot"])))
-        in_buckets = self._read_buckets(layout["buckets"]).join(other, self.key, how)
-        return in_buckets.unionByName(plain.join(of_hot_keys, self.key, how))
-
-    def _read_layout(self) -> dict:
-        return json.loads(storage.read_note(self.spark, self._layout))
+        of_hot = F.broadcast(other.where(F.col(self.key).isin(hot)))
+        return bucketed.join(other, self.key, how).unionByName(plain.join(of_hot, self.key, how))
+
+    def _folder(self) -> str | None:
+        """The attempt that was completed, which its plain files show by being written last."""
+        done = storage.committed_folders(self.spark, self.path, f"attempt-*/{_PLAIN}")
+        return done[0].removesuffix(_PLAIN) if done else None
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None, list]:
+        """The plain rows, the bucketed rows if there are buckets, and the hot keys."""
+        folder = self._folder()
+        if folder is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        layout = json.loads(storage.read_note(self.spark, join_path(folder, _LAYOUT)))
+        plain = self.spark.read.schema(self.schema).parquet(join_path(folder, _PLAIN))
+        if not layout["buckets"]:
+            return plain, None, []
+        bucketed = self._read_buckets(join_path(folder, _BUCKETED), layout["buckets"])
+        return plain, bucketed, layout["hot"]
 
-    def _write_buckets(self, rows: DataFrame, buckets: int) -> None:
+    def _write_buckets(self, rows: DataFrame, folder: str, buckets: int) -> None:
         # Partitions and buckets use the same hash, so each task writes one file.
-        writer = replacing(rows.repartition(buckets, self.key), self._bucketed)
+        writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key)
         with _passing_table(self.spark) as table:
-            writer.bucketBy(buckets, self.key).sortBy(self.key).saveAsTable(
-                table, "parquet", path=storage.qualify(self.spark, self._bucketed)
-            )
+            writer.sortBy(self.key).saveAsTable(table, "parquet", path=folder)
 
-    def _read_buckets(self, buckets: int) -> DataFrame:
+    def _read_buckets(self, folder: str, buckets: int) -> DataFrame:
         with _passing_table(self.spark) as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({self.schema.toDDL()}) USING parquet "
                 f"CLUSTERED BY ({self.key}) INTO {buckets:d} BUCKETS LOCATION ?",
-                [storage.qualify(self.spark, self._bucketed)],
+                [folder],
             )
             return self.spark.table(table)
 

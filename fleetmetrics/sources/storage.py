@@ -1,6 +1,7 @@
 """Paths on the cluster's file systems, through the Hadoop client that Spark itself uses."""
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def unused_path(root: str, name: str) -> str:
+    """``<root>/<name>-<random suffix>``, which no other run or attempt will choose."""
+    return join_path(root, f"{name}-{uuid.uuid4().hex}")
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
@@ -32,6 +38,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, SUCCESS_MARKER))
 
 
+def committed_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The folders under ``root`` that match a glob pattern and whose write has been completed."""
+    markers = glob(spark, join_path(escape_glob(root), pattern, SUCCESS_MARKER))
+    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
+
+
 def require_committed(spark: SparkSession, folder: str) -> None:
     """Raise if a folder that was just written has no marker, so that readers would ignore it."""
     if not is_committed(spark, folder):

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics import schemas
 from fleetmetrics.session import run_together
-from fleetmetrics.sources.sinks import write_mart
-from fleetmetrics.sources.storage import join_path
+from fleetmetrics.sources.storage import exists, join_path
 
 SCHEMAS = {
     **schemas.DATASETS,
@@ -33,11 +32,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the tables that are given by name, and leave the others."""
-        writes = [
-            partial(write_mart, rows, self.folder, f"{name}.parquet")
-            for name, rows in tables.items()
-        ]
+        """Store new tables by name. If any of them exists already, nothing is written."""
+        paths = {name: self.path(name) for name in tables}
+        if taken := [path for path in paths.values() if exists(self.spark, path)]:
+            raise FileExistsError(f"Tables exist already: {', '.join(taken)}")
+        writes = [partial(rows.write.parquet, paths[name]) for name, rows in tables.items()]
         run_together(self.spark, writes)
 
     @property

@@ -1,49 +1,53 @@
 """Numbered Parquet folders, for tables that are updated without touching what readers see."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetmetrics.sources import storage
-from fleetmetrics.sources.sinks import write_mart
-from fleetmetrics.sources.storage import SUCCESS_MARKER, join_path
-
-_PREFIX = "version-"
 
 
 class Versions:
-    """The folders ``<path>/version-<number>``, for one writer at a time.
+    """The folders ``<path>/version-<number>-<attempt>``, for one writer at a time.
 
-    A version counts once Spark has committed it and left its success marker. What a stopped write
-    leaves behind is invisible to readers, and is replaced when that number is written again.
+    A version counts once Spark has committed it and left its success marker, and never changes
+    afterwards. What a stopped write leaves behind is invisible to readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-
-    def folder(self, number: int) -> str:
-        return join_path(self.path, f"{_PREFIX}{number}")
+        self._folders: dict[int, str] = {}
 
     def committed(self) -> list[int]:
         """The numbers of the complete versions, in ascending order."""
-        pattern = join_path(storage.escape_glob(self.path), f"{_PREFIX}*", SUCCESS_MARKER)
-        markers = storage.glob(self.spark, pattern)
-        return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
+        folders = storage.committed_folders(self.spark, self.path, "version-*")
+        self._folders = {int(folder.split("-")[-2]): folder for folder in folders}
+        return sorted(self._folders)
 
-    def read(self, numbers: Iterable[int]) -> DataFrame:
+    def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions together; no rows for no versions."""
-        folders = [self.folder(number) for number in numbers]
+        if not self._folders.keys() >= set(numbers):
+            self.committed()
+        folders = [self._folders[number] for number in numbers]
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        folder = write_mart(rows.select(self.schema.names), self.path, f"{_PREFIX}{number}")
+    def write(self, number: int, rows: DataFrame) -> bool:
+        """Store a version unless it is complete already, and return whether it was new."""
+        if number in self.committed():
+            # A stream's replayed batch must still be computed, for Spark to commit its state.
+            rows.write.format("noop").mode("append").save()
+            return False
+        folder = storage.unused_path(self.path, f"version-{number}")
+        rows.select(self.schema.names).write.parquet(folder)
         storage.require_committed(self.spark, folder)
+        self._folders[number] = folder
+        return True
 
 
 class Snapshots(Versions):
@@ -57,7 +61,7 @@ class Snapshots(Versions):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema)
-        self._written: list[int] = []
+        self._written: list[str] = []
 
     def latest(self) -> DataFrame:
         """The table as of the last complete snapshot; no rows before the first."""
@@ -65,11 +69,12 @@ class Snapshots(Versions):
 
     def superseded(self) -> list[str]:
         """The folders of earlier snapshots, which may be expired once their readers are done."""
-        return [self.folder(number) for number in self.committed()[:-1]]
+        return [self._folders[number] for number in self.committed()[:-1]]
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        super().write(number, rows)
-        if number not in self._written:
-            self._written.append(number)
+    def write(self, number: int, rows: DataFrame) -> bool:
+        is_new = super().write(number, rows)
+        if is_new:
+            self._written.append(self._folders[number])
         while len(self._written) > self.KEPT:
-            storage.remove(self.spark, self.folder(self._written.pop(0)))
+            storage.remove(self.spark, self._written.pop(0))
+        return is_new

@@ -50,7 +50,7 @@ def test_a_missing_folder_leaves_the_registered_table_alone(spark, tmp_path, pat
     assert spark.table(table).count() == 3
 
 
-def test_bare_and_qualified_names_resolve_and_the_answer_is_stored(spark, tmp_path, paths, database):
+def test_bare_and_qualified_names_resolve_and_answers_are_stored(spark, tmp_path, paths, database):
     register_marts(spark, paths, database)
     sql = f"SELECT id FROM mart WHERE id < (SELECT max(id) FROM {database}.mart)"
     assert rows(query_marts(spark, sql, database=database)) == [(0,), (1,)]

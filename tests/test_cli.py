@@ -102,6 +102,7 @@ def test_queries_are_listed_and_run_by_name(run, null_tables, tmp_path, capsys):
 
 def test_raw_files_are_imported_and_asked_a_varied_question(run, raw_root, tmp_path):
     assert run("import", raw_root, tmp_path / "tables") == 0
+    assert run("import", raw_root, tmp_path / "tables") == 1
     words = ["most_rented_vehicle_types", tmp_path / "tables", tmp_path / "out", "--set", "k=2"]
     assert run("run", *words) == 0
     assert csv_text(tmp_path / "out") == "vehicle_type,total_rentals\nhybrid,3\nsedan,3\n"
@@ -115,3 +116,8 @@ def test_raw_files_are_validated_line_by_line(spark, run, raw_root, tmp_path):
         ("rental_transactions", 6, "total_amount"),
     ]
     assert spark.read.parquet(str(tmp_path / "out/rental_transactions")).count() == 7
+
+
+def test_a_parameter_out_of_range_fails_with_a_message(run, null_tables, tmp_path, caplog):
+    assert run("run", "forecast_location_demand", null_tables, tmp_path, "--set", "days=0") == 1
+    assert "days must be at least 1" in caplog.text

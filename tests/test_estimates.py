@@ -22,7 +22,9 @@ def paired(result, statement: str, tables: str, key: str) -> list[tuple]:
 
 def assert_counts_are_close(pairs: list[tuple], *columns: str) -> None:
     assert all(row.total_transactions == exact["total_transactions"] for row, exact in pairs)
-    errors = [(abs(row[name] - exact[name]), exact[name]) for row, exact in pairs for name in columns]
+    errors = [
+        (abs(row[name] - exact[name]), exact[name]) for row, exact in pairs for name in columns
+    ]
     assert all(error <= (max(0.1 * true, 3) if true else 0) for error, true in errors)
     assert sum(error <= max(0.05 * true, 1) for error, true in errors) >= 0.95 * len(errors)
 
@@ -30,7 +32,8 @@ def assert_counts_are_close(pairs: list[tuple], *columns: str) -> None:
 def test_location_reach(spark, tables):
     statement = """
         SELECT pickup_location, count(*) AS total_transactions,
-               count(DISTINCT vehicle_id) AS approx_vehicles, count(DISTINCT user_id) AS approx_users
+               count(DISTINCT vehicle_id) AS approx_vehicles,
+               count(DISTINCT user_id) AS approx_users
         FROM rentals GROUP BY ALL"""
     result = queries.approx_location_reach(spark, tables)
     pairs = paired(result, statement, tables, "pickup_location")

@@ -84,7 +84,8 @@ def test_each_end_is_cut_to_whole_seconds_before_subtracting(spark):
         rental("2024-01-01 08:00:01.0", "2024-01-01 08:00:00.9", rental_id="backwards"),
     ]
     valid = valid_rentals(frame(spark, "rental_transactions", records))
-    assert rows(valid, "rental_id", "rental_duration_hours") == [("across", 1 / 3600), ("within", 0)]
+    hours = rows(valid, "rental_id", "rental_duration_hours")
+    assert hours == [("across", 1 / 3600), ("within", 0)]
 
 
 def test_preparing_twice_changes_nothing(spark):

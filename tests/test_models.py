@@ -1,7 +1,6 @@
 """The models, judged on rentals that they have not seen."""
 
 import math
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -96,7 +95,8 @@ def test_later_amounts_do_not_shape_prices(spark, sample_tables):
     tables = Tables(spark, sample_tables)
     rentals = prepare_rentals(tables.rentals)
     is_past = F.col("rental_date") < CUTOFF
-    changed = rentals.withColumn("total_amount", F.when(is_past, rentals.total_amount).otherwise(9.0))
+    amount = F.when(is_past, rentals.total_amount).otherwise(9.0)
+    changed = rentals.withColumn("total_amount", amount)
     first, second = (predict_rental_amount(r, tables.vehicles, CUTOFF) for r in (rentals, changed))
     assert_same(first.drop("total_amount"), second.drop("total_amount"))
 

@@ -94,7 +94,7 @@ def test_a_hot_join_key_is_split(spark, executed_plan, join):
 def test_a_vehicle_with_countless_listings_is_split(spark, executed_plan):
     number = F.col("id")
     listed = F.when(number % 2 == 0, 0).otherwise(number).alias("vehicle_id")
-    vehicles = spark.range(80_000, numPartitions=8).select(listed, F.xxhash64(number).alias("plate"))
+    vehicles = spark.range(80_000, numPartitions=8).select(listed, F.xxhash64("id").alias("plate"))
     rented = F.when(number < 2000, number).alias("vehicle_id")
     rentals = spark.range(2010, numPartitions=8).select(rented, number.alias("rental_id"))
     with overriding(spark, AT_SCALE):

@@ -118,7 +118,8 @@ def test_totals_catch_up_on_several_merges_at_once(table, tmp_path):
 
     assert rows(totals.read()) == [("u2", 1, 0.1, None), ("u3", 1, None, None)]
     assert_same(totals.read(), user_totals(table.read()).select(totals.read().columns))
-    assert totals.superseded() == [str(tmp_path / "totals/version-0")]
+    (first,) = tmp_path.glob("totals/version-0-*")
+    assert totals.superseded() == [f"file:{first}"]
 
 
 def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path, capsys):
@@ -134,7 +135,7 @@ def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path,
             plan = capsys.readouterr().out
             assert re.search(r"SortMergeJoin.*\n.*Sort.*\n(.*Filter.*\n)?.*Bucketed: true", plan)
     # Null ids and the id that holds a third of the log stay out of the buckets.
-    beside = spark.read.parquet(str(tmp_path / "log/plain"))
+    beside = spark.read.parquet(str(tmp_path / "log/*/plain"))
     assert set(rows(beside, "rental_id")) >= {(None,), ("r0",)}
     assert spark.catalog.listTables() == known_tables
 
@@ -155,11 +156,12 @@ def test_settled_deliveries_still_beat_older_ones_and_yield_to_newer_ones(spark,
     numbers = range(10, 10 + 2 * spark.sparkContext.defaultParallelism)
     merge(table, *[delivery(number, 0, f"s{number}") for number in numbers])
     merge(table, delivery(1, 5, "r1", 1.0), delivery(2, 5, "r2", 2.0))
-    assert list((tmp_path / "settled-2/bucketed").glob("*.parquet"))
+    assert list(tmp_path.glob("settled-2/*/bucketed/*.parquet"))
 
     assert not merge(table, delivery(3, 4, "r1", 3.0), delivery(2, 5, "r2", 2.0))
     assert merge(table, delivery(4, 6, "r2", 4.0))
-    assert rows(table.changes([3]), "total_amount", "change") == [(2.0, -1), (4.0, 1)]
+    reopened = RentalTable(spark, tmp_path)
+    assert rows(reopened.changes([3]), "total_amount", "change") == [(2.0, -1), (4.0, 1)]
     others = sorted((f"s{number}", None, number) for number in numbers)
     assert current(table) == [("r1", 1.0, 1), ("r2", 4.0, 4), *others]
 
@@ -168,22 +170,18 @@ def test_settled_deliveries_still_beat_older_ones_and_yield_to_newer_ones(spark,
     assert current(table) == [("r1", 5.0, 5), ("r2", 4.0, 4), *others]
 
 
-def test_station_counts_are_stored_as_differences_and_now_and_then_whole(spark, table, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"], ids=["few changes", "many changes"])
+def test_station_counts_are_stored_whole_only_now_and_then(spark, table, tmp_path, broadcast_limit):
     locations = frame(spark, "locations", [])
     totals = StationTotals(table, tmp_path / "totals")
     totals.max_differences = 2
     totals.refresh()
     for night in range(4):
         merge(table, delivery(night, night, "r1", 5.0, pickup_location=night % 3, vehicle_id="v2"))
-        totals.refresh()
-        expected = location_metrics(table.read(), locations)
-        assert_same(location_mart(totals.read(), locations), expected)
-
-    folders = (tmp_path / "totals").rglob("version-*")
-    assert sorted(str(path.relative_to(tmp_path / "totals")) for path in folders) == [
-        "differences/version-1",
-        "differences/version-2",
-        "differences/version-4",
-        "version-0",
-        "version-3",
-    ]
+        expected = location_metrics(table.read(), locations).toArrow()
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            totals.refresh()
+            assert_same(location_mart(totals.read(), locations), expected)
+
+    snapshots = (tmp_path / "totals").glob("version-*")
+    assert sorted(path.name.split("-")[1] for path in snapshots) == ["0", "3"]

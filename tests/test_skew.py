@@ -33,7 +33,10 @@ def test_running_folds_match_brute_force(spark, hot, inclusive):
     folds = {"total": (F.sum, "value"), "top": (F.max, "n")}
     arguments = table, "key", "at", folds
     steps = running_steps(*arguments, hot=hot, block_width=7, inclusive=inclusive)
-    each = running_by_block(*arguments, 7, inclusive) if hot else running_by_key(*arguments, inclusive)
+    if hot:
+        each = running_by_block(*arguments, block_width=7, inclusive=inclusive)
+    else:
+        each = running_by_key(*arguments, inclusive)
 
     def folded(key, at):
         seen = [r for r in records if r[1] == key and r[2] < at + inclusive]
@@ -50,8 +53,12 @@ def test_floods_of_equal_rows_and_of_null_keys_are_spread_over_a_join(spark):
     key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number).alias("key")
     many = spark.range(120_000, numPartitions=16).select(key)
     listings = spark.range(20_000).select((number % 10_000).alias("key"), number.alias("listing"))
-    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with overriding(spark, {**shuffling, "spark.sql.shuffle.partitions": "32"}):
+    plain_shuffle = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with overriding(spark, plain_shuffle):
         joined = join_rentals(many, listings, "key")
         per_task = [n for (n,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
         assert max(per_task) < sum(per_task) / 6
@@ -108,4 +115,5 @@ def test_a_rental_of_centuries_is_spread_over_all_its_days(spark):
 def test_customers_with_equal_spend_are_shared_out_among_the_deciles(spark):
     records = [rental(amount=5.0, user_id=f"u{n}") for n in range(23)]
     deciles = customers.customer_spend_deciles(frame(spark, "rental_transactions", records))
-    assert [users for _, users in rows(deciles, "decile", "users")] == [3, 2, 2, 3, 2, 2, 3, 2, 2, 2]
+    sizes = [users for _, users in rows(deciles, "decile", "users")]
+    assert sizes == [3, 2, 2, 3, 2, 2, 3, 2, 2, 2]

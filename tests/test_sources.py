@@ -8,7 +8,7 @@ from fleetmetrics.sources.raw_inputs import RAW_PATHS, audit_inputs
 from fleetmetrics.sources.sinks import export_report, write_mart
 from fleetmetrics.sources.tables import Tables
 from fleetmetrics.sources.uploads import quarantine_malformed_lines, read_lines
-from fleetmetrics.sources.versions import Snapshots
+from fleetmetrics.sources.versions import Snapshots, Versions
 from tests.comparison import assert_same, rows, sql_rows
 from tests.made_up import TINY_COMPANY, frame, write_raw_files
 
@@ -151,6 +151,14 @@ def test_a_write_replaces_what_a_stopped_one_left_and_spares_its_neighbours(spar
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_complete_version_is_never_written_again(spark, tmp_path):
+    schema = spark.range(1).schema
+    assert Versions(spark, tmp_path, schema).write(0, spark.range(1))
+    files = sorted(tmp_path.rglob("*"))
+    assert not Versions(spark, tmp_path, schema).write(0, spark.range(5))
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_snapshots_expire_only_what_the_same_writer_stored(spark, tmp_path):
     schema = spark.range(1).schema
     Snapshots(spark, tmp_path, schema).write(0, spark.range(1))

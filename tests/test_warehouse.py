@@ -146,7 +146,7 @@ def test_late_rentals_restate_their_own_days(spark, raw_root, tmp_path):
     ]
 
 
-def test_a_run_that_stops_between_marts_can_be_started_again(spark, raw_root, tmp_path, monkeypatch):
+def test_a_run_that_stops_between_marts_can_be_restarted(spark, raw_root, tmp_path, monkeypatch):
     def write_all_but_users(mart, root, name):
         if name == "user_metrics":
             raise OSError("storage went away")
