@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fleetmetrics.functions.evaluation import opaque
 from fleetmetrics.schemas import DATASETS, UPLOAD_LINES
 from fleetmetrics.session import run_together, stored
 from fleetmetrics.sources.csv_files import as_text, typed
@@ -50,26 +51,19 @@ def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
     ``bad_column`` names the leftmost bad number. Headers and blank lines are left out.
     """
     schema = DATASETS[dataset]
-    unquoted = F.regexp_replace("line_text", _QUOTED_FIELD, "")
-    split = lines.where(
-        (F.col("dataset") == dataset) & (F.col("line_no") != 1) & (F.trim("line_text") != "")
-    ).select(
-        "*",
-        # As the output of a generator, the fields are split once however often they are used.
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_csv("line_text", as_text(schema).simpleString()).alias("fields"),
-                    F.size(F.split(unquoted, ",")).alias("field_count"),
-                )
-            )
-        ),
+    line = F.col("line_text")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    text, record = F.col("fields"), F.col("record")
+    # Being opaque, each step runs once per line however often its result is used.
+    split = (
+        lines.where((F.col("dataset") == dataset) & (F.col("line_no") != 1) & (F.trim(line) != ""))
+        .withColumn("field_count", opaque(F.size(F.split(unquoted, ","))))
+        .withColumn("fields", opaque(F.from_csv(line, as_text(schema).simpleString())))
+        .withColumn("record", opaque(F.struct(*[typed(text[f.name], f) for f in schema])))
     )
-    text = {name: F.col("fields")[name] for name in schema.names}
-    value = {field.name: typed(text[field.name], field) for field in schema}
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
     bad_number = F.coalesce(
-        *[F.when(text[name].isNotNull() & value[name].isNull(), name) for name in numbers]
+        *[F.when(text[name].isNotNull() & record[name].isNull(), name) for name in numbers]
     )
     surplus = F.col("field_count") - len(schema)
     reason = (
@@ -85,7 +79,7 @@ def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
         reason.alias("reason"),
         F.when(surplus == 0, bad_number).alias("bad_column"),
         "line_text",
-        F.struct(*value.values()).alias("record"),
+        "record",
     )
 
 
