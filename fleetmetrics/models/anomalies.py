@@ -13,7 +13,7 @@ from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.models.pricing import PriceModel, is_chargeable, vehicle_types
 from fleetmetrics.operators.joins import join_rentals
 from fleetmetrics.operators.prepare import END, START, having, prepare_rentals
-from fleetmetrics.session import overriding, stored
+from fleetmetrics.session import fits_broadcast, overriding, stored
 
 _PEERS = {"customer": "user_id", "vehicle": "vehicle_id", "station": "pickup_location"}
 _SIDES = ("amount", "duration")
@@ -36,6 +36,9 @@ def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFr
     ``customer_score``, ``vehicle_score`` and ``station_score`` show the distance from each peer
     group; the overall score is their mean plus the points for plain faults.
     """
+    if fits_broadcast(rentals):
+        # A log this small is read by one task, and scoring is heavy enough to be worth spreading.
+        rentals = rentals.repartition(rentals.sparkSession.sparkContext.defaultParallelism)
     prepared = prepare_rentals(rentals).drop(START, END)
     fleet = vehicle_types(vehicles).withColumn("is_listed", F.lit(True))
     log = stored(join_rentals(prepared, fleet, "vehicle_id"), "rentals")
