@@ -3,9 +3,12 @@
 Every value here is generated from a row number. None is, or ever was, a real credential.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmetrics.llm.expressions import bound
 from fleetmetrics.llm.secret_scan import DICTIONARY
 
 # Names that credentials, and values that look like them, are commonly given.
@@ -19,77 +22,55 @@ _HARMLESS_NAMES = (
 ).split()
 _PROSE = "and as but for from here is it of see so that the then to use was we when with".split()
 _SECRET_PATHS = [".env", "config/production.yml", "deploy/run.sh", "settings.py"]
-_HARMLESS_PATHS = ["CHANGELOG.md", "docs/setup.md", "examples/client.py", "poetry.lock", "README.md"]
+_HARMLESS_PATHS = ["CHANGELOG.md", "docs/setup.md", "examples/app.py", "poetry.lock", "README.md"]
 _OTHER_PATHS = ["", "blog/2021/post.html", "forum", "notes.txt", "src/main.py", "web"]
 
+# The kinds of findings: what leads up to the value, what the value may be, and if it is a secret.
+_CASES = [
+    ("secret_name", "hexadecimal", True),
+    ("secret_name", "random_key issued_key uuid", True),
+    ("secret_name", "password", True),
+    ("header", "random_key hexadecimal", True),
+    ("nothing other_name", "issued_key", True),
+    ("url", "password", True),
+    ("secret_name", "identifier placeholder placeholder", False),
+    ("url", "identifier placeholder", False),
+    ("harmless_name", "hexadecimal random_key uuid number", False),
+    ("nothing", "hexadecimal uuid number", False),
+    ("other_name", "identifier number uuid", False),
+    ("nothing", "identifier", False),
+]
+
 
 def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Generated findings for ``fit_secret_model``: common credentials and their look-alikes."""
     digest = F.sha2(F.col("id").cast("string"), 512)
-    encoded = F.base64(F.substring(F.unhex(digest), 1, 48))
-    letters = F.translate(encoded, "+/", "qZ")
-    hexadecimal = _cased(F.left(digest, _pick([20, 24, 32, 40, 64], "length")))
-    random_key = F.left(_pick([encoded, letters], "alphabet"), _pick([24, 32, 40, 44, 64], "length"))
-    issued_key = _pick(
-        [
-            F.concat(_pick(["ghp_", "sk-", "sk_live_", "xoxb-"], "issuer"), letters.substr(1, 36)),
-            F.concat(F.lit("AKIA"), F.upper(letters.substr(1, 16))),
-            F.concat_ws(".", letters.substr(1, 20), letters.substr(5, 60), F.reverse(letters)),
-            F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), encoded),
-        ],
-        "format",
-    )
-    password = F.concat(F.left(letters, _pick([7, 9, 13], "length")), _pick(["#4", "$9", "7"], "end"))
-    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    number = F.left(F.translate(digest, "abcdef", "738190"), _pick([10, 16, 16, 19], "length"))
-    words = [_pick(DICTIONARY, f"word {n}") for n in range(4)]
-    suffix = _pick(["", "2", "64", "2024"], "suffix")
-    identifier = _pick(
-        [
-            F.concat(*map(F.initcap, words), suffix),
-            _cased(F.concat_ws("_", *words[:3], F.nullif(suffix, F.lit("")))),
-            F.concat(F.concat_ws("/", *words), suffix),
-            F.concat(F.concat_ws("-", *words), suffix),
-        ],
-        "style",
-    )
-    placeholder = _pick(
-        [
-            identifier,
-            F.format_string("${%s}", F.upper(F.concat_ws("_", *words[:2]))),
-            F.format_string("<your-%s-here>", words[0]),
-            F.repeat(_pick(["x", "X", "0", "*"], "filler"), _pick([8, 16, 32, 40], "length")),
-        ],
-        "placeholder",
-    )
-    as_secret, as_harmless = _assignment(_SECRET_NAMES), _assignment(_HARMLESS_NAMES)
-    in_url, bare = F.format_string("https://%s:", words[0]), F.lit("")
-    # (what leads up to the value, the value, whether it is a secret)
-    cases = [
-        (as_secret, hexadecimal, True),
-        (as_secret, _pick([random_key, issued_key, uuid], "value"), True),
-        (as_secret, password, True),
-        (F.lit("Authorization: Bearer "), _pick([random_key, hexadecimal], "value"), True),
-        (_pick([bare, _assignment(_PROSE)], "lead"), issued_key, True),
-        (in_url, password, True),
-        (as_secret, placeholder, False),
-        (in_url, placeholder, False),
-        (as_harmless, _pick([hexadecimal, random_key, uuid, number], "value"), False),
-        (bare, _pick([hexadecimal, uuid, number], "value"), False),
-        (_assignment(_PROSE), _pick([identifier, number, uuid], "value"), False),
-        (bare, identifier, False),
-    ]
-    fields = ("lead", "candidate", "is_secret")
-    structs = [F.struct(*(F.lit(x).alias(name) for name, x in zip(fields, case))) for case in cases]
-    finding = spark.range(0, rows, 1, 1).select("id", F.inline(F.array(_pick(structs, "case"))))
+    material = {
+        "digest": digest,
+        "encoded": F.base64(F.substring(F.unhex(digest), 1, 48)),
+        "words": F.array(*(_pick(DICTIONARY, f"word {n}") for n in range(4))),
+    }
+    parts = [part for name, value in (_leads() | _values()).items() for part in (F.lit(name), value)]
+    leads, values, labels = zip(*_CASES)
+
+    def one_of(kinds: tuple[str, ...], purpose: str) -> Column:
+        names = F.split(_pick(kinds, "case"), " ")
+        return F.col("parts")[F.get(names, _draw(F.size(names), purpose))]
 
+    findings = (
+        spark.range(rows, numPartitions=1)
+        .withColumns(material)
+        .withColumn("parts", F.create_map(parts))
+        .withColumns({"lead": one_of(leads, "lead"), "candidate": one_of(values, "value")})
+        .withColumn("is_secret", _pick(labels, "case"))
+    )
     usual_path = F.when(F.col("is_secret"), _pick(_SECRET_PATHS, "path"))
     usual_path = usual_path.otherwise(_pick(_HARMLESS_PATHS, "path"))
     any_path = _pick(_SECRET_PATHS + _HARMLESS_PATHS + 3 * _OTHER_PATHS, "path")
     closing = F.when(F.col("lead").startswith("https"), "@host/")
     closing = closing.otherwise(F.regexp_extract("lead", "[\"']?$", 0))
-    return finding.select(
-        _pick([usual_path, any_path, any_path, any_path], "place").alias("path"),
+    return findings.select(
+        F.when(_draw(F.lit(4), "place") == 0, usual_path).otherwise(any_path).alias("path"),
         F.concat_ws(" ", _pick(_PROSE, "first"), _pick(_PROSE, "second"), "lead").alias("before"),
         "candidate",
         F.concat_ws(" ", closing, _pick(_PROSE, "third")).alias("after"),
@@ -97,18 +78,64 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     )
 
 
-def _pick(options: list, purpose: str) -> Column:
-    """One of ``options`` for each row, drawn independently for each ``purpose``."""
-    draw = F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(len(options))).cast("int")
-    if all(isinstance(option, str) for option in options):
-        return F.get(F.split(F.lit("\n".join(options)), "\n"), draw)
-    return F.get(F.array(*map(F.lit, options)), draw)
+def _leads() -> dict[str, Column]:
+    sign = _pick([' = "', " = '", '="', "=", ": ", '": "'], "sign")
+    return {
+        "secret_name": F.concat(_pick(_SECRET_NAMES, "name"), sign),
+        "harmless_name": F.concat(_pick(_HARMLESS_NAMES, "name"), sign),
+        "other_name": F.concat(_pick(_PROSE, "name"), sign),
+        "header": F.lit("Authorization: Bearer "),
+        "url": F.format_string("https://%s:", F.col("words")[0]),
+        "nothing": F.lit(""),
+    }
 
 
-def _cased(value: Column) -> Column:
-    return _pick([value, value, F.upper(value)], "upper case")
+def _values() -> dict[str, Column]:
+    words, letters = F.col("words"), F.translate("encoded", "+/", "qZ")
+    suffix = _pick(["", "2", "64", "2024"], "suffix")
+
+    def cut(text: Column | str, *lengths: int) -> Column:
+        return F.left(text, _pick(lengths, "length"))
+
+    def cased(text: Column) -> Column:
+        return bound(text, lambda own: _pick([own, own, F.upper(own)], "upper case"))
+
+    issued_keys = [
+        F.concat(_pick(["ghp_", "sk-", "sk_live_", "xoxb-"], "issuer"), cut(letters, 24, 36)),
+        F.concat(F.lit("AKIA"), F.upper(cut(letters, 16))),
+        F.concat_ws(".", cut(letters, 20), letters, F.reverse(letters)),
+        F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), letters),
+    ]
+    identifiers = [
+        F.concat(F.replace(F.initcap(F.concat_ws(" ", words)), F.lit(" ")), suffix),
+        F.concat(cased(F.concat_ws("_", F.slice(words, 1, 3))), suffix),
+        F.concat(F.array_join(words, "/"), suffix),
+        F.concat(F.array_join(words, "-"), suffix),
+    ]
+    placeholders = [
+        F.format_string("${%s_%s}", F.upper(words[0]), F.upper(words[1])),
+        F.format_string("<your-%s-here>", words[0]),
+        F.repeat(_pick(["x", "X", "0", "*"], "filler"), _pick([8, 16, 32, 40], "length")),
+    ]
+    return {
+        "hexadecimal": cased(cut("digest", 20, 24, 32, 40, 64)),
+        "random_key": cut(_pick([F.col("encoded"), letters], "alphabet"), 24, 32, 40, 44, 64),
+        "issued_key": _pick(issued_keys, "format"),
+        "password": F.concat(cut(letters, 7, 9, 13), _pick(["#4", "$9", "7"], "end")),
+        "uuid": F.regexp_replace("digest", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+        "number": cut(F.translate("digest", "abcdef", "738190"), 10, 16, 16, 19),
+        "identifier": _pick(identifiers, "style"),
+        "placeholder": _pick(placeholders, "style"),
+    }
+
+
+def _draw(options: Column, purpose: str) -> Column:
+    """A number below ``options`` for each row, drawn independently for each ``purpose``."""
+    return F.pmod(F.xxhash64("id", F.lit(purpose)), options).cast("int")
 
 
-def _assignment(names: list[str]) -> Column:
-    signs = [' = "', " = '", '="', "=", ": ", '": "']
-    return F.concat(_pick(names, "name"), _pick(signs, "sign"))
+def _pick(options: Sequence, purpose: str) -> Column:
+    draw = _draw(F.lit(len(options)), purpose)
+    if all(isinstance(option, str) for option in options):
+        return F.get(F.split(F.lit("\n".join(options)), "\n"), draw)
+    return F.get(F.array(*map(F.lit, options)), draw)

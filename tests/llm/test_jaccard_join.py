@@ -58,13 +58,12 @@ def test_null_and_repeated_ids(spark):
     one, other, third = (prose(n, 50) for n in range(3))
     records = [(None, one), (5, f"{one} more"), (None, other), (5, third), (5, third), (9, third)]
     docs = table(spark, "documents", [*records, (6, None), (7, None)])
-    assert rows(near_duplicate_classes(docs), "doc_id", "component_id") == [
-        (None, None), (None, 5), (5, 5), (5, 5), (5, 5), (6, 6), (7, 7), (9, 5)
-    ]
+    expected = [(None, None), (None, 5), (5, 5), (5, 5), (5, 5), (6, 6), (7, 7), (9, 5)]
+    assert rows(near_duplicate_classes(docs), "doc_id", "component_id") == expected
     kept = drop_near_duplicates(docs)
+    expected = [(None, other), (5, f"{one} more"), (5, third), (6, None), (7, None)]
     assert kept.columns == docs.columns
-    assert set(rows(kept, "doc_id", "text")) == {(5, f"{one} more"), (5, third), (6, None), (7, None)}
-    assert rows(kept, "id_hash") == [("extra",)] * 4
+    assert rows(kept) == rows(table(spark, "documents", expected))
 
 
 def test_an_empty_table(spark):
