@@ -6,7 +6,7 @@ the text toxic. The same model lets labelled texts add terms to the lexicon and
 """
 
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -22,7 +22,10 @@ from fleetmetrics.operators.joins import lookup
 
 
 class Lexicon(NamedTuple):
-    """Words and phrases with their weights, and the harmless phrases inside which none counts."""
+    """Words and phrases with their weights, and the harmless phrases inside which none counts.
+
+    A term that ends in ``*`` is a stem, and matches whatever the word's ending.
+    """
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
@@ -55,6 +58,7 @@ _SIGNS = {"@": "a", "$": "s", "!": "i"}
 _HALVING_WORDS = 100
 # A term's weight stays at its given one, or at zero, as firmly as if so many texts had shown it.
 _PRIOR_TEXTS = 0.5
+_STEM_LETTERS = 6
 _FITTING_STEPS = 300
 _LEAST_WEIGHT = 0.01
 
@@ -62,7 +66,7 @@ _LEAST_WEIGHT = 0.01
 def toxicity_of(spark: SparkSession, lexicon: Lexicon, text: Column | str) -> Column:
     """A struct of a whole text's ``score`` from 0 to 1 and its ``n_matches`` in ``lexicon``.
 
-    Terms match whole words whatever their case, accents, look-alike letters, digits for letters
+    Terms match whole words whatever their case, width, look-alike letters, digits for letters
     and invisible characters. A null or empty text scores 0, and so does any text with an empty
     lexicon. Terms that fold to the same spelling count once, at their greatest weight. Nothing but
     the text matters, so equal texts get equal scores.
@@ -93,10 +97,10 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``given`` by the documents whose ``doc_id`` has a ``toxic`` label.
 
-    All labelled texts are counted to find the ``max_new_terms`` words that lean most clearly to
-    the toxic ones. Weights are then fitted on at most ``sample_rows`` texts, and words that merely
-    accompany better ones drop out. Copies of a text count once, and it is toxic if any of their
-    labels says so. Null ids and labels are ignored; without labels the weights stay as given.
+    All labelled texts are counted to find the ``max_new_terms`` words and stems that lean most
+    clearly to the toxic ones. Weights are then fitted on at most ``sample_rows`` texts, and terms
+    that merely accompany better ones drop out. Copies of a text count once, and it is toxic if any
+    of their labels says so. Null ids and labels are ignored; without labels the weights stay.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     texts = materialized(
@@ -105,7 +109,7 @@ def fit_lexicon(
         .agg(F.max("toxic").alias("toxic")),
         "labelled-texts",
     )
-    priors = {**dict.fromkeys(_leaning_words(texts, max_new_terms), 0.0), **_folded_weights(given)}
+    priors = {**dict.fromkeys(_leaning_terms(texts, max_new_terms), 0.0), **_folded_weights(given)}
     sample = _sample_matches(texts, _Matcher(list(priors), given.exceptions), sample_rows)
     weights = zip(priors, _fit_weights(sample, np.array(list(priors.values()))).tolist())
     return given._replace(weights={term: x for term, x in weights if x >= _LEAST_WEIGHT})
@@ -119,7 +123,8 @@ class _Matcher:
         patterns = [*enumerate(terms), *((-1, phrase) for phrase in _fold_all(exceptions))]
         for term, pattern in patterns:
             if pattern:
-                self._automaton.add_word(f" {pattern} ", (len(pattern), term))
+                key = f" {pattern} ".removesuffix("* ")
+                self._automaton.add_word(key, (len(key) - 2, term))
         self._automaton.make_automaton()
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,9 +140,10 @@ class _Matcher:
 
 
 def _fold(character: str) -> str:
+    """Accented letters stay as they are, since they tell words apart. Loose marks go."""
     if unicodedata.category(character) in ("Mn", "Cf"):
         return ""
-    base = unicodedata.normalize("NFKD", character.lower())[0].lower()
+    base = unicodedata.normalize("NFKC", character).lower()[0]
     return _LETTER_OF.get(base, base if base.isalnum() or base in _SIGNS else " ")
 
 
@@ -156,41 +162,49 @@ def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points[stays], offsets - np.searchsorted(np.flatnonzero(~stays), offsets)
 
 
-def _fold_all(phrases) -> list[str]:
+def _fold_all(phrases: Sequence[str] | pa.Array) -> list[str]:
     points, offsets = _plain(pa.array(phrases, pa.string()))
     return [as_string(points[start:end]).strip() for start, end in zip(offsets, offsets[1:])]
 
 
 def _folded_weights(lexicon: Lexicon) -> dict[str, float]:
-    by_weight = sorted(zip(lexicon.weights.values(), _fold_all(list(lexicon.weights))))
-    return {term: weight for weight, term in by_weight}
+    terms = sorted(lexicon.weights, key=lambda term: (lexicon.weights[term], term))
+    return {
+        plain + "*" * term.endswith("*"): lexicon.weights[term]
+        for term, plain in zip(terms, _fold_all(terms))
+        if plain
+    }
 
 
-def _leaning_words(texts: DataFrame, limit: int) -> list[str]:
-    """The words whose texts are toxic most significantly more often than texts in general."""
+def _leaning_terms(texts: DataFrame, limit: int) -> list[str]:
+    """The terms whose texts are toxic most significantly more often than texts in general."""
+    names = ["term", "n", "toxic"]
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", 2**22):
             split = pc.split_pattern(pa.array(_fold_all(chunk["text"])), " ")
             words = split.flatten().dictionary_encode()
-            pairs = pc.list_parent_indices(split).to_numpy() << 32 | words.indices.to_numpy()
-            pairs.sort()
-            text, word = np.divmod(pairs[changes(pairs)], 2**32)
-            toxic = np.bincount(word, chunk["toxic"].to_numpy(False)[text])
-            yield pa.record_batch({"word": words.dictionary, "n": np.bincount(word), "toxic": toxic})
+            stems = pc.utf8_replace_slice(words.dictionary, _STEM_LETTERS, 2**31, "*")
+            stems = stems.dictionary_encode().take(words.indices)
+            for terms in (words, stems):
+                pairs = np.sort(pc.list_parent_indices(split).to_numpy() << 32 | terms.indices)
+                text, term = np.divmod(pairs[changes(pairs)], 2**32)
+                toxic = np.bincount(term, chunk["toxic"].to_numpy(False)[text])
+                yield pa.record_batch([terms.dictionary, np.bincount(term), toxic], names)
 
     n_texts, n_toxic = texts.agg(F.count("*"), F.count_if("toxic")).first()
     share = (n_toxic + 1) / (n_texts + 2)
     lean = (F.sum("toxic") - share * F.sum("n")) / F.sqrt(F.sum("n"))
     leaning = (
-        texts.mapInArrow(count_words, "word string, n long, toxic double")
-        .groupBy("word")
+        texts.mapInArrow(count_words, "term string, n long, toxic double")
+        .where(~F.col("term").endswith("*") | (F.length("term") > _STEM_LETTERS))
+        .groupBy("term")
         .agg(lean.alias("lean"), F.sum("toxic").alias("toxic"))
-        .where("word != '' AND toxic >= 2 AND lean > 0")
-        .orderBy(F.desc("lean"), "word")
+        .where("term != '' AND toxic >= 2 AND lean > 0")
+        .orderBy(F.desc("lean"), "term")
         .limit(limit)
     )
-    return [row["word"] for row in leaning.collect()]
+    return [row["term"] for row in leaning.collect()]
 
 
 def _sample_matches(texts: DataFrame, matcher: _Matcher, sample_rows: int) -> pa.Table:

@@ -15,7 +15,8 @@ def scores(spark, texts: list, lexicon: Lexicon = LEXICON) -> list:
 
 
 def test_disguises_are_seen_through(spark):
-    texts = ["IDIOT!!", "1d10t", "іdіоt", "ìdìót", "ｉｄｉｏｔ", "id\u200biot", "id!ot", "1o$er$$$", "tr@sh"]
+    texts = ["IDIOT!!", "1d10t", "іdіоt", "i\u0336d\u0336iot", "ｉｄｉｏｔ", "id\u200biot"]
+    texts += ["id!ot", "1o$er$$$", "tr@sh"]
     assert [row.n_matches for row in scores(spark, [*texts, "shut,\n up"])] == [1] * 10
 
 
