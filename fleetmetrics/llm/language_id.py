@@ -93,7 +93,8 @@ def language_of(
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(False) & bool(known)
         best = np.where(readable, probabilities.argmax(axis=1), len(known))
         score = np.where(readable, probabilities.max(axis=1), 0.0)
-        fields = [pa.array([*known, UNDETERMINED]).take(best), score, ~readable | (score < min_score)]
+        rejected = ~readable | (score < min_score)
+        fields = [pa.array([*known, UNDETERMINED]).take(best), score, rejected]
         return pa.StructArray.from_arrays(fields, ["lang", "score", "rejected"])
 
     @F.arrow_udf("lang string, score double, rejected boolean")

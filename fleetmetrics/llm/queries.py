@@ -31,9 +31,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out third of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     found = language_of(spark, fit_language_model(docs.where(~held_out)), "text")
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
-    )
+    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

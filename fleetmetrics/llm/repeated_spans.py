@@ -197,7 +197,8 @@ def _without(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "data", 2**20):
-            merged, kept = zip(*map(_cut_out, chunk["data"].to_pylist(), chunk["spans"].to_pylist()))
+            cut = map(_cut_out, chunk["data"].to_pylist(), chunk["spans"].to_pylist())
+            merged, kept = zip(*cut)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],

@@ -50,7 +50,8 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         "encoded": F.base64(F.substring(F.unhex(digest), 1, 48)),
         "words": F.array(*(_pick(DICTIONARY, f"word {n}") for n in range(4))),
     }
-    parts = [part for name, value in (_leads() | _values()).items() for part in (F.lit(name), value)]
+    named = _leads() | _values()
+    parts = [part for name, value in named.items() for part in (F.lit(name), value)]
     leads, values, labels = zip(*_CASES)
 
     def one_of(kinds: tuple[str, ...], purpose: str) -> Column:
@@ -104,7 +105,7 @@ def _values() -> dict[str, Column]:
         F.concat(_pick(["ghp_", "sk-", "sk_live_", "xoxb-"], "issuer"), cut(letters, 24, 36)),
         F.concat(F.lit("AKIA"), F.upper(cut(letters, 16))),
         F.concat_ws(".", cut(letters, 20), letters, F.reverse(letters)),
-        F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), letters),
+        F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", letters),
     ]
     identifiers = [
         F.concat(F.replace(F.initcap(F.concat_ws(" ", words)), F.lit(" ")), suffix),

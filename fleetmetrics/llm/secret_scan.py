@@ -27,7 +27,8 @@ _CANDIDATE = "|".join(
         r"""(?<=["'])(?<=[=:] ?["'])[!#-&(-~]{8,}+(?=["'])""",
         r"(?<=[=:] ?)(?!//)(?=[A-Za-z]*+[\d+/_@#$%-])[\w+/@#$%-]{8,}+(?:[.!][\w-]++)*+={0,2}",
         # A long token with a digit, anywhere.
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}(?![^\W_])",
+        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+\d)"
+        r"[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}(?![^\W_])",
     ]
 )
 _CONTEXT_CHARACTERS = 48
@@ -122,11 +123,12 @@ def _report(candidates: Column, opening: Column) -> Column:
         return found["score"] > 0.5
 
     def described(found: Column) -> Column:
-        length, digest = F.length(found["value"]), F.sha2(found["value"], 256)
-        return F.struct(length.alias("length"), digest.alias("sha256"), found["score"].alias("score"))
+        value, score = found["value"], found["score"].alias("score")
+        return F.struct(F.length(value).alias("length"), F.sha2(value, 256).alias("sha256"), score)
 
     def shown(found: Column) -> Column:
-        return F.concat(F.when(is_secret(found), PLACEHOLDER).otherwise(found["value"]), found["after"])
+        value = F.when(is_secret(found), PLACEHOLDER).otherwise(found["value"])
+        return F.concat(value, found["after"])
 
     return F.struct(
         F.size(candidates).alias("n_candidates"),

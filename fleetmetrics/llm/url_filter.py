@@ -75,11 +75,12 @@ def judge_urls(
         .agg(F.max(F.array_max(confirmed["precedence"])).alias("deciding"))
     )
     verdict = F.coalesce("deciding.verdict", F.lit(default)).alias("verdict")
-    return lookup(parsed, deciding, *key).select("page_id", "host", "path", "deciding.rule", verdict)
+    judged = lookup(parsed, deciding, *key)
+    return judged.select("page_id", "host", "path", "deciding.rule", verdict)
 
 
 def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per ``host_suffix`` and ``path_prefix`` of each URL, in the shapes that rules have."""
+    """One row per ``host_suffix`` and ``path_prefix`` of each URL, in the rules' shapes."""
     # Distinct lengths: there are no more of them than the longest rule has characters.
     label_counts, path_lengths = rules.agg(
         F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))

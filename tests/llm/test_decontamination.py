@@ -70,7 +70,8 @@ def test_copies_with_a_word_changed_are_found(spark):
 def test_an_instruction_that_all_items_share_weighs_little(spark):
     instruction = prose("instruction", 45)
     items = [f"{instruction} {prose(n, 10)}" for n in range(30)]
-    assert matches(spark, [within(instruction, 77), within(items[4], 77)], items) == [[], [(1.0, 4)]]
+    texts = [within(instruction, 77), within(items[4], 77)]
+    assert matches(spark, texts, items) == [[], [(1.0, 4)]]
 
 
 def test_odd_items_and_texts(spark):

@@ -19,7 +19,8 @@ def check(spark, texts: list, percent: int = 80, size: int = 5) -> list[int]:
 def test_boundaries_short_texts_and_chains(spark):
     chain, long = words("chain", 200), words("long", 30_000)
     texts = [prose(0, 104), prose(0, 84), prose(1, 104), prose(1, 83)]
-    texts += ["A\tb\x0bC", " a b c\r\n", "a b", "É", "é", "a\u00a0b", None, "", " ", "x " * 9, "x " * 5]
+    texts += ["A\tb\x0bC", " a b c\r\n", "a b", "É", "é", "a\u00a0b"]
+    texts += [None, "", " ", "x " * 9, "x " * 5]
     texts += [" ".join(chain[at : at + 104]) for at in (0, 10, 20, 30)]
     texts += [" ".join(long), " ".join(long[3000:])]
     assert check(spark, texts) == [0, 0, 2, 3, 4, 4, *range(6, 14), 13, 15, 15, 15, 15, 19, 19]

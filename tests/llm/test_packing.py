@@ -37,7 +37,8 @@ def test_the_index_scores_by_the_bm25_formula():
 
     def score(doc: np.ndarray) -> float:
         counts, damping = Counter(doc), 1.2 * (0.25 + 0.75 * len(doc) / 17)
-        return sum(statistics.idf[t] * counts[t] * 2.2 / (counts[t] + damping) for t in set(docs[3]))
+        query = set(docs[3])
+        return sum(statistics.idf[t] * counts[t] * 2.2 / (counts[t] + damping) for t in query)
 
     found = InvertedIndex(np.concatenate(docs), offsets, statistics).scores(3, query_terms=30)
     np.testing.assert_allclose(found, list(map(score, docs)))

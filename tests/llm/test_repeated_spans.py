@@ -33,7 +33,7 @@ def test_a_periodic_text_gives_a_few_stretches():
 
 
 def test_repeats_at_and_around_the_threshold(spark):
-    exact, short, twice, split = (prose(n, 200)[:size] for n, size in enumerate([400, 399, 450, 600]))
+    exact, short, twice, split = (prose(size, 200)[:size] for size in (400, 399, 450, 600))
     accented = prose(9, 100, "cc")
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", f"{twice}|{twice}"]
     texts += [split, split[:300], split[300:], f"é{accented}é", f"©{accented}è", "tiny", "tiny"]
