@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least ``doc_id``, nulls last, of each group of exact and near copies."""
+    """Keep the row with the least ``doc_id``, nulls last, of each group of near copies."""
     return drop_near_duplicates(docs)
 
 
