@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.evaluation import opaque
-from fleetmetrics.operators.prepare import prepare_rentals
+from fleetmetrics.operators.prepare import having, prepare_rentals
 from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.session import SHUFFLE_PARTITIONS, fits_broadcast
 
@@ -25,27 +25,35 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -
     return rows.join(summary.withColumn(keys[0], opaque(keys[0])), list(keys), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, log: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``rows`` to ``table`` in one pass, salting null and hot keys if it takes a shuffle.
+
+    Adaptive execution alone is not enough here: it judges skew by compressed bytes, and overlooks a
+    flood of equal rows. If ``rows`` are costly to compute, give the ``log`` to sample instead.
+    No later filter passes the salt on its way to the scan; ``join_rentals`` lets it.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key)
+    return _salted(rows, table, key, hot_keys(rows if log is None else log, key), "left")
+
+
 def join_rentals(
     rentals: DataFrame, table: DataFrame, key: str, log: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join ``rentals`` to ``table``, with null and hot keys salted if it takes a shuffle.
+    """A ``salted_join`` for results that callers go on to filter.
 
-    Adaptive execution alone is not enough here: it judges skew by compressed bytes, and overlooks a
-    flood of equal rows. If ``rentals`` are costly to compute, give the ``log`` to sample instead.
+    Only the rentals with a null or hot key are salted, in a branch of their own. The others are
+    joined plainly, so that a filter on the result reaches their scan.
     """
     if fits_broadcast(table):
         return lookup(rentals, table, key)
     hot = hot_keys(rentals if log is None else log, key)
-    most = min(int(rentals.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _MAX_SALTS)
-    salts = F.lit(1)
-    if hot:
-        # The nth largest key holds at most one row in n, so the copies in ``table`` stay few.
-        needed = F.ceil(most / F.array_position(F.lit(hot), F.col(key))).cast("int")
-        salts = F.when(F.col(key).isin(hot), needed).otherwise(1)
-    # Unlike a random number, this is the same when a lost task is run again.
-    salt = F.spark_partition_id() % F.when(F.col(key).isNull(), most).otherwise(salts)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rentals.withColumn("salt", salt).join(copies, [key, "salt"], "left").drop("salt")
+    is_hot = F.col(key).isin(hot)
+    ordinary = lookup(having(rentals, key).where(~is_hot), table, key)
+    crowded = rentals.where(F.col(key).isNull() | is_hot)
+    return ordinary.unionByName(_salted(crowded, table.where(is_hot), key, hot, "left"))
 
 
 def join_vehicles(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -56,8 +64,8 @@ def join_vehicles(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     # An id with countless listings is sure to match, and only an inner join can split them.
     is_crowded = F.col("vehicle_id").isin(crowded).eqNullSafe(True)
     ordinary = join_rentals(rentals.where(~is_crowded), vehicles.where(~is_crowded), "vehicle_id")
-    matched = rentals.where(is_crowded).join(vehicles.where(is_crowded), "vehicle_id")
-    return ordinary.unionByName(matched)
+    listings, rented = vehicles.where(is_crowded), rentals.where(is_crowded)
+    return ordinary.unionByName(_salted(listings, rented, "vehicle_id", crowded, "inner"))
 
 
 def join_pickup_locations(rentals: DataFrame, locations: DataFrame) -> DataFrame:
@@ -71,7 +79,10 @@ def join_users(per_user: DataFrame, users: DataFrame) -> DataFrame:
     Here it is the accounts that may crowd on one id, and Spark cannot split the optional side of
     an outer join. So the matched and the unmatched users are found apart, from one shuffle.
     """
-    matched = lookup(users, per_user, "user_id", how="inner")
+    if hot := hot_keys(users, "user_id"):
+        matched = _salted(having(users, "user_id"), per_user, "user_id", hot, "inner")
+    else:
+        matched = lookup(users, per_user, "user_id", how="inner")
     # Spark would move an anti join below the grouping of ``per_user``, and so total the log twice.
     ids = users.select("user_id").distinct().withColumn("is_listed", F.lit(True))
     unmatched = per_user.join(ids, "user_id", "left").where(F.col("is_listed").isNull())
@@ -85,3 +96,18 @@ def enriched_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFra
     return join_pickup_locations(join_vehicles(prepared, listings), locations).select(
         *prepared.columns, "brand", "vehicle_type", "location_name", "city", "state"
     )
+
+
+def _salted(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
+    """Spread the ``rows`` of null and ``hot`` keys over many tasks, and copy their matches."""
+    most = min(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _MAX_SALTS)
+    salts = F.lit(1)
+    if hot:
+        # The nth largest key holds at most one row in n, so the copies in ``table`` stay few.
+        needed = F.ceil(most / F.array_position(F.lit(hot), F.col(key))).cast("int")
+        salts = F.when(F.col(key).isin(hot), needed).otherwise(1)
+    # Unlike a random number, this is the same when a lost task is run again.
+    salt = F.spark_partition_id() % F.when(F.col(key).isNull(), most).otherwise(salts)
+    copies = table.withColumn(key, opaque(key))
+    copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")

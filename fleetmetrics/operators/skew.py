@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ MAX_HOT_KEYS = 4096
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
 
+class KeySample(NamedTuple):
+    rows: int
+    hot: list
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The non-null values of ``key`` that have about ``min_rows`` rows or more.
 
@@ -19,17 +25,23 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     most ``MAX_HOT_KEYS`` values, the largest first, so a key that is left out holds no more than
     about one row in ``MAX_HOT_KEYS``.
     """
+    return sample_keys(rows, key, min_rows).hot
+
+
+def sample_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> KeySample:
+    """The ``hot_keys`` and about how many rows have a key, from one pass over that column."""
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     largest = (
         having(rows.select(key), key)
         .sample(fraction=fraction, seed=0)
-        .groupBy(key)
+        .rollup(key)
         .count()
-        .where(F.col("count") >= fraction * min_rows)
+        .where(F.col(key).isNull() | (F.col("count") >= fraction * min_rows))
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return [row[key] for row in largest.collect()]
+    counts = dict(largest.collect())
+    return KeySample(rows=round(counts.pop(None, 0) / fraction), hot=list(counts))
 
 
 def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.times import parse_time, utc_date
-from fleetmetrics.operators.joins import join_rentals
+from fleetmetrics.operators.joins import salted_join
 from fleetmetrics.operators.marts import COUNT_COLUMNS, REVENUE_COLUMNS
 from fleetmetrics.operators.prepare import dated_rentals, duration_seconds, parse_rental_times
 from fleetmetrics.schemas import RENTALS
@@ -169,9 +169,9 @@ def expired_document_rentals(
         .when(user_expired, "driver")
         .otherwise("vehicle")
     )
-    with_users = join_rentals(dated_rentals(rentals), of_users, "user_id", log=rentals)
+    with_users = salted_join(dated_rentals(rentals), of_users, "user_id", log=rentals)
     return (
-        join_rentals(with_users, of_vehicles, "vehicle_id", log=rentals)
+        salted_join(with_users, of_vehicles, "vehicle_id", log=rentals)
         .where(user_expired | vehicle_expired)
         .select(
             "rental_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.text import loosely
 from fleetmetrics.functions.times import parse_time, utc_date
-from fleetmetrics.operators.joins import lookup
+from fleetmetrics.operators.joins import lookup, salted_join
 from fleetmetrics.operators.prepare import START, having
 from fleetmetrics.operators.totals import rental_totals
 
@@ -76,7 +76,8 @@ def revenue_restatements(rentals: DataFrame, deliveries: DataFrame) -> DataFrame
     record = F.struct("delivered_at", "delivery_id", START, "total_amount")
     newest = with_id.groupBy("rental_id").agg(F.max(record).alias("record"))
     delivered_ids = with_id.select("rental_id").distinct().withColumn("is_replaced", F.lit(True))
-    logged = lookup(rentals.select("rental_id", START, "total_amount"), delivered_ids, "rental_id")
+    log = rentals.select("rental_id", START, "total_amount")
+    logged = salted_join(log, delivered_ids, "rental_id")
     kinds = {
         "logged": F.col("delivery_id").isNull(),
         "replaced": F.col("is_replaced").isNotNull(),

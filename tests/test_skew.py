@@ -6,15 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators.components import connected_components
-from fleetmetrics.operators.joins import join_rentals
+from fleetmetrics.operators.joins import join_rentals, join_users, join_vehicles, salted_join
 from fleetmetrics.operators.running import running_by_block, running_by_key, running_steps
 from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.plain_sql import plain_sql
+from fleetmetrics.quality import repairs
 from fleetmetrics.reports import customers, fleet, logistics, queries, revenue
 from fleetmetrics.session import overriding
 from fleetmetrics.sources.tables import Tables
 from tests.comparison import assert_same, rows, run_sql
-from tests.made_up import frame, rental
+from tests.made_up import delivery, frame, rental
+
+PLAIN_SHUFFLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def test_only_keys_with_many_rows_are_hot(spark):
@@ -48,24 +55,56 @@ def test_running_folds_match_brute_force(spark, hot, inclusive):
     assert rows(steps, "key", "at", *folds) == sorted({row[1:] for row in expected})
 
 
-def test_floods_of_equal_rows_and_of_null_keys_are_spread_over_a_join(spark):
+def largest_share_of_a_task(result) -> float:
+    per_task = [n for (n,) in rows(result.groupBy(F.spark_partition_id()).count(), "count")]
+    return max(per_task) / sum(per_task)
+
+
+def flooded(spark, key: str):
+    """A third of the rows are equal, and a third have a null key."""
     number = F.col("id")
-    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number).alias("key")
-    many = spark.range(120_000, numPartitions=16).select(key)
+    value = F.when(number % 3 == 0, 0).when(number % 3 == 1, number)
+    return spark.range(120_000, numPartitions=16).select(value.alias(key))
+
+
+@pytest.mark.parametrize("join", [join_rentals, salted_join])
+def test_floods_of_equal_rows_and_of_null_keys_are_spread_over_a_join(spark, join):
+    number, many = F.col("id"), flooded(spark, "key")
     listings = spark.range(20_000).select((number % 10_000).alias("key"), number.alias("listing"))
-    plain_shuffle = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with overriding(spark, plain_shuffle):
-        joined = join_rentals(many, listings, "key")
-        per_task = [n for (n,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
-        assert max(per_task) < sum(per_task) / 6
+    with overriding(spark, PLAIN_SHUFFLE):
+        joined = join(many, listings, "key")
+        assert largest_share_of_a_task(joined) < 1 / 6
     expected = many.join(listings, "key", "left")
     assert_same(*(result.groupBy("key", "listing").count() for result in (joined, expected)))
 
 
+@pytest.mark.parametrize("join, key", [(join_users, "user_id"), (join_vehicles, "vehicle_id")])
+def test_a_flood_of_equal_listings_is_spread_over_a_join(spark, join, key):
+    ids, listings = spark.range(3000).toDF(key), flooded(spark, key).withColumn("listed", F.lit(1))
+    with overriding(spark, PLAIN_SHUFFLE):
+        joined = join(ids, listings)
+        assert largest_share_of_a_task(joined) < 1 / 4
+    assert_same(joined, ids.join(listings, key, "left"))
+
+
+def test_restatements_spread_a_flood_of_one_rental_id(spark, monkeypatch):
+    shares = []
+
+    def watched(*arguments):
+        shares.append(largest_share_of_a_task(joined := salted_join(*arguments)))
+        return joined
+
+    monkeypatch.setattr(repairs, "salted_join", watched)
+    log = flooded(spark, "id").selectExpr(
+        "string(id) AS rental_id", "'2024-01-01' AS rental_start_time", "1D AS total_amount"
+    )
+    deliveries = frame(spark, "rental_deliveries", [delivery(1, 0, "0", 5.0, start="2024-01-02")])
+    with overriding(spark, PLAIN_SHUFFLE):
+        found = repairs.revenue_restatements(log, deliveries)
+        assert rows(found, "replaced_rentals", "restated_revenue") == [(40_000, 80_005.0)]
+    assert shares[0] < 1 / 6
+
+
 @pytest.mark.parametrize("hot_rows", [1, 30], ids=["all hot", "one hot"])
 @pytest.mark.parametrize(
     "report",
