@@ -1,5 +1,5 @@
 """Forecasts, segments and scores.
 
-Spark SQL builds the features and Spark MLlib fits the models. What is learnt is a handful of
-numbers, which go back into a column expression, so predicting is a plain projection.
+Spark SQL builds the features, and the models are fitted by MLlib or from sums over all rows. What
+is learnt goes back into a column expression, or into a table where it grows with the data.
 """

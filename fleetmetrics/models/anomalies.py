@@ -5,15 +5,16 @@ length. Each is compared with the other rentals of the same customer, vehicle an
 standard deviations. Facts that are wrong whatever the peers do add a fixed number of points.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.numbers import clamp, or_zero
+from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.times import parse_time, utc_date
-from fleetmetrics.models.pricing import PriceModel, is_chargeable, vehicle_types
-from fleetmetrics.operators.joins import join_rentals
-from fleetmetrics.operators.prepare import END, START, having, prepare_rentals
-from fleetmetrics.session import fits_broadcast, overriding, stored
+from fleetmetrics.models.pricing import PriceModel, is_chargeable
+from fleetmetrics.operators.joins import salted_join
+from fleetmetrics.operators.prepare import having, prepare_rentals, valid_rentals
+from fleetmetrics.operators.running import running_in_blocks
+from fleetmetrics.session import overriding, stored
 
 _PEERS = {"customer": "user_id", "vehicle": "vehicle_id", "station": "pickup_location"}
 _SIDES = ("amount", "duration")
@@ -23,66 +24,80 @@ _PRIOR_RENTALS = 10
 # Both sides are logarithms, so this says that differences of 10% are always ordinary.
 _LEAST_SPREAD = 0.1
 _UNUSUAL_DEVIATIONS = 3.0
-_MAX_SCORE = 100.0
 _STEPS_PER_POINT = 1000
 # Fused into one method, the scoring step is longer than the JVM is willing to compile.
 _SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def score_unusual_rentals(rentals: DataFrame, vehicles: DataFrame, users: DataFrame) -> DataFrame:
-    """Every rental with an ``anomaly_score`` from 0 to 100, its ``reasons`` and its ``rank``.
+    """Every rental with an ``anomaly_score`` of 0 or more, its ``reasons`` and its ``rank``.
 
     Rank 1 is the most unusual, and equal scores share a rank. Ordinary rentals score about 1.
     ``customer_score``, ``vehicle_score`` and ``station_score`` show the distance from each peer
     group; the overall score is their mean plus the points for plain faults.
     """
-    if fits_broadcast(rentals):
-        # A log this small is read by one task, and scoring is heavy enough to be worth spreading.
-        rentals = rentals.repartition(rentals.sparkSession.sparkContext.defaultParallelism)
-    prepared = prepare_rentals(rentals).drop(START, END)
-    fleet = vehicle_types(vehicles).withColumn("is_listed", F.lit(True))
-    log = stored(join_rentals(prepared, fleet, "vehicle_id"), "rentals")
-    measured = _with_sides(log, PriceModel.fit(log, vehicles))
-    moments = stored(_peer_moments(measured), "peer-moments")
-    typical = _typical(moments.where("is_company").first())
-
-    known = measured
-    for peer, key in _PEERS.items():
-        norms = [_norm(side, *typical[side]).alias(f"{peer}_{side}") for side in _SIDES]
-        peers = having(moments, key).select(key, *norms)
-        if key == "user_id":
-            # What is known about a customer is joined up first, to shuffle the log only once.
-            peers = peers.join(_accounts(users), key, "left")
-        known = join_rentals(known, peers, key, log)
+    lasting = valid_rentals(rentals)
+    prices = PriceModel.fit(lasting, vehicles)
+    fleet = stored(_vehicle_moments(lasting, prices), "vehicle-moments")
+    typical = _typical(fleet.agg(*map(_pooled, _SIDES)).first())
+
+    def norms(peer: str) -> list[Column]:
+        return [_norm(side, *typical[side]).alias(f"{peer}_{side}") for side in _SIDES]
+
+    # All that is known about a key is joined up first, so that each key meets the log only once.
+    fleet = fleet.select("vehicle_id", "price_level", *norms("vehicle"))
+    measured = salted_join(prepare_rentals(rentals), fleet, "vehicle_id", log=rentals)
+    measured = stored(_with_sides(measured, prices.log_amount()), "measured-rentals")
+    keys = ["user_id", "pickup_location"]
+    moments = measured.groupingSets([[key] for key in keys], *keys).agg(*map(_moments, _SIDES))
+    moments = stored(moments, "peer-moments")
+    customers = having(moments, "user_id").select("user_id", *norms("customer"))
+    customers = customers.join(_accounts(users), "user_id", "left")
+    stations = having(moments, "pickup_location").select("pickup_location", *norms("station"))
+    known = salted_join(measured, stations, "pickup_location")
+    known = salted_join(known, customers, "user_id", log=measured)
     with overriding(rentals.sparkSession, _SMALL_METHODS):
         return _with_rank(stored(_score(known, typical), "scores"))
 
 
-def _with_sides(rentals: DataFrame, prices: PriceModel) -> DataFrame:
-    hours = F.col("rental_duration_hours")
-    overcharge = F.log("total_amount") - F.log("predicted_amount")
-    return prices.predict(rentals).withColumns(
+def _with_sides(rentals: DataFrame, expected_log_amount: Column) -> DataFrame:
+    hours, expected = F.col("rental_duration_hours"), F.col("expected_log_amount")
+    return rentals.withColumn("expected_log_amount", expected_log_amount).withColumns(
         {
-            "expected_amount": F.when(hours > 0, F.col("predicted_amount")),
-            "amount": F.when(is_chargeable(), overcharge),
+            "expected_amount": F.when(hours > 0, F.exp(expected)),
+            "amount": F.when(is_chargeable(), F.log("total_amount") - expected),
             "duration": F.when(hours >= 0, F.log1p(hours)),
         }
     )
 
 
-def _peer_moments(rentals: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of each side, per peer group and for the whole company."""
-    keys = list(_PEERS.values())
-    moments = [
-        F.struct(
-            F.count(side).alias("n"),
-            or_zero(F.sum(side)).alias("total"),
-            or_zero(F.sum(F.col(side) * F.col(side))).alias("squares"),
-        ).alias(side)
-        for side in _SIDES
-    ]
-    is_company = (F.grouping_id() == 2 ** len(keys) - 1).alias("is_company")
-    return rentals.groupingSets([*[[key] for key in keys], []], *keys).agg(is_company, *moments)
+def _moments(side: str) -> Column:
+    """The count, sum and sum of squares of a side."""
+    return F.struct(
+        F.count(side).alias("n"),
+        or_zero(F.sum(side)).alias("total"),
+        or_zero(F.sum(F.col(side) * F.col(side))).alias("squares"),
+    ).alias(side)
+
+
+def _pooled(side: str) -> Column:
+    """The ``_moments`` of several groups together."""
+    sums = [or_zero(F.sum(f"{side}.{name}")) for name in ("n", "total", "squares")]
+    return F.struct(*sums).alias(side)
+
+
+def _vehicle_moments(rentals: DataFrame, prices: PriceModel) -> DataFrame:
+    """Each vehicle's ``price_level``, if it is listed, and the ``_moments`` of its rentals.
+
+    A vehicle has one level, so that can be taken off its totals instead of being joined to the log.
+    """
+    totals = _with_sides(rentals, prices.curve).groupBy("vehicle_id").agg(*map(_moments, _SIDES))
+    level, amount = F.coalesce("price_level", F.lit(prices.usual_level)), F.col("amount")
+    total = amount["total"] - amount["n"] * level
+    squares = amount["squares"] - level * (amount["total"] + total)
+    return totals.join(prices.levels, "vehicle_id", "full").withColumn(
+        "amount", amount.withField("total", total).withField("squares", squares)
+    )
 
 
 def _accounts(users: DataFrame) -> DataFrame:
@@ -93,12 +108,11 @@ def _accounts(users: DataFrame) -> DataFrame:
     )
 
 
-def _typical(company: Row | None) -> dict[str, tuple[float, float]]:
+def _typical(company: Row) -> dict[str, tuple[float, float]]:
     """The mean and the mean square of each side over all rentals."""
-    moments = {side: company[side] if company else (0, 0.0, 0.0) for side in _SIDES}
     return {
         side: (total / max(n, 1), squares / max(n, 1))
-        for side, (n, total, squares) in moments.items()
+        for side, (n, total, squares) in company.asDict().items()
     }
 
 
@@ -136,7 +150,7 @@ def _faults() -> dict[str, tuple[Column, float]]:
         "missing_amount": (amount.isNull(), 2.0),
         "unreadable_time": (hours.isNull(), 2.0),
         "unknown_customer": (F.col("has_account").isNull(), 1.0),
-        "unknown_vehicle": (F.col("is_listed").isNull(), 1.0),
+        "unknown_vehicle": (F.col("price_level").isNull(), 1.0),
         "before_sign_up": (F.col("rental_date") < F.col("signed_up"), 1.0),
         "expired_licence": (F.col("rental_date") > F.col("licensed_until"), 1.0),
     }
@@ -154,7 +168,7 @@ def _score(rentals: DataFrame, typical: dict[str, tuple[float, float]]) -> DataF
     by_side = {side: F.greatest(*[f"{peer}_{side}" for peer in _PEERS]) for side in _SIDES}
     faults = _faults()
     points = sum(F.when(holds, worth).otherwise(0.0) for holds, worth in faults.values())
-    score = clamp(sum(by_peer.values()) / len(by_peer) + points, 0.0, _MAX_SCORE)
+    score = sum(by_peer.values()) / len(by_peer) + points
     reasons = [
         *[F.when(far >= _UNUSUAL_DEVIATIONS, f"unusual_{side}") for side, far in by_side.items()],
         *[F.when(holds, name) for name, (holds, _) in faults.items()],
@@ -178,8 +192,10 @@ def _in_steps(score: Column) -> Column:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the log: rounded and capped, scores take at most 100,001 values."""
-    above = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
-    counts = scored.groupBy("anomaly_score").count()
-    ranks = counts.select("anomaly_score", (above + 1).alias("rank"))
-    return scored.join(F.broadcast(ranks), "anomaly_score").select("rank", *scored.columns)
+    """Rank without sorting the log: count the rentals per score, and add up the higher ones."""
+    counts = scored.select((-F.col("anomaly_score")).alias("place"), F.lit(1).alias("rentals"))
+    folds = {"above": (F.sum, "rentals")}
+    steps = running_in_blocks(counts, [], "place", F.floor("place"), folds, inclusive=False)
+    ranks = steps.select(F.abs("place"), or_zero("above") + 1).toDF("anomaly_score", "rank")
+    ranked = salted_join(scored, stored(ranks, "ranks"), "anomaly_score")
+    return ranked.select("rank", *scored.columns)

@@ -1,8 +1,9 @@
 """Which customers will stay away, and what the others will spend.
 
-The past supplies the labels. Each customer is described as they stood one and two horizons before
-the cutoff, next to what they did in the horizon that followed. What is learnt from that is applied
-to the customers as they stand at the cutoff, so nothing from the cutoff on shapes a prediction.
+The past supplies the labels. Each customer is described as they stood at every whole horizon
+before the cutoff, back to their first rental, next to what they did in the horizon that followed.
+What is learnt from that is applied to the customers as they stand at the cutoff, so nothing from
+the cutoff on shapes a prediction.
 """
 
 from datetime import date
@@ -15,7 +16,6 @@ from fleetmetrics.models.linear import fit_logistic
 from fleetmetrics.operators.prepare import dated_rentals, having
 from fleetmetrics.session import checkpoint
 
-_PAST_HORIZONS = 2
 _ACTIVITY_DECAY_DAYS = 120
 # A short history is padded with this many days, and with this many rentals at the usual amount.
 _PRIOR_DAYS = 90
@@ -57,33 +57,56 @@ def predict_customer_spend(rentals: DataFrame, cutoff: date, days: int = 184) ->
 
 
 def _snapshots(rentals: DataFrame, cutoff: date, days: int) -> tuple[DataFrame, DataFrame]:
-    """Customers as they stood at the earlier dates, and at the cutoff, from one aggregation."""
+    """Customers as they stood at the earlier dates, and at the cutoff, from one scan."""
     if days < 1:
         raise ValueError(f"days must be at least 1, not {days}")
 
-    def snapshot(days_back: int) -> Column:
-        age = F.col("age") - days_back
-        before, after = age > 0, age.between(1 - days, 0)
-        return F.struct(
-            F.lit(days_back > 0).alias("is_past"),
-            F.count_if(before).alias("rentals"),
-            F.min(F.when(before, age)).alias("days_since_last"),
-            F.max(age).alias("days_since_first"),
-            F.sum(F.when(before, F.exp(-age / _ACTIVITY_DECAY_DAYS))).alias("activity"),
-            or_zero(F.sum(F.when(before, F.col("total_amount")))).alias("past_spend"),
-            F.count_if(after).alias("actual_rentals"),
-            or_zero(F.sum(F.when(after, F.col("total_amount")))).alias("actual_spend"),
+    age, period, horizon = F.col("age"), F.col("period"), F.col("horizon")
+    # Period 0 follows the cutoff, and 1 is the last before it. The calendar bounds their number.
+    periods = (
+        dated_rentals(having(rentals, "user_id"))
+        .withColumn("age", F.datediff(F.lit(cutoff), "rental_date"))
+        .withColumn("period", F.ceil(age / days).cast("int"))
+        .where(period >= 0)
+        .groupBy("user_id", "period")
+        .agg(
+            F.count("*").alias("rentals"),
+            F.min(age).alias("least_age"),
+            F.max(age).alias("greatest_age"),
+            F.sum(_fading(age - (period - 1) * days)).alias("activity"),
+            F.sum("total_amount").alias("spend"),
         )
+    )
+
+    def before(value: Column | str) -> Column:
+        return F.when(period > horizon, F.col(value) if isinstance(value, str) else value)
+
+    def following(name: str) -> Column:
+        return or_zero(F.sum(F.when(period == horizon, F.col(name))))
 
+    activity = F.col("activity") * _fading((period - 1 - horizon) * days)
     snapshots = checkpoint(
-        dated_rentals(having(rentals, "user_id"))
-        .withColumn("age", F.datediff(F.lit(cutoff), "rental_date"))
-        .groupBy("user_id")
-        .agg(F.array(*[snapshot(n * days) for n in range(_PAST_HORIZONS + 1)]).alias("snapshots"))
-        .select("user_id", F.inline("snapshots"))
+        periods.groupBy("user_id")
+        .agg(F.collect_list(F.struct(periods.columns[1:])).alias("periods"))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(0), F.array_max("periods.period"))))
+        .select("user_id", "horizon", F.inline("periods"))
+        .groupBy("user_id", "horizon")
+        .agg(
+            F.sum(before("rentals")).alias("rentals"),
+            (F.min(before("least_age")) - horizon * days).alias("days_since_last"),
+            (F.max("greatest_age") - horizon * days).alias("days_since_first"),
+            F.sum(before(activity)).alias("activity"),
+            or_zero(F.sum(before("spend"))).alias("past_spend"),
+            following("rentals").alias("actual_rentals"),
+            following("spend").alias("actual_spend"),
+        )
         .where(F.col("rentals") > 0)
     )
-    return snapshots.where("is_past"), snapshots.where(~F.col("is_past"))
+    return snapshots.where(horizon > 0), snapshots.where(horizon == 0)
+
+
+def _fading(days: Column) -> Column:
+    return F.exp(-days / _ACTIVITY_DECAY_DAYS)
 
 
 def _churned() -> Column:

@@ -9,14 +9,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.numbers import or_zero
-from fleetmetrics.models.linear import DAYS_PER_YEAR, fit_linear, indicator, yearly_waves
+from fleetmetrics.functions.numbers import clamp, or_zero
+from fleetmetrics.models.linear import (
+    DAYS_PER_YEAR,
+    indicator,
+    ridge_weights,
+    scatter,
+    weighted_sum,
+    yearly_waves,
+)
 from fleetmetrics.operators.prepare import dated_rentals, having
 from fleetmetrics.session import checkpoint
 
-# Older rentals say little about next quarter, and a stray date would bend the trend.
-_HISTORY_DAYS = 3 * 365
+# Every day of the log counts, and half as much for each half-life that it lies back.
+_CURVE_HALF_LIFE_DAYS = 730
 _SHARE_HALF_LIFE_DAYS = 180
+# Effects are drawn towards zero as if by so many days without them. A short log, in which a season
+# cannot be told from a trend, thus gets little of either.
+_SHRINKAGE_DAYS = 1.0
+# Keeps the curve finite where a stray date takes it back by centuries.
+_LOG_RENTALS_RANGE = (-300.0, 300.0)
 
 
 def forecast_location_demand(rentals: DataFrame, cutoff: date, days: int = 92) -> DataFrame:
@@ -33,15 +45,14 @@ def forecast_location_demand(rentals: DataFrame, cutoff: date, days: int = 92) -
         .groupBy("pickup_location", F.datediff("rental_date", F.lit(cutoff)).alias("day"))
         .agg(F.count("*").alias("rentals"))
     )
-    in_history = day.between(-_HISTORY_DAYS, -1)
     # A day without any rental in the whole company is a gap in the log, and is not learnt from.
     trading_days = checkpoint(
-        counts.where(in_history).groupBy("day").agg(F.sum("rentals").alias("rentals"))
+        counts.where(day < 0).groupBy("day").agg(F.sum("rentals").alias("rentals"))
     )
     curve = _company_curve(trading_days)
 
     recency = F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS)
-    # At most ``_HISTORY_DAYS`` rows: what the company rented since each day a station could open.
+    # One row per calendar day: what the company rented since each day a station could open.
     offered = trading_days.select(
         day.alias("opened"),
         F.sum(recency * curve).over(Window.orderBy(day.desc())).alias("company_rentals"),
@@ -50,10 +61,10 @@ def forecast_location_demand(rentals: DataFrame, cutoff: date, days: int = 92) -
         counts.where(day < 0)
         .groupBy("pickup_location")
         .agg(
-            F.min(F.when(in_history, day)).alias("opened"),
+            F.min(day).alias("opened"),
             F.sum(recency * F.col("rentals")).alias("station_rentals"),
         )
-        .join(F.broadcast(offered), "opened", "left")
+        .join(offered, "opened", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     )
     share = or_zero(F.try_divide("station_rentals", "company_rentals"))
@@ -68,12 +79,10 @@ def forecast_location_demand(rentals: DataFrame, cutoff: date, days: int = 92) -
 def _company_curve(trading_days: DataFrame) -> Column:
     """The company's expected rentals, as an expression of ``day``."""
     day = F.col("day")
-    observed = trading_days.count()
-    if not observed:
-        return F.lit(1.0)
-    features = [indicator(F.pmod(day, 7) == weekday) for weekday in range(1, 7)]
-    # Within one year, a season cannot be told from a trend.
-    if observed > DAYS_PER_YEAR:
-        years = day / DAYS_PER_YEAR
-        features += [years, *yearly_waves(years, harmonics=2)]
-    return F.exp(fit_linear(trading_days, features, F.log("rentals"), weight=F.lit(1.0)))
+    years = day / DAYS_PER_YEAR
+    weekdays = [indicator(F.pmod(day, 7) == weekday) for weekday in range(7)]
+    effects = [*weekdays, years, *yearly_waves(years, harmonics=2)]
+    features, recency = [F.lit(1.0), *effects], F.pow(2.0, day / _CURVE_HALF_LIFE_DAYS)
+    products = scatter(trading_days, [*features, F.log("rentals")], recency)
+    weights = ridge_weights(products, [0.0] + [_SHRINKAGE_DAYS] * len(effects))
+    return F.exp(clamp(weighted_sum(features, weights), *_LOG_RENTALS_RANGE))

@@ -4,32 +4,24 @@ In each step a vehicle follows one of its station's rentals, or stays if the sta
 with some probability, staff move it to a station drawn by its share of the pickups. The fleet
 settles in the one distribution that such a step leaves unchanged.
 
-This is block Jacobi iteration. Stations are dealt into districts, and each task settles the routes
-inside one district, given what arrives from the others. Joins carry the traffic between districts,
-until nothing moves any more. A network that fits one district needs one pass instead of dozens.
+This is Jacobi iteration, by a join and a sum over the one-way routes. Round trips are solved in
+closed form, which saves most of the steps. The shares start from the relocated vehicles alone and
+only ever grow, so what they lack of 1 is exactly the error that remains.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.operators.joins import lookup
 from fleetmetrics.operators.prepare import having
-from fleetmetrics.session import checkpoint
+from fleetmetrics.session import checkpoint, stored
 
-# Three 8-byte numbers per route, so about 24 MB.
-ROUTES_PER_TASK = 1_000_000
-# An iteration ends when a step moves less than this share of the fleet.
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-11
+_STEPS_PER_CHECKPOINT = 10
 
 
-def fleet_drift_shares(
-    rentals: DataFrame, relocation: float = 0.15, routes_per_task: int = ROUTES_PER_TASK
-) -> DataFrame:
+def fleet_drift_shares(rentals: DataFrame, relocation: float = 0.15) -> DataFrame:
     """Each station's ``pickup_share`` and long-run ``fleet_share``; both add up to 1.
 
     ``relocation`` is the probability that staff move a vehicle after a step.
@@ -42,72 +34,43 @@ def fleet_drift_shares(
         .count()
         .toDF("origin", "goal", "rentals")
     )
-    size, trips = routes.agg(F.count("*"), or_zero(F.sum("rentals"))).first()
-    districts = max(math.ceil(size / routes_per_task), 1)
-
-    def district(station: str) -> Column:
-        return F.pmod(F.xxhash64(station), districts)
-
-    # Even a station on every route keeps only a district's share of them as inner routes.
-    is_inner = district("origin") == district("goal")
-    inner = routes.where(is_inner).withColumn("district", district("origin"))
-    shares = _stations(routes, trips).withColumn("district", district("location_id"))
-    shares = _settle(shares, inner, relocation)
-    moved = math.inf if districts > 1 else 0.0
-    while moved > _TOLERANCE:
-        supplied = _with_inflow(shares, routes.where(~is_inner))
-        shares = checkpoint(_settle(supplied, inner, relocation))
-        moved = shares.agg(F.sum("moved")).first()[0]
-    return shares.select("location_id", "pickup_share", "fleet_share")
-
-
-def _stations(routes: DataFrame, trips: int) -> DataFrame:
-    """Each station with its pickups. The fleet starts out where the pickups are."""
-    ends = F.stack(F.lit(2), "origin", "rentals", "goal", F.lit(0).cast("long"))
-    share = F.col("pickups") / trips
+    stations = stored(_stations(routes, relocation), "stations")
+    moves = stored(_moves(routes, stations, relocation), "moves")
+    relocated = stations.select("location_id", relocation * F.col("pickup_share") * F.col("stay"))
+    relocated = relocated.toDF("origin", "share")
+
+    shares, placed, placed_before = relocated, 0.0, -1.0
+    while placed_before < placed < 1 - _TOLERANCE:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            arriving = lookup(moves, shares, "origin", how="inner")
+            arriving = arriving.select("goal", F.col("share") * F.col("weight"))
+            shares = relocated.union(arriving).groupBy("origin").agg(F.sum("share").alias("share"))
+        shares = stored(shares, "fleet-shares")
+        placed_before, placed = placed, shares.agg(or_zero(F.sum("share"))).first()[0]
+    settled = shares.select("origin", F.col("share") / placed).toDF("location_id", "fleet_share")
+    return stations.select("location_id", "pickup_share").join(settled, "location_id")
+
+
+def _stations(routes: DataFrame, relocation: float) -> DataFrame:
+    """Each station's pickups, and the steps that a vehicle can expect to ``stay`` there."""
+    none = F.lit(0).cast("long")
+    one_way = F.when(F.col("origin") != F.col("goal"), F.col("rentals")).otherwise(none)
+    ends = F.stack(F.lit(2), "origin", "rentals", one_way, "goal", none, none)
+    leaving = or_zero(F.try_divide("one_way", "pickups"))
     return (
-        routes.select(ends.alias("location_id", "pickups"))
+        routes.select(ends.alias("location_id", "pickups", "one_way"))
         .groupBy("location_id")
-        .agg(F.sum("pickups").alias("pickups"))
-        .withColumns({"pickup_share": share, "fleet_share": share})
-        .withColumns({"inflow": F.lit(0.0), "moved": F.lit(0.0)})
+        .agg(F.sum("pickups").alias("pickups"), F.sum("one_way").alias("one_way"))
+        .withColumn("pickup_share", F.col("pickups") / routes.agg(F.sum("rentals")).scalar())
+        .withColumn("stay", 1 / (relocation + (1 - relocation) * leaving))
     )
 
 
-def _with_inflow(shares: DataFrame, routes: DataFrame) -> DataFrame:
-    """Set each station's ``inflow`` to the share of the fleet that reaches it along ``routes``."""
-    per_rental = shares.select(
-        F.col("location_id").alias("origin"),
-        F.try_divide("fleet_share", "pickups").alias("per_rental"),
-    )
-    inflows = (
-        lookup(routes, per_rental, "origin")
-        .groupBy(F.col("goal").alias("location_id"))
-        .agg(F.sum(F.col("rentals") * F.col("per_rental")).alias("inflow"))
-    )
-    return shares.drop("inflow").join(inflows, "location_id", "left").fillna({"inflow": 0.0})
-
-
-def _settle(shares: DataFrame, inner: DataFrame, relocation: float) -> DataFrame:
-    """Bring each district to rest under a fixed ``inflow``, and tell how far shares ``moved``."""
-
-    # Nested, so that it travels with the job and executors need not have this package.
-    def settle(stations: pa.Table, routes: pa.Table) -> pa.Table:
-        stations = stations.sort_by("location_id")
-        known = {name: stations[name].to_numpy() for name in stations.column_names}
-        pickups, fleet = known["pickups"], known["fleet_share"]
-        origin, goal = (
-            np.searchsorted(known["location_id"], routes[end].to_numpy())
-            for end in ("origin", "goal")
-        )
-        chance = routes["rentals"].to_numpy() / pickups[origin]
-        step = math.inf
-        while step > _TOLERANCE * fleet.sum():
-            driven = np.bincount(goal, fleet[origin] * chance, len(fleet)) + known["inflow"]
-            present = driven + fleet * (pickups == 0)
-            fleet, before = relocation * known["pickup_share"] + (1 - relocation) * present, fleet
-            step = np.abs(fleet - before).sum()
-        return pa.table(known | {"fleet_share": fleet, "moved": abs(fleet - known["fleet_share"])})
-
-    districts = shares.groupBy("district").cogroup(inner.groupBy("district"))
-    return districts.applyInArrow(settle, shares.schema.toNullable())
+def _moves(routes: DataFrame, stations: DataFrame, relocation: float) -> DataFrame:
+    """Each one-way route, with the ``weight`` by which its origin's share adds to its goal's."""
+    origins = stations.select(F.col("location_id").alias("origin"), "pickups")
+    goals = stations.select(F.col("location_id").alias("goal"), "stay")
+    weight = (1 - relocation) * F.col("rentals") / F.col("pickups") * F.col("stay")
+    one_way = routes.where(F.col("origin") != F.col("goal"))
+    joined = one_way.join(origins, "origin").join(goals, "goal")
+    return joined.select("origin", "goal", weight.alias("weight"))

@@ -1,11 +1,12 @@
-"""Linear models from MLlib, taking and giving column expressions."""
+"""Linear models, taking and giving column expressions."""
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +16,23 @@ DAYS_PER_YEAR = 365.25
 _RIDGE = 1e-3
 
 
-def fit_linear(
-    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column
-) -> Column:
-    """Fit weighted least squares, in one pass over non-empty ``rows``; return the prediction."""
-    examples = rows.select(_vector(features), label.alias("label"), weight.alias("weight"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
-    return _combine(features, model.coefficients, model.intercept)
+def scatter(rows: DataFrame, values: Sequence[Column], weight: Column) -> np.ndarray:
+    """The weighted sums of all products of two ``values``, in one pass; zeros without rows."""
+    pairs = list(combinations_with_replacement(range(len(values)), 2))
+    named = rows.select(weight.alias("w"), *[x.alias(f"x{n}") for n, x in enumerate(values)])
+    sums = named.selectExpr(*[f"sum(w * x{a} * x{b})" for a, b in pairs]).first()
+    matrix = np.zeros((len(values), len(values)))
+    for (a, b), total in zip(pairs, sums):
+        matrix[a, b] = matrix[b, a] = total or 0.0
+    return matrix
+
+
+def ridge_weights(products: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """Least squares from the ``scatter`` of some features and then the label.
+
+    Each weight is drawn towards zero by its penalty, so that what the data cannot tell stays out.
+    """
+    return np.linalg.lstsq(products[:-1, :-1] + np.diag(penalties), products[:-1, -1])[0]
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
@@ -30,7 +41,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column) -
         return F.lit(0.5)
     examples = rows.select(_vector(features), outcome.cast("double").alias("label"))
     model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_combine(features, model.coefficients, model.intercept)))
+    return 1 / (1 + F.exp(-weighted_sum(features, model.coefficients) - model.intercept))
 
 
 def yearly_waves(years: Column, harmonics: int) -> list[Column]:
@@ -44,10 +55,10 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*features)).alias("features")
+def weighted_sum(features: Sequence[Column], weights: Sequence[float]) -> Column:
+    """Each feature times its weight, added up."""
+    return sum((feature * float(weight) for feature, weight in zip(features, weights)), F.lit(0.0))
 
 
-def _combine(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    terms = (feature * float(weight) for feature, weight in zip(features, weights))
-    return sum(terms, F.lit(intercept))
+def _vector(features: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*features)).alias("features")

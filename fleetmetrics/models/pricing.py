@@ -11,65 +11,83 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.numbers import clamp
+from fleetmetrics.functions.numbers import clamp, or_zero
 from fleetmetrics.functions.times import parse_time
-from fleetmetrics.models.linear import fit_linear, indicator, yearly_waves
-from fleetmetrics.operators.joins import join_rentals
+from fleetmetrics.models.linear import (
+    indicator,
+    ridge_weights,
+    scatter,
+    weighted_sum,
+    yearly_waves,
+)
+from fleetmetrics.operators.joins import join_rentals, lookup
 from fleetmetrics.operators.prepare import having, valid_rentals
-from fleetmetrics.session import checkpoint
+from fleetmetrics.session import checkpoint, stored
 
-# The commonest types get a price level each, and any others share one.
-_PRICED_TYPES = 16
 # The lengths at which the price curve may bend.
 _KNOT_HOURS = (2, 8, 24, 72, 168)
 _LENGTH_STEPS = 20
+# Keeps the curve finite where its features coincide.
+_RIDGE = 0.01
+# Beyond these, the exponential is zero or infinite.
 _LOG_AMOUNT_RANGE = (-700.0, 700.0)
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted price list for prepared rentals that carry a ``vehicle_type``."""
+    """A fitted price list. On the log scale, a rental costs the curve plus its vehicle's level."""
 
-    priced_types: list[str]
-    log_amount: Column
+    #: An expression on prepared rentals with a positive duration.
+    curve: Column
+    #: The ``price_level`` of every listed ``vehicle_id``, which is that of its type.
+    levels: DataFrame
+    #: The level of unlisted vehicles, and of types that have never been charged for.
+    usual_level: float
 
     @classmethod
     def fit(cls, rentals: DataFrame, vehicles: DataFrame) -> "PriceModel":
-        """Learn from the rentals with a positive duration and amount; without any, predict 1.
+        """Learn from prepared rentals with a positive duration and amount; without any, predict 1.
 
-        They are first averaged into cells of type, month, direction and length. There are some
-        thousands of those, however long the log is.
+        The log is read once and joined to nothing. It is averaged per vehicle, and into cells of
+        month, direction and length. The scatter of the cells less that of the types' means is
+        the scatter within types, which gives the curve however many types there are.
         """
-        types = having(vehicles, "vehicle_type").groupBy(_tidy_type().alias("name")).count()
-        commonest = types.orderBy(F.desc("count"), "name").take(_PRICED_TYPES)
-        priced_types = [row.name for row in commonest]
-        length = F.col("length")
-        cells = checkpoint(
-            _with_traits(rentals.where(is_chargeable()), priced_types)
-            .groupBy("priced_type", "month", "one_way", F.floor(length * _LENGTH_STEPS))
+        features = _features()
+        names = [*(f"feature_{n}" for n in range(len(features))), "log_amount"]
+        cell = [F.month("rental_date"), _is_one_way(), F.floor(_length() * _LENGTH_STEPS)]
+        means = checkpoint(
+            rentals.where(is_chargeable())
+            .select("vehicle_id", F.struct(*cell), *features, F.log("total_amount"))
+            .toDF("vehicle_id", "cell", *names)
+            .groupingSets([["vehicle_id"], ["cell"]], "vehicle_id", "cell")
             .agg(
+                (F.grouping("cell") == 0).alias("is_cell"),
                 F.count("*").alias("rentals"),
-                F.avg(length).alias("length"),
-                F.avg(F.log("total_amount")).alias("log_amount"),
+                *[F.avg(name).alias(name) for name in names],
             )
         )
-        if cells.isEmpty():
-            return cls(priced_types, F.lit(0.0))
-        features = [
-            length,
-            *[F.greatest(length - math.log1p(hours), F.lit(0.0)) for hours in _KNOT_HOURS],
-            *[indicator(F.col("priced_type") == name) for name in priced_types],
-            *yearly_waves(F.col("month") / 12, harmonics=1),
-            F.col("one_way"),
-        ]
-        return cls(priced_types, fit_linear(cells, features, F.col("log_amount"), F.col("rentals")))
-
-    def predict(self, rentals: DataFrame) -> DataFrame:
-        """Add ``predicted_amount``, which is meaningful for rentals with a positive duration."""
-        amount = F.exp(clamp(self.log_amount, *_LOG_AMOUNT_RANGE))
-        return _with_traits(rentals, self.priced_types).select(
-            *rentals.columns, amount.alias("predicted_amount")
+        fleet, count = vehicle_types(vehicles), F.col("rentals")
+        types = checkpoint(
+            means.where("NOT is_cell")
+            .join(fleet, "vehicle_id", "left")
+            .groupBy("vehicle_type")
+            .agg(F.sum(count), *[F.sum(count * F.col(name)) / F.sum(count) for name in names])
+            .toDF("vehicle_type", "rentals", *names)
         )
+        signed = means.where("is_cell").select(count, *names).union(types.select(-count, *names))
+        *inputs, label = map(F.col, names)
+        weights = ridge_weights(scatter(signed, [*inputs, label], count), [_RIDGE] * len(inputs))
+
+        level = label - weighted_sum(inputs, weights)
+        (usual,) = types.agg(or_zero(F.sum(count * level) / F.sum(count))).first()
+        priced = lookup(fleet, types.select("vehicle_type", level.alias("level")), "vehicle_type")
+        levels = priced.select("vehicle_id", F.coalesce("level", F.lit(usual)).alias("price_level"))
+        return cls(weighted_sum(features, weights), stored(levels, "price-levels"), usual)
+
+    def log_amount(self) -> Column:
+        """The log of the expected amount of a prepared rental that is joined to ``levels``."""
+        level = F.coalesce("price_level", F.lit(self.usual_level))
+        return clamp(self.curve + level, *_LOG_AMOUNT_RANGE)
 
 
 def predict_rental_amount(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -> DataFrame:
@@ -79,19 +97,18 @@ def predict_rental_amount(rentals: DataFrame, vehicles: DataFrame, cutoff: date)
     """
     lasting = valid_rentals(rentals).where(F.col("rental_duration_hours") > 0)
     is_past = F.col("rental_date") < F.lit(cutoff)
-    past, recent = (
-        join_rentals(lasting.where(period), vehicle_types(vehicles), "vehicle_id", log=rentals)
-        for period in (is_past, ~is_past)
-    )
-    predicted = PriceModel.fit(past, vehicles).predict(recent)
-    return predicted.select("rental_id", "vehicle_id", "total_amount", "predicted_amount")
+    prices = PriceModel.fit(lasting.where(is_past), vehicles)
+    recent = join_rentals(lasting.where(~is_past), prices.levels, "vehicle_id", log=rentals)
+    predicted = F.exp(prices.log_amount()).alias("predicted_amount")
+    return recent.select("rental_id", "vehicle_id", "total_amount", predicted)
 
 
 def vehicle_types(vehicles: DataFrame) -> DataFrame:
     """The latest known type of each listed vehicle, without padding and in lower case."""
     listing = F.struct(parse_time("last_update_timestamp"), _tidy_type().alias("vehicle_type"))
     latest = F.max(F.when(F.col("vehicle_type").isNotNull(), listing))
-    return vehicles.groupBy("vehicle_id").agg(latest["vehicle_type"].alias("vehicle_type"))
+    listed = having(vehicles, "vehicle_id").groupBy("vehicle_id")
+    return listed.agg(latest["vehicle_type"].alias("vehicle_type"))
 
 
 def is_chargeable() -> Column:
@@ -104,12 +121,15 @@ def _tidy_type() -> Column:
     return F.lower(F.trim("vehicle_type"))
 
 
-def _with_traits(rentals: DataFrame, priced_types: list[str]) -> DataFrame:
-    return rentals.withColumns(
-        {
-            "priced_type": F.when(F.col("vehicle_type").isin(priced_types), F.col("vehicle_type")),
-            "month": F.month("rental_date"),
-            "one_way": indicator(F.col("pickup_location") != F.col("dropoff_location")),
-            "length": F.log1p("rental_duration_hours"),
-        }
-    )
+def _length() -> Column:
+    return F.log1p("rental_duration_hours")
+
+
+def _is_one_way() -> Column:
+    return indicator(F.col("pickup_location") != F.col("dropoff_location"))
+
+
+def _features() -> list[Column]:
+    bends = [F.greatest(_length() - math.log1p(hours), F.lit(0.0)) for hours in _KNOT_HOURS]
+    season = yearly_waves(F.month("rental_date") / 12, harmonics=1)
+    return [_length(), *bends, *season, _is_one_way()]

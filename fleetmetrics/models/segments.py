@@ -5,16 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.numbers import clamp, or_zero
+from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.times import to_hours
 from fleetmetrics.operators.prepare import having
 from fleetmetrics.operators.totals import rental_totals
 from fleetmetrics.session import checkpoint
 
 _TRAITS = ("rentals", "total_spent", "total_hours")
-# The grid has 65 steps per trait: eight per standard deviation, out to four on either side.
-_GRID_STEPS = 8
-_GRID_REACH = 4.0
 _NO_SPREAD = 1e-9
 
 
@@ -32,7 +29,7 @@ def cluster_customers(rentals: DataFrame, k: int = 5) -> DataFrame:
             to_hours(or_zero("seconds")).alias("total_hours"),
         )
     )
-    if customers.isEmpty():
+    if k == 1 or customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
     points = customers.withColumn("point", F.array(*_standardized(customers)))
     clustered = points.withColumn("cluster", _nearest(_centres(points, k)))
@@ -52,21 +49,9 @@ def _standardized(customers: DataFrame) -> list[Column]:
 
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
-    """Run k-means on the customer counts of a fixed grid, so that no iteration rereads customers.
-
-    The grid is small, and putting it in one order makes the result the same on any cluster.
-    """
-    snapped = [
-        F.rint(clamp(F.col("point")[axis], -_GRID_REACH, _GRID_REACH) * _GRID_STEPS) / _GRID_STEPS
-        for axis in range(len(_TRAITS))
-    ]
-    cells = points.groupBy(F.array(*snapped).alias("cell")).count()
-    grid = checkpoint(cells.repartition(1).sortWithinPartitions("cell"))
-    few = grid.take(k + 1)
-    if len(few) <= k:
-        return [row.cell for row in few]
-    kmeans = KMeans(k=k, weightCol="count", initMode="random", seed=0, maxIter=40, tol=0.01)
-    model = kmeans.fit(grid.select(array_to_vector(F.col("cell")).alias("features"), "count"))
+    """Distributed k-means on all points. Fewer distinct points than ``k`` give fewer centres."""
+    kmeans = KMeans(k=k, seed=0, maxIter=40, tol=0.01)
+    model = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -1,6 +1,7 @@
 """The models, judged on rentals that they have not seen."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -201,9 +202,77 @@ def test_fleet_shares_solve_the_balance_equations(spark, sample_tables):
     np.testing.assert_allclose(found.fleet_share, expected, rtol=0, atol=1e-11)
 
 
-def test_a_route_network_that_is_spread_over_tasks_gives_the_same_result(spark):
-    routes = [(1, 1)] * 9 + [(2, 2)] * 9 + [(1, 2), (2, 1), (2, 3), (4, 1)]
+def test_fleet_shares_with_a_dead_end_and_a_station_that_only_loses(spark):
+    routes = [(1, 2), (2, 2), (2, 3), (2, 3)]
     log = [rental(pickup_location=a, dropoff_location=b) for a, b in routes]
-    rentals = frame(spark, "rental_transactions", log)
-    spread = fleet_drift_shares(rentals, relocation=0.5, routes_per_task=1)
-    assert_same(spread, fleet_drift_shares(rentals, relocation=0.5))
+    found = fleet_drift_shares(frame(spark, "rental_transactions", log), relocation=0.5)
+    expected = [(1, 0.25, 0.125), (2, 0.75, 0.525), (3, 0.0, 0.35)]
+    np.testing.assert_allclose(rows(found), expected)
+
+
+def test_each_of_twenty_types_has_its_own_price_whatever_its_usual_length(spark):
+    prices = {f"type {n}": 20.0 * 1.3**n for n in range(20)}
+    fleet = [{"vehicle_id": kind, "vehicle_type": kind} for kind in prices]
+    log = [
+        rental(day, f"{day} {hours:02}:00", price * (1 + hours), vehicle_id=kind)
+        for n, (kind, price) in enumerate(prices.items())
+        for day, hours in (("2023-08-01", n + 1), ("2023-08-02", n + 3), ("2024-08-01", 5))
+    ]
+    tables = frame(spark, "rental_transactions", log), frame(spark, "vehicles", fleet)
+    found = predict_rental_amount(*tables, CUTOFF).toPandas()
+    np.testing.assert_allclose(found.predicted_amount, found.total_amount, rtol=0.03)
+
+
+def forecast_total(spark, rentals_by_age: dict[int, int]) -> float:
+    log = [
+        rental(CUTOFF - timedelta(age), pickup_location=1)
+        for age, count in rentals_by_age.items()
+        for _ in range(count)
+    ]
+    found = forecast_location_demand(frame(spark, "rental_transactions", log), CUTOFF)
+    return found.agg(F.sum("predicted_rentals")).first()[0]
+
+
+def test_one_more_day_of_history_barely_moves_the_forecast(spark):
+    growing = [{age: 30 - age // 15 for age in range(1, days + 1)} for days in (365, 366)]
+    shorter, longer = (forecast_total(spark, history) for history in growing)
+    assert shorter == pytest.approx(longer, rel=0.01)
+
+
+def test_rentals_older_than_three_years_shape_the_forecast(spark):
+    assert forecast_total(spark, dict.fromkeys(range(1200, 1500), 4)) == pytest.approx(4 * 92)
+
+
+def test_far_apart_outliers_get_different_segments(spark):
+    amounts = [84.0 + n % 32 for n in range(3000)] + [1e4] * 3 + [1e8] * 3
+    log = [rental(amount=amount, user_id=f"u{n}") for n, amount in enumerate(amounts)]
+    found = cluster_customers(frame(spark, "rental_transactions", log)).where("total_spent > 200")
+    assert rows(found, "total_spent", "segment") == [(1e4, 4)] * 3 + [(1e8, 5)] * 3
+
+
+def test_a_larger_overcharge_ranks_strictly_higher(spark):
+    trip = {"user_id": "u1", "vehicle_id": "v1", "pickup_location": 1}
+    amounts = [50.0] * 40_000 + [5e6, 5e9]
+    log = [rental("2024-01-01", "2024-01-01 05:00", amount, **trip) for amount in amounts]
+    others = frame(spark, "vehicles", []), frame(spark, "users", [])
+    found = score_unusual_rentals(frame(spark, "rental_transactions", log), *others)
+    assert rows(found.distinct(), "rank", "total_amount") == [(1, 5e9), (2, 5e6), (3, 50.0)]
+
+
+def test_churn_and_spend_learn_from_the_oldest_horizons_too(spark):
+    def outlook(months_of_others: list[str]) -> tuple[float, float]:
+        log = [rental("2024-06-01", amount=10.0, user_id="new")]
+        log += [
+            rental(f"{month}-01", amount=10.0, user_id=f"u{n}")
+            for n in range(20)
+            for month in months_of_others
+        ]
+        rentals = frame(spark, "rental_transactions", log)
+        found = predict_customer_churn(rentals, CUTOFF), predict_customer_spend(rentals, CUTOFF)
+        return tuple(result.where("user_id = 'new'").first()[-1] for result in found)
+
+    # Years ago, newcomers either all came back once, or none of them did.
+    churn, spend = outlook(["2020-06", "2020-09"])
+    churn_otherwise, no_spend = outlook(["2020-06"])
+    assert churn < 0.5 < churn_otherwise
+    assert spend > no_spend == 0
