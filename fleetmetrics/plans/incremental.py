@@ -13,24 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetmetrics.functions.numbers import finite, or_zero
 from fleetmetrics.functions.times import to_hours
 from fleetmetrics.operators.marts import location_mart
 from fleetmetrics.operators.prepare import duration_seconds, parse_rental_times
 from fleetmetrics.plans.rental_table import RentalTable
-from fleetmetrics.session import fits_broadcast
+from fleetmetrics.session import checkpoint
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.versions import Snapshots, Versions
 
+# Amounts are summed as decimals, so that taking one back leaves no rounding residue. A decimal is
+# too narrow for all doubles, so each ``magnitude`` has its own sum, in its own unit. Magnitude 0
+# holds everything from a thousandth to a billion.
+_MAGNITUDE_BITS, _FRACTION_BITS, _LEAST_MAGNITUDE = 40, 10, -25
+_MONEY_SUMS = {"priced": "bigint", "spent": "decimal(38, 18)"}
+# Up to so many stations are named in a filter, which lets a scan skip the pages of the others.
+_NAMED_STATIONS = 1000
+
 
 class IncrementalTotals(ABC):
     """Sums per key over the current rentals. Subclasses say what one rental contributes."""
 
     #: Column definitions of the keys, and of the sums beside the ``rentals`` count.
     keys: dict[str, str]
-    sums: dict[str, str] = {}
+    sums: dict[str, str]
     #: Once more refreshes than this have stored differences, the totals are stored whole again.
-    max_differences = 0
+    max_differences = 30
 
     def __init__(self, table: RentalTable, path: str):
         columns = {**self.keys, "rentals": "bigint", **self.sums}
@@ -49,8 +58,9 @@ class IncrementalTotals(ABC):
         included = max(snapshot + since, default=-1)
         pending = [number for number in self._table.versions() if number > included]
         if pending:
+            is_change = reduce(operator.or_, [F.col(name) != 0 for name in ("rentals", *self.sums)])
             store = self._differences if snapshot else self._snapshots
-            store.write(pending[-1], self._differences_of(pending))
+            store.write(pending[-1], self._advance(included, pending).where(is_change))
         _, since = self._stored_versions()
         if len(since) > self.max_differences:
             self._snapshots.write(since[-1], self.sums_per_key())
@@ -58,10 +68,9 @@ class IncrementalTotals(ABC):
     def sums_per_key(self) -> DataFrame:
         """The sums as of the last refresh, for each key that has rentals."""
         snapshot, since = self._stored_versions()
-        totals = self._snapshots.read(snapshot)
-        if not since:
-            return totals
-        return self._apply(self._differences.read(since), totals).where(F.col("rentals") > 0)
+        rows = self._snapshots.read(snapshot).unionByName(self._differences.read(since))
+        sums = [F.sum(name).alias(name) for name in ("rentals", *self.sums)]
+        return rows.groupBy(*self.keys).agg(*sums).where(F.col("rentals") > 0)
 
     def superseded(self) -> list[str]:
         """The folders of earlier snapshots, which may be expired once their readers are done."""
@@ -70,114 +79,141 @@ class IncrementalTotals(ABC):
     def _stored_versions(self) -> tuple[list[int], list[int]]:
         """The number of the last snapshot, if any, and those of the differences stored since."""
         snapshot = self._snapshots.committed()[-1:]
-        last = max(snapshot, default=-1)
-        return snapshot, [number for number in self._differences.committed() if number > last]
-
-    def _differences_of(self, versions: list[int]) -> DataFrame:
-        """What the table's ``versions`` add to each key's sums, unless that comes to nothing."""
-        change = F.col("change")
-        signed = self.contributions(self._table.changes(versions)).select(
-            *self.keys,
-            change.alias("rentals"),
-            *[F.when(change > 0, F.col(n)).otherwise(-F.col(n)).alias(n) for n in self.sums],
-        )
-        is_change = reduce(operator.or_, [F.col(name) != 0 for name in ("rentals", *self.sums)])
-        return self._add_up(signed).where(is_change)
+        later = [number for number in self._table.versions() if snapshot and number > snapshot[0]]
+        return snapshot, list(filter(self._differences.has, later))
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("rentals", *self.sums)]
-        return rows.groupBy(*self.keys).agg(*sums)
+    def _advance(self, included: int, pending: list[int]) -> DataFrame:
+        """What the ``pending`` versions add to each key's sums as of version ``included``."""
+        return self._signed_sums(pending)
 
-    def _apply(self, differences: DataFrame, totals: DataFrame) -> DataFrame:
-        """Add ``differences`` to their keys. If they are few, the other totals are not shuffled."""
-        if not fits_broadcast(differences):
-            return self._add_up(totals.unionByName(differences))
-        same_key = reduce(operator.and_, [totals[k].eqNullSafe(differences[k]) for k in self.keys])
-        touched = totals.join(differences, same_key, "left_semi")
-        untouched = totals.join(differences, same_key, "left_anti")
-        return untouched.unionByName(self._add_up(touched.unionByName(differences)))
+    def _signed_sums(self, versions: list[int], *besides: Column) -> DataFrame:
+        change = F.col("change")
+        signed = {n: F.when(change > 0, F.col(n)).otherwise(-F.col(n)) for n in self.sums}
+        sums = [F.sum(value).alias(name) for name, value in {"rentals": change, **signed}.items()]
+        contributions = self.contributions(self._table.changes(versions))
+        return contributions.groupBy(*self.keys).agg(*sums, *besides)
 
 
 class UserTotals(IncrementalTotals):
-    """Rentals, spend and hours, in one stored row per user id.
+    """Rentals, spend and hours per user id. A refresh writes only the users that it touches."""
 
-    Spend is kept as a decimal, so that taking back an amount leaves no rounding residue.
-    """
-
-    keys = {"user_id": "string"}
-    sums = {"priced": "bigint", "spent": "decimal(38, 12)", "timed": "bigint", "seconds": "bigint"}
+    keys = {"user_id": "string", "magnitude": "int"}
+    sums = {**_MONEY_SUMS, "timed": "bigint", "seconds": "bigint"}
 
     def contributions(self, changes: DataFrame) -> DataFrame:
-        spent = F.col("total_amount").try_cast(self.sums["spent"])
-        return parse_rental_times(changes).withColumns(
-            {
-                "priced": spent.isNotNull().cast("int"),
-                "spent": spent,
-                "timed": duration_seconds().isNotNull().cast("int"),
-                "seconds": duration_seconds(),
-            }
-        )
+        seconds = duration_seconds()
+        timed = {"timed": seconds.isNotNull().cast("int"), "seconds": seconds}
+        return parse_rental_times(changes).withColumns({**_money(), **timed})
 
     def read(self) -> DataFrame:
-        """The totals; spend and hours are null for a user with no amount or no duration."""
-        return self.sums_per_key().select(
-            "user_id",
-            F.col("rentals").alias("user_total_transactions"),
-            F.when(F.col("priced") > 0, F.col("spent").cast("double")).alias("user_total_spent"),
-            F.when(F.col("timed") > 0, to_hours(F.col("seconds"))).alias("user_total_hours"),
+        """One row per user; spend and hours are null for one with no amount or no duration."""
+        return self.sums_per_key().groupBy("user_id").agg(
+            F.sum("rentals").alias("user_total_transactions"),
+            _total_spent().alias("user_total_spent"),
+            F.when(F.sum("timed") > 0, to_hours(F.sum("seconds"))).alias("user_total_hours"),
         )
 
 
 class StationTotals(IncrementalTotals):
     """What the station mart needs, in a form from which a rental can be taken back.
 
-    Extremes and distinct counts cannot be subtracted from, but counts can. So a station's rentals
-    are counted per amount, in rows without a vehicle, and once more per vehicle. These counts grow
-    with the fleet, so a month of nightly refreshes writes only those that change.
+    Sums are kept per station and vehicle, which also tells when a vehicle's last rental there is
+    gone. Extremes cannot be subtracted from. They are kept per station, and looked for again only
+    at the stations where one has been taken back.
     """
 
-    keys = {"pickup_location": "bigint", "vehicle_id": "string", "amount": "double"}
-    max_differences = 30
+    keys = {"pickup_location": "bigint", "vehicle_id": "string", "magnitude": "int"}
+    sums = _MONEY_SUMS
+
+    def __init__(self, table: RentalTable, path: str):
+        super().__init__(table, path)
+        schema = StructType.fromDDL("pickup_location bigint, largest double, smallest double")
+        self._extremes = Snapshots(table.spark, join_path(path, "extremes"), schema)
 
     def contributions(self, changes: DataFrame) -> DataFrame:
-        per_vehicle = F.col("per_vehicle")
-        return (
-            changes.withColumn("per_vehicle", F.explode(F.lit([False, True])))
-            .where(~per_vehicle | F.col("vehicle_id").isNotNull())
-            .withColumns(
-                {
-                    "vehicle_id": F.when(per_vehicle, F.col("vehicle_id")),
-                    "amount": F.when(~per_vehicle, F.col("total_amount")),
-                }
-            )
-        )
+        return changes.withColumns(_money())
 
     def read(self) -> DataFrame:
         """One row per station, as ``fleetmetrics.operators.marts.location_mart`` takes it."""
-
-        def rentals(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("rentals")))
-
+        snapshot, since = self._stored_versions()
+        extremes = self._extremes.read((snapshot + since)[-1:])
         return (
             self.sums_per_key()
+            .unionByName(extremes, allowMissingColumns=True)
             .groupBy("pickup_location")
             .agg(
-                rentals(F.col("vehicle_id").isNull()).alias("rentals"),
-                rentals(F.col("amount").isNotNull()).alias("priced_rentals"),
-                F.sum(F.col("amount") * F.col("rentals")).alias("revenue"),
-                F.max("amount").alias("largest"),
-                F.min("amount").alias("smallest"),
-                F.count("vehicle_id").alias("unique_vehicles"),
+                F.sum("rentals").alias("rentals"),
+                F.sum("priced").alias("priced_rentals"),
+                _total_spent().alias("revenue"),
+                *_extremes_of("largest", "smallest"),
+                F.count_distinct("vehicle_id").alias("unique_vehicles"),
             )
+            .where(F.col("rentals") > 0)
         )
 
+    def _advance(self, included: int, pending: list[int]) -> DataFrame:
+        """Also stores the new extremes, which count only once the sums have been stored too."""
+        added, taken = (F.when(F.col("change") == sign, F.col("total_amount")) for sign in (1, -1))
+        taken_range = [F.max(taken).alias("largest_taken"), F.min(taken).alias("smallest_taken")]
+        sums = checkpoint(self._signed_sums(pending, *_extremes_of(added, added), *taken_range))
+        before = self._extremes.read([included] if included >= 0 else [])
+        self._extremes.write(pending[-1], self._new_extremes(before, sums))
+        return sums
+
+    def _new_extremes(self, before: DataFrame, sums: DataFrame) -> DataFrame:
+        lost_largest = F.max("largest_taken") >= F.max("largest")
+        is_lost = (lost_largest | (F.min("smallest_taken") <= F.min("smallest"))).eqNullSafe(True)
+        widened = checkpoint(
+            sums.unionByName(before, allowMissingColumns=True)
+            .groupBy("pickup_location")
+            .agg(*_extremes_of("largest", "smallest"), is_lost.alias("is_lost"))
+        )
+        station = F.col("pickup_location")
+        lost = widened.where("is_lost").select(station.alias("lost"))
+        named = [row["lost"] for row in lost.take(_NAMED_STATIONS + 1)]
+        if not named:
+            return widened
+        if len(named) > _NAMED_STATIONS:
+            rentals = self._table.read().join(lost, station.eqNullSafe(F.col("lost")), "left_semi")
+        else:
+            is_named = station.isin([number for number in named if number is not None])
+            rentals = self._table.read().where(is_named | (station.isNull() & F.lit(None in named)))
+        found = rentals.groupBy(station).agg(*_extremes_of("total_amount", "total_amount"))
+        return widened.where("NOT is_lost").drop("is_lost").unionByName(found)
+
 
 def update_location_mart(table: RentalTable, locations: DataFrame, output: str) -> str:
     """Bring ``<output>/location_metrics`` in line with ``table``, and return its path.
 
     Call it after loading the table and after each merge. The mart equals a fresh build on the
-    current rentals, but only their changes are read. Its counts are kept in ``station_totals``.
+    current rentals, but only their changes are regrouped. Its sums are kept in ``station_totals``.
     """
     totals = StationTotals(table, join_path(output, "station_totals"))
     totals.refresh()
     return write_mart(location_mart(totals.read(), locations), output, "location_metrics")
+
+
+def _money() -> dict[str, Column]:
+    """A rental's ``magnitude``, and what it adds to the ``_MONEY_SUMS``."""
+    amount = finite("total_amount")
+    magnitude = or_zero(F.floor((F.log2(F.abs(amount)) + _FRACTION_BITS) / _MAGNITUDE_BITS))
+    magnitude = F.greatest(magnitude, F.lit(_LEAST_MAGNITUDE)).cast("int")
+    return {
+        "magnitude": magnitude,
+        "priced": amount.isNotNull().cast("int"),
+        "spent": (amount / _unit(magnitude)).cast(_MONEY_SUMS["spent"]),
+    }
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.pow(2.0, magnitude * _MAGNITUDE_BITS)
+
+
+def _total_spent() -> Column:
+    """The money of all magnitudes together; null without any amount."""
+    spent = F.col("spent").cast("double") * _unit(F.col("magnitude"))
+    return F.sum(F.when(F.col("priced") > 0, spent))
+
+
+def _extremes_of(highs: Column | str, lows: Column | str) -> list[Column]:
+    return [F.max(highs).alias("largest"), F.min(lows).alias("smallest")]

@@ -6,8 +6,9 @@ everything. A merge therefore never opens the log. The table's folder holds:
 - ``log``: the rentals that it started with, bucketed by rental id.
 - ``version-<n>-*``: the deliveries that won in one merge, and the earlier ones that they replaced.
   ``fleetmetrics.plans.incremental`` updates totals from these.
-- ``settled-<n>``: the newest delivery of every rental as of that version, bucketed by rental id.
-  It is written now and then, so that a merge shuffles only recent deliveries and not all history.
+- ``settled-<n>``: the newest delivery of every rental as of that version, bucketed by rental id,
+  and those that were set aside. It is written now and then, so that neither a merge nor a read
+  opens the versions before it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ ADDED, REPLACED, SET_ASIDE = 1, -1, 0
 # ``is_first`` marks the first delivery of a rental id, which also replaces its rows in the log.
 _CHANGES = StructType([*DELIVERIES]).add("change", IntegerType()).add("is_first", BooleanType())
 _LOG_VERSION = 0
+# What rows are bucketed by, and what they are sorted by within a bucket.
+_LAYOUT = ("rental_id", "pickup_location")
 
 
 class RentalTable:
@@ -47,12 +50,13 @@ class RentalTable:
         self.path = str(path)
         self.rows_per_bucket = rows_per_bucket
         self.settle_every = settle_every
-        self._log = BucketedTable(spark, join_path(path, "log"), RENTALS, "rental_id")
+        self._log = BucketedTable(spark, join_path(path, "log"), RENTALS, *_LAYOUT)
         self._merges = Versions(spark, path, _CHANGES)
+        self._known_merges = self._merges.committed()
 
     def versions(self) -> list[int]:
         """The versions so far: 0 for the log, if loaded, and one per merge that held news."""
-        merges = self._merges.committed()
+        merges = self._merge_numbers()
         return [_LOG_VERSION, *merges] if self._log.exists() else merges
 
     def load(self, rentals: DataFrame) -> None:
@@ -63,11 +67,15 @@ class RentalTable:
 
     def read(self) -> DataFrame:
         """The current rentals, with the ``delivery_id`` that brought each; null for the log's."""
-        merges = self._merges.committed()
+        merges = self._merge_numbers()
         newest = self._newest(merges).select(*RENTALS.names, "delivery_id")
         if not self._log.exists():
             return newest
-        undelivered = self._log.join(self._first_delivered(merges), "left_anti")
+        settled, recent = self._history(merges)
+        delivered = self._first_delivered(recent)
+        if settled:
+            delivered = delivered.union(settled.read().select("rental_id"))
+        undelivered = self._log.join(delivered, "left_anti")
         return newest.unionByName(undelivered, allowMissingColumns=True)
 
     def changes(self, versions: list[int]) -> DataFrame:
@@ -84,7 +92,9 @@ class RentalTable:
 
     def set_aside(self) -> DataFrame:
         """The deliveries that could not be merged because they have no rental id."""
-        return self._merged(self._merges.committed(), SET_ASIDE).select(DELIVERIES.names)
+        settled, recent = self._history(self._merge_numbers())
+        rows = self._merged(recent, SET_ASIDE).select(DELIVERIES.names)
+        return rows.unionByName(settled.without_key()) if settled else rows
 
     def merge(self, deliveries: DataFrame) -> bool:
         """Let the newest delivery of each rental id replace all stored rows with that id.
@@ -93,12 +103,12 @@ class RentalTable:
         and all earlier ones. So batches may come in any order or twice, and a stopped merge can be
         run again. Each record must have its own ``delivery_id``. Returns whether anything was new.
         """
-        merges = self._merges.committed()
+        merges = self._merge_numbers()
         with_id = having(deliveries, "rental_id")
         without_id = (
             deliveries.where(F.col("rental_id").isNull())
             .dropDuplicates()
-            .join(self._merged(merges, SET_ASIDE), "delivery_id", "left_anti")
+            .join(self.set_aside(), "delivery_id", "left_anti")
             .withColumn("change", F.lit(SET_ASIDE))
         )
         winners = _supersede(self._rivals(merges, with_id), with_id)
@@ -109,12 +119,19 @@ class RentalTable:
         self._merges.write(merges[-1], news)
         _, recent = self._history(merges)
         if len(recent) >= self.settle_every:
-            self._settled(merges[-1]).write(self._newest(merges), self.rows_per_bucket)
+            lasting = self._newest(merges).unionByName(self.set_aside())
+            self._settled(merges[-1]).write(lasting, self.rows_per_bucket)
         return True
 
+    def _merge_numbers(self) -> list[int]:
+        """All merges. The folder was listed when the table was opened; later ones follow on."""
+        last = max(self._known_merges, default=_LOG_VERSION)
+        self._known_merges += self._merges.consecutive(last + 1)
+        return list(self._known_merges)
+
     def _settled(self, version: int) -> BucketedTable:
         folder = join_path(self.path, f"settled-{version}")
-        return BucketedTable(self.spark, folder, DELIVERIES, "rental_id")
+        return BucketedTable(self.spark, folder, DELIVERIES, *_LAYOUT)
 
     def _history(self, merges: list[int]) -> tuple[BucketedTable | None, list[int]]:
         """The last settled deliveries, if any, and the merges since."""
@@ -143,7 +160,7 @@ class RentalTable:
         if not settled:
             return newest
         corrected = replaced.select("rental_id").distinct()
-        return newest.unionByName(settled.join(corrected, "left_anti"))
+        return newest.unionByName(having(settled.join(corrected, "left_anti"), "rental_id"))
 
     def _first_delivered(self, merges: list[int]) -> DataFrame:
         """The rental ids that ``merges`` brought for the first time, each of them once."""

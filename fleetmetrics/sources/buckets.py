@@ -1,36 +1,42 @@
 """A large table that is written once and joined on one key many times, without being shuffled."""
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmetrics.operators.skew import hot_keys
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, sample_keys
+from fleetmetrics.session import SHUFFLE_PARTITIONS, no_rows
 from fleetmetrics.sources import storage
 from fleetmetrics.sources.storage import join_path
 
 ROWS_PER_BUCKET = 2_000_000
 # The most that Spark accepts by default.
 _MAX_BUCKETS = 100_000
-_BUCKETED, _LAYOUT, _PLAIN = "bucketed", "layout.json", "plain"
+# Parquet skips data a page at a time.
+_ROWS_PER_PAGE = 2000
+_LAYOUT, _ROWS = "layout.json", "rows"
 
 
 class BucketedTable:
-    """Parquet files under ``path``, bucketed by ``key`` if there is a bucket's worth for each core.
+    """Parquet files under ``path``, in one or more buckets of ``key``, each sorted by ``order``.
 
     A bucket is read by one task. So rows with a null or hot key lie in plain files beside the
-    buckets, where Spark can split them; a small table lies there whole.
+    buckets, where Spark can split them. A filter on ``order`` skips most pages of every file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, order: str):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.key = key
+        self.order = order
 
     def exists(self) -> bool:
         """Whether a write has been completed."""
@@ -41,57 +47,65 @@ class BucketedTable:
         if self.exists():
             raise FileExistsError(f"{self.path} is already written")
         folder = storage.unused_path(storage.qualify(self.spark, self.path), "attempt")
-        plain, hot = rows.select(self.schema.names), []
-        cores = self.spark.sparkContext.defaultParallelism
-        # Whole waves of tasks, so that none runs on a mostly idle cluster.
-        buckets = min(plain.count() // (rows_per_bucket * cores) * cores, _MAX_BUCKETS)
-        if buckets:
-            hot = hot_keys(plain, self.key, rows_per_bucket)
-            is_crowded = F.col(self.key).isNull() | F.col(self.key).isin(hot)
-            self._write_buckets(plain.where(~is_crowded), join_path(folder, _BUCKETED), buckets)
-            plain = plain.where(is_crowded)
+        size, hot = sample_keys(rows, self.key, min(rows_per_bucket, HOT_KEY_ROWS))
+        buckets = min(max(math.ceil(size / rows_per_bucket), 1), _MAX_BUCKETS)
         layout = json.dumps({"buckets": buckets, "hot": hot})
         storage.write_note(self.spark, join_path(folder, _LAYOUT), layout)
-        plain.write.parquet(join_path(folder, _PLAIN))
-        storage.require_committed(self.spark, join_path(folder, _PLAIN))
+
+        # Each bucket is written by a task of its own, and further tasks share the crowded rows.
+        is_crowded = F.col(self.key).isNull() | F.col(self.key).isin(hot)
+        further = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        task = F.when(is_crowded, buckets + F.spark_partition_id() % further)
+        writer = (
+            rows.select(*self.schema.names, is_crowded.alias("crowded"))
+            .withColumn("task", task.otherwise(F.pmod(F.hash(self.key), buckets)))
+            .repartitionById(buckets + further, "task")
+            .drop("task")
+            .write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+            .partitionBy("crowded")
+            .bucketBy(buckets, self.key)
+            .sortBy(self.order)
+        )
+        with _passing_table(self.spark) as table:
+            writer.saveAsTable(table, "parquet", path=join_path(folder, _ROWS))
+        storage.require_committed(self.spark, join_path(folder, _ROWS))
 
     def read(self) -> DataFrame:
         """All rows."""
-        plain, bucketed, _ = self._parts()
-        return plain if bucketed is None else bucketed.unionByName(plain)
+        plain, bucketed, _ = self._parts
+        return bucketed.unionByName(plain)
+
+    def without_key(self) -> DataFrame:
+        """The rows whose key is null. No bucket is opened."""
+        plain, _, _ = self._parts
+        return plain.where(F.col(self.key).isNull())
 
     def join(self, other: DataFrame, how: str) -> DataFrame:
         """An inner or left join of any kind to ``other``, which must have one row per key."""
-        plain, bucketed, hot = self._parts()
-        if bucketed is None:
-            return plain.join(other, self.key, how)
-        # One row per hot key, and ``hot_keys`` bounds their number.
+        plain, bucketed, hot = self._parts
+        # One row per hot key, and ``sample_keys`` bounds their number.
         of_hot = F.broadcast(other.where(F.col(self.key).isin(hot)))
         return bucketed.join(other, self.key, how).unionByName(plain.join(of_hot, self.key, how))
 
     def _folder(self) -> str | None:
-        """The attempt that was completed, which its plain files show by being written last."""
-        done = storage.committed_folders(self.spark, self.path, f"attempt-*/{_PLAIN}")
-        return done[0].removesuffix(_PLAIN) if done else None
+        """The attempt that was completed."""
+        done = storage.committed_folders(self.spark, self.path, f"attempt-*/{_ROWS}")
+        return done[0].removesuffix(_ROWS) if done else None
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None, list]:
-        """The plain rows, the bucketed rows if there are buckets, and the hot keys."""
+    @cached_property
+    def _parts(self) -> tuple[DataFrame, DataFrame, list]:
+        """The plain rows, the bucketed rows, and the hot keys."""
         folder = self._folder()
         if folder is None:
             raise FileNotFoundError(f"No table at {self.path}")
         layout = json.loads(storage.read_note(self.spark, join_path(folder, _LAYOUT)))
-        plain = self.spark.read.schema(self.schema).parquet(join_path(folder, _PLAIN))
-        if not layout["buckets"]:
-            return plain, None, []
-        bucketed = self._read_buckets(join_path(folder, _BUCKETED), layout["buckets"])
+        plain = bucketed = no_rows(self.spark, self.schema)
+        if storage.exists(self.spark, part := join_path(folder, _ROWS, "crowded=true")):
+            plain = self.spark.read.schema(self.schema).parquet(part)
+        if storage.exists(self.spark, part := join_path(folder, _ROWS, "crowded=false")):
+            bucketed = self._read_buckets(part, layout["buckets"])
         return plain, bucketed, layout["hot"]
 
-    def _write_buckets(self, rows: DataFrame, folder: str, buckets: int) -> None:
-        # Partitions and buckets use the same hash, so each task writes one file.
-        writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key)
-        with _passing_table(self.spark) as table:
-            writer.sortBy(self.key).saveAsTable(table, "parquet", path=folder)
-
     def _read_buckets(self, folder: str, buckets: int) -> DataFrame:
         with _passing_table(self.spark) as table:
             self.spark.sql(

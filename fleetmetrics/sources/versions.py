@@ -1,10 +1,12 @@
 """Numbered Parquet folders, for tables that are updated without touching what readers see."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetmetrics.session import no_rows
 from fleetmetrics.sources import storage
 
 
@@ -27,28 +29,46 @@ class Versions:
         self._folders = {int(folder.split("-")[-2]): folder for folder in folders}
         return sorted(self._folders)
 
+    def has(self, number: int) -> bool:
+        """Whether a version is complete. Only its own attempts are looked up; nothing is listed."""
+        if number not in self._folders:
+            folder = self._last_attempt(number)
+            if storage.is_committed(self.spark, folder):
+                self._folders[number] = folder
+        return number in self._folders
+
+    def consecutive(self, first: int) -> list[int]:
+        """The numbers of the complete versions from ``first`` up to the next gap."""
+        return list(itertools.takewhile(self.has, itertools.count(first)))
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions together; no rows for no versions."""
-        if not self._folders.keys() >= set(numbers):
-            self.committed()
+        if missing := [number for number in numbers if not self.has(number)]:
+            raise FileNotFoundError(f"{self.path} lacks the versions {missing}")
         folders = [self._folders[number] for number in numbers]
         if not folders:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, number: int, rows: DataFrame) -> bool:
         """Store a version unless it is complete already, and return whether it was new."""
-        if number in self.committed():
+        if self.has(number):
             # A stream's replayed batch must still be computed, for Spark to commit its state.
             rows.write.format("noop").mode("append").save()
             return False
-        folder = storage.unused_path(self.path, f"version-{number}")
+        folder = self._last_attempt(number)
         rows.select(self.schema.names).write.parquet(folder)
         storage.require_committed(self.spark, folder)
         self._folders[number] = folder
         return True
 
+    def _last_attempt(self, number: int) -> str:
+        """The folder of a version's complete attempt, or else the first that is still unused."""
+        for attempt in itertools.count():
+            folder = storage.join_path(self.path, f"version-{number}-{attempt}")
+            if not storage.exists(self.spark, folder) or storage.is_committed(self.spark, folder):
+                return folder
+
 
 class Snapshots(Versions):
     """Versions that each hold a whole table, so that it changes in one step for its readers.

@@ -161,15 +161,21 @@ class RentalIngestStream(StreamJob):
     A resend is dropped however late it comes, while a correction is kept beside the original.
     Records are grouped rather than passed to ``dropDuplicates``, because grouping merges copies
     before the shuffle and a flood of one record would otherwise land on one task.
+
+    Each batch is a folder. Every so many are copied into one bundle of larger files, after which
+    nothing reads them again and they may be expired.
     """
 
     output_mode = "update"
     settings = _STATE_ON_DISK
+    #: Must stay the same for the life of a table.
+    batches_per_bundle = 100
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = StructType([*RENTALS]).add("rental_date", DateType())
         self._batches = Versions(spark, self.table_path, schema)
+        self._bundles = Versions(spark, join_path(self.table_path, "bundles"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the batch's own time, which stays the same when it is replayed.
@@ -183,9 +189,15 @@ class RentalIngestStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._batches.write(batch_id, batch)
+        bundle, place = divmod(batch_id, self.batches_per_bundle)
+        if place == self.batches_per_bundle - 1:
+            rows = self._batches.read(range(batch_id - place, batch_id + 1))
+            self._bundles.write(bundle, rows.hint("rebalance"))
 
     def read(self) -> DataFrame:
-        return self._batches.read(self._batches.committed())
+        bundles = self._bundles.committed()
+        loose = self._batches.consecutive(len(bundles) * self.batches_per_bundle)
+        return self._bundles.read(bundles).unionByName(self._batches.read(loose))
 
 
 class UserTotalsStream(StreamJob):

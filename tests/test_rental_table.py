@@ -5,7 +5,7 @@ import pytest
 
 from fleetmetrics.operators.marts import location_mart, location_metrics, user_totals
 from fleetmetrics.plain_sql import plain_sql
-from fleetmetrics.plans import queries
+from fleetmetrics.plans import incremental, queries
 from fleetmetrics.plans.incremental import StationTotals, UserTotals, update_location_mart
 from fleetmetrics.plans.rental_table import RentalTable, split_by_arrival
 from fleetmetrics.session import overriding
@@ -73,7 +73,7 @@ def test_a_table_in_use_is_not_loaded_again(spark, table):
 
 
 def small_buckets(rentals) -> int:
-    """A bucket size at which ``rentals`` count as large."""
+    """A bucket size at which ``rentals`` fill several buckets."""
     return rentals.count() // rentals.sparkSession.sparkContext.defaultParallelism
 
 
@@ -111,6 +111,7 @@ def test_replaced_rentals_leave_no_trace_in_the_station_mart(spark, table, tmp_p
 
 def test_totals_catch_up_on_several_merges_at_once(table, tmp_path):
     totals = UserTotals(table, tmp_path / "totals")
+    totals.max_differences = 0
     totals.refresh()
     merge(table, delivery(1, 0, "r1", 4.0, user_id="u3", start="2024-01-01", end="2024-01-02"))
     merge(table, delivery(2, 1, "r1", None, user_id="u3"))
@@ -135,7 +136,7 @@ def test_a_large_log_is_joined_without_a_shuffle(spark, messy_tables, tmp_path,
             plan = capsys.readouterr().out
             assert re.search(r"SortMergeJoin.*\n.*Sort.*\n(.*Filter.*\n)?.*Bucketed: true", plan)
     # Null ids and the id that holds a third of the log stay out of the buckets.
-    beside = spark.read.parquet(str(tmp_path / "log/*/plain"))
+    beside = spark.read.parquet(str(tmp_path / "log/*/rows/crowded=true"))
     assert set(rows(beside, "rental_id")) >= {(None,), ("r0",)}
     assert spark.catalog.listTables() == known_tables
 
@@ -156,7 +157,7 @@ def test_settled_deliveries_still_beat_older_ones_and_yield_to_newer_ones(spark,
     numbers = range(10, 10 + 2 * spark.sparkContext.defaultParallelism)
     merge(table, *[delivery(number, 0, f"s{number}") for number in numbers])
     merge(table, delivery(1, 5, "r1", 1.0), delivery(2, 5, "r2", 2.0))
-    assert list(tmp_path.glob("settled-2/*/bucketed/*.parquet"))
+    assert list(tmp_path.glob("settled-2/*/rows/crowded=false/*.parquet"))
 
     assert not merge(table, delivery(3, 4, "r1", 3.0), delivery(2, 5, "r2", 2.0))
     assert merge(table, delivery(4, 6, "r2", 4.0))
@@ -185,3 +186,56 @@ def test_station_counts_are_stored_whole_only_now_and_then(spark, table, tmp_pat
 
     snapshots = (tmp_path / "totals").glob("version-*")
     assert sorted(path.name.split("-")[1] for path in snapshots) == ["0", "3"]
+
+
+@pytest.mark.parametrize("named_stations", [1000, 0], ids=["by filter", "by join"])
+def test_extremes_that_are_taken_back_are_found_again(spark, tmp_path, monkeypatch, named_stations):
+    monkeypatch.setattr(incremental, "_NAMED_STATIONS", named_stations)
+    table, totals_path = RentalTable(spark, tmp_path / "rentals"), tmp_path / "totals"
+    log = [
+        rental(amount=float(amount), rental_id=f"{station}-{amount}", pickup_location=station)
+        for station in (None, 1, 2)
+        for amount in (1, 5, 9)
+    ]
+    table.load(frame(spark, "rental_transactions", log))
+    StationTotals(table, totals_path).refresh()
+    for night, ids in enumerate([["None-9", "1-1", "2-5"], ["1-1"]]):
+        moves = [delivery(10 * night + n, night, own, 70.0 - night) for n, own in enumerate(ids)]
+        merge(table, *[{**move, "pickup_location": 3 + n} for n, move in enumerate(moves)])
+    StationTotals(table, totals_path).refresh()
+    found = rows(StationTotals(table, totals_path).read(), "pickup_location", "smallest", "largest")
+    assert found == [(None, 1, 5), (1, 5, 9), (2, 1, 9), (3, 69, 70), (5, 70, 70)]
+
+
+def test_the_station_state_has_no_row_per_amount(spark, tmp_path):
+    table = RentalTable(spark, tmp_path / "rentals")
+    log = [rental(amount=n / 7, pickup_location=1, vehicle_id=f"v{n % 2}") for n in range(500)]
+    table.load(frame(spark, "rental_transactions", log))
+    StationTotals(table, tmp_path / "totals").refresh()
+    assert spark.read.parquet(str(tmp_path / "totals/version-0-*")).count() == 2
+
+
+def test_amounts_of_any_size_are_summed_and_taken_back_for_their_user_alone(spark, tmp_path):
+    table = RentalTable(spark, tmp_path / "rentals")
+    totals = UserTotals(table, tmp_path / "totals")
+    amounts = [1e300, 1e27, 5.0, 1e-200]
+    others = [delivery(10 + n, 0, f"other {n}", 1.0, user_id=f"u{n}") for n in range(50)]
+    merge(table, *others, *[delivery(n, 0, f"r{n}", x, user_id="a") for n, x in enumerate(amounts)])
+    for n, largest in enumerate(amounts):
+        totals.refresh()
+        (spent,) = totals.read().where("user_id = 'a'").select("user_total_spent").first()
+        assert spent == pytest.approx(largest, rel=1e-14, abs=0)
+        merge(table, delivery(100 + n, 1, f"r{n}", 0.0, user_id="a"))
+    differences = spark.read.parquet(str(tmp_path / "totals/differences/*"))
+    assert set(rows(differences, "user_id")) == {("a",)}
+
+
+def test_versions_before_the_last_settlement_are_not_opened(spark, table):
+    table.settle_every = 2
+    merge(table, delivery(1, 0, "r1", 1.0), delivery(2, 0, None, 2.0))
+    merge(table, delivery(3, 1, "r2", 3.0))
+    assert not merge(table, delivery(2, 0, None, 2.0))
+    assert current(table) == [(None, 0.1, None), ("r1", 1.0, 1), ("r2", 3.0, 3)]
+    assert rows(table.set_aside(), "delivery_id") == [(2,)]
+    opened = table.read().inputFiles() + table.set_aside().inputFiles()
+    assert not [path for path in opened if "/version-" in path]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetmetrics.plain_sql import plain_sql
+from fleetmetrics.sources import storage
 from fleetmetrics.sources.tables import Tables
 from fleetmetrics.streaming import jobs, queries
 from fleetmetrics.streaming.files import stream_deliveries, stream_rentals
@@ -82,3 +83,16 @@ def test_a_correction_moves_a_rental_to_another_user(spark, tmp_path):
     for record, expected in nights:
         write_file(tmp_path / "in", "rental_deliveries", [record])
         assert rows(job.catch_up(stream_deliveries(spark, tmp_path / "in"))) == expected
+
+
+def test_ingest_lists_no_earlier_batch_and_reads_old_ones_as_bundles(spark, tmp_path, monkeypatch):
+    job = jobs.RentalIngestStream(spark, tmp_path / "out")
+    job.batches_per_bundle = 2
+    for night in range(5):
+        write_file(tmp_path / "in", "rental_deliveries", [delivery(night, night, f"r{night}")])
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(storage, "glob")
+        job.start(stream_deliveries(spark, tmp_path / "in", files_per_batch=1)).awaitTermination()
+    assert rows(job.read(), "rental_id") == [(f"r{night}",) for night in range(5)]
+    folders = {path.split("/table/")[1].rpartition("/")[0] for path in job.read().inputFiles()}
+    assert folders == {"bundles/version-0-0", "bundles/version-1-0", "version-4-0"}
