@@ -23,6 +23,7 @@ _COMMANDS = {
     "fleet-marts": (commands.fleet_marts, "transactions vehicles locations output --multiline"),
     "customer-marts": (commands.customer_marts, "transactions users output --multiline"),
     "refresh": (commands.refresh, "root output --restated --database --multiline"),
+    "clean": (commands.clean, "root output --multiline"),
     "sql": (commands.sql, "warehouse statement results --database --format"),
     "reconcile": (commands.reconcile, "root warehouse --multiline"),
     "import": (commands.import_tables, "root output --multiline"),

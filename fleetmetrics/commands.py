@@ -6,7 +6,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics import schemas
-from fleetmetrics.plans import incremental, mart_jobs, warehouse
+from fleetmetrics.plans import clean_warehouse, incremental, mart_jobs, warehouse
 from fleetmetrics.plans.rental_table import RentalTable
 from fleetmetrics.quality.audits import reconcile_marts
 from fleetmetrics.sources import catalog, raw_inputs, uploads
@@ -63,6 +63,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         run.summary().show(truncate=False)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Publish clean tables, a quarantine of faulty rentals and marts that balance."""
+    paths = raw_inputs.require_inputs(spark, args.root)
+    inputs = mart_jobs.read_inputs(spark, paths, args.multiline, marked=False)
+    months = clean_warehouse.build_clean_warehouse(inputs, args.output)
+    months.groupBy("outcome").sum("rentals", "total_revenue").show(truncate=False)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL statement on a warehouse's marts and store the result."""
     catalog.register_marts(spark, warehouse.mart_paths(args.warehouse), args.database)
@@ -87,7 +95,8 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def import_tables(spark: SparkSession, args: Namespace) -> None:
     """Convert the four raw CSV files to new Parquet tables, for 'run' to read."""
     paths = raw_inputs.require_inputs(spark, args.root)
-    Tables(spark, args.output).write(mart_jobs.read_inputs(spark, paths, args.multiline))
+    inputs = mart_jobs.read_inputs(spark, paths, args.multiline, marked=False)
+    Tables(spark, args.output).write(inputs)
     log.info("Wrote %s to %s", ", ".join(paths), args.output)
 
 

@@ -7,9 +7,9 @@ log at every grain that the job's marts need, and the marts and the row count co
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
@@ -18,8 +18,7 @@ from fleetmetrics.operators.prepare import prepare_rentals
 from fleetmetrics.operators.totals import measures
 from fleetmetrics.schemas import DATASETS
 from fleetmetrics.session import discarding_work, run_together, stored
-from fleetmetrics.sources.csv_files import read_csv
-from fleetmetrics.sources.raw_inputs import row_counts
+from fleetmetrics.sources.csv_files import OPEN_QUOTE, read_csv
 from fleetmetrics.sources.sinks import write_mart
 
 log = logging.getLogger(__name__)
@@ -43,6 +42,10 @@ class MartRun:
 
     row_counts: dict[str, int]
     paths: dict[str, str]
+    #: Each mart as it is stored.
+    marts: dict[str, DataFrame]
+    #: The lines of each input that have an unclosed quote, and so may be halves of one record.
+    open_quotes: dict[str, int]
 
 
 def build_fleet_marts(
@@ -68,11 +71,14 @@ def build_customer_marts(
 
 
 def read_inputs(
-    spark: SparkSession, paths: Mapping[str, str], multiline: bool = False
+    spark: SparkSession, paths: Mapping[str, str], multiline: bool = False, marked: bool = True
 ) -> dict[str, DataFrame]:
-    """Open the CSV files of each dataset. A missing one raises here, before anything is written."""
+    """Open the CSV files of each dataset. A missing one raises here, before anything is written.
+
+    The ``marked`` tables have the extra column by which ``store_marts`` counts unclosed quotes.
+    """
     return {
-        name: read_csv(spark, path, DATASETS[name], multiline=multiline)
+        name: read_csv(spark, path, DATASETS[name], multiline=multiline, mark_open_quotes=marked)
         for name, path in paths.items()
     }
 
@@ -80,23 +86,29 @@ def read_inputs(
 def store_marts(inputs: Mapping[str, DataFrame], roots: Mapping[str, str]) -> MartRun:
     """Build each mart named in ``roots`` from ``inputs``, and replace its folder under its root.
 
-    The log is read to its end before the first folder is touched, so a failure in the long part
-    of the job leaves the previous marts in place.
+    The log is read to its end before the first folder is touched, and a mart stays as it was if
+    its own write fails. Lines with an unclosed quote are counted on the way, and warned of.
     """
     spark = inputs[_RENTALS].sparkSession
     with discarding_work(spark):
         totals = _totals_for(inputs[_RENTALS], list(roots))
-        writes = [
-            partial(write_mart, _mart(name, totals[name], inputs), root, name)
-            for name, root in roots.items()
-        ]
+        built = {name: _mart(name, totals[name], inputs) for name in roots}
+        writes = [partial(write_mart, built[name], root, name) for name, root in roots.items()]
         counting = partial(_count_inputs, inputs, next(iter(totals.values())))
         counts, *paths = run_together(spark, [counting, *writes])
-    for name, count in counts.items():
-        log.info("Read %d rows of %s", count, name)
+    for name, rows, open_quotes in counts:
+        log.info("Read %d rows of %s", rows, name)
+        if open_quotes:
+            log.warning("%d lines of %s leave a quote open; is it multiline?", open_quotes, name)
     for path in paths:
         log.info("Wrote %s", path)
-    return MartRun(counts, dict(zip(roots, paths)))
+    paths = dict(zip(roots, paths))
+    return MartRun(
+        row_counts={name: rows for name, rows, _ in counts},
+        paths=paths,
+        marts={name: spark.read.schema(built[name].schema).parquet(paths[name]) for name in roots},
+        open_quotes={name: open_quotes for name, _, open_quotes in counts},
+    )
 
 
 def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
@@ -107,7 +119,8 @@ def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     grain_number = sum(number * (1 - F.grouping(grain[0])) for number, grain in enumerate(grains))
     grouped = prepare_rentals(rentals).groupingSets(grains, *keys)
     timed = not _TIMED_MARTS.isdisjoint(names)
-    totals = stored(grouped.agg(grain_number.alias("grain"), *measures(timed)), "totals", "grain")
+    totals = grouped.agg(grain_number.alias("grain"), *measures(timed), _open_quotes(rentals))
+    totals = stored(totals, "totals", "grain")
     return {name: totals.where(F.col("grain") == grains.index(_GRAINS[name])) for name in names}
 
 
@@ -117,12 +130,22 @@ def _mart(name: str, totals: DataFrame, inputs: Mapping[str, DataFrame]) -> Data
     if name == "vehicle_metrics":
         return marts.vehicle_mart(totals, inputs["vehicles"])
     if name == "user_metrics":
-        return marts.user_mart(totals, inputs["users"])
+        return marts.user_mart(totals, inputs["users"].drop(OPEN_QUOTE))
     # The few days are scattered over all partitions of the totals, and would each get a file.
     return marts.daily_mart(totals).hint("rebalance")
 
 
-def _count_inputs(inputs: Mapping[str, DataFrame], totals: DataFrame) -> dict[str, int]:
-    others = row_counts({name: rows for name, rows in inputs.items() if name != _RENTALS})
-    rentals = totals.agg(F.lit(_RENTALS), or_zero(F.sum("rentals")))
-    return dict(rentals.union(others).collect())
+def _open_quotes(rows: DataFrame) -> Column:
+    is_open = F.col(OPEN_QUOTE) if OPEN_QUOTE in rows.columns else F.lit(False)
+    return F.count_if(is_open).alias("open_quotes")
+
+
+def _count_inputs(inputs: Mapping[str, DataFrame], totals: DataFrame) -> list[tuple[str, int, int]]:
+    """Each input's name, rows, and lines with an unclosed quote."""
+    counts = [
+        totals.agg(F.lit(name), or_zero(F.sum("rentals")), or_zero(F.sum("open_quotes")))
+        if name == _RENTALS
+        else rows.agg(F.lit(name), F.count("*"), _open_quotes(rows))
+        for name, rows in inputs.items()
+    ]
+    return reduce(DataFrame.union, counts).collect()

@@ -6,6 +6,7 @@ Each run stores its tables in a new folder under ``spark.checkpoint.dir`` and re
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics.operators import marts
+from fleetmetrics.plans import clean_warehouse
 from fleetmetrics.plans.incremental import update_location_mart
 from fleetmetrics.plans.mart_jobs import store_marts
 from fleetmetrics.plans.rental_table import RentalTable, split_by_arrival
@@ -52,6 +53,13 @@ def query_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.query_marts(spark, STATION_SHARE_SQL, join_path(output, "results"))
 
 
+def build_clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's clean and rejected rentals, after publishing the clean tables and marts."""
+    tables = Tables(spark, data_dir)
+    inputs = {name: tables.read(name) for name in DATASETS}
+    return clean_warehouse.build_clean_warehouse(inputs, work_folder(spark, "warehouse"))
+
+
 def upsert_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rental table after merging the deliveries into the log, batch by batch."""
     tables = Tables(spark, data_dir)

@@ -1,8 +1,9 @@
 """Lenient readers for the raw CSV files.
 
 The first line of each file is a header and is skipped, whatever it says; fields bind by position.
-Blank lines give no row and every other line gives one. Missing, empty and unreadable fields
-become null and extra fields are dropped. ``fleetmetrics.sources.uploads`` is the strict way in.
+Lines that are empty or only spaces give no row, and every other line gives one. Missing, empty and
+unreadable fields become null and extra fields are dropped. ``fleetmetrics.sources.uploads`` is the
+strict way in.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmetrics import schemas
 from fleetmetrics.functions.numbers import parse_number
+from fleetmetrics.sources import storage
+
+# The column that marks lines with an unclosed quote: as a rule, halves of one broken record.
+OPEN_QUOTE = "has_open_quote"
+
+# The low bits of monotonically_increasing_id number the rows within a partition.
+_ROW_IN_PARTITION = 2**33 - 1
+_LEAST_BLOCK_BYTES = 4 * 2**20
 
 
 def as_text(schema: StructType) -> StructType:
@@ -24,15 +33,37 @@ def typed(text: Column, field: StructField) -> Column:
     return value.alias(field.name)
 
 
+def holds_data(line: Column) -> Column:
+    """Whether a line is more than spaces."""
+    return F.trim(line) != ""
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    multiline: bool = False,
+    mark_open_quotes: bool = False,
 ) -> DataFrame:
     """Read a CSV file, folder or glob into ``schema``. A missing path raises at once.
 
-    Set ``multiline`` only if quoted values hold line breaks: each file is then read by one task.
+    Set ``multiline`` only if quoted values hold line breaks. Each file is then read by one task
+    with Spark's own reader, which skips any white space before the header and between records.
+    ``mark_open_quotes`` adds the column ``OPEN_QUOTE``, which shows whether that is needed.
     """
-    fields = spark.read.csv(str(path), as_text(schema), header=True, multiLine=multiline)
-    return fields.select([typed(F.col(field.name), field) for field in schema])
+    if multiline:
+        records = spark.read.csv(str(path), as_text(schema), header=True, multiLine=True)
+        records = records.select(F.struct("*").alias("fields"), F.lit(False).alias(OPEN_QUOTE))
+    else:
+        line = F.col("value")
+        quotes = F.length(F.regexp_replace(line, r'\\.|[^"]', ""))
+        records = _data_lines(spark, str(path)).select(
+            F.from_csv(line, as_text(schema).simpleString()).alias("fields"),
+            (line.contains('"') & (quotes % 2 == 1)).alias(OPEN_QUOTE),
+        )
+    columns = [typed(F.col("fields")[field.name], field) for field in schema]
+    return records.select(*columns, *[OPEN_QUOTE] * mark_open_quotes)
 
 
 def read_transactions(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -53,3 +84,23 @@ def read_locations(spark: SparkSession, path: str, *, multiline: bool = False) -
 def read_users(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The customer accounts."""
     return read_csv(spark, path, schemas.USERS, multiline=multiline)
+
+
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files that hold data, without the first line of each and with no shuffle.
+
+    Spark's CSV reader would skip blank lines before it looks for the header. Here each partition
+    is one block of one file, so a header is the first row of a partition whose block starts the
+    file. A scan keeps the settings of the session that made it, so a copy of the session does.
+    """
+    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_core = storage.size(spark, path) // spark.sparkContext.defaultParallelism
+    scanning = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    scanning.conf.unset("spark.sql.files.maxPartitionNum")
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        scanning.conf.set(name, min(largest, max(per_core, _LEAST_BLOCK_BYTES)))
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    is_header = (row == 0) & (F.col("_metadata.file_block_start") == 0)
+    lines = scanning.read.text(path).where(~is_header).where(holds_data(F.col("value")))
+    # The left side of a union decides which session runs it.
+    return spark.sql("SELECT '' AS value WHERE false").union(lines.select("value"))

@@ -1,42 +1,93 @@
 """Writing tables and reports.
 
 Each write replaces one named folder under the caller's root, so a job can simply be run again.
-The root itself is never touched, and neither is a folder that holds anything but earlier output.
+The new content is finished beside the old before the two change places, so a failed write changes
+nothing. No earlier output is deleted: it is kept under ``<root>/_previous``. A folder that holds
+anything but earlier output is refused.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import itertools
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
-from fleetmetrics.sources.storage import holds_foreign_files, join_path
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetmetrics.sources import storage
+from fleetmetrics.sources.storage import join_path
 
 REPORT_FORMATS = ("csv", "parquet")
+PREVIOUS_FOLDER = "_previous"
 
 
 def write_mart(mart: DataFrame, root: str, name: str) -> str:
     """Replace the Parquet folder ``<root>/<name>`` and return its path."""
-    path = join_path(root, name)
-    replacing(mart, path).parquet(path)
-    return path
+    with replacing(mart.sparkSession, root, name) as draft:
+        mart.write.parquet(draft)
+    return join_path(root, name)
 
 
 def export_report(report: DataFrame, root: str, name: str, file_format: str = "csv") -> DataFrame:
-    """Replace the folder ``<root>/<name>`` with a report, and return the stored copy.
+    """Replace the folder ``<root>/<name>`` with a report, and return the stored copy in its order.
 
-    CSV has a header and keeps padding, but reads empty text back as null. Parquet is exact.
+    CSV has a header and keeps padding, but reads empty text back as null. Parquet is exact. A
+    repeated column name is stored with a number after it.
     """
     if file_format not in REPORT_FORMATS:
         raise ValueError(f"file_format must be one of {REPORT_FORMATS}, not {file_format!r}")
+    report = report.toDF(*_unique(report.columns))
     reader = report.sparkSession.read.schema(report.schema)
     if file_format == "parquet":
-        return reader.parquet(write_mart(report, root, name))
-    path = join_path(root, name)
-    replacing(report, path).csv(
-        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return reader.csv(path, header=True, multiLine=True)
+        return _as_written(reader.parquet(write_mart(report, root, name)))
+    with replacing(report.sparkSession, root, name) as draft:
+        report.write.csv(
+            draft, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    return _as_written(reader.csv(join_path(root, name), header=True, multiLine=True))
+
 
+@contextmanager
+def replacing(
+    spark: SparkSession, root: str, name: str, tables: Iterable[str] = ()
+) -> Iterator[str]:
+    """A new path to write to, which becomes ``<root>/<name>`` if the block ends without an error.
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at ``path``. Anything else there is refused."""
-    if holds_foreign_files(rows.sparkSession, path):
+    ``tables`` are the subfolders that earlier output may have there.
+    """
+    path, draft = join_path(root, name), storage.unused_path(root, f"{name}.draft")
+    if storage.holds_foreign_files(spark, path, tables):
         raise FileExistsError(f"{path} holds files that are not job output; it is left as it is")
-    return rows.write.mode("overwrite")
+    try:
+        yield draft
+    except BaseException:
+        storage.remove(spark, draft)
+        raise
+    if storage.exists(spark, path):
+        dated = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}"
+        storage.rename(spark, path, storage.unused_path(join_path(root, PREVIOUS_FOLDER), dated))
+    storage.rename(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _unique(names: list[str]) -> list[str]:
+    """``names``, with a number after each that came before in any case."""
+    given, chosen = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in chosen:
+            numbered = (f"{name}_{number}" for number in itertools.count(2))
+            name = next(new for new in numbered if new.lower() not in given | chosen.keys())
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
+def _as_written(stored: DataFrame) -> DataFrame:
+    """Restore the order of a write, since Spark reads a folder's largest files first."""
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+
+    place = [number(r"^part-(\d+)"), number(r"c(\d+)\."), F.col("_metadata.file_block_start")]
+    *_, order = _unique([*stored.columns, "order"])
+    placed = stored.withColumn(order, F.struct(*place, F.monotonically_increasing_id()))
+    return placed.orderBy(order).drop(order)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 # The file that Spark's output committer leaves in a folder when a write is complete.
 SUCCESS_MARKER = "_SUCCESS"
 # The names of data files, markers and unfinished attempts in a folder that Spark has written.
-_SPARK_OUTPUT = "{part-*,_*,.*}"
+_SPARK_OUTPUT = ("part-*", "_*", ".*")
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -83,8 +84,8 @@ def read_note(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def holds_foreign_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with anything in it that Spark did not write."""
+def holds_foreign_files(spark: SparkSession, path: str, tables: Iterable[str] = ()) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than Spark's files and ``tables``."""
     location, file_system = _locate(spark, path)
 
     def entries(pattern: str) -> int:
@@ -93,7 +94,16 @@ def holds_foreign_files(spark: SparkSession, path: str) -> bool:
 
     if not file_system.exists(location):
         return False
-    return file_system.getFileStatus(location).isFile() or entries("*") > entries(_SPARK_OUTPUT)
+    own = "{" + ",".join([*_SPARK_OUTPUT, *tables]) + "}"
+    return file_system.getFileStatus(location).isFile() or entries("*") > entries(own)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder an unused path on the same file system."""
+    location, file_system = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_hadoop_path(spark, source), location):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fleetmetrics.functions.evaluation import opaque
 from fleetmetrics.schemas import DATASETS, UPLOAD_LINES
-from fleetmetrics.session import run_together, stored
-from fleetmetrics.sources.csv_files import as_text, typed
+from fleetmetrics.session import discarding_work, run_together, stored
+from fleetmetrics.sources.csv_files import holds_data, typed
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.storage import join_path
 
@@ -44,28 +44,39 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return numbered.select(UPLOAD_LINES.names)
 
 
-def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """The data lines of one dataset, each with its typed ``record`` and its first fault.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of the known datasets, each parsed once and with its first fault.
 
     ``reason`` is ``too_few_fields``, ``too_many_fields``, ``bad_number`` or null for a sound line.
-    ``bad_column`` names the leftmost bad number. Headers and blank lines are left out.
+    ``bad_column`` names the leftmost bad number. The typed record is in the column that is named
+    after the line's dataset. Headers and blank lines are left out.
     """
-    schema = DATASETS[dataset]
-    line = F.col("line_text")
+    line, dataset = F.col("line_text"), F.col("dataset")
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    text, record = F.col("fields"), F.col("record")
+    places = [f"field_{n}" for n in range(max(map(len, DATASETS.values())))]
+    texts = [F.col("fields")[place] for place in places]
+
+    def record(name: str) -> Column:
+        return F.when(dataset == name, F.struct(*map(typed, texts, DATASETS[name]))).alias(name)
+
+    def first_bad_number(name: str) -> Column:
+        faults = [
+            F.when(text.isNotNull() & F.col("records")[name][field.name].isNull(), field.name)
+            for text, field in zip(texts, DATASETS[name])
+            if isinstance(field.dataType, NumericType)
+        ]
+        return F.when(dataset == name, F.coalesce(*faults))
+
     # Being opaque, each step runs once per line however often its result is used.
     split = (
-        lines.where((F.col("dataset") == dataset) & (F.col("line_no") != 1) & (F.trim(line) != ""))
+        lines.where(dataset.isin(*DATASETS) & (F.col("line_no") != 1) & holds_data(line))
         .withColumn("field_count", opaque(F.size(F.split(unquoted, ","))))
-        .withColumn("fields", opaque(F.from_csv(line, as_text(schema).simpleString())))
-        .withColumn("record", opaque(F.struct(*[typed(text[f.name], f) for f in schema])))
+        .withColumn("fields", opaque(F.from_csv(line, ", ".join(f"{p} STRING" for p in places))))
+        .withColumn("records", opaque(F.struct(*map(record, DATASETS))))
     )
-    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
-    bad_number = F.coalesce(
-        *[F.when(text[name].isNotNull() & record[name].isNull(), name) for name in numbers]
-    )
-    surplus = F.col("field_count") - len(schema)
+    bad_number = F.coalesce(*map(first_bad_number, DATASETS))
+    widths = [F.when(dataset == name, len(schema)) for name, schema in DATASETS.items()]
+    surplus = F.col("field_count") - F.coalesce(*widths)
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
@@ -79,7 +90,7 @@ def check_lines(lines: DataFrame, dataset: str) -> DataFrame:
         reason.alias("reason"),
         F.when(surplus == 0, bad_number).alias("bad_column"),
         "line_text",
-        "record",
+        "records.*",
     )
 
 
@@ -90,11 +101,16 @@ def quarantine_malformed_lines(lines: DataFrame, output: str) -> DataFrame:
     to ``<output>/quarantine``. A rerun replaces all five tables. Returns the stored quarantine.
     """
     spark = lines.sparkSession
-    is_sound = F.col("reason").isNull()
-    checked = {dataset: check_lines(lines, dataset) for dataset in DATASETS}
-    tables = {name: rows.where(is_sound).select("record.*") for name, rows in checked.items()}
-    tables[QUARANTINE_FOLDER] = damaged = reduce(
-        DataFrame.unionByName, [rows.where(~is_sound).drop("record") for rows in checked.values()]
-    )
-    run_together(spark, [partial(write_mart, rows, output, name) for name, rows in tables.items()])
+    outcome = F.when(F.col("reason").isNull(), F.col("dataset")).otherwise(QUARANTINE_FOLDER)
+    # A sound line is stored as its record alone.
+    evidence = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    checked = check_lines(lines).withColumns({"line_text": evidence, "outcome": outcome})
+    with discarding_work(spark):
+        checked = stored(checked, "checked-lines", partition_by="outcome")
+        damaged = checked.where(F.col("outcome") == QUARANTINE_FOLDER).drop("outcome", *DATASETS)
+        writes = [partial(write_mart, damaged, output, QUARANTINE_FOLDER)]
+        for name in DATASETS:
+            sound = checked.where(F.col("outcome") == name).select(f"{name}.*")
+            writes.append(partial(write_mart, sound, output, name))
+        run_together(spark, writes)
     return spark.read.schema(damaged.schema).parquet(join_path(output, QUARANTINE_FOLDER))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetmetrics import schemas
+from fleetmetrics.plans.mart_jobs import build_customer_marts
 from fleetmetrics.session import overriding
 from fleetmetrics.sources import csv_files
 from fleetmetrics.sources.raw_inputs import RAW_PATHS, audit_inputs
@@ -57,6 +58,40 @@ def test_damaged_lines_keep_their_rows(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("header", ["", "  ", "r0,u0"], ids=["empty", "spaces", "like a record"])
+def test_only_the_first_line_and_lines_of_spaces_give_no_row(spark, tmp_path, header):
+    path = tmp_path / "rentals.csv"
+    path.write_text("\n".join([header, "r0,u0", "\t", " ", "r2"]))
+    found = csv_files.read_transactions(spark, path)
+    assert found.sparkSession is spark
+    assert rows(found, "rental_id") == [("\t",), ("r0",), ("r2",)]
+
+
+def test_files_read_in_blocks_give_a_row_for_each_checked_line(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    for name, count in (("a", 400), ("b", 2), ("c", 1), ("d", 0)):
+        lines = ["", *(f"{n},Name,a,b,c,1,2.0,3.0" if n % 3 else "\t" for n in range(count))]
+        (tmp_path / "in" / f"{name}.csv").write_text("\r\n".join(lines))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = csv_files.read_locations(spark, tmp_path / "in")
+    lines = read_lines(spark, {"locations": tmp_path / "in"})
+    damaged = quarantine_malformed_lines(lines, tmp_path / "out").count()
+    sound = spark.read.parquet(str(tmp_path / "out/locations")).count()
+    assert found.count() == sound + damaged == 403
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out and found.rdd.getNumPartitions() > 10
+
+
+def test_a_mart_job_counts_the_lines_that_leave_a_quote_open(spark, tmp_path, caplog):
+    # Made-up records that are deliberately broken over two lines, beside soundly quoted ones.
+    users, rentals = ['u1,"two', 'lines",x', 'u2,"a \\" b"'], ['r1,"u', "r2"]
+    root = write_raw_files(tmp_path, {"users": users, "rental_transactions": rentals})
+    paths = [root / RAW_PATHS[name] for name in ("rental_transactions", "users")]
+    run = build_customer_marts(spark, *paths, tmp_path / "out")
+    assert run.open_quotes == {"rental_transactions": 1, "users": 2}
+    assert "2 lines of users leave a quote open" in caplog.text
+
+
 def test_quarantine_names_the_first_fault_and_types_the_rest(spark, tmp_path):
     lines = [
         {"line_id": number, "line_no": number, "dataset": "locations", "line_text": text}
@@ -133,6 +168,32 @@ def test_an_exported_report_reads_back_unchanged(spark, tmp_path, file_format):
     assert_same(export_report(report, tmp_path, "report", file_format), report)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_report_in_many_files_reads_back_in_order(spark, tmp_path, file_format):
+    report = spark.range(1, 600, numPartitions=12).selectExpr("repeat('x', id) AS `order`", "id")
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        assert_same(export_report(report, tmp_path, "report", file_format), report, ordered=True)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_repeated_column_names_are_numbered(spark, tmp_path, file_format):
+    report = spark.sql("SELECT 1 AS a, 2 AS A, 3 AS a_2, 4 AS a")
+    stored = export_report(report, tmp_path, "report", file_format)
+    assert stored.first().asDict() == {"a": 1, "A_3": 2, "a_2": 3, "a_4": 4}
+
+
+def test_a_failed_write_changes_nothing_and_a_good_one_keeps_the_previous(spark, tmp_path):
+    path = write_mart(spark.range(1), tmp_path, "mart")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped on purpose')) AS id")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_mart(failing, tmp_path, "mart")
+    assert rows(spark.read.parquet(path)) == [(0,)]
+
+    write_mart(spark.range(5, 6), tmp_path, "mart")
+    (previous,) = tmp_path.glob("_previous/mart-*")
+    assert [rows(spark.read.parquet(str(own))) for own in (previous, path)] == [[(0,)], [(5,)]]
+
+
 @pytest.mark.parametrize("foreign", ["mart", "mart/users.csv", "mart/photos/one.png"])
 def test_a_write_never_replaces_files_that_are_not_job_output(spark, tmp_path, foreign):
     (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
