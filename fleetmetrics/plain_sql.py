@@ -2,10 +2,12 @@
 
 A query's statement is the file ``sql/<query name>.sql`` beside its module. The statements join,
 pair and rank in the most direct way and take none of the library's shortcuts for scale. They may
-use the input tables and the named subqueries of ``operators/sql/parsed_inputs.sql``.
+use the input tables and the named subqueries of ``operators/sql/parsed_inputs.sql``, which are put
+in front of any statement that names one.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,7 +19,10 @@ def plain_sql(query: Callable) -> str | None:
     statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.exists():
         return None
-    return with_parsed_inputs(statement.read_text(encoding="utf-8"))
+    text = statement.read_text(encoding="utf-8")
+    subqueries = re.findall(r"(\w+) AS \($", _PARSED_INPUTS.read_text(encoding="utf-8"), re.M)
+    stands_alone = set(subqueries).isdisjoint(re.findall(r"\w+", text))
+    return text if stands_alone else with_parsed_inputs(text)
 
 
 def with_parsed_inputs(statement: str) -> str:

@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmetrics.operators.marts import all_marts, daily_metrics
+from fleetmetrics.operators.marts import daily_metrics
 from fleetmetrics.operators.prepare import dated_rentals
-from fleetmetrics.quality import audits, repairs
+from fleetmetrics.plans.mart_jobs import store_marts
+from fleetmetrics.plans.warehouse import mart_roots
+from fleetmetrics.quality import audits, profiles, repairs
+from fleetmetrics.schemas import DATASETS
+from fleetmetrics.session import work_folder
 from fleetmetrics.sources.tables import Tables
 
 
+def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps, variety, skew and range of every column of the four raw datasets."""
+    tables = Tables(spark, data_dir)
+    return profiles.profile_columns({name: tables.read(name) for name in DATASETS})
+
+
 def rental_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the rental log fail each of ten rules."""
     return audits.rental_quality_audit(Tables(spark, data_dir).rentals)
@@ -24,8 +34,9 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's rental count and revenue against those of the log."""
     tables = Tables(spark, data_dir)
-    marts = all_marts(tables.rentals, tables.vehicles, tables.locations, tables.users)
-    return audits.reconcile_marts(tables.rentals, marts)
+    inputs = {name: tables.read(name) for name in DATASETS}
+    run = store_marts(inputs, mart_roots(work_folder(spark, "warehouse")))
+    return audits.reconcile_marts(tables.rentals, run.marts)
 
 
 def expired_document_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

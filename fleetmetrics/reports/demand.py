@@ -7,6 +7,7 @@ from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.times import month_number, utc_hour
 from fleetmetrics.operators.prepare import START, dated_rentals, having
 from fleetmetrics.operators.totals import credit_to_vehicles, rental_totals
+from fleetmetrics.session import checkpoint
 
 
 def rentals_per_vehicle_type(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -128,3 +129,43 @@ def _every_month(daily_metrics: DataFrame) -> DataFrame:
             for name in ("total_transactions", "total_revenue")
         ],
     )
+
+
+def detect_demand_shocks(rentals: DataFrame, days: int = 56, z: float = 3.0) -> DataFrame:
+    """Each station's ``rentals`` and ``expected_rentals`` per trading day, with a ``signal``.
+
+    A station is expected to take the same share of the company's day as it took of the ``days``
+    days before; without rentals in those it has no row. The day is a ``surge`` or a ``slump`` if it
+    misses that by more than ``z`` times the square root of one more than the expected count.
+    """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
+    day = F.col("day")
+    counts = checkpoint(
+        dated_rentals(having(rentals, "pickup_location"))
+        .groupBy("pickup_location", F.unix_date("rental_date").alias("day"))
+        .agg(F.count("*").alias("rentals"))
+    )
+    # These windows hold one row per calendar day.
+    company, station = Window.orderBy(day), Window.partitionBy("pickup_location").orderBy(day)
+    trading_days = counts.groupBy(day).agg(
+        F.sum("rentals").alias("company_rentals"),
+        F.sum(F.sum("rentals")).over(company.rangeBetween(-days, -1)).alias("company_history"),
+    )
+    last_quiet_day = F.least(F.lead(day).over(station) - 1, day + days)
+    expected = F.col("company_rentals").cast("double") * F.col("history") / F.col("company_history")
+    excess = F.round(F.col("rentals") - F.col("expected_rentals"), 6)
+    margin = F.round(z * F.sqrt(F.col("expected_rentals") + 1), 6)
+    signal = F.when(excess > margin, "surge").when(-excess > margin, "slump").otherwise("normal")
+    return (
+        counts.withColumn("through", last_quiet_day)
+        .select("pickup_location", "rentals", F.posexplode(F.sequence(day, "through")))
+        .toDF("pickup_location", "rentals", "days_later", "day")
+        .withColumn("rentals", F.when(F.col("days_later") == 0, F.col("rentals")).otherwise(0))
+        .withColumn("history", F.sum("rentals").over(station.rangeBetween(-days, -1)))
+        .where(F.col("history") > 0)
+        .join(trading_days, "day")
+        .withColumns({"rental_date": F.date_from_unix_date(day), "expected_rentals": expected})
+        .withColumn("signal", signal)
+        .select("pickup_location", "rental_date", "rentals", "expected_rentals", "signal")
+    )

@@ -14,6 +14,7 @@ from fleetmetrics.reports import (
     logistics,
     revenue,
     stations,
+    stock,
 )
 from fleetmetrics.sources.tables import Tables
 
@@ -118,6 +119,13 @@ def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_by_weekday_hour(Tables(spark, data_dir).rentals)
 
 
+def detect_demand_shocks(
+    spark: SparkSession, data_dir: str, *, days: int = 56, z: float = 3.0
+) -> DataFrame:
+    """The days on which a station rents far more or less than its usual share explains."""
+    return demand.detect_demand_shocks(Tables(spark, data_dir).rentals, days, z)
+
+
 def customer_value_segments(
     spark: SparkSession, data_dir: str, *, low: float = 0.75, high: float = 1.25
 ) -> DataFrame:
@@ -206,6 +214,13 @@ def location_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.location_peak_concurrency(Tables(spark, data_dir).rentals)
 
 
+def station_daily_stock(
+    spark: SparkSession, data_dir: str, *, idle_hours: float = 168
+) -> DataFrame:
+    """Each station's vehicles at midnight, and how many of them have stood for a week."""
+    return stock.station_daily_stock(Tables(spark, data_dir).rentals, idle_hours)
+
+
 def empty_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid moves per route: vehicles returned at one station and next picked up at another."""
     return logistics.empty_vehicle_moves(Tables(spark, data_dir).rentals)

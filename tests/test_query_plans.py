@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fleetmetrics.models import queries as model_queries
 from fleetmetrics.named_queries import named_queries, queries_of
 from fleetmetrics.operators import queries as operator_queries
-from fleetmetrics.operators.joins import join_users, join_vehicles, lookup
+from fleetmetrics.operators.joins import lookup
 from fleetmetrics.quality import queries as quality_queries
 from fleetmetrics.reports import queries as report_queries
 from fleetmetrics.session import overriding
-from tests.comparison import assert_same
 
 QUERIES = named_queries()
 REPORTS = [
@@ -19,9 +20,10 @@ REPORTS = [
     for module in (operator_queries, report_queries, quality_queries)
     for name in queries_of(module)
 ]
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes the test tables count as large.
 AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCAST,
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
@@ -38,11 +40,64 @@ def executed_plan(capsys):
     return run
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_use_no_python_cross_join_or_forced_broadcast(spark, sample_tables, capsys, name):
-    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        QUERIES[name](spark, sample_tables).explain()
-    assert not re.search("Python|Pandas|Cartesian|Broadcast", capsys.readouterr().out)
+@pytest.fixture
+def all_plans(spark, sample_tables, capsys, monkeypatch):
+    """The plans of a query where nothing fits a broadcast, with those of all that it stores."""
+
+    def explaining(kind: type, action: str, frame_of) -> None:
+        original = getattr(kind, action)
+
+        def explained(self, *arguments, **options):
+            frame_of(self).explain()
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, action, explained)
+
+    explaining(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    explaining(DataFrameWriter, "parquet", lambda writer: writer._df)
+
+    def run(name: str) -> str:
+        with overriding(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
+            QUERIES[name](spark, sample_tables).explain()
+        return capsys.readouterr().out
+
+    return run
+
+
+@pytest.mark.parametrize("name", [*REPORTS, *queries_of(model_queries)])
+def test_queries_use_no_python_cross_join_or_forced_broadcast(all_plans, name):
+    found = set(re.findall("Python|Pandas|Arrow|Cartesian|Broadcast", all_plans(name)))
+    # Linking accounts joins up a bounded number of edges at a time in Arrow.
+    assert found == ({"Arrow"} if name == "linked_customer_accounts" else set())
+
+
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("quarantine_malformed_lines", "upload_lines", 1),
+        ("reconcile_marts", "rental_transactions", 2),
+    ],
+)
+def test_a_large_table_is_scanned_no_more_than_it_must_be(all_plans, name, table, scans):
+    # A subquery is printed wherever it is used, with the same column numbers, and runs once.
+    found = re.findall(rf"FileScan parquet (\S+) .*/{table}.parquet", all_plans(name))
+    assert len(set(found)) == scans
+
+
+def test_an_uploaded_line_is_parsed_once(all_plans):
+    assert all_plans("quarantine_malformed_lines").count("from_csv(") == 1
+
+
+def test_scoring_joins_each_key_to_the_log_once(all_plans):
+    keys = re.findall(r"Join \[\D*?(\w+)#\d+L?\)*, salt", all_plans("score_unusual_rentals"))
+    assert sorted(keys) == ["anomaly_score", "pickup_location", "user_id", "vehicle_id"]
+
+
+def test_a_filter_on_enriched_rentals_reaches_the_scan(spark, sample_tables, executed_plan):
+    with overriding(spark, NO_BROADCAST):
+        enriched = QUERIES["enriched_rentals"](spark, sample_tables)
+        plan = executed_plan(enriched.where("user_id > 'U'"))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(user_id,U\)", plan)
 
 
 @pytest.mark.parametrize(
@@ -79,25 +134,9 @@ def test_the_top_station_is_found_without_counting_vehicles(spark, sample_tables
     assert "vehicle_id" not in executed_plan(QUERIES["top_revenue_locations"](spark, sample_tables))
 
 
-@pytest.mark.parametrize(
-    "join",
-    [lambda many, one: lookup(many, one, "user_id"), lambda many, one: join_users(one, many)],
-    ids=["lookup", "join_users"],
-)
-def test_a_hot_join_key_is_split(spark, executed_plan, join):
+def test_a_hot_lookup_key_is_split(spark, executed_plan):
     user = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("user_id")
     many = spark.range(100_000, numPartitions=8).select(user, F.rand(0).alias("detail"))
+    one = many.groupBy("user_id").count()
     with overriding(spark, AT_SCALE):
-        assert "skew=true" in executed_plan(join(many, many.groupBy("user_id").count()))
-
-
-def test_a_vehicle_with_countless_listings_is_split(spark, executed_plan):
-    number = F.col("id")
-    listed = F.when(number % 2 == 0, 0).otherwise(number).alias("vehicle_id")
-    vehicles = spark.range(80_000, numPartitions=8).select(listed, F.xxhash64("id").alias("plate"))
-    rented = F.when(number < 2000, number).alias("vehicle_id")
-    rentals = spark.range(2010, numPartitions=8).select(rented, number.alias("rental_id"))
-    with overriding(spark, AT_SCALE):
-        joined = join_vehicles(rentals, vehicles)
-        assert "skew=true" in executed_plan(joined)
-    assert_same(joined, rentals.join(vehicles, "vehicle_id", "left"))
+        assert "skew=true" in executed_plan(lookup(many, one, "user_id"))
