@@ -8,16 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetmetrics.plain_sql import with_parsed_inputs
-from fleetmetrics.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a complete DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
