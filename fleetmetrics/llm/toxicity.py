@@ -204,7 +204,8 @@ def _leaning_terms(texts: DataFrame, limit: int) -> list[str]:
         .orderBy(F.desc("lean"), "term")
         .limit(limit)
     )
-    return [row["term"] for row in leaning.collect()]
+    # Collected directly, the best terms of every partition would be fetched.
+    return sorted(row["term"] for row in materialized(leaning, "leaning-terms").collect())
 
 
 def _sample_matches(texts: DataFrame, matcher: _Matcher, sample_rows: int) -> pa.Table:

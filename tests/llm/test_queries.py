@@ -3,7 +3,6 @@
 import hashlib
 import zlib
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -11,7 +10,7 @@ from fleetmetrics.llm import queries
 from fleetmetrics.llm.frames import materialized, read_table
 from fleetmetrics.llm.secret_scan import PLACEHOLDER
 from fleetmetrics.plain_sql import plain_sql
-from tests.comparison import assert_same, rows
+from tests.comparison import assert_same, rows, run_sql
 from tests.llm.corpus import SYLLABLES, prose, table, write_corpus
 
 ITEM = prose("item", 30)
@@ -23,10 +22,7 @@ TOKEN = hashlib.sha1(b"made up").hexdigest()
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.near_duplicates])
 def test_query_matches_its_sql(spark, sample_tables, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{sample_tables}/{name}.parquet").create_view(name)
-        assert_same(query(spark, sample_tables), connection.sql(plain_sql(query)).to_arrow_table())
+    assert_same(query(spark, sample_tables), run_sql(plain_sql(query), sample_tables))
 
 
 def test_held_out_languages_are_right_and_kept(spark, sample_tables):

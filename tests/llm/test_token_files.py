@@ -14,7 +14,7 @@ from fleetmetrics.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import documents, prose, table
 
 VOCABULARY = "byte_bpe_50k.json"
-AWKWARD = [*"aAsé \n\t.,!'1İΣß漢😀\u00a0\u0085\u0301\u2003\x1c", "<|endoftext|>", " the", "'ll", "  "]
+AWKWARD = [*"aAsé× \n\t.,!'1İΣß漢😀\u00a0\u0085\u0301\u2003\x1c", "<|endoftext|>", " the", "'ll", "  "]
 
 
 @pytest.fixture(scope="module")
