@@ -50,7 +50,8 @@ def _standardized(customers: DataFrame) -> list[Column]:
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
     """Distributed k-means on all points. Fewer distinct points than ``k`` give fewer centres."""
-    kmeans = KMeans(k=k, seed=0, maxIter=40, tol=0.01)
+    # The block solver fails when there are fewer centres than ``k``.
+    kmeans = KMeans(k=k, solver="row", seed=0, maxIter=40, tol=0.01)
     model = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

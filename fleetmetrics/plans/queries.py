@@ -3,10 +3,13 @@
 Each run stores its tables in a new folder under ``spark.checkpoint.dir`` and reads them back.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics.operators import marts
 from fleetmetrics.plans import clean_warehouse
+from fleetmetrics.plans.erasure import CustomerStore, closed_accounts
 from fleetmetrics.plans.incremental import update_location_mart
 from fleetmetrics.plans.mart_jobs import store_marts
 from fleetmetrics.plans.rental_table import RentalTable, split_by_arrival
@@ -18,6 +21,8 @@ from fleetmetrics.sources import catalog, sinks
 from fleetmetrics.sources.storage import join_path
 from fleetmetrics.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _BACKLOG_BATCHES = 2
 
 
@@ -60,6 +65,15 @@ def build_clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_warehouse.build_clean_warehouse(inputs, work_folder(spark, "warehouse"))
 
 
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user mart after the closed accounts have been erased from users and rentals."""
+    tables = Tables(spark, data_dir)
+    store = CustomerStore(spark, work_folder(spark, "customers"))
+    store.load(tables.rentals, tables.users)
+    log.info("%s", store.erase(closed_accounts(tables.users)))
+    return store.read("user_metrics")
+
+
 def upsert_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rental table after merging the deliveries into the log, batch by batch."""
     tables = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.functions.text import loosely
 from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.operators.components import connected_components
-from fleetmetrics.operators.joins import lookup
+from fleetmetrics.operators.joins import salted_join
 from fleetmetrics.operators.prepare import having, prepare_rentals
 from fleetmetrics.session import checkpoint
 
@@ -35,7 +35,7 @@ def linked_customer_accounts(users: DataFrame, rentals: DataFrame) -> DataFrame:
     customers = members.groupBy("customer_id").agg(
         F.count("*").alias("accounts"), or_zero(F.sum("spend")).alias("customer_spent")
     )
-    return lookup(members, customers, "customer_id").select(
+    return salted_join(members, customers, "customer_id").select(
         "user_id", "customer_id", "accounts", "customer_spent"
     )
 
@@ -69,12 +69,14 @@ def signup_conversion(users: DataFrame, rentals: DataFrame) -> DataFrame:
 def _links(accounts: DataFrame) -> DataFrame:
     """An edge from each holder of a shared value to its least holder, rather than every pair."""
     values = F.array(loosely("email"), loosely("driver_license_number"))
-    holders = accounts.select("user_id", F.posexplode(values).alias("kind", "value")).where(
-        F.col("value") != ""
+    holders = (
+        accounts.select("user_id", F.posexplode(values).alias("kind", "value"))
+        .where(F.col("value") != "")
+        .select("user_id", F.concat_ws(" ", "kind", "value").alias("value"))
     )
     shared = (
-        holders.groupBy("value", "kind")
+        holders.groupBy("value")
         .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    return lookup(holders, shared, "value", "kind", how="inner").select("user_id", "least")
+    return having(salted_join(holders, shared, "value"), "least").select("user_id", "least")
