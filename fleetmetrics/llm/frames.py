@@ -2,12 +2,13 @@
 
 import itertools
 import pickle
+from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmetrics.session import overriding, stored
+from fleetmetrics.session import discarding_work, overriding, stored, work_folder
 from fleetmetrics.sources.storage import join_path
 
 ROW_KEY = ["id_hash", "text_hash"]
@@ -31,6 +32,16 @@ def materialized(frame: DataFrame, purpose: str) -> DataFrame:
         return stored(frame, purpose)
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The ``materialized`` result of ``build``. The tables that it made on the way are removed."""
+    path = work_folder(spark, purpose)
+    with discarding_work(spark):
+        frame = build()
+        with overriding(spark, _LEAN_ON_DISK):
+            frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with the code of its classes."""
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmetrics.llm.frames import ROW_KEY, materialized, row_key, unused_name
+from fleetmetrics.llm.frames import ROW_KEY, distilled, materialized, row_key, unused_name
 from fleetmetrics.llm.texts import (
     bounds,
     changes,
@@ -42,7 +42,7 @@ from fleetmetrics.operators.joins import lookup
 # wherever that bit length or one of so many leading bits of the hash changes.
 _FRAGMENT_BITS = 2
 # A set's head is longer than it must be by one n-gram in so many, which chance does not match.
-_HEAD_MARGIN = 32
+_HEAD_MARGIN = 8
 
 
 def near_duplicate_classes(
@@ -83,10 +83,12 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
         raise ValueError("threshold must be above 0 and at most 1")
     bar = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select("doc_id", *row_key(), F.coalesce("text", F.lit("")).alias("text"))
-    rows = _with_sets(texts, shingle_words, heads_for=bar)
-    rows = materialized(rows.withColumn("row", F.monotonically_increasing_id()), "set-heads")
-    nodes = _promising_nodes(rows.where("n_shingles > 0"), bar)
-    own_texts = texts.join(nodes, ROW_KEY).select("node", "text").dropDuplicates(["node"])
+    rows = distilled(docs.sparkSession, lambda: _screened(texts, shingle_words, bar), "set-sizes")
+    first = F.min(F.struct(F.col("row").alias("node"), *ROW_KEY)).alias("first")
+    nodes = rows.where("may_link").groupBy("set_key").agg(first).select("first.*")
+    # A hash join streams the texts past the few narrow rows, where a merge join would sort them.
+    own_texts = texts.join(nodes.hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
+    own_texts = own_texts.select("node", "text")
     sets = materialized(_with_sets(own_texts, shingle_words), "sets")
     roots = _components(materialized(_segments(sets, bar), "segments"), bar)
 
@@ -105,7 +107,9 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
     )
 
 
-def _with_sets(texts: DataFrame, shingle_words: int, heads_for: Fraction | None = None) -> DataFrame:
+def _with_sets(
+    texts: DataFrame, shingle_words: int, heads_for: Fraction | None = None
+) -> DataFrame:
     """Replace ``text`` by ``n_shingles``, a digest ``set_key``, and the sorted ``shingles``.
 
     Given a threshold in ``heads_for``, only the head of each set is kept.
@@ -149,31 +153,26 @@ def _floor(size: Column, factor: Fraction) -> Column:
     return F.call_function("div", size * factor.numerator, F.lit(factor.denominator))
 
 
-def _promising_nodes(rows: DataFrame, bar: Fraction) -> DataFrame:
-    """The ``node`` and ``ROW_KEY`` of one row for each distinct set that may link with another.
+def _screened(texts: DataFrame, shingle_words: int, bar: Fraction) -> DataFrame:
+    """Replace ``text`` by a ``row`` number, its set's size and key, and whether it ``may_link``.
 
     The heads of two linked sets share one n-gram more than the lesser of their margins, and a
     partner is at least ``bar`` times as large. A head with fewer that anyone shares has no partner.
     """
-    firsts = rows.groupBy("set_key").agg(F.min("row").alias("row"))
-    nodes = rows.join(firsts, "row", "left_semi").withColumnRenamed("row", "node")
+    heads = _with_sets(texts, shingle_words, heads_for=bar)
+    heads = materialized(heads.withColumn("row", F.monotonically_increasing_id()), "set-heads")
     private = (
-        nodes.select("node", F.explode("shingles").alias("shingle"))
+        heads.select("row", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("holders"))
         .where("holders = 1")
-        .groupBy("node")
+        .groupBy("row")
         .agg(F.count("*").alias("private"))
     )
     size = F.col("n_shingles")
     head = F.least(size, _floor(size, 1 - bar) + 1 + _floor(size, Fraction(1, _HEAD_MARGIN)))
-    return materialized(
-        nodes.drop("shingles")
-        .join(private, "node", "left")
-        .where(head - F.coalesce("private", F.lit(0)) > _floor(size, bar / _HEAD_MARGIN))
-        .select("node", *ROW_KEY),
-        "promising-nodes",
-    )
+    may_link = head - F.coalesce("private", F.lit(0)) > _floor(size, bar / _HEAD_MARGIN)
+    return heads.drop("shingles").join(private, "row", "left").withColumn("may_link", may_link)
 
 
 def _segments(sets: DataFrame, bar: Fraction) -> DataFrame:
@@ -230,8 +229,10 @@ def _components(segmented: DataFrame, bar: Fraction) -> DataFrame:
     led = holders.where("node != leader.node AND reach >= leader.size AND size <= leader.reach")
     links = _links(led.select("node", F.col("leader.node").alias("other")), segmented, bar)
     roots = connected_components(links)
-    further = _links(_pairs_across(holders, roots), segmented, bar)
-    return roots if further.isEmpty() else connected_components(roots.union(further))
+    open_pairs = materialized(_pairs_across(holders, roots).distinct(), "open-pairs")
+    if open_pairs.isEmpty() or (further := _links(open_pairs, segmented, bar)).isEmpty():
+        return roots
+    return connected_components(roots.union(further))
 
 
 def _pairs_across(holders: DataFrame, roots: DataFrame) -> DataFrame:
