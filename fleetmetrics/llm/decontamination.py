@@ -25,6 +25,7 @@ from fleetmetrics.llm.simhash import HammingIndex, WindowPrints
 from fleetmetrics.llm.texts import (
     SPACE,
     as_string,
+    bounds,
     by_chunk,
     chunk_ranges,
     chunks,
@@ -54,7 +55,7 @@ def with_benchmark_matches(
     """Add the array ``into`` of each document's (``similarity``, ``item_id``), the best first.
 
     Words are runs of letters and digits, in lower case. The similarity is the share of an item's
-    shingle weight that one item-sized window of the ``text`` holds, and must reach ``threshold``.
+    shingle weight that a ``text`` window of about its size holds, and must reach ``threshold``.
     A shingle weighs less the more items have it, so that shared instructions count for little. An
     item too short for a shingle matches only a document of just its words. ``shard_words`` bounds
     the benchmark words that are broadcast at once, give or take one item, and changes no result.
@@ -101,11 +102,15 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int, radius: int):
         self._items, self._threshold, self._shingle_words = items, threshold, shingle_words
         self._lengths = items["n_words"].to_numpy()
+        self._needed = np.array([self._fewest_shingles(item) for item in range(len(items))])
         texts = items["text"].combine_chunks()
         sizes = np.array([self._window_size(length) for length in self._lengths])
-        windows = defaultdict(list)
+        windows, shingles = defaultdict(list), []
         for rows in chunk_ranges(texts):
             words = _Words(texts[rows])
+            numbers = np.arange(rows.start, rows.stop)
+            keys, _ = self._shingle_keys(words, numbers, words.bounds[:-1], words.bounds[1:])
+            shingles.append(keys)
             prints = WindowPrints(words.hashes, sizes.max())
             for size in np.unique(sizes[rows]).tolist():
                 own = np.flatnonzero(sizes[rows] == size)
@@ -113,6 +118,7 @@ class _ItemIndex:
                 places, item = ranges(words.bounds[own], counts), np.repeat(own, counts)
                 shifts = places - words.bounds[item]
                 windows[size].append((prints.of_size(size)[places], rows.start + item, shifts))
+        self._shingles = np.sort(np.concatenate([*shingles, [np.uint64(2**64 - 1)]]))
         self._classes = {}
         for size, parts in windows.items():
             prints, item, shifts = map(np.concatenate, zip(*parts))
@@ -121,12 +127,8 @@ class _ItemIndex:
     def matches(self, texts: pa.Array) -> pa.Array:
         words = _Words(texts)
         best: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        for text, item, start in self._candidates(words):
+        for text, item, first, last in self._passages(words):
             if best[text].get(item, 0.0) < 1.0:
-                # Words put into or left out of a copy move its ends by up to this much.
-                slack = math.ceil((1 - self._threshold) * self._lengths[item])
-                first = max(start - slack, words.bounds[text])
-                last = min(start + self._lengths[item] + slack, words.bounds[text + 1])
                 similarity = self._similarity(item, words.spell(first, last))
                 if similarity >= best[text].get(item, self._threshold):
                     best[text][item] = similarity
@@ -134,8 +136,34 @@ class _ItemIndex:
         found = [[(value, ids[item].as_py()) for item, value in own.items()] for own in best]
         return pa.array(found, _MATCHES_IN_ARROW)
 
-    def _candidates(self, words: _Words) -> Iterator[list[int]]:
-        """The (text, item, word at which the item would start) that the fingerprints suggest."""
+    def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
+        """The (text, item, first word, end) of the candidates with enough shingles of their item.
+
+        Common words make many unrelated windows look alike. Those go here, without being spelled.
+        """
+        for text, item, start in self._candidates(words):
+            lengths = self._lengths[item]
+            # Words put into or left out of a copy move its ends by up to this much.
+            slack = np.ceil((1 - self._threshold) * lengths).astype(np.int64)
+            first = np.maximum(start - slack, words.bounds[text])
+            last = np.minimum(start + lengths + slack, words.bounds[text + 1])
+            keys, offsets = self._shingle_keys(words, item, first, last)
+            held = bounds(self._shingles[self._shingles.searchsorted(keys)] == keys)
+            stays = np.diff(held[offsets]) >= self._needed[item]
+            yield from zip(*(column[stays].tolist() for column in (text, item, first, last)))
+
+    def _shingle_keys(
+        self, words: _Words, item: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each shingle of some passages together with their items, and their bounds."""
+        counts = np.maximum(last - first - self._shingle_words + 1, 0)
+        starts, keys = ranges(first, counts), np.repeat(item.astype(np.uint64), counts)
+        for step in range(self._shingle_words):
+            keys = keys * np.uint64(31) + words.hashes[step:].take(starts)
+        return keys, bounds(counts)
+
+    def _candidates(self, words: _Words) -> Iterator[np.ndarray]:
+        """Rows of the text, the item and the word at which it would start, by the fingerprints."""
         longest = max(self._classes)
         for first in range(0, len(words.hashes), _WINDOWS_AT_A_TIME):
             prints = WindowPrints(words.hashes[first:][: _WINDOWS_AT_A_TIME + longest], longest)
@@ -148,7 +176,9 @@ class _ItemIndex:
                     is_whole = words.bounds[text + 1] - words.bounds[text] == self._lengths[item]
                     fits &= is_whole | (self._lengths[item] >= self._shingle_words)
                     found.append(np.array([text, item, start - shifts[entry]])[:, fits])
-            yield from np.unique(np.hstack(found), axis=1).T.tolist()
+            hits = np.hstack(found)
+            hits = hits[:, np.lexsort(hits)]
+            yield hits[:, np.diff(hits, prepend=-1).any(axis=0)]
 
     def _similarity(self, item: int, window: list[str]) -> float:
         own = _shingles(self._items["text"][item].as_py().split(), self._shingle_words)
@@ -156,6 +186,13 @@ class _ItemIndex:
         held = set(_shingles(window, self._shingle_words))
         return round(weights[[shingle in held for shingle in own]].sum() / weights.sum(), 9)
 
+    def _fewest_shingles(self, item: int) -> int:
+        """How many of its heaviest shingles an item needs to reach the threshold."""
+        if self._lengths[item] < self._shingle_words:
+            return 0
+        reached = np.cumsum(np.sort(self._items["weights"][item].values.to_numpy())[::-1])
+        return int(np.searchsorted(np.round(reached / reached[-1], 9), self._threshold)) + 1
+
     def _window_size(self, length: int) -> int:
         overlap = min(self._shingle_words, length) - 1
         shortest_passing = math.ceil(self._threshold * (length - overlap)) + overlap

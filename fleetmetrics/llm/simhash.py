@@ -42,26 +42,31 @@ class HammingIndex:
         self._radius = radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._prints, self._tables = prints, []
+        self._tables = []
         for block in _blocks(prints):
             variants = (block[:, None] ^ flips).ravel()
             counts = np.bincount(variants, minlength=_BLOCK_VALUES)
             entries = (np.argsort(variants, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, counts, bounds(counts), entries))
+            # The smaller the tables, the more of them stay in the processor's cache.
+            starts = bounds(counts).astype(np.min_scalar_type(len(entries)))
+            self._tables.append((counts > 0, starts, entries, prints[entries]))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (query numbers, indexed numbers). A pair comes once for each close block."""
-        for block, (is_listed, counts, starts, entries) in zip(_blocks(queries), self._tables):
+        for block, (is_listed, starts, entries, prints) in zip(_blocks(queries), self._tables):
             listed = np.flatnonzero(is_listed.take(block))
             step = max(1, _COMPARISONS_AT_A_TIME * _BLOCK_VALUES // (len(entries) + _BLOCK_VALUES))
-            for first in range(0, len(listed), step):
-                query = listed[first : first + step]
+            for done in range(0, len(listed), step):
+                query = listed[done : done + step]
                 values = block.take(query)
-                sizes = counts.take(values)
-                query, entry = np.repeat(query, sizes), entries.take(ranges(starts[values], sizes))
-                distance = np.bitwise_count(queries.take(query) ^ self._prints.take(entry))
-                yield query[distance <= self._radius], entry[distance <= self._radius]
+                first = starts.take(values)
+                sizes = starts[1:].take(values) - first
+                places = ranges(first, sizes)
+                differences = np.repeat(queries.take(query), sizes) ^ prints.take(places)
+                if len(close := np.flatnonzero(np.bitwise_count(differences) <= self._radius)):
+                    asking = np.searchsorted(bounds(sizes), close, "right") - 1
+                    yield query[asking], entries[places[close]]
 
 
-def _blocks(prints: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(prints.view(np.uint16).reshape(-1, _BLOCKS).T)
+def _blocks(prints: np.ndarray) -> Iterator[np.ndarray]:
+    return (block.astype(np.intp) for block in prints.view(np.uint16).reshape(-1, _BLOCKS).T)
