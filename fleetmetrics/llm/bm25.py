@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fleetmetrics.llm.texts import bounds, changes, owners, ranges
+from fleetmetrics.llm.texts import bounds, changes
 
 # The usual BM25 settings: how soon repeats of a term stop counting, and how much length matters.
 _K1, _B = 1.2, 0.75
@@ -27,10 +27,14 @@ class Statistics(NamedTuple):
 
 def term_counts(ids: np.ndarray, offsets: np.ndarray) -> TermCounts:
     """Count the terms of the documents that lie between ``offsets``."""
-    keys = np.sort(owners(offsets) << 32 | ids)
+    # The narrower the keys, the faster they sort.
+    bits = 8 * ids.itemsize
+    documents = np.arange(len(offsets) - 1, dtype=np.min_scalar_type(len(offsets) << bits))
+    keys = np.repeat(documents << bits, np.diff(offsets)) | ids
+    keys.sort()
     firsts = np.flatnonzero(changes(keys))
-    distinct = keys[firsts]
-    return TermCounts(distinct >> 32, distinct.astype(ids.dtype), np.diff(firsts, append=len(keys)))
+    distinct, frequency = keys.take(firsts), np.diff(firsts, append=len(keys))
+    return TermCounts((distinct >> bits).astype(np.intp), distinct.astype(ids.dtype), frequency)
 
 
 def inverse_frequencies(holders: np.ndarray, n_documents: int) -> np.ndarray:
@@ -58,12 +62,13 @@ class InvertedIndex:
         impacts = self._weights * (_K1 + 1) / (frequency + damping.take(document))
         by_term = np.argsort(term, kind="stable")
         self._postings, self._impacts = document.take(by_term), impacts.take(by_term)
-        self._posting_counts = np.bincount(term)
-        self._posting_starts = bounds(self._posting_counts)
+        self._posting_bounds = bounds(np.bincount(term))
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Each document's score for a query of the seed's terms of highest frequency times idf."""
         own = slice(self._document_bounds[seed], self._document_bounds[seed + 1])
         query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        hits = ranges(self._posting_starts[query], self._posting_counts[query])
-        return np.bincount(self._postings.take(hits), self._impacts.take(hits), self.size)
+        starts, ends = self._posting_bounds[query], self._posting_bounds[1:][query]
+        lists = list(map(slice, starts.tolist(), ends.tolist()))
+        hits = [np.concatenate([x[own] for own in lists]) for x in (self._postings, self._impacts)]
+        return np.bincount(*hits, self.size)

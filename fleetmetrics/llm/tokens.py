@@ -1,28 +1,25 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
 
+import operator
 import os
-import re
-from array import array
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetmetrics.llm.texts import binaries, bounds, flat_bytes, ranges
+from fleetmetrics.llm.texts import binaries, flat_bytes
 
 # A larger chunk has fewer distinct words for its size.
 CHUNK_BYTES = 2**21
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 32
 # Up to here lie the Latin, Greek and Cyrillic letters, none of which combines with its neighbour.
 _END_OF_PLAIN_LETTERS = 0x530
-_PROBE = "It's  a probe, of\tcuts.\n\n Ünï code!? 12,5: ΟΔΟΣ é; 漢字  end. "
-
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
-_IS_STOP = np.isin(np.arange(256), list(b".,!?;:"))
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PROBE = "It's  a probe, of\tcuts.\n\n Ünï code!? 12,5: ΟΔΟΣ e\u0301; 漢字\u00a0 the\nend. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,34 +57,41 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        table, places = flat_bytes(pa.array(self._ids_of(words.dictionary), pa.large_binary()))
-        places //= self.dtype.itemsize
-        entries = words.indices.to_numpy()
-        lengths = np.diff(places).take(entries)
-        ids = table.view(self.dtype).take(ranges(places.take(entries), lengths))
-        text_bounds = bounds(lengths)[np.searchsorted(cuts, offsets)]
+        ids, places = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        ids, text_bounds = ids.view(self.dtype), places[np.searchsorted(cuts, offsets)]
+        text_bounds //= self.dtype.itemsize
         return np.insert(ids, text_bounds[1:], self.end_id), text_bounds + np.arange(len(offsets))
 
-    def _ids_of(self, distinct_words: pa.Array) -> list[bytes]:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        tokenizer, typecode = self._loaded(), self.dtype.char
-        merge, spelling = tokenizer.model.tokenize, self._spelling
+    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary, from memory where it has been seen before."""
+        words = distinct_words.to_numpy(zero_copy_only=False)
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known = {word: self._known[word] for word in words if word in self._known}
+        found = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = found.is_null()
+        new = distinct_words.filter(is_new).cast(pa.string())
+        ids = self._tokenize(new)
+        is_short = pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED_WORD
+        learnt = words[is_new.to_numpy(False)], ids.to_numpy(False)
+        self._known.update(zip(*(column[is_short] for column in learnt)))
+        return pc.replace_with_mask(found, is_new, ids)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        tokenizer, spelling = self._loaded(), self._spelling
         letters = "".join(map(chr, spelling)).strip()
-        is_plain = re.compile(f" ?[{letters}]+" if letters else "").fullmatch
-        for place in missing:
-            word = words[place].decode()
-            if is_plain(word):
-                ids = [token.id for token in merge(word.translate(spelling))]
+        is_plain = pc.match_substring_regex(words, f"^ ?[{letters}]+$" if letters else "^$")
+        # Spelling all words as one string costs far less than a call for each.
+        spelled = "\n".join(words.filter(is_plain).to_numpy(False)).translate(spelling).split("\n")
+        merged = map(tokenizer.model.tokenize, spelled)
+        others = iter(words.filter(pc.invert(is_plain)).to_numpy(False))
+        ids, ends = [], [0]
+        for plain in is_plain.to_numpy(False).tolist():
+            if plain:
+                ids += [token.id for token in next(merged)]
             else:
-                ids = tokenizer.encode(word, add_special_tokens=False).ids
-            found[place] = array(typecode, ids).tobytes()
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = found[place]
-        return found
+                ids += tokenizer.encode(next(others), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binaries(np.array(ids, self.dtype), np.array(ends))
 
     def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
@@ -120,12 +124,23 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """True at the places in UTF-8 text where a word-based tokenizer is sure to start afresh.
 
-    They are before a blank that follows a visible character, and before a stop that follows a
-    letter. Visible are printable ASCII and U+00C0 to U+07FF, which has no white space.
+    They are before a blank that follows a visible character, between a lone line break and a
+    letter, and between a letter and a stop. Visible are printable ASCII and U+00C0 to U+07FF,
+    which has no white space.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & _IS_BLANK.take(data[1:])
-    is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:])
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # Both bytes of the letters from U+00C0 to U+00FF, which has only two other characters.
+    accented = (data[:-1] == 0xC3) & ~_is_among(data[1:], "×÷".encode()[1::2])
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    is_cut[1:-1] = visible[:-1] & _is_among(data[1:], b" \t\n\r")
+    is_cut[1:-1] |= is_cut[:-2] & _is_among(data[:-1], b"\n") & letter[1:]
+    is_cut[1:-1] |= letter[:-1] & _is_among(data[1:], b".,!?;:")
     return is_cut
+
+
+def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return reduce(operator.ior, (data == member for member in members))
