@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.llm.frames import broadcast, materialized, whole_text
 from fleetmetrics.llm.texts import SPACE, as_string, by_chunk, changes, chunks, folded
-from fleetmetrics.operators.joins import lookup
 
 
 class Lexicon(NamedTuple):
@@ -93,18 +92,23 @@ def fit_lexicon(
     labels: DataFrame,
     given: Lexicon = BASIC_LEXICON,
     max_new_terms: int = 2000,
+    max_labels: int = 1_000_000,
     sample_rows: int = 20_000,
 ) -> Lexicon:
     """Extend and reweigh ``given`` by the documents whose ``doc_id`` has a ``toxic`` label.
 
-    All labelled texts are counted to find the ``max_new_terms`` words and stems that lean most
-    clearly to the toxic ones. Weights are then fitted on at most ``sample_rows`` texts, and terms
-    that merely accompany better ones drop out. Copies of a text count once, and it is toxic if any
-    of their labels says so. Null ids and labels are ignored; without labels the weights stay.
+    The texts of at most ``max_labels`` ids are counted to find the ``max_new_terms`` words and
+    stems that lean most clearly to the toxic ones. Weights are then fitted on at most
+    ``sample_rows`` of those texts, and terms that merely accompany better ones drop out. Both
+    samples are drawn by hash. Copies of a text count once, and it is toxic if any of their labels
+    says so. Null ids and labels are ignored; without labels the weights stay as given.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    # Being bounded, the labels can go to the documents, so no unlabelled text is shuffled.
+    marks = _about(marks.dropna(), max_labels, "doc_id").orderBy("draw").limit(max_labels)
     texts = materialized(
-        lookup(docs.select("doc_id", "text"), verdicts.dropna(), "doc_id", how="inner")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(marks), "doc_id")
         .groupBy(whole_text().alias("text"))
         .agg(F.max("toxic").alias("toxic")),
         "labelled-texts",
@@ -176,6 +180,12 @@ def _folded_weights(lexicon: Lexicon) -> dict[str, float]:
     }
 
 
+def _about(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """About ``count`` rows, or all: those whose ``key`` hashes to the least ``draw``."""
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52)
+    return drawn.where(F.col("draw") * rows.count() < count)
+
+
 def _leaning_terms(texts: DataFrame, limit: int) -> list[str]:
     """The terms whose texts are toxic most significantly more often than texts in general."""
     names = ["term", "n", "toxic"]
@@ -222,8 +232,7 @@ def _sample_matches(texts: DataFrame, matcher: _Matcher, sample_rows: int) -> pa
             yield pa.record_batch([chunk["draw"], chunk["toxic"], *lists], names)
 
     return (
-        texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
-        .where(F.col("draw") * texts.count() < sample_rows)
+        _about(texts, sample_rows, "text")
         .mapInArrow(match, "draw double, toxic boolean, terms array<int>, exposures array<float>")
         .orderBy("draw")
         .limit(sample_rows)
