@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression is most of the cost of building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default of 100, and would compile them over again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no artifacts, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unattended jobs open no web page; their event log tells the same story afterwards.
     "spark.ui.enabled": "false",
 }
