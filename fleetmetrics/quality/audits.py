@@ -11,6 +11,7 @@ from fleetmetrics.functions.times import parse_time, utc_date
 from fleetmetrics.operators.joins import salted_join
 from fleetmetrics.operators.marts import COUNT_COLUMNS, REVENUE_COLUMNS
 from fleetmetrics.operators.prepare import dated_rentals, duration_seconds, parse_rental_times
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, hot_keys
 from fleetmetrics.schemas import RENTALS
 
 _REQUIRED_COLUMNS = ("rental_id", "user_id", "vehicle_id", "pickup_location", "total_amount")
@@ -20,11 +21,14 @@ _HALF_A_CENT = 0.005
 _RELATIVE_TOLERANCE = 1e-9
 
 
-def rental_quality_audit(rentals: DataFrame) -> DataFrame:
+def rental_quality_audit(rentals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For each of ten rules, the number and share of raw rental rows that fail it.
 
     ``repeated_row`` counts the copies beyond the first. ``conflicting_id`` counts all rows of a
     rental id that stands on differing rows.
+
+    One shuffle by id serves both of these. Null ids, and those of about ``hot_rows`` rows or more,
+    are instead counted before they move and spread by the whole row.
     """
     row_rules = {
         **{f"missing_{name}": F.col(name).isNull() for name in _REQUIRED_COLUMNS},
@@ -33,17 +37,21 @@ def rental_quality_audit(rentals: DataFrame) -> DataFrame:
         "negative_duration": duration_seconds() < 0,
     }
     copies = F.col("copies")
-    variants = rentals.groupBy(*RENTALS.names).agg(F.count("*").alias("copies"))
-    per_id = (
-        parse_rental_times(variants)
-        .groupBy("rental_id")
-        .agg(
-            F.sum(copies).alias("copies"),
-            F.count("*").alias("variants"),
-            *[F.sum(F.when(fails, copies)).alias(rule) for rule, fails in row_rules.items()],
-        )
-    )
-    conflicts = F.col("rental_id").isNotNull() & (F.col("variants") > 1)
+    counts = [
+        F.sum(copies).alias("copies"),
+        F.count("*").alias("variants"),
+        *[F.sum(F.when(fails, copies)).alias(rule) for rule, fails in row_rules.items()],
+    ]
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(*RENTALS.names).agg(F.count("*").alias("copies"))
+        return parse_rental_times(variants).groupBy("rental_id").agg(*counts)
+
+    has_id = F.col("rental_id").isNotNull()
+    is_ordinary = has_id & ~F.col("rental_id").isin(hot_keys(rentals, "rental_id", hot_rows))
+    ordinary = rentals.where(is_ordinary).repartition("rental_id")
+    per_id = by_id(ordinary).union(by_id(rentals.where(~is_ordinary)))
+    conflicts = has_id & (F.col("variants") > 1)
     failed = {
         **{rule: F.col(rule) for rule in row_rules},
         "repeated_row": copies - F.col("variants"),

@@ -10,7 +10,8 @@ from fleetmetrics.operators.joins import join_rentals, join_users, join_vehicles
 from fleetmetrics.operators.running import running_by_block, running_by_key, running_steps
 from fleetmetrics.operators.skew import hot_keys
 from fleetmetrics.plain_sql import plain_sql
-from fleetmetrics.quality import repairs
+from fleetmetrics.quality import audits, repairs
+from fleetmetrics.quality import queries as quality_queries
 from fleetmetrics.reports import customers, fleet, logistics, queries, revenue
 from fleetmetrics.session import overriding
 from fleetmetrics.sources.tables import Tables
@@ -123,6 +124,21 @@ def test_splitting_hot_keys_leaves_a_report_unchanged(spark, messy_tables, repor
     assert_same(report(tables.rentals, *more, hot_rows=hot_rows), expected)
 
 
+@pytest.mark.parametrize("hot_rows", [1, 3], ids=["all hot", "some hot"])
+def test_splitting_hot_ids_leaves_the_quality_audit_unchanged(spark, messy_tables, hot_rows):
+    expected = run_sql(plain_sql(quality_queries.rental_quality_audit), messy_tables)
+    rentals = Tables(spark, messy_tables).rentals
+    assert_same(audits.rental_quality_audit(rentals, hot_rows), expected)
+
+
+def test_the_quality_audit_shuffles_ordinary_ids_once(spark, messy_tables):
+    with overriding(spark, PLAIN_SHUFFLE):
+        audit = quality_queries.rental_quality_audit(spark, messy_tables)
+        plan = audit._jdf.queryExecution().executedPlan().toString()
+    ordinary_branch = plan[plan.index("Union") : plan.index("FileScan")]
+    assert ordinary_branch.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("coalesce", ["true", "false"], ids=["one task", "many tasks"])
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, coalesce):
     rng = random.Random(0)
