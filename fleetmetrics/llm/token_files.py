@@ -16,6 +16,7 @@ attempt only. What a lost executor leaves behind is therefore never read.
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _MANIFEST = "manifest"
 # A shard's number is that of its task followed by so many bits for its place in the task.
 _PLACE_BITS = 24
 _TASKS_PER_BLOCK_BITS = 10
+# The file systems that Hadoop and PyArrow know by different names.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Shard:
@@ -176,6 +179,7 @@ def _write_shard(folder: str, name: str, parts: list[tuple]) -> dict[str, int]:
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path of a qualified Hadoop path, which is not URI-escaped."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+    scheme, path = folder.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")

@@ -1,5 +1,6 @@
 import math
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from fleetmetrics.llm import token_files
 from fleetmetrics.llm.elias_fano import EliasFano, encode
 from fleetmetrics.llm.token_files import Shard, read_token_files, write_token_files
 from fleetmetrics.llm.tokens import Encoder, tokenizer_file
@@ -102,3 +104,15 @@ def test_an_empty_table_gives_an_empty_dataset_that_is_not_overwritten(spark, en
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ["a"]), folder, encoder)
     assert read_token_files(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize(
+    "folder, uri",
+    [
+        ("s3a://corpus/token files", "s3://corpus/token%20files"),
+        ("hdfs://name-node:8020/100%/#1", "hdfs://name-node:8020/100%25/%231"),
+    ],
+)
+def test_hadoop_paths_are_put_as_pyarrow_expects_them(monkeypatch, folder, uri):
+    monkeypatch.setattr(token_files.fs, "FileSystem", SimpleNamespace(from_uri=lambda own: own))
+    assert token_files._locate(folder) == uri
