@@ -10,12 +10,14 @@ Only pairs that could change the result are counted, and no filter loses one:
 * Equal sets are joined once, as one *node*.
 * A node with too many n-grams that no other has is dropped, on a look at part of its set.
 * A pair must share an n-gram early enough in both sets for the overlap to be reached.
-* The holders of such an n-gram are first compared with one leader among them. After that only
-  holders in different components are paired, so a crowd of near copies costs a pair each.
+* Where components are wanted and not the links themselves, the holders of such an n-gram are first
+  compared with one leader among them. After that only holders in different components are paired,
+  so a crowd of near copies costs a pair each.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmetrics.functions.numbers import or_zero
 from fleetmetrics.llm.frames import ROW_KEY, distilled, materialized, row_key, unused_name
 from fleetmetrics.llm.texts import (
     bounds,
@@ -43,6 +46,54 @@ from fleetmetrics.operators.joins import lookup
 _FRAGMENT_BITS = 2
 # A set's head is longer than it must be by one n-gram in so many, which chance does not match.
 _HEAD_MARGIN = 8
+# The holders of one n-gram are paired in tiles of about so many a side.
+_TILE_SIDE = 256
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Documents with equal sets go by the least of their ids."""
+
+    #: Per row: ``doc_id``, ``n_shingles``, that ``class_id``, and its ``n_links`` to other rows.
+    members: DataFrame
+    #: Per link between two classes: the lesser ``class_id``, ``other_id`` and their ``similarity``.
+    pairs: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> SimilarityJoin:
+    """Every link that ``near_duplicate_classes`` defines, without spelling out those of copies.
+
+    The work grows with the number of links, so ask for components where they are enough.
+
+    A null or wordless text is its own class, without links. Every row is a document, and null and
+    repeated ids are shown as they are; a null is the greater id of a pair. An empty table gives no
+    row, and other columns are ignored.
+    """
+    bar = _bar(threshold)
+    rows, sets, segmented = _nodes(docs, shingle_words, bar)
+    holders = _prefix_holders(segmented, bar).withColumn("root", F.col("node"))
+    links = _links(_candidates(holders, holders).where("node < other"), segmented, bar)
+
+    worded = rows.where("n_shingles > 0")
+    own = F.struct(F.min("doc_id").alias("id"), F.count("*").alias("copies")).alias("own")
+    classes = materialized(worded.groupBy("set_key").agg(own), "classes")
+    nodes = classes.join(sets, "set_key").select("node", "own")
+    both_ways = links.union(links.select("other", "node", "similarity"))
+    ends = both_ways.join(nodes.toDF("other", "partner"), "other")
+    linked = ends.groupBy("node").agg(F.sum("partner.copies").alias("linked"))
+    linked = linked.join(sets.select("node", "set_key"), "node").drop("node")
+    members = lookup(worded, classes.join(linked, "set_key", "left"), "set_key").select(
+        "doc_id",
+        "n_shingles",
+        F.col("own.id").alias("class_id"),
+        (F.col("own.copies") - 1 + or_zero("linked")).alias("n_links"),
+    )
+    wordless = rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id", F.lit(0))
+    ids = F.array_sort(F.array("own.id", "partner.id"))
+    pairs = ends.where("node < other").join(nodes, "node")
+    pairs = pairs.select(ids[0].alias("class_id"), ids[1].alias("other_id"), "similarity")
+    return SimilarityJoin(members.union(wordless), pairs)
 
 
 def near_duplicate_classes(
@@ -77,11 +128,16 @@ def drop_near_duplicates(
     return keyed.join(keepers.distinct().toDF(*names), names, "left_semi").drop(*names)
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``n_shingles``, and the ``keeper`` row of its component."""
+def _bar(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    bar = Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _nodes(
+    docs: DataFrame, shingle_words: int, bar: Fraction
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``_screened`` rows, the distinct sets among them that may link, and their segments."""
     texts = docs.select("doc_id", *row_key(), F.coalesce("text", F.lit("")).alias("text"))
     rows = distilled(docs.sparkSession, lambda: _screened(texts, shingle_words, bar), "set-sizes")
     first = F.min(F.struct(F.col("row").alias("node"), *ROW_KEY)).alias("first")
@@ -90,7 +146,14 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
     own_texts = texts.join(nodes.hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
     own_texts = own_texts.select("node", "text")
     sets = materialized(_with_sets(own_texts, shingle_words), "sets")
-    roots = _components(materialized(_segments(sets, bar), "segments"), bar)
+    return rows, sets, materialized(_segments(sets, bar), "segments")
+
+
+def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_shingles``, and the ``keeper`` row of its component."""
+    bar = _bar(threshold)
+    rows, sets, segmented = _nodes(docs, shingle_words, bar)
+    roots = _components(segmented, bar)
 
     linked = sets.select("node", "set_key").join(roots, "node", "left")
     linked = linked.select("set_key", F.coalesce("root", "node").alias("root"))
@@ -201,8 +264,8 @@ def _segments(sets: DataFrame, bar: Fraction) -> DataFrame:
     )
 
 
-def _components(segmented: DataFrame, bar: Fraction) -> DataFrame:
-    """Each linked ``node`` with the ``root`` of its component."""
+def _prefix_holders(segmented: DataFrame, bar: Fraction) -> DataFrame:
+    """Each ``node`` by the n-grams that it could first share with a partner, and their leaders."""
     size, skipped = F.col("size"), F.col("size") - F.col("shared")
     length = (_floor(size, 1 - bar) + 1 - skipped).cast("int")
     prefix = F.slice(F.flatten("segments.shingles"), 1, length)
@@ -220,19 +283,24 @@ def _components(segmented: DataFrame, bar: Fraction) -> DataFrame:
         F.max("reach").alias("most_reach"),
         F.count("*").alias("holders"),
     )
-    holders = materialized(
+    return materialized(
         lookup(holders, crowds.where("holders > 1"), "shingle", how="inner")
         .where("reach >= least_size AND size <= most_reach")
-        .select("shingle", "node", "size", "reach", "leader"),
+        .select("shingle", "node", "size", "reach", "leader", "holders"),
         "prefix-holders",
     )
+
+
+def _components(segmented: DataFrame, bar: Fraction) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its component."""
+    holders = _prefix_holders(segmented, bar)
     led = holders.where("node != leader.node AND reach >= leader.size AND size <= leader.reach")
     links = _links(led.select("node", F.col("leader.node").alias("other")), segmented, bar)
-    roots = connected_components(links)
+    roots = connected_components(links.drop("similarity"))
     open_pairs = materialized(_pairs_across(holders, roots).distinct(), "open-pairs")
     if open_pairs.isEmpty() or (further := _links(open_pairs, segmented, bar)).isEmpty():
         return roots
-    return connected_components(roots.union(further))
+    return connected_components(roots.union(further.drop("similarity")))
 
 
 def _pairs_across(holders: DataFrame, roots: DataFrame) -> DataFrame:
@@ -245,16 +313,37 @@ def _pairs_across(holders: DataFrame, roots: DataFrame) -> DataFrame:
     holders = holders.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     outsiders = holders.join(leader_roots, "leader", "left")
     outsiders = outsiders.where(F.col("root") != F.coalesce("leader_root", "leader"))
+    return _candidates(materialized(outsiders, "outsiders"), holders)
+
+
+def _candidates(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs of a seeker and a holder of one n-gram that could link, and differ in ``root``.
+
+    The pairs of an n-gram are cut into a grid of tiles, so that many tasks share a common one.
+    """
+    grids = seekers.groupBy("shingle").agg(
+        F.ceil(F.count("*") / _TILE_SIDE).alias("rows"),
+        F.ceil(F.max("holders") / _TILE_SIDE).alias("columns"),
+    )
+
+    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+        return lookup(side, grids, "shingle", how="inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+
     return (
-        outsiders.alias("a")
-        .join(holders.alias("b"), "shingle")
+        tiled(seekers, "row", "column")
+        .alias("a")
+        .join(tiled(holders, "column", "row").alias("b"), ["shingle", "row", "column"])
         .where("a.root != b.root AND a.reach >= b.size AND b.reach >= a.size")
         .select("a.node", F.col("b.node").alias("other"))
     )
 
 
 def _links(pairs: DataFrame, segmented: DataFrame, bar: Fraction) -> DataFrame:
-    """The ``pairs`` whose overlaps, counted fragment by fragment, add up to a link."""
+    """The ``pairs`` whose overlaps, fragment by fragment, add up to a link's ``similarity``."""
     segments = segmented.select("node", "size", F.inline("segments"))
     others = segments.toDF("other", "other_size", "fragment", "other_shingles")
     partial = F.size(F.array_intersect("shingles", "other_shingles"))
@@ -268,6 +357,6 @@ def _links(pairs: DataFrame, segmented: DataFrame, bar: Fraction) -> DataFrame:
         .groupBy("node", "other", "size", "other_size")
         .agg(F.sum(partial).alias("overlap"))
         .where(F.col("overlap") * bar.denominator >= union * bar.numerator)
-        .select("node", "other"),
+        .select("node", "other", (F.col("overlap") / union).alias("similarity")),
         "links",
     )

@@ -1,9 +1,16 @@
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmetrics.llm import jaccard_join
-from fleetmetrics.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from fleetmetrics.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similarity_join,
+)
+from fleetmetrics.session import overriding
 from tests.comparison import rows
 from tests.llm.brute_force import jaccard_components, shingle_set
 from tests.llm.corpus import documents, prose, table, words
@@ -26,9 +33,8 @@ def test_boundaries_short_texts_and_chains(spark):
     assert check(spark, texts) == [0, 0, 2, 3, 4, 4, *range(6, 14), 13, 15, 15, 15, 15, 19, 19]
 
 
-@pytest.mark.parametrize("percent, size", [(80, 5), (50, 1), (100, 2)])
-def test_mutating_families_match_brute_force(spark, percent, size):
-    rng = random.Random(percent)
+def mutating_families(seed: int) -> list[str]:
+    rng = random.Random(seed)
     family = [words(n, rng.randint(3, 150)) for n in range(12)]
     while len(family) < 250:
         own = list(rng.choice(family))
@@ -36,7 +42,52 @@ def test_mutating_families_match_brute_force(spark, percent, size):
             at = rng.randrange(len(own) + 1)
             own[at : at + rng.randrange(4)] = words(rng.randrange(30), rng.randrange(6))
         family.append(own)
-    check(spark, [" ".join(own) for own in rng.sample(family, 200)], percent, size)
+    return [" ".join(own) for own in rng.sample(family, 200)]
+
+
+@pytest.mark.parametrize("percent, size", [(80, 5), (50, 1), (100, 2)])
+def test_mutating_families_match_brute_force(spark, percent, size):
+    check(spark, mutating_families(percent), percent, size)
+
+
+def test_every_link_is_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SIDE", 3)
+    texts = [*mutating_families(1), *mutating_families(2), *mutating_families(3), None, "", " "]
+    sets = [shingle_set(text, 5) for text in texts]
+    first = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    links = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if x and 100 * len(x & y) >= 80 * len(x | y)
+    ]
+    members, pairs = similarity_join(documents(spark, texts))
+    between_classes = [link for link in links if all(first[end] == end for end in link[:2])]
+    assert len(between_classes) > 50
+    assert rows(pairs) == between_classes
+    assert rows(members) == [
+        (n, len(own), first[n], sum(n in link[:2] for link in links)) for n, own in enumerate(sets)
+    ]
+
+
+def test_the_pairs_of_one_common_ngram_are_spread_over_tasks(spark):
+    holders = spark.range(2000).selectExpr(
+        "id div 2000 AS shingle", "id AS node", "id AS root", "9 AS size", "9 AS reach"
+    )
+    holders = holders.withColumn("holders", F.lit(2000))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overriding(spark, plain):
+        pairs = jaccard_join._candidates(holders, holders)
+        per_task = [n for (n,) in rows(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 2000 * 1999
+    assert max(per_task) < sum(per_task) / 3
+
+
+def test_links_of_null_and_repeated_ids(spark):
+    text = prose(0, 13)
+    records = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (None, None)]
+    members, pairs = similarity_join(table(spark, "documents", records))
+    assert rows(pairs) == [(5, None, 0.9)]
+    assert rows(members) == [(None, 0, None, 0), (None, 9, None, 2), *[(5, 10, 5, 2)] * 2]
 
 
 def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_pairs(spark, monkeypatch):
@@ -69,3 +120,4 @@ def test_null_and_repeated_ids(spark):
 
 def test_an_empty_table(spark):
     check(spark, [])
+    assert list(map(rows, similarity_join(documents(spark, [])))) == [[], []]
