@@ -30,6 +30,7 @@ from fleetmetrics.llm.texts import (
     chunk_ranges,
     chunks,
     folded,
+    portions,
     ranges,
     runs,
     span_hashes,
@@ -41,6 +42,9 @@ _MATCHES_IN_ARROW = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": p
 # Each size class of windows is about this much longer than the one before.
 _CLASS_RATIO = 1.25
 _WINDOWS_AT_A_TIME = 2**15
+# A window inside a shared instruction hits every item that has it, so hits come in portions too.
+_HITS_AT_A_TIME = 2**20
+_PASSAGE_WORDS_AT_A_TIME = 2**19
 
 
 def with_benchmark_matches(
@@ -102,9 +106,8 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int, radius: int):
         self._items, self._threshold, self._shingle_words = items, threshold, shingle_words
         self._lengths = items["n_words"].to_numpy()
-        self._needed = np.array([self._fewest_shingles(item) for item in range(len(items))])
         texts = items["text"].combine_chunks()
-        sizes = np.array([self._window_size(length) for length in self._lengths])
+        sizes = np.array([self._window_size(item) for item in range(len(items))])
         windows, shingles = defaultdict(list), []
         for rows in chunk_ranges(texts):
             words = _Words(texts[rows])
@@ -118,7 +121,10 @@ class _ItemIndex:
                 places, item = ranges(words.bounds[own], counts), np.repeat(own, counts)
                 shifts = places - words.bounds[item]
                 windows[size].append((prints.of_size(size)[places], rows.start + item, shifts))
-        self._shingles = np.sort(np.concatenate([*shingles, [np.uint64(2**64 - 1)]]))
+        keys = np.concatenate([*shingles, [np.uint64(2**64 - 1)]])
+        shares = np.concatenate([*map(self._shingle_shares, range(len(items))), [0.0]])
+        order = np.argsort(keys)
+        self._shingles, self._shares = keys[order], shares[order]
         self._classes = {}
         for size, parts in windows.items():
             prints, item, shifts = map(np.concatenate, zip(*parts))
@@ -137,7 +143,7 @@ class _ItemIndex:
         return pa.array(found, _MATCHES_IN_ARROW)
 
     def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """The (text, item, first word, end) of the candidates with enough shingles of their item.
+        """The (text, item, first word, end) of the candidates with enough of their item's weight.
 
         Common words make many unrelated windows look alike. Those go here, without being spelled.
         """
@@ -147,10 +153,15 @@ class _ItemIndex:
             slack = np.ceil((1 - self._threshold) * lengths).astype(np.int64)
             first = np.maximum(start - slack, words.bounds[text])
             last = np.minimum(start + lengths + slack, words.bounds[text + 1])
-            keys, offsets = self._shingle_keys(words, item, first, last)
-            held = bounds(self._shingles[self._shingles.searchsorted(keys)] == keys)
-            stays = np.diff(held[offsets]) >= self._needed[item]
-            yield from zip(*(column[stays].tolist() for column in (text, item, first, last)))
+            passages = np.array([text, item, first, last])
+            for part in portions(last - first, _PASSAGE_WORDS_AT_A_TIME):
+                keys, offsets = self._shingle_keys(words, *passages[1:, part])
+                places = self._shingles.searchsorted(keys)
+                shares = self._shares[places] * (self._shingles[places] == keys)
+                held = np.diff(np.append(0.0, np.cumsum(shares))[offsets])
+                # The margin leaves what is within rounding of the threshold to verification.
+                stays = (held >= self._threshold - 1e-6) | (lengths[part] < self._shingle_words)
+                yield from zip(*passages[:, part][:, stays].tolist())
 
     def _shingle_keys(
         self, words: _Words, item: np.ndarray, first: np.ndarray, last: np.ndarray
@@ -167,7 +178,7 @@ class _ItemIndex:
         longest = max(self._classes)
         for first in range(0, len(words.hashes), _WINDOWS_AT_A_TIME):
             prints = WindowPrints(words.hashes[first:][: _WINDOWS_AT_A_TIME + longest], longest)
-            found = [np.zeros((3, 0), np.int64)]
+            found = []
             for size, (index, items, shifts) in self._classes.items():
                 for window, entry in index.search(prints.of_size(size)[:_WINDOWS_AT_A_TIME]):
                     start, item = first + window, items[entry]
@@ -176,9 +187,12 @@ class _ItemIndex:
                     is_whole = words.bounds[text + 1] - words.bounds[text] == self._lengths[item]
                     fits &= is_whole | (self._lengths[item] >= self._shingle_words)
                     found.append(np.array([text, item, start - shifts[entry]])[:, fits])
-            hits = np.hstack(found)
-            hits = hits[:, np.lexsort(hits)]
-            yield hits[:, np.diff(hits, prepend=-1).any(axis=0)]
+                    if sum(hits.shape[1] for hits in found) >= _HITS_AT_A_TIME:
+                        found = [_distinct(found)]
+                        if found[0].shape[1] >= _HITS_AT_A_TIME // 2:
+                            yield found.pop()
+            if found:
+                yield _distinct(found)
 
     def _similarity(self, item: int, window: list[str]) -> float:
         own = _shingles(self._items["text"][item].as_py().split(), self._shingle_words)
@@ -186,6 +200,13 @@ class _ItemIndex:
         held = set(_shingles(window, self._shingle_words))
         return round(weights[[shingle in held for shingle in own]].sum() / weights.sum(), 9)
 
+    def _shingle_shares(self, item: int) -> list[float]:
+        """The share of an item's weight in the shingle that starts at each of its words."""
+        words, size = self._items["text"][item].as_py().split(), self._shingle_words
+        weights = self._items["weights"][item].values.to_numpy()
+        shares = dict(zip(_shingles(words, size), weights / weights.sum()))
+        return [shares[" ".join(words[at : at + size])] for at in range(len(words) - size + 1)]
+
     def _fewest_shingles(self, item: int) -> int:
         """How many of its heaviest shingles an item needs to reach the threshold."""
         if self._lengths[item] < self._shingle_words:
@@ -193,15 +214,23 @@ class _ItemIndex:
         reached = np.cumsum(np.sort(self._items["weights"][item].values.to_numpy())[::-1])
         return int(np.searchsorted(np.round(reached / reached[-1], 9), self._threshold)) + 1
 
-    def _window_size(self, length: int) -> int:
-        overlap = min(self._shingle_words, length) - 1
-        shortest_passing = math.ceil(self._threshold * (length - overlap)) + overlap
+    def _window_size(self, item: int) -> int:
+        """The largest size class that fits into every part of an item with enough weight."""
+        fewest_words = self._fewest_shingles(item) + self._shingle_words - 1
+        shortest_passing = min(fewest_words, self._lengths[item])
         size = 1
         while (larger := math.ceil(size * _CLASS_RATIO)) <= shortest_passing:
             size = larger
         return size
 
 
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct columns of some arrays of hits."""
+    hits = np.hstack(parts)
+    hits = hits[:, np.lexsort(hits)]
+    return hits[:, np.diff(hits, prepend=-1).any(axis=0)]
+
+
 def _fold(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
 

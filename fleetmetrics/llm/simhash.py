@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from fleetmetrics.llm.texts import bounds, ranges
+from fleetmetrics.llm.texts import bounds, portions, ranges
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
@@ -55,13 +55,12 @@ class HammingIndex:
         """Batches of (query numbers, indexed numbers). A pair comes once for each close block."""
         for block, (is_listed, starts, entries, prints) in zip(_blocks(queries), self._tables):
             listed = np.flatnonzero(is_listed.take(block))
-            step = max(1, _COMPARISONS_AT_A_TIME * _BLOCK_VALUES // (len(entries) + _BLOCK_VALUES))
-            for done in range(0, len(listed), step):
-                query = listed[done : done + step]
-                values = block.take(query)
-                first = starts.take(values)
-                sizes = starts[1:].take(values) - first
-                places = ranges(first, sizes)
+            values = block.take(listed)
+            first = starts.take(values)
+            comparisons = starts[1:].take(values) - first
+            for part in portions(comparisons, _COMPARISONS_AT_A_TIME):
+                query, sizes = listed[part], comparisons[part]
+                places = ranges(first[part], sizes)
                 differences = np.repeat(queries.take(query), sizes) ^ prints.take(places)
                 if len(close := np.flatnonzero(np.bitwise_count(differences) <= self._radius)):
                     asking = np.searchsorted(bounds(sizes), close, "right") - 1

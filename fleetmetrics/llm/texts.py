@@ -19,10 +19,15 @@ _BASE = 0x9E3779B97F4A7C15
 
 def chunk_ranges(values: pa.Array, max_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of non-null strings or binaries, each of one value or ``max_bytes``."""
-    ends = bounds(pc.binary_length(values).to_numpy())
+    return portions(pc.binary_length(values).to_numpy(), max_bytes)
+
+
+def portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive ranges that cover ``sizes``, each of one size or with a sum of up to ``most``."""
+    ends = bounds(sizes)
     start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
         yield slice(start, stop)
         start = stop
 

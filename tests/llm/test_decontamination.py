@@ -74,6 +74,27 @@ def test_an_instruction_that_all_items_share_weighs_little(spark):
     assert matches(spark, texts, items) == [[], [(1.0, 4)]]
 
 
+def test_a_question_is_found_without_the_instruction_that_all_items_share(spark):
+    instruction = prose("instruction", 45)
+    questions = [prose(f"question {n}", 50) for n in range(200)]
+    texts = [within(question, n) for n, question in enumerate(questions)]
+    items = [f"{instruction} {question}" for question in questions]
+    *found, instruction_alone = matches(spark, [*texts, within(instruction)], items)
+    assert sum([item for _, item in own] == [n] for n, own in enumerate(found)) == 200
+    assert all(0.8 <= own[0][0] < 0.9 for own in found) and instruction_alone == []
+
+
+def test_an_item_is_found_without_its_repetitive_filler(spark):
+    question = prose("question", 30)
+    assert matches(spark, [within(question)], [question + " la" * 200]) == [[(0.838709677, 0)]]
+
+
+def test_a_crowd_of_equal_fingerprints_is_searched_in_bounded_batches():
+    crowd = np.zeros(1500, np.uint64)
+    sizes = [len(query) for query, _ in HammingIndex(crowd, 7).search(crowd)]
+    assert sum(sizes) == 4 * 1500**2 and max(sizes) <= 2**20
+
+
 def test_odd_items_and_texts(spark):
     items = [None, "", "?!", "Yes, sir"]
     texts = [None, "", "?!", "yes sir.", "he said yes sir"]
