@@ -6,18 +6,25 @@ within a Hamming radius. Each hit is then verified on the words themselves.
 
 An item's windows are no longer than the shortest part of it that could pass verification, so
 every such part that is quoted word for word is found at distance 0. The radius adds the edited
-copies. Documents are never shuffled: the benchmark is broadcast in shards of a bounded size, and
-the corpus is read once for each.
+copies.
+
+Documents are read once and never shuffled. Tasks fingerprint the benchmark in shards of a bounded
+size. A single shard is broadcast. Several stay in the shared folder, which PyArrow must then be
+able to reach, and each batch of documents meets them one after another.
 """
 
 import math
+import pickle
+import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm.frames import broadcast, materialized, unused_name, whole_text
@@ -26,7 +33,6 @@ from fleetmetrics.llm.texts import (
     SPACE,
     as_string,
     bounds,
-    by_chunk,
     chunk_ranges,
     chunks,
     folded,
@@ -36,6 +42,7 @@ from fleetmetrics.llm.texts import (
     span_hashes,
 )
 from fleetmetrics.operators.joins import lookup
+from fleetmetrics.session import overriding
 
 _MATCHES = "array<struct<similarity: double, item_id: long>>"
 _MATCHES_IN_ARROW = pa.list_(pa.struct({"similarity": pa.float64(), "item_id": pa.int64()}))
@@ -62,20 +69,22 @@ def with_benchmark_matches(
     shingle weight that a ``text`` window of about its size holds, and must reach ``threshold``.
     A shingle weighs less the more items have it, so that shared instructions count for little. An
     item too short for a shingle matches only a document of just its words. ``shard_words`` bounds
-    the benchmark words that are broadcast at once, give or take one item, and changes no result.
+    the benchmark words that a task holds at once, give or take one item, and changes no result.
 
     Rows are judged one by one, whatever their ids. Null, empty and wordless texts match nothing,
     on either side. Repeated items count once, an empty benchmark gives empty arrays, and a column
     already named ``into`` is replaced.
     """
-    found = docs.withColumn(into, F.array().cast(_MATCHES))
-    for number, shard in enumerate(_shards(_weighted_items(benchmark, shingle_words), shard_words)):
-        if number:
-            # Otherwise Spark would fuse the passes, and a task would hold all shards at once.
-            found = materialized(found, "benchmark-pass")
-        index = _ItemIndex(shard, threshold, shingle_words, radius)
-        found = found.withColumn(into, F.concat(into, _matches(docs.sparkSession, index)))
-    return found.withColumn(into, F.sort_array(into, asc=False))
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, shard_words):
+            index = _ItemIndex(shard, threshold, shingle_words, radius)
+            yield pa.record_batch({"index": [cloudpickle.dumps(index)]})
+
+    items = _folded_items(benchmark, shingle_words)
+    n_shards = math.ceil((items.agg(F.sum("n_words")).first()[0] or 1) / shard_words)
+    indexes = _weighted_items(items).repartition(n_shards).mapInArrow(fingerprint, "index binary")
+    return docs.withColumn(into, F.sort_array(_matches(_index_reader(indexes)), asc=False))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -125,12 +134,16 @@ class _ItemIndex:
         shares = np.concatenate([*map(self._shingle_shares, range(len(items))), [0.0]])
         order = np.argsort(keys)
         self._shingles, self._shares = keys[order], shares[order]
-        self._classes = {}
-        for size, parts in windows.items():
-            prints, item, shifts = map(np.concatenate, zip(*parts))
-            self._classes[size] = (HammingIndex(prints, radius), item, shifts)
-
-    def matches(self, texts: pa.Array) -> pa.Array:
+        self._windows = {size: [*map(np.concatenate, zip(*own))] for size, own in windows.items()}
+        self._radius, self._classes = radius, {}
+
+    def matches(self, texts: pa.Array) -> list[list[tuple[float, int]]]:
+        if not self._classes:
+            # The tables are far larger than their fingerprints, so they are built where needed.
+            self._classes = {
+                size: (HammingIndex(prints, self._radius), item, shifts)
+                for size, (prints, item, shifts) in self._windows.items()
+            }
         words = _Words(texts)
         best: list[dict[int, float]] = [{} for _ in range(len(texts))]
         for text, item, first, last in self._passages(words):
@@ -139,8 +152,7 @@ class _ItemIndex:
                 if similarity >= best[text].get(item, self._threshold):
                     best[text][item] = similarity
         ids = self._items["item_id"]
-        found = [[(value, ids[item].as_py()) for item, value in own.items()] for own in best]
-        return pa.array(found, _MATCHES_IN_ARROW)
+        return [[(value, ids[item].as_py()) for item, value in own.items()] for own in best]
 
     def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
         """The (text, item, first word, end) of the candidates with enough of their item's weight.
@@ -241,8 +253,8 @@ def _shingles(words: list[str], size: int) -> list[str]:
     return list(dict.fromkeys(" ".join(words[start : start + size]) for start in starts))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's folded ``text``, its ``n_words``, and the idf ``weights`` of its shingles."""
+def _folded_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item with words: its folded ``text``, ``n_words`` and ``shingles``."""
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -257,7 +269,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    items = materialized(
+    return materialized(
         benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
         .distinct()
         .mapInArrow(prepare, "item_id long, text string, n_words long, shingles array<string>")
@@ -265,6 +277,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark-items",
     )
+
+
+def _weighted_items(items: DataFrame) -> DataFrame:
+    """The folded items with the idf ``weights`` of their shingles."""
     shingles = items.select("item", F.posexplode("shingles").alias("place", "shingle"))
     idf = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     in_order = F.array_sort(F.collect_list(F.struct("place", "weight")))["weight"]
@@ -272,24 +288,47 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(weights, "item").select("item_id", "text", "n_words", "weights")
 
 
-def _shards(items: DataFrame, shard_words: int) -> Iterator[pa.Table]:
-    """The items in tables of about ``shard_words`` words, fetched a partition at a time."""
+def _shards(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterator[pa.Table]:
+    """A task's items in tables of about ``shard_words`` words."""
     held, words = [], 0
-    for item in items.toLocalIterator():
-        held.append(item.asDict())
-        words += item["n_words"]
-        if words >= shard_words:
-            yield pa.Table.from_pylist(held)
-            held, words = [], 0
+    for chunk in chunks(batches, "text"):
+        for item in chunk.to_pylist():
+            held.append(item)
+            words += item["n_words"]
+            if words >= shard_words:
+                yield pa.Table.from_pylist(held)
+                held, words = [], 0
     if held:
         yield pa.Table.from_pylist(held)
 
 
-def _matches(spark: SparkSession, index: _ItemIndex) -> Column:
-    shared = broadcast(spark, index)
+def _index_reader(indexes: DataFrame) -> Callable[[], Iterable[_ItemIndex]]:
+    """Store pickled indexes, and give the function by which a task goes through all of them."""
+    spark = indexes.sparkSession
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        indexes = materialized(indexes, "benchmark-shards")
+    # Hadoop and PyArrow know S3 by different names.
+    files = [re.sub("^s3[an]:", "s3:", file) for file in indexes.inputFiles()]
+    if len(files) == 1:
+        shared = broadcast(spark, [pickle.loads(row["index"]) for row in indexes.take(1)])
+        return lambda: shared.value
+
+    def read() -> Iterator[_ItemIndex]:
+        for file in files:
+            for index in pq.read_table(file, partitioning=None)["index"]:
+                yield pickle.loads(index.as_py())
+
+    return read
 
+
+def _matches(indexes: Callable[[], Iterable[_ItemIndex]]) -> Column:
     @F.arrow_udf(_MATCHES)
     def benchmark_matches(texts: pa.Array) -> pa.Array:
-        return by_chunk(shared.value.matches, texts)
+        found = [[] for _ in range(len(texts))]
+        for index in indexes():
+            for rows in chunk_ranges(texts):
+                for own, further in zip(found[rows], index.matches(texts[rows])):
+                    own.extend(further)
+        return pa.array(found, _MATCHES_IN_ARROW)
 
     return benchmark_matches(whole_text())

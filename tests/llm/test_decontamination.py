@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmetrics.llm.decontamination import drop_contaminated, with_benchmark_matches
 from fleetmetrics.llm.simhash import HammingIndex, WindowPrints
@@ -46,6 +47,26 @@ def test_every_item_is_found_wherever_it_stands(spark, shard_words):
     assert matches(spark, texts, shard_words=shard_words) == [*each, *each, [(1.0, 3)], []]
 
 
+def test_many_shards_are_built_in_tasks_and_met_in_one_pass(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    items = [prose(f"sharded {n}", 20) for n in range(12)]
+    docs = documents(spark, [*map(within, items), " ".join(items)])
+    docs = docs.withColumn("text", counted.asNondeterministic()("text"))
+    benchmark = table(spark, "benchmark", list(enumerate(items)))
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda _: pytest.fail("items were fetched"))
+    found = with_benchmark_matches(docs, benchmark, shard_words=50)
+    assert seen.value == 0
+    each = [(1.0, item) for item in range(12)]
+    assert in_order(found, "matches") == [*([match] for match in each), each[::-1]]
+    assert seen.value == 13
+
+
 def test_case_and_punctuation_hide_nothing(spark):
     # Deliberately garbled.
     assert matches(spark, [within(ITEMS[2].upper().replace(" ", "!!\n| "))]) == [[(1.0, 2)]]
