@@ -42,12 +42,20 @@ def inverse_frequencies(holders: np.ndarray, n_documents: int) -> np.ndarray:
     return np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
 
 
-def leading_terms(counts: TermCounts, statistics: Statistics) -> np.ndarray:
-    """Each document's term of the highest frequency times idf; of several, the least."""
+def leading_terms(counts: TermCounts, statistics: Statistics, n_terms: int) -> np.ndarray:
+    """A row for each document of its terms of highest frequency times idf, from the highest down.
+
+    Ties go to the least term, which also fills the row of a document with too few.
+    """
     weights = counts.frequency * statistics.idf.take(counts.term)
-    highest = np.maximum.reduceat(weights, np.flatnonzero(changes(counts.document)))
-    best = np.flatnonzero(weights == highest.take(counts.document))
-    return counts.term[best[changes(counts.document[best])]]
+    firsts = np.flatnonzero(changes(counts.document))
+    sizes, leading = np.diff(firsts, append=len(weights)), []
+    for _ in range(n_terms):
+        best = np.flatnonzero(weights == np.repeat(np.maximum.reduceat(weights, firsts), sizes))
+        best = best[changes(counts.document[best])]
+        leading.append(counts.term[best])
+        weights[best] = -1.0
+    return np.column_stack(leading)
 
 
 class InvertedIndex:

@@ -1,12 +1,13 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
 Term statistics are taken over the whole corpus. Documents are then dealt to index shards by their
-leading term, so that related ones meet (selective search), and every shard builds a BM25 inverted
+leading terms, so that related ones meet (selective search), and every shard builds a BM25 inverted
 index. A seed document opens a sequence and queries its shard; the unused documents fill the
 sequence from the best score down. The one that overflows is cut, and its rest seeds the next
 sequence, so only the last sequence of a shard has room left.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ from fleetmetrics.llm.texts import (
     whole_groups,
 )
 from fleetmetrics.llm.tokens import CHUNK_BYTES, Encoder
+from fleetmetrics.operators.running import running_in_blocks
 from fleetmetrics.session import SHUFFLE_PARTITIONS
 
 _PIECES = (
@@ -41,6 +43,7 @@ _PIECES = (
 )
 # A document takes at least this much of a shard's room, which bounds the documents in a shard.
 _LEAST_LOAD = 256
+_ROUTE_TERMS = 4
 
 
 def pack_by_retrieval(
@@ -88,7 +91,7 @@ def pack_by_retrieval(
             yield from chunks([pa.record_batch(pieces)], "ids", CHUNK_BYTES)
 
     return (
-        _with_shards(_with_topics(encoded, dtype, statistics), shard_tokens)
+        _with_shards(encoded, dtype, statistics, shard_tokens)
         .repartitionById(int(spark.conf.get(SHUFFLE_PARTITIONS)), "shard")
         .sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "ids")
         .mapInArrow(pack, _PIECES)
@@ -170,34 +173,39 @@ def _statistics(encoded: DataFrame, encoder: Encoder) -> Statistics:
     return Statistics(inverse_frequencies(holders, n_documents), mean_length)
 
 
-def _with_topics(encoded: DataFrame, dtype: np.dtype, statistics: Broadcast) -> DataFrame:
-    """Add each document's leading term as its ``topic``."""
+def _routes(chunk: pa.RecordBatch, dtype: np.dtype, statistics: Statistics) -> pa.Array:
+    """A binary for each document that sorts by its leading terms, and then by its ``row``."""
+    data, offsets = flat_bytes(chunk["ids"])
+    counts = term_counts(data.view(dtype), offsets // dtype.itemsize)
+    terms = leading_terms(counts, statistics, _ROUTE_TERMS)
+    routes = np.column_stack([terms, *np.divmod(chunk["row"].to_numpy(), 2**32)]).astype(">u4")
+    return binaries(routes.ravel(), np.arange(len(chunk) + 1) * routes.shape[1])
 
-    def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids"):
-            data, offsets = flat_bytes(chunk["ids"])
-            counts = term_counts(data.view(dtype), offsets // dtype.itemsize)
-            topics = leading_terms(counts, statistics.value).astype(np.int64)
-            yield chunk.append_column("topic", pa.array(topics))
 
-    return encoded.mapInArrow(add_topic, f"{encoded.schema.toDDL()}, topic long")
+def _with_shards(
+    encoded: DataFrame, dtype: np.dtype, statistics: Broadcast, shard_tokens: int
+) -> DataFrame:
+    """Lay the documents end to end in the order of their routes, and cut that line into shards."""
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "ids"):
+            load = np.maximum(chunk["doc_tokens"].to_numpy(), _LEAST_LOAD)
+            yield pa.record_batch({"route": _routes(chunk, dtype, statistics.value), "load": load})
 
-def _with_shards(documents: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut that line into shards.
+    loads = materialized(encoded.mapInArrow(weigh, "route binary, load long"), "routes")
+    first_term, before = F.substring("route", 1, 4), {"before": (F.sum, "load")}
+    line = running_in_blocks(loads, [], "route", first_term, before, inclusive=False)
+    # One route per shard is collected and broadcast.
+    firsts = line.groupBy(F.floor(F.zeroifnull("before") / shard_tokens)).agg(F.min("route"))
+    cuts = broadcast(encoded.sparkSession, sorted(bytes(route) for _, route in firsts.collect()))
 
-    A topic stays whole unless it takes over a quarter of a shard. Then its rows are spread over
-    its stretch of the line, however alike they are.
-    """
-    load = F.sum(F.greatest("doc_tokens", F.lit(_LEAST_LOAD))).alias("load")
-    # One row per term at most: the vocabulary bounds what is collected and broadcast.
-    topics = documents.groupBy("topic").agg(load).toArrow().sort_by("topic")
-    topics = topics.append_column("first", pa.array(bounds(topics["load"].to_numpy())[:-1]))
-    within = F.when(F.col("load") > shard_tokens // 4, F.pmod(F.xxhash64("row"), "load"))
-    shard = F.floor((F.col("first") + within.otherwise(0)) / shard_tokens).cast("int")
-    return documents.join(
-        F.broadcast(documents.sparkSession.createDataFrame(topics)), "topic"
-    ).select(shard.alias("shard"), "doc_id", "ids")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "ids"):
+            routes = _routes(chunk, dtype, statistics.value).to_pylist()
+            shards = pa.array([bisect_right(cuts.value, route) - 1 for route in routes], pa.int32())
+            yield chunk.select(["doc_id", "ids"]).add_column(0, "shard", shards)
+
+    return encoded.mapInArrow(deal, "shard int, doc_id long, ids binary")
 
 
 def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

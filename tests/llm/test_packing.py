@@ -71,6 +71,21 @@ def test_a_sequence_holds_documents_on_one_subject(spark, encoder, shard_tokens)
     assert np.mean([len({piece.doc_id % 3 for piece in own}) == 1 for own in sequences]) > 0.8
 
 
+def test_neighbours_meet_across_shards_although_all_share_their_leading_term(spark, encoder):
+    subjects = "red blue green black white cold warm dark".split()
+    texts = ["water " * 60 + f"{subjects[n % 8]} " * 3 for n in range(128)]
+    docs = documents(spark, [*texts, *[""] * 384])
+
+    def share_on_one_subject(shard_tokens: int) -> float:
+        pieces = pack_by_retrieval(docs, encoder, 128, shard_tokens).where("doc_id < 128").collect()
+        sequences = grouped(pieces, "sequence_id", "offset")
+        return np.mean([len({piece.doc_id % 8 for piece in own}) == 1 for own in sequences])
+
+    corpus_wide = share_on_one_subject(2**21)
+    assert corpus_wide > 0.85
+    assert share_on_one_subject(2048) >= 0.95 * corpus_wide
+
+
 def test_null_ids_and_a_flood_of_one_row_are_packed_over_several_shards(spark, encoder):
     docs = table(spark, "documents", [(None, "a"), *[(7, "a b")] * 200])
     pieces = pack_by_retrieval(docs, encoder, shard_tokens=10_000).collect()
@@ -86,5 +101,10 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encod
         assert ids(last)[rest - 1 :] == [1] + [9] * (lengths[0] - rest)
 
 
+def test_a_few_short_documents_share_one_sequence(spark, encoder):
+    pieces = pack_by_retrieval(documents(spark, ["a", "b", "c"]), encoder).collect()
+    assert len(pieces) == 3 and len({piece.sequence_id for piece in pieces}) == 1
+
+
 def test_an_empty_table(spark, encoder):
     assert pack_by_retrieval(documents(spark, []), encoder).collect() == []
