@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetmetrics.models import queries as model_queries
+from fleetmetrics.models.anomalies import score_unusual_rentals
 from fleetmetrics.named_queries import named_queries, queries_of
 from fleetmetrics.operators import queries as operator_queries
 from fleetmetrics.operators.joins import lookup
 from fleetmetrics.quality import queries as quality_queries
 from fleetmetrics.reports import queries as report_queries
 from fleetmetrics.session import overriding
+from tests import made_up
 
 QUERIES = named_queries()
 REPORTS = [
@@ -93,6 +95,31 @@ def test_scoring_joins_each_key_to_the_log_once(all_plans):
     assert sorted(keys) == ["anomaly_score", "pickup_location", "user_id", "vehicle_id"]
 
 
+def test_scoring_shuffles_narrow_rentals_and_not_by_their_few_stations(spark, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    trip = made_up.rental("2024-01-01", "2024-01-01 05:00")
+    log = [
+        {**trip, "total_amount": 20.0 + n, "pickup_location": n % 5}
+        | {"rental_id": f"r{n}", "user_id": f"u{n % 5000}", "vehicle_id": f"v{n % 3001}"}
+        for n in range(10_000)
+    ]
+    tables = {"rental_transactions": log, "vehicles": [], "users": []}
+    # Room for the totals of the stations, but not for those of the vehicles or the customers.
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "16KB"}):
+        score_unusual_rentals(*[made_up.frame(spark, *table) for table in tables.items()])
+
+    shuffle = r"\) Exchange\nInput \[(\d+)\]: .*rental_id.*\nArguments: hashpartitioning\((\w+)"
+    found = re.findall(shuffle, capsys.readouterr().out)
+    assert [key for _, key in found] == ["vehicle_id", "user_id"]
+    assert max(int(columns) for columns, _ in found) <= 13
+
+
 def test_a_filter_on_enriched_rentals_reaches_the_scan(spark, sample_tables, executed_plan):
     with overriding(spark, NO_BROADCAST):
         enriched = QUERIES["enriched_rentals"](spark, sample_tables)

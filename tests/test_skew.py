@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmetrics.models import anomalies
 from fleetmetrics.operators.components import connected_components
 from fleetmetrics.operators.joins import join_rentals, join_users, join_vehicles, salted_join
 from fleetmetrics.operators.running import running_by_block, running_by_key, running_steps
@@ -131,6 +132,20 @@ def test_splitting_hot_ids_leaves_the_quality_audit_unchanged(spark, messy_table
     assert_same(audits.rental_quality_audit(rentals, hot_rows), expected)
 
 
+@pytest.mark.parametrize(
+    "hot_rows, settings", [(1, {}), (30, PLAIN_SHUFFLE)], ids=["all hot", "one hot"]
+)
+def test_splitting_hot_peers_leaves_the_scores_unchanged(
+    spark, messy_tables, monkeypatch, hot_rows, settings
+):
+    tables = Tables(spark, messy_tables)
+    inputs = tables.rentals, tables.vehicles, tables.users
+    expected = anomalies.score_unusual_rentals(*inputs)
+    monkeypatch.setattr(anomalies, "hot_keys", lambda log, key: hot_keys(log, key, hot_rows))
+    with overriding(spark, settings):
+        assert_same(anomalies.score_unusual_rentals(*inputs), expected)
+
+
 def test_the_quality_audit_shuffles_ordinary_ids_once(spark, messy_tables):
     with overriding(spark, PLAIN_SHUFFLE):
         audit = quality_queries.rental_quality_audit(spark, messy_tables)
