@@ -48,6 +48,25 @@ def test_every_quoted_benchmark_item_is_found(spark, sample_tables):
     assert rows(found, "doc_id") == [(n,) for n, text in docs if any(own in text for own in items)]
 
 
+def test_documents_are_flagged_by_their_repeats_and_not_by_their_length(spark, tmp_path):
+    passage, short, unique = prose("passage", 90)[:400], prose("short", 90)[:399], prose(0, 900)
+    texts = [f"é<{passage}>", f"[{passage}|{passage}]", short, short, unique, None]
+    found = queries.repeated_passages(spark, write_corpus(tmp_path, documents=[*enumerate(texts)]))
+
+    def digest(kept: str) -> str:
+        return hashlib.sha256(kept.encode()).hexdigest()
+
+    assert found.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats".split()
+    assert rows(found) == [
+        (0, 404, 400, 1, digest("é<>"), True),
+        (1, 803, 800, 2, digest("[|]"), True),
+        (2, 399, 0, 0, digest(short), False),
+        (3, 399, 0, 0, digest(short), False),
+        (4, len(unique), 0, 0, digest(unique), False),
+        (5, 0, 0, 0, digest(""), False),
+    ]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     odd = [
         (100, None, None, None),
