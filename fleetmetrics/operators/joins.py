build_clean_warehouse: pass over the rentals five times, not nine

Symptom: Publishing 2.0 million rentals read 20.1 million rows and wrote two scratch copies of the whole log.
Evidence: On the 0.06 GB tables, the checked log was stored and scanned three times to find repeated ids, with shuffles of 190 and 153 MB. Each salted key was sampled from the whole log, and the balance check and the summary each read the clean rentals.
Fix: Judge repeats in one window on the way to the only scratch copy, and keep the grouped plan for hot ids. Seek all hot keys in one sample, and balance the marts against the monthly totals of the stored rentals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 893 -> 879 s, shuffle 4.22 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 445 -> 403 MB; at 6 GB of input CPU 3973 -> 4219 s, shuffle 47.65 -> 35.70 GB, spill 0.00 -> 0.00 GB, read 30.78 -> 17.99 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 845 -> 969 s, shuffle 4.24 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.92 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 445 -> 403 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.evaluation import opaque
 from fleetmetrics.operators.prepare import having, prepare_rentals
-from fleetmetrics.operators.skew import hot_keys
+from fleetmetrics.operators.skew import HOT_KEY_ROWS, hot_keys
 from fleetmetrics.session import SHUFFLE_PARTITIONS, fits_broadcast
 
 _MAX_SALTS = 4096
@@ -26,7 +26,11 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, log: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    log: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left-join ``rows`` to ``table`` in one pass, salting null and hot keys if it takes a shuffle.
 
@@ -36,7 +40,8 @@ def salted_join(
     """
     if fits_broadcast(table):
         return lookup(rows, table, key)
-    return _salted(rows, table, key, hot_keys(rows if log is None else log, key), "left")
+    hot = hot_keys(rows if log is None else log, key, hot_rows)
+    return _salted(rows, table, key, hot, "left")
 
 
 def gathered_join(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:

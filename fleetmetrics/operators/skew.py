@@ -44,6 +44,12 @@ def sample_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> KeyS
     return KeySample(rows=round(counts.pop(None, 0) / fraction), hot=list(counts))
 
 
+def thinned(rows: DataFrame, min_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, int]:
+    """A sample to seek the ``hot_keys`` of several columns in, and the ``min_rows`` for that."""
+    sightings = min(min_rows, _SIGHTINGS_OF_A_HOT_KEY)
+    return rows.sample(fraction=sightings / min_rows, seed=0), sightings
+
+
 def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
     """The rows of the ordinary keys, and those of the ``hot`` ones. Keys must not be null."""
     is_hot = F.col(key).isin(list(hot))

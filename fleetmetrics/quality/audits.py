@@ -127,10 +127,13 @@ def dimension_key_audit(
     )
 
 
-def reconcile_marts(rentals: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_marts(
+    rentals: DataFrame, marts: Mapping[str, DataFrame], counted_in: str | None = None
+) -> DataFrame:
     """Compare the rental count and revenue of each mart, given by name, with those of the log.
 
     A mart is out of balance if it is stale, or if repeated keys made it count rentals twice.
+    If each row of ``rentals`` totals several, ``counted_in`` names the column that says how many.
     """
 
     def mart_totals(name: str) -> DataFrame:
@@ -141,8 +144,9 @@ def reconcile_marts(rentals: DataFrame, marts: Mapping[str, DataFrame]) -> DataF
             or_zero(F.sum(REVENUE_COLUMNS[name])).alias("mart_revenue"),
         )
 
+    logged = or_zero(F.sum(counted_in)) if counted_in else F.count("*")
     source = rentals.agg(
-        F.struct(F.count("*").alias("rentals"), or_zero(F.sum("total_amount")).alias("revenue"))
+        F.struct(logged.alias("rentals"), or_zero(F.sum("total_amount")).alias("revenue"))
     ).scalar()
     compared = reduce(DataFrame.unionByName, map(mart_totals, marts)).select(
         "mart",

@@ -1,11 +1,14 @@
 import os
+import re
 import time
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from fleetmetrics.session import SESSION_SETTINGS
+from fleetmetrics.session import SESSION_SETTINGS, overriding
 from tests import made_up
 
 
@@ -55,3 +58,28 @@ def empty_tables(tmp_path_factory) -> str:
 def raw_root(tmp_path) -> Path:
     """An upload root with the four CSV files of a tiny company."""
     return made_up.write_raw_files(tmp_path / "upload", made_up.TINY_COMPANY)
+
+
+@pytest.fixture
+def scans(spark, monkeypatch) -> Iterator[Counter]:
+    """How often each file or folder is scanned, by its name, where nothing fits a broadcast."""
+    names = Counter()
+
+    def counting(kind: type, action: str, frame_of) -> None:
+        original = getattr(kind, action)
+
+        def counted(self, *arguments, **options):
+            plan = frame_of(self)._jdf.queryExecution().executedPlan().toString()
+            # A subquery is printed wherever it is used, with the same columns, and runs once.
+            found = set(re.findall(r"FileScan \w+ (\S+) .*Location: [^]]*/([^]/]+)]", plan))
+            names.update([re.sub(r"-[0-9a-f]{32}$", "", name) for _, name in found])
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, action, counted)
+
+    for action in ("collect", "checkpoint"):
+        counting(type(spark.range(0)), action, lambda frame: frame)
+    counting(DataFrameWriter, "parquet", lambda writer: writer._df)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **whole_paths}):
+        yield names

@@ -1,10 +1,16 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmetrics.plans import clean_warehouse
-from fleetmetrics.plans.clean_warehouse import UnbalancedError, build_clean_warehouse
+from fleetmetrics.plans.clean_warehouse import UnbalancedError, build_clean_warehouse, with_outcomes
 from fleetmetrics.schemas import DATASETS, RENTALS
+from fleetmetrics.session import overriding
 from fleetmetrics.sources.tables import Tables
+from tests.comparison import rows
+from tests.made_up import frame, rental
+from tests.test_skew import PLAIN_SHUFFLE, flooded, largest_share_of_a_task
 
 KEYS = {
     "rental_transactions": "rental_id",
@@ -12,6 +18,14 @@ KEYS = {
     "locations": "location_id",
     "users": "user_id",
 }
+# A rental without a fault, made up for the tests.
+TRIP = rental("2024-01-01", "2024-01-02", 5.0, user_id="u", vehicle_id="v", pickup_location=1)
+
+
+@pytest.fixture
+def listed(spark) -> dict:
+    ids = {"users": "u", "vehicles": "v", "locations": 1}
+    return {name: frame(spark, name, [{KEYS[name]: value}]) for name, value in ids.items()}
 
 
 def test_only_a_balanced_warehouse_is_published(spark, messy_tables, tmp_path, monkeypatch):
@@ -39,3 +53,54 @@ def test_only_a_balanced_warehouse_is_published(spark, messy_tables, tmp_path, m
     with pytest.raises(UnbalancedError, match="location_metrics"):
         build_clean_warehouse(inputs, tmp_path)
     assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_the_rentals_are_scanned_no_more_than_they_must_be(spark, messy_tables, tmp_path, scans):
+    inputs = {name: Tables(spark, messy_tables).read(name) for name in DATASETS}
+    build_clean_warehouse(inputs, tmp_path).collect()
+    # The raw log gives the hot keys and the outcomes, the clean one the marts and the months.
+    assert scans["rental_transactions.parquet"] == 2
+    assert scans["rental_transactions"] == 2
+    assert scans["checked-rentals"] == 0
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 50], ids=["all hot", "some hot", "none hot"])
+def test_outcomes_of_repeated_and_missing_ids(spark, listed, hot_rows):
+    cases = [
+        ("single", {}, ["clean"]),
+        ("copied", {}, ["clean", "repeat", "repeat"]),
+        ("", {}, ["clean", "repeat"]),
+        (None, {}, ["missing_id", "missing_id"]),
+        ("changed", {}, ["conflict", "conflict"]),
+        ("changed", {"total_amount": 6.0}, ["conflict"]),
+        ("changed", {"total_amount": 7.0}, ["conflict", "conflict"]),
+        ("filled in", {}, ["conflict"]),
+        ("filled in", {"dropoff_location": 2}, ["conflict"]),
+        ("zero", {"total_amount": 0.0}, ["clean"]),
+        ("zero", {"total_amount": -0.0}, ["repeat"]),
+        ("mended", {}, ["clean"]),
+        ("mended", {"user_id": None}, ["unknown_user", "unknown_user"]),
+        ("mended", {"rental_end_time": ""}, ["bad_time"]),
+    ]
+    log = [{**TRIP, "rental_id": key, **edit} for key, edit, outcomes in cases for _ in outcomes]
+    judged = with_outcomes(frame(spark, "rental_transactions", log), listed, hot_rows)
+    expected = [(key, outcome) for key, _, outcomes in cases for outcome in outcomes]
+    assert Counter(rows(judged, "rental_id", "outcome")) == Counter(expected)
+
+
+def test_a_small_log_is_published_in_its_own_order(spark, listed, tmp_path):
+    ids = ["r3", "r1", "r2", "r3"]
+    log = frame(spark, "rental_transactions", [{**TRIP, "rental_id": key} for key in ids])
+    build_clean_warehouse({**listed, "rental_transactions": log.coalesce(1)}, tmp_path)
+    published = spark.read.parquet(str(tmp_path / "clean/rental_transactions"))
+    assert [row.rental_id for row in published.collect()] == ids[:3]
+
+
+def test_floods_of_one_rental_and_of_missing_ids_are_spread_over_tasks(spark, listed):
+    details = [F.lit(TRIP.get(f.name)).cast(f.dataType).alias(f.name) for f in RENTALS[1:]]
+    log = flooded(spark, "id").select(F.col("id").cast("string").alias("rental_id"), *details)
+    with overriding(spark, PLAIN_SHUFFLE):
+        judged = with_outcomes(log, listed).localCheckpoint()
+        assert largest_share_of_a_task(judged) < 1 / 4
+    counts = rows(judged.groupBy("outcome").count())
+    assert counts == [("clean", 40_001), ("missing_id", 40_000), ("repeat", 39_999)]
