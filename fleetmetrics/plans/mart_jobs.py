@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.functions.numbers import or_zero
@@ -91,10 +91,10 @@ def store_marts(inputs: Mapping[str, DataFrame], roots: Mapping[str, str]) -> Ma
     """
     spark = inputs[_RENTALS].sparkSession
     with discarding_work(spark):
-        totals = _totals_for(inputs[_RENTALS], list(roots))
+        totals, log_counts = _totals_for(inputs[_RENTALS], list(roots))
         built = {name: _mart(name, totals[name], inputs) for name in roots}
         writes = [partial(write_mart, built[name], root, name) for name, root in roots.items()]
-        counting = partial(_count_inputs, inputs, next(iter(totals.values())))
+        counting = partial(_count_inputs, inputs, log_counts)
         counts, *paths = run_together(spark, [counting, *writes])
     for name, rows, open_quotes in counts:
         log.info("Read %d rows of %s", rows, name)
@@ -111,8 +111,13 @@ def store_marts(inputs: Mapping[str, DataFrame], roots: Mapping[str, str]) -> Ma
     )
 
 
-def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
-    """The rental totals behind each named mart, all from one scan and one shuffle."""
+def _totals_for(
+    rentals: DataFrame, names: list[str]
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The rental totals behind each named mart, and the log's ``rows`` and ``open_quotes``.
+
+    All come from one scan and one shuffle.
+    """
     grains = list(dict.fromkeys(_GRAINS[name] for name in names))
     keys = [key for grain in grains for key in grain]
     # Tells the grains apart, since a key can also be null in the data.
@@ -120,8 +125,16 @@ def _totals_for(rentals: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     grouped = prepare_rentals(rentals).groupingSets(grains, *keys)
     timed = not _TIMED_MARTS.isdisjoint(names)
     totals = grouped.agg(grain_number.alias("grain"), *measures(timed), _open_quotes(rentals))
-    totals = stored(totals, "totals", "grain")
-    return {name: totals.where(F.col("grain") == grains.index(_GRAINS[name])) for name in names}
+    grain = F.col("grain")
+
+    def over_the_log(count: str) -> Column:
+        return or_zero(F.sum(F.when(grain == 0, F.col(count))))
+
+    # Observed after the shuffle, where a task that is run again still counts only once.
+    seen = Observation()
+    counts = over_the_log("rentals").alias("rows"), over_the_log("open_quotes").alias("open_quotes")
+    totals = stored(totals.observe(seen, *counts), "totals", "grain")
+    return {name: totals.where(grain == grains.index(_GRAINS[name])) for name in names}, seen.get
 
 
 def _mart(name: str, totals: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -140,12 +153,14 @@ def _open_quotes(rows: DataFrame) -> Column:
     return F.count_if(is_open).alias("open_quotes")
 
 
-def _count_inputs(inputs: Mapping[str, DataFrame], totals: DataFrame) -> list[tuple[str, int, int]]:
-    """Each input's name, rows, and lines with an unclosed quote."""
-    counts = [
-        totals.agg(F.lit(name), or_zero(F.sum("rentals")), or_zero(F.sum("open_quotes")))
-        if name == _RENTALS
-        else rows.agg(F.lit(name), F.count("*"), _open_quotes(rows))
+def _count_inputs(
+    inputs: Mapping[str, DataFrame], log_counts: Mapping[str, int]
+) -> list[tuple[str, int, int]]:
+    """Each input's name, rows, and lines with an unclosed quote. The log is not read again."""
+    listings = [
+        rows.agg(F.lit(name), F.count("*"), _open_quotes(rows))
         for name, rows in inputs.items()
+        if name != _RENTALS
     ]
-    return reduce(DataFrame.union, counts).collect()
+    counts = reduce(DataFrame.union, listings).collect() if listings else []
+    return [(_RENTALS, log_counts["rows"], log_counts["open_quotes"]), *counts]

@@ -10,11 +10,13 @@ from fleetmetrics.models import queries as model_queries
 from fleetmetrics.models.anomalies import score_unusual_rentals
 from fleetmetrics.named_queries import named_queries, queries_of
 from fleetmetrics.operators import queries as operator_queries
-from fleetmetrics.operators.joins import lookup
+from fleetmetrics.operators.joins import join_users, lookup
 from fleetmetrics.quality import queries as quality_queries
 from fleetmetrics.reports import queries as report_queries
 from fleetmetrics.session import overriding
+from fleetmetrics.sources.tables import Tables
 from tests import made_up
+from tests.comparison import assert_same
 
 QUERIES = named_queries()
 REPORTS = [
@@ -157,6 +159,22 @@ def test_the_user_mart_totals_the_log_once(spark, sample_tables, executed_plan,
     assert len(re.findall(r"FileScan parquet \[\S*total_amount", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "threshold, joins", [("10MB", 1), ("1KB", 2), ("-1", 1)], ids=["small", "few renters", "large"]
+)
+def test_accounts_are_joined_once_unless_that_costs_a_broadcast(
+    spark, messy_tables, executed_plan, threshold, joins
+):
+    users = Tables(spark, messy_tables).users
+    per_user = spark.sql(
+        "VALUES (1, NULL), (2, ''), (3, 'u5'), (4, 'u6'), (5, 'u6'), (6, 'unlisted')"
+    ).toDF("rentals", "user_id")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert executed_plan(join_users(per_user, users)).count("Join ") == joins
+        for accounts in (users.union(users), users.limit(0)):
+            assert_same(join_users(per_user, accounts), per_user.join(accounts, "user_id", "left"))
+
+
 def test_the_top_station_is_found_without_counting_vehicles(spark, sample_tables, executed_plan):
     assert "vehicle_id" not in executed_plan(QUERIES["top_revenue_locations"](spark, sample_tables))
 

@@ -9,6 +9,7 @@ from fleetmetrics.operators.marts import all_marts
 from fleetmetrics.plans import mart_jobs, warehouse
 from fleetmetrics.reports import leaders, revenue
 from fleetmetrics.schemas import DATASETS
+from fleetmetrics.session import no_rows
 from fleetmetrics.sources.raw_inputs import MissingInputsError, raw_paths
 from fleetmetrics.sources.sinks import write_mart
 from fleetmetrics.sources.tables import Tables
@@ -146,6 +147,28 @@ def test_late_rentals_restate_their_own_days(spark, raw_root, tmp_path):
     ]
 
 
+def test_each_mart_reads_its_totals_once(spark, raw_root, tmp_path, scans):
+    warehouse.refresh_with_late_rentals(spark, raw_root, tmp_path / "out")
+    assert scans["rental_transactions.csv"] == 1
+    assert scans["totals"] == 4
+    # The accounts are counted, searched for hot ids and joined.
+    assert scans["users.csv"] == 3
+
+
+@pytest.mark.parametrize("tables", ["messy_tables", "null_tables", "empty_tables"])
+def test_the_log_is_counted_once_over_all_grains(spark, request, tables, tmp_path):
+    inputs = {name: Tables(spark, request.getfixturevalue(tables)).read(name) for name in DATASETS}
+    run = mart_jobs.store_marts(inputs, warehouse.mart_roots(tmp_path))
+    assert run.row_counts == {name: table.count() for name, table in inputs.items()}
+    assert run.open_quotes == dict.fromkeys(inputs, 0)
+
+
+def test_a_log_that_is_known_to_be_empty_is_counted_too(spark, tmp_path):
+    inputs = {"rental_transactions": no_rows(spark, DATASETS["rental_transactions"])}
+    run = mart_jobs.store_marts(inputs, {"daily_metrics": tmp_path})
+    assert run.row_counts == {"rental_transactions": 0}
+
+
 def test_a_run_that_stops_between_marts_can_be_restarted(spark, raw_root, tmp_path, monkeypatch):
     def write_all_but_users(mart, root, name):
         if name == "user_metrics":
