profile_inputs: hold fewer and narrower values in each task

Symptom: Profiling 0.6 GB with Spark's default file splits spilled 526 MB to disk.
Evidence: All spill was in the scan stage, where a task holds every distinct value of its split, each with its dataset and column name. The event log shows up to 587 MB in one task.
Fix: Count values by column number and add the names to the finished rows. Give a task about 8 MB of input before and after the shuffle, so the number of partitions follows the data.
Effect: at 1 GB of input CPU 675 -> 417 s, shuffle 0.84 -> 1.15 GB, spill 0.51 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 3543 -> 1774 s, shuffle 4.84 -> 7.01 GB, spill 3.20 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 87 -> 8 s, peak JVM execution memory of a task 906 -> 218 MB; with hot keys, at 1 GB of input CPU 746 -> 470 s, shuffle 0.85 -> 1.15 GB, spill 0.52 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 8 s, peak JVM execution memory of a task 885 -> 134 MB.

@@ -3,16 +3,20 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField
 
+from fleetmetrics.session import checkpoint, overriding, small_task_settings
+
 # A value goes into the slot of its kind, so that no integer is rounded and no number is text.
 _SLOTS = {
     "text": (StringType, "string"),
     "whole": (IntegralType, "long"),
     "real": (DoubleType, "double"),
 }
+# A task holds every distinct value of its input: some 100 bytes in memory for a few on disk.
+_INPUT_BYTES_PER_TASK = 8 * 2**20
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,16 +25,33 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     It counts the rows, the nulls, the texts that are empty or only spaces, the distinct values and
     the rows of the commonest value, all exactly. Numbers have their range, texts their greatest
     length. Values are taken as they are: times stay text, and case and padding matter.
+
+    The profile is computed at once, since it needs smaller tasks than the session's other work.
     """
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    values = cells.groupBy("dataset", "column_name", *_SLOTS).agg(F.sum("rows").alias("rows"))
+    spark = next(iter(tables.values())).sparkSession
+    with overriding(spark, small_task_settings(spark, tables.values(), _INPUT_BYTES_PER_TASK)):
+        return checkpoint(_profile(spark, tables))
+
+
+def _profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    # Values carry their column's place in this list; its names would take more room than they do.
+    columns = [(dataset, name) for dataset, table in tables.items() for name in table.columns]
+    cells = [_cells(dataset, table, columns) for dataset, table in tables.items()]
+    values = (
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("column", *_SLOTS)
+        .agg(F.count("*").alias("rows"))
+    )
+    # One row that counts for nothing keeps each column of an empty table in the profile.
+    places = spark.range(len(columns), numPartitions=1).selectExpr("id AS column", "0 AS rows")
+    values = values.unionByName(places, allowMissingColumns=True)
     number = F.coalesce(F.col("whole").cast("double"), "real")
     has_value = F.col("text").isNotNull() | number.isNotNull()
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("rows")).otherwise(0)
 
-    return values.groupBy("dataset", "column_name").agg(
+    profile = values.groupBy("column").agg(
         F.sum("rows").alias("row_count"),
         F.sum(rows_where(~has_value)).alias("null_count"),
         F.sum(rows_where(F.trim("text") == "")).alias("blank_count"),
@@ -40,22 +61,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(number).alias("max_number"),
         F.max(F.length("text")).alias("max_length"),
     )
+    datasets, names = (F.lit(list(labels))[F.col("column")] for labels in zip(*columns))
+    return profile.select(datasets.alias("dataset"), names.alias("column_name"), "*").drop("column")
 
 
-def _cells(dataset: str, table: DataFrame) -> DataFrame:
-    """One row per cell of a table, and one that counts for nothing per column."""
+def _cells(dataset: str, table: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per cell of a table, with the place of its ``column`` among all ``columns``."""
 
     def cell(field: StructField) -> Column:
         slots = [
             F.lit(table[field.name] if isinstance(field.dataType, kind) else None).cast(stored)
             for kind, stored in _SLOTS.values()
         ]
-        return F.struct(F.lit(field.name), *[slot.alias(name) for slot, name in zip(slots, _SLOTS)])
-
-    cells = table.select(F.lit(1), F.inline(F.array(*map(cell, table.schema))))
-    names = table.sparkSession.sql("SELECT 0 AS rows, explode(?) AS column_name", [table.columns])
-    return (
-        cells.toDF("rows", "column_name", *_SLOTS)
-        .unionByName(names, allowMissingColumns=True)
-        .withColumn("dataset", F.lit(dataset))
-    )
+        column = F.lit(columns.index((dataset, field.name))).alias("column")
+        return F.struct(column, *[slot.alias(name) for slot, name in zip(slots, _SLOTS)])
+
+    return table.select(F.inline(F.array(*map(cell, table.schema))))

@@ -38,6 +38,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, keeping track of the shuffle blocks costs more than an occasional spill.
 _MAX_PARTITIONS = 100_000
+# How much a task is given of files, and of merged shuffle partitions.
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 _folders_to_discard: ContextVar[list[str] | None] = ContextVar("folders_to_discard", default=None)
 
@@ -55,6 +60,22 @@ def shuffle_settings(spark: SparkSession, inputs: Iterable[str]) -> dict[str, st
     return {SHUFFLE_PARTITIONS: str(min(max(needed, cores), _MAX_PARTITIONS))}
 
 
+def small_task_settings(
+    spark: SparkSession, tables: Iterable[DataFrame], task_bytes: int
+) -> dict[str, str]:
+    """Settings that give a task about ``task_bytes`` of stored ``tables``, also after a shuffle.
+
+    Where the session cuts finer already, it has its way. A scan cannot split a Parquet row group.
+    """
+    # Only of files does Spark know the size.
+    plans = [table._jdf.queryExecution().optimizedPlan() for table in tables if table.inputFiles()]
+    needed = sum(int(str(plan.stats().sizeInBytes())) for plan in plans) // task_bytes
+    partitions = max(min(needed, _MAX_PARTITIONS), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {name: str(min(as_bytes(spark.conf.get(name)), task_bytes)) for name in _TASK_SIZES}
+    return {SHUFFLE_PARTITIONS: str(partitions), **sizes}
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's own size estimate for ``frame`` is within its broadcast threshold."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

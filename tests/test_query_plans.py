@@ -92,6 +92,12 @@ def test_an_uploaded_line_is_parsed_once(all_plans):
     assert all_plans("quarantine_malformed_lines").count("from_csv(") == 1
 
 
+def test_profiled_values_are_counted_without_their_column_names(all_plans):
+    plan = all_plans("profile_inputs")
+    assert plan.count("FileScan") == 4
+    assert not re.search(r"keys=\[[^]]*(dataset|column_name)", plan)
+
+
 def test_scoring_joins_each_key_to_the_log_once(all_plans):
     keys = re.findall(r"Join \[\D*?(\w+)#\d+L?\)*, salt", all_plans("score_unusual_rentals"))
     assert sorted(keys) == ["anomaly_score", "pickup_location", "user_id", "vehicle_id"]
