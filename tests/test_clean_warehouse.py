@@ -88,6 +88,13 @@ def test_outcomes_of_repeated_and_missing_ids(spark, listed, hot_rows):
     assert Counter(rows(judged, "rental_id", "outcome")) == Counter(expected)
 
 
+def test_a_hot_id_costs_no_further_copy_of_the_log(spark, listed, scans):
+    log = frame(spark, "rental_transactions", [{**TRIP, "rental_id": "hot"}] * 3)
+    outcomes = rows(with_outcomes(log, listed, hot_rows=3), "outcome")
+    assert outcomes == [("clean",), ("repeat",), ("repeat",)]
+    assert set(scans) == {"sampled-keys", "judged-rentals", "hot-ids"}
+
+
 def test_a_small_log_is_published_in_its_own_order(spark, listed, tmp_path):
     ids = ["r3", "r1", "r2", "r3"]
     log = frame(spark, "rental_transactions", [{**TRIP, "rental_id": key} for key in ids])
